@@ -1,0 +1,50 @@
+"""Remembering which version of each id counts, so that the order in which versions arrive does not matter.
+
+An old version may turn up at any time, so no watermark could ever clear this state and it grows with the
+shop. It is therefore a warehouse table and not executor state. A batch looks up only its own ids in it.
+
+A job first applies a batch's winners and records them last. After a stop in between, the repeated batch
+finds the same winners; after a complete batch it finds none.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.merge import replace_groups
+from tillhouse.operators.versions import pick_winners
+from tillhouse.streaming.micro_batches import MicroBatch
+from tillhouse.warehouse.database import Warehouse
+
+LEDGER_COLUMNS = ["id", "precedence"]
+
+
+def earliest_arrival() -> Column:
+    """Precedence for the record with the least record_no."""
+    return F.bitwise_not("record_no")
+
+
+class Ledger:
+    """A stream's entries: id, the precedence of its counting version, and whatever the job keeps beside them."""
+
+    def __init__(self, warehouse: Warehouse, batch: MicroBatch):
+        self._table = warehouse.table(f"{batch.stream}_ledger")
+        self._scratch = batch.scratch
+
+    def winners(self, records: DataFrame, precedence: Column) -> DataFrame:
+        """The best record of each id, with its ``precedence``, if it beats the version that counts so far."""
+        ranked = records.where(F.col("id").isNotNull()).withColumn("precedence", precedence)
+        best = self._scratch.materialize(pick_winners(ranked, ["id"], F.col("precedence")))
+        if not self._table.parts:
+            return best
+        held = self.entries_of(best).groupBy("id").agg(F.max("precedence").alias("held"))
+        wins = F.col("held").isNull() | (F.col("precedence") > F.col("held"))
+        return self._scratch.materialize(best.join(held, "id", "left").where(wins).drop("held"))
+
+    def entries_of(self, records: DataFrame) -> DataFrame:
+        """The current entries of the records' ids. Before anything is recorded, no rows in the records' layout."""
+        return self._table.rows_with(records.select("id")) if self._table.exists else records.limit(0)
+
+    def record(self, entries: DataFrame) -> None:
+        """Make these the only entries of their ids."""
+        self._table.create_if_absent(entries.schema)
+        self._table.merge(entries.select("id"), lambda stored: replace_groups(stored, entries, "id"))
