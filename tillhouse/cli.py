@@ -75,9 +75,8 @@ def compact(warehouse: Warehouse, config: Config, arguments: argparse.Namespace)
 
 def superseded(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) -> int:
     """List the folders that no table uses any more, for your retention policy to expire."""
-    for table in warehouse.existing_tables():
-        for folder in table.superseded_folders():
-            print(folder)
+    for folder in warehouse.superseded_folders():
+        print(folder)
     return 0
 
 

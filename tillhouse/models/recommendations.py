@@ -6,9 +6,11 @@ within the first n + k places of that ranking, so the result is exact without sc
 every customer, and the work is linear in the history.
 """
 
-from pyspark.ml import Pipeline
+import math
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,20 +20,20 @@ from tillhouse.session import literal_rows, shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 TASTE_GROUPS = 32
-# Purchases are hashed to this many features, which bounds the model and each customer's vector.
-TASTE_FEATURES = 1 << 15
+# Taste is read from this many of the most bought products, which bounds the model. Any product can be suggested.
+TASTE_FEATURES = 2048
 PLACES_PER_ROW = 1000
 
 
 def suggest_products(history: DataFrame, per_user: int = 10) -> DataFrame:
     """user_id, position, product_id and score, which is about the share of the user's group that bought the product."""
     purchases = materialize(history.select("user_id", "product_id").distinct())
-    if purchases.isEmpty():
-        return literal_rows(history.sparkSession, [], "user_id bigint, position int, product_id bigint, score double")
-    customers = materialize(_taste_groups(purchases))
     catalogue = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
     catalogue_size = catalogue.count()
+    if not catalogue_size:
+        return literal_rows(history.sparkSession, [], "user_id bigint, position int, product_id bigint, score double")
 
+    customers = materialize(_taste_groups(purchases, catalogue))
     rankings = materialize(_rankings(purchases, customers, catalogue, catalogue_size))
     depth = F.least(F.col("bought") + per_user, F.lit(catalogue_size))
     candidates = lookup(_places(customers.withColumn("depth", depth)), rankings, ["taste", "place"], "inner")
@@ -43,24 +45,23 @@ def suggest_products(history: DataFrame, per_user: int = 10) -> DataFrame:
     )
 
 
-def _taste_groups(purchases: DataFrame) -> DataFrame:
+def _taste_groups(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each customer's ``taste`` group and how many products they have ``bought``."""
-    token = F.pmod(F.xxhash64("product_id"), F.lit(8 * TASTE_FEATURES))
+    features = dict(catalogue.orderBy(F.desc("buyers"), "product_id").take(TASTE_FEATURES))
+    tokens = literal_rows(purchases.sparkSession, [(each, str(each)) for each in features], "product_id bigint, token string")
+    # Everyone also gets a faint common token, because a vector of zeros would have no direction.
     customers = materialize(
-        purchases.groupBy("user_id").agg(
-            F.count("*").alias("bought"),
-            F.collect_set(token).alias("tokens"),
-            # Something that everyone bought weighs 0, and a vector of zeros has no direction.
-            F.lit(0.01).alias("floor"),
-        )
+        purchases.join(F.broadcast(tokens), "product_id", "left")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("bought"), F.array_append(F.collect_list("token"), "anyone").alias("tokens"))
     )
-    steps = [
-        HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=TASTE_FEATURES, binary=True),
-        IDF(inputCol="hashed", outputCol="weighted"),
-        VectorAssembler(inputCols=["weighted", "floor"], outputCol="features"),
-        KMeans(k=TASTE_GROUPS, distanceMeasure="cosine", initMode="random", maxIter=12, seed=0, predictionCol="taste"),
-    ]
-    return Pipeline(stages=steps).fit(customers).transform(customers).select("user_id", "taste", "bought")
+    customer_count = customers.count()
+    weights = {str(each): math.log(customer_count / buyers) for each, buyers in features.items()} | {"anyone": 0.01}
+    counted = CountVectorizerModel.from_vocabulary(list(weights), "tokens", "counts").transform(customers)
+    weigh = ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="features")
+    points = weigh.transform(counted)
+    k_means = KMeans(k=TASTE_GROUPS, distanceMeasure="cosine", initMode="random", maxIter=12, seed=0, predictionCol="taste")
+    return k_means.fit(points).transform(points).select("user_id", "taste", "bought")
 
 
 def _rankings(purchases: DataFrame, customers: DataFrame, catalogue: DataFrame, catalogue_size: int) -> DataFrame:

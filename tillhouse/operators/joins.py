@@ -67,9 +67,15 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "l
 
 def with_keys_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``other``, however often."""
-    return lookup(rows, other.select(key).distinct(), key, "left_semi")
+    return lookup(rows, key_list(other, key), key, "left_semi")
 
 
 def without_keys_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key does not occur in ``other``. A null key occurs nowhere."""
-    return lookup(rows, other.select(key).distinct(), key, "left_anti")
+    return lookup(rows, key_list(other, key), key, "left_anti")
+
+
+def key_list(rows: DataFrame, key: str) -> DataFrame:
+    """The keys for a semi or anti join. Repeats only do harm in a shuffle, so a list to broadcast keeps them."""
+    keys = rows.select(key)
+    return keys if fits_broadcast(keys) else keys.distinct()

@@ -38,7 +38,7 @@ class PageArchive:
 
     def _parsed(self) -> DataFrame:
         reader = self._folder.spark.read.schema("response_id bigint, body string").option("mode", "FAILFAST")
-        return envelopes.parse_pages(reader.json(str(self._folder)), self._entity)
+        return reader.json(str(self._folder)).transform(envelopes.page_parser(self._entity))
 
 
 def archive_records(landing: LandingZone, entity: Entity, records: DataFrame) -> list[Snapshot]:
@@ -49,7 +49,7 @@ def archive_records(landing: LandingZone, entity: Entity, records: DataFrame) ->
 
 def read_records(landing: LandingZone, entity: Entity, snapshots: list[Snapshot]) -> DataFrame:
     """The records of some snapshots, with their snapshot_path and run. A page that does not fit fails the read."""
-    pages = envelopes.parse_pages(landing.read_pages(snapshots), entity)
+    pages = landing.read_pages(snapshots).transform(envelopes.page_parser(entity))
     complaint = F.concat("snapshot_path", F.lit(f": {envelopes.NOT_FITTING}"))
     checked = pages.withColumn("records", F.when(F.col("fits"), F.col("records")).otherwise(F.raise_error(complaint)))
     return envelopes.unnest_records(checked, "snapshot_path", "run_timestamp").drop("position")

@@ -7,12 +7,13 @@ again loads what is unfinished and nothing else.
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.errors import describe
-from tillhouse.plans import extract, load, reports, transform
+from tillhouse.plans import extract, reports
+from tillhouse.plans.transform import Transformer
 from tillhouse.session import side_by_side
 from tillhouse.sources.landing import LandingZone, Snapshot
 from tillhouse.sources.rest import Source
@@ -60,10 +61,10 @@ def run_elt(
 
 @dataclass
 class _PendingRun:
-    """A run that the source has just delivered, that an earlier start has landed, or both."""
+    """A run that is still to be landed, or has a snapshot, or neither once its extraction has failed."""
 
     received: extract.Received | None = None
-    landed: Snapshot | None = None
+    snapshot: Snapshot | None = None
 
 
 class _EntityJob:
@@ -81,6 +82,7 @@ class _EntityJob:
         self._landing = landing
         self._warehouse = warehouse
         self._target = warehouse.target(entity)
+        self._transformer = Transformer(entity, landing, warehouse)
         self._last_success = last_success
         self._after_staging = after_staging
         self._watermark: int | None = None
@@ -89,65 +91,72 @@ class _EntityJob:
     def run(self, received: Sequence[extract.Received], until: datetime) -> list[Outcome]:
         settled = _settled_outcome(self._entity, self._target.notes)
         if settled and not self._warehouse.run_log.holds(settled):
-            self._log(settled)
+            self._log([settled])
 
-        blocked = False
-        for pending in self._pending_runs(received, settled.run_time if settled else datetime.min, until):
-            snapshot = self._land(pending)
-            if snapshot is None or blocked:
+        runs = self._pending_runs(received, settled.run_time if settled else datetime.min, until)
+        for place, run in enumerate(runs):
+            # Until the first success, whether the next snapshot is a baseline depends on how this one fares.
+            self._land(runs[place:] if self._last_success else [run])
+            if run.snapshot is None:
                 continue
             try:
-                self._log(self._load(snapshot))
+                self._log([self._settle(run.snapshot)])
             except Exception as error:
-                # The data is not at fault, so the next start tries again. Later runs wait, or they would
-                # move the watermark past this one's records.
-                logger.exception("could not load %s", snapshot.path)
-                self._log(Outcome(self._entity, snapshot.run_time, Status.FAILED, error=describe(error)))
-                blocked = True
+                # The data is not at fault, so the next start tries again. Later runs wait in the landing
+                # zone, or they would move the watermark past this one's records.
+                logger.exception("could not load %s", run.snapshot.path)
+                self._log([Outcome(self._entity, run.snapshot.run_time, Status.FAILED, error=describe(error))])
+                self._land(runs[place:])
+                break
         return self._logged
 
     def _pending_runs(self, received: Sequence[extract.Received], after: datetime, until: datetime) -> list[_PendingRun]:
-        """Runs are told apart by the second, which is all that a snapshot's name records."""
-        runs = {snapshot.run_time: _PendingRun(landed=snapshot) for snapshot in self._landing.snapshots(self._entity)}
+        """Runs are told apart by the second, as in a snapshot's name. What has landed once is not landed again."""
+        runs = {snapshot.run_time: _PendingRun(snapshot=snapshot) for snapshot in self._landing.snapshots(self._entity)}
         for each in received:
-            runs.setdefault(each.outcome.run_time.replace(microsecond=0), _PendingRun()).received = each
+            run = runs.setdefault(each.outcome.run_time.replace(microsecond=0), _PendingRun(each))
+            if run.snapshot:
+                run.snapshot = replace(run.snapshot, run_time=each.outcome.run_time)
         return [runs[second] for second in sorted(runs) if after < second <= until]
 
-    def _land(self, pending: _PendingRun) -> Snapshot | None:
-        if pending.landed:
-            run_time = pending.received.outcome.run_time if pending.received else pending.landed.run_time
-            return Snapshot(self._entity, run_time, pending.landed.is_baseline)
-        extraction = extract.land(pending.received, self._landing, self._last_success)
-        self._log(extraction.outcome)
-        return extraction.snapshot
-
-    def _load(self, snapshot: Snapshot) -> Outcome:
-        """Settle one snapshot: load its new rows, or find that it has none or must be refused."""
+    def _land(self, runs: Sequence[_PendingRun]) -> None:
+        outcomes = []
+        for run in runs:
+            if run.received:
+                extraction = extract.land(run.received, self._landing, self._last_success)
+                run.received, run.snapshot = None, extraction.snapshot
+                outcomes.append(extraction.outcome)
+        self._log(outcomes)
+
+    def _settle(self, snapshot: Snapshot) -> Outcome:
+        """Load a snapshot's new rows, or find that it has none or must be refused."""
         if self._watermark is None:
             self._watermark = self._warehouse.watermark(self._entity)
-        (verdict,) = transform.validate(self._landing, [snapshot], self._entity, self._watermark)
-        status = Status.FAILED if verdict.error else Status.SUCCESS
-        outcome = Outcome(self._entity, snapshot.run_time, status, verdict.rows_out or 0, verdict.error)
-        if not verdict.rows_out:
-            self._target.note(_settling(outcome))
+        batch = self._transformer.transform(snapshot, self._watermark)
+        status = Status.FAILED if batch.error else Status.SUCCESS
+        outcome = Outcome(self._entity, snapshot.run_time, status, batch.rows_out or 0, batch.error)
+        if not batch.rows_out:
+            self._target.publish(notes=_settling(outcome))
             return outcome
 
-        batch = transform.clean_batch(self._landing, [snapshot], self._entity, self._watermark)
         is_first_load = self._watermark == 0 and self._target.is_empty()
         if not is_first_load:
-            batch = load.stage(self._warehouse, self._entity, batch)
+            staging = self._warehouse.staging(self._entity)
+            staging.publish(batch.parts, retired=staging.parts)
             if self._after_staging:
                 self._after_staging(snapshot)
-        # Every id lies above the watermark, so no stored row can match and the merge reads none of them.
-        self._target.append(batch, _settling(outcome))
-        self._watermark = verdict.max_id
+        # Every id lies above the watermark, so no stored row can match. The merge then only has to take over
+        # the staged parts, and costs the same for a table of any size.
+        self._target.publish(batch.parts, notes=_settling(outcome))
+        self._watermark = batch.max_id
         return outcome
 
-    def _log(self, outcome: Outcome) -> None:
-        self._warehouse.run_log.append([outcome])
-        self._logged.append(outcome)
-        if outcome.status is Status.SUCCESS:
-            self._last_success = outcome.run_time
+    def _log(self, outcomes: Sequence[Outcome]) -> None:
+        self._warehouse.run_log.append(outcomes)
+        self._logged += outcomes
+        for outcome in outcomes:
+            if outcome.status is Status.SUCCESS:
+                self._last_success = outcome.run_time
 
 
 def _settling(outcome: Outcome) -> Notes:

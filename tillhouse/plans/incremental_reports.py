@@ -112,4 +112,4 @@ def _is_current(summary: Table, *sources: Table) -> bool:
 
 
 def _mark_current(summary: Table, *sources: Table) -> None:
-    summary.note({_REFLECTS: _state(summary, *sources)})
+    summary.publish(notes={_REFLECTS: _state(summary, *sources)})

@@ -71,7 +71,8 @@ def profile_batch(batch: DataFrame, required: Sequence[str] = ()) -> BatchProfil
 def stage(warehouse: Warehouse, entity: Entity, batch: DataFrame) -> DataFrame:
     """Overwrite the entity's staging table with a batch, and return the staged rows."""
     staging = warehouse.staging(entity)
-    staging.replace(batch.select(*entity.table_schema.names))
+    staging.create_if_absent(entity.table_schema)
+    staging.rewrite(batch)
     return staging.read()
 
 

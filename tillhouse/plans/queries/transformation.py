@@ -8,7 +8,6 @@ from tillhouse.operators import cleaning
 from tillhouse.plans import extract, history, lookback, transform
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landing import trial_landing_zone
-from tillhouse.storage.scratch import new_folder
 from tillhouse.warehouse.database import trial_warehouse
 from tillhouse.warehouse.run_log import last_success_times
 
@@ -18,8 +17,7 @@ def transform_all(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse, landing = trial_warehouse(dataset, *ENTITIES), trial_landing_zone(spark)
     extractions = extract.extract(dataset.responses, landing, warehouse.run_log)
-    verdicts = transform.transform(extractions, landing, warehouse, new_folder(spark, "clean"))
-    return transform.summary(spark, verdicts).drop("error_message")
+    return transform.summary(spark, transform.transform(extractions, landing, warehouse)).drop("error_message")
 
 
 def users_clean(spark: SparkSession, data_dir: str) -> DataFrame:

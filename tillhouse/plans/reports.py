@@ -15,7 +15,6 @@ from tillhouse.functions.times import timestamp, utc_now
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import sort_evenly
 from tillhouse.warehouse.database import Warehouse
-from tillhouse.warehouse.table import Notes
 
 
 class Revenue(StrEnum):
@@ -45,9 +44,9 @@ class Report:
     def in_order(self, rows: DataFrame) -> DataFrame:
         return sort_evenly(rows, *map(F.desc, self.descending), *self.ascending)
 
-    def replace(self, warehouse: Warehouse, rows: DataFrame, notes: Notes | None = None) -> None:
+    def replace(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Swap in new rows, written in the report's order. Nothing of the earlier report remains."""
-        warehouse.table(self.name).replace(self.in_order(rows), notes)
+        warehouse.table(self.name).replace(self.in_order(rows))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored report in its order, which a plain scan of several files would not keep."""

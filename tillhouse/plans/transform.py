@@ -1,113 +1,122 @@
 """Transform: read landed snapshots back, validate them and keep the new records as warehouse rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from enum import StrEnum
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.errors import describe
-from tillhouse.operators.cleaning import is_new, new_rows, rows_per_record
+from tillhouse.operators.cleaning import is_new, rows_per_record, to_rows
 from tillhouse.operators.completeness import is_complete
 from tillhouse.plans.extract import Extraction
 from tillhouse.session import literal_rows, side_by_side
-from tillhouse.sources.envelopes import parse_pages, unnest_records
+from tillhouse.sources.envelopes import page_parser
 from tillhouse.sources.landing import LandingZone, Snapshot
-from tillhouse.storage.files import SharedPath
 from tillhouse.warehouse.database import Warehouse
+from tillhouse.warehouse.table import Parts
 
-TRANSFORMED, FAILED, SKIPPED = "TRANSFORMED", "FAILED", "SKIPPED"
 SUMMARY_COLUMNS = (
     "data_type string, run_timestamp timestamp_ntz, watermark bigint, status string, rows_out bigint, max_id bigint,"
     " error_message string"
 )
 
 
+class Verdict(StrEnum):
+    TRANSFORMED = "TRANSFORMED"
+    FAILED = "FAILED"
+    SKIPPED = "SKIPPED"
+
+
 @dataclass(frozen=True)
-class Verdict:
-    """Whether one entity's run gives a clean batch and, if so, its size and greatest id."""
+class CleanBatch:
+    """What one entity's run gives. If it is transformed, its rows lie in ``parts``, ready for a table to take over."""
 
     entity: Entity
     run_time: datetime
     watermark: int
-    status: str
+    verdict: Verdict
     rows_out: int | None = None
     max_id: int | None = None
+    parts: Parts = field(default_factory=dict)
     error: str | None = None
 
 
-def validate(landing: LandingZone, snapshots: Sequence[Snapshot], entity: Entity, watermark: int) -> list[Verdict]:
-    """Decide in one pass which of an entity's snapshots can be loaded; one verdict for each, in their order.
-
-    Every page must fit the envelope schema. Where records must be complete, each must also have an id, and
-    each new one all its fields. This is checked before the filters, which would hide such records.
-    """
-    pages = parse_pages(landing.read_pages(snapshots), entity)
-    records = pages.select("run_timestamp", "fits", F.posexplode_outer("records").alias("index", "record")).select(
-        "run_timestamp", "fits", "index", "record.*"
-    )
-    lacking = F.col("index").isNotNull() & (F.col("id").isNull() | (is_new(watermark) & ~is_complete(entity)))
-    rows_out = F.when(is_new(watermark), rows_per_record(entity)).otherwise(0)
-    runs = records.groupBy("run_timestamp").agg(
-        F.count_if(~F.col("fits")).alias("unfit_pages"),
-        F.count_if(lacking & F.lit(entity.must_be_complete)).alias("incomplete_records"),
-        F.sum(rows_out).alias("rows_out"),
-        F.max(F.when(rows_out > 0, F.col("id"))).alias("max_id"),
-    )
-    by_run = {run.run_timestamp: run for run in runs.collect()}
-    return [_verdict(snapshot, watermark, by_run.get(snapshot.run_time)) for snapshot in snapshots]
-
-
-def clean_batch(landing: LandingZone, snapshots: Sequence[Snapshot], entity: Entity, watermark: int) -> DataFrame:
-    """The new rows of validated snapshots, in the target's layout and stamped with their run."""
-    pages = parse_pages(landing.read_pages(snapshots), entity)
-    return new_rows(unnest_records(pages, "run_timestamp"), entity, watermark)
-
-
-def transform(
-    extractions: Sequence[Extraction], landing: LandingZone, warehouse: Warehouse, output: SharedPath
-) -> list[Verdict]:
-    """Write the clean batches of all extractions to ``<output>/<entity>``, where load_timestamp tells the runs apart.
-
-    The watermarks are taken once, first, and nothing is loaded. A failed extraction is skipped, and an
-    entity that cannot be read or written does not stop the others.
+class Transformer:
+    """Turns one entity's snapshots into clean batches, in its target's layout and stamped with their run."""
+
+    def __init__(self, entity: Entity, landing: LandingZone, warehouse: Warehouse):
+        self._entity = entity
+        self._landing = landing
+        self._target = warehouse.target(entity)
+        self._parse = page_parser(entity)
+        self._is_complete = is_complete(entity) if entity.must_be_complete else None
+
+    def transform(self, snapshot: Snapshot, watermark: int) -> CleanBatch:
+        """Write the snapshot's new rows, and validate it in the same pass, so that its JSON is parsed once.
+
+        Every page must fit the envelope schema. Where records must be complete, each must also have an id,
+        and each new one all its fields. This is checked ahead of the filters, which would hide such records.
+        """
+        pages = self._parse(self._landing.read_pages([snapshot]))
+        records = pages.select("run_timestamp", "fits", F.posexplode_outer("records").alias("index", "record"))
+        new = is_new(watermark)
+        lacking = F.lit(False)
+        if self._is_complete is not None:
+            lacking = F.col("index").isNotNull() & (F.col("id").isNull() | (new & ~self._is_complete))
+        rows_out = F.when(new, rows_per_record(self._entity)).otherwise(0)
+
+        audit = Observation()
+        audited = records.select("run_timestamp", "fits", "index", "record.*").observe(
+            audit,
+            F.count_if(~F.col("fits")).alias("unfit_pages"),
+            F.count_if(lacking).alias("incomplete_records"),
+            F.sum(rows_out).alias("rows_out"),
+            F.max(F.when(rows_out > 0, F.col("id"))).alias("max_id"),
+        )
+        parts = self._target.prepare(to_rows(audited.where(new), self._entity))
+
+        found = audit.get
+        run = (self._entity, snapshot.run_time, watermark)
+        if found["unfit_pages"]:
+            error = f"{found['unfit_pages']} page(s) of {snapshot.path} do not fit the envelope schema"
+        elif found["incomplete_records"]:
+            error = f"{found['incomplete_records']} record(s) of {snapshot.path} lack a required field"
+        else:
+            return CleanBatch(*run, Verdict.TRANSFORMED, found["rows_out"], found["max_id"], parts)
+        return CleanBatch(*run, Verdict.FAILED, error=error)
+
+
+def transform(extractions: Sequence[Extraction], landing: LandingZone, warehouse: Warehouse) -> list[CleanBatch]:
+    """Transform all extractions side by side, against watermarks that are taken once, first. Nothing is loaded.
+
+    A failed extraction is skipped, and a snapshot that cannot be read or written does not stop the others.
     """
+    for entity in ENTITIES:
+        warehouse.target(entity).create_if_absent(entity.table_schema)
     watermarks = dict(zip(ENTITIES, side_by_side(landing.spark, warehouse.watermark, ENTITIES), strict=True))
+    transformers = {entity: Transformer(entity, landing, warehouse) for entity in ENTITIES}
 
-    def transform_entity(entity: Entity) -> list[Verdict]:
-        watermark = watermarks[entity]
-        snapshots = [each.snapshot for each in extractions if each.snapshot and each.snapshot.entity is entity]
+    def transform_one(extraction: Extraction) -> CleanBatch:
+        entity = extraction.outcome.entity
+        run = (entity, extraction.outcome.run_time, watermarks[entity])
+        if extraction.snapshot is None:
+            return CleanBatch(*run, Verdict.SKIPPED, error=extraction.outcome.error)
         try:
-            verdicts = validate(landing, snapshots, entity, watermark)
-            sound = [snapshot for snapshot, verdict in zip(snapshots, verdicts, strict=True) if not verdict.error]
-            clean_batch(landing, sound, entity, watermark).write.parquet(str(output / entity.name))
+            return transformers[entity].transform(extraction.snapshot, watermarks[entity])
         except Exception as error:
-            return [Verdict(entity, each.run_time, watermark, FAILED, error=describe(error)) for each in snapshots]
-        return verdicts
+            return CleanBatch(*run, Verdict.FAILED, error=describe(error))
 
-    failed = [each.outcome for each in extractions if each.snapshot is None]
-    skipped = [Verdict(each.entity, each.run_time, watermarks[each.entity], SKIPPED, error=each.error) for each in failed]
-    return [verdict for group in side_by_side(landing.spark, transform_entity, ENTITIES) for verdict in group] + skipped
+    return side_by_side(landing.spark, transform_one, extractions)
 
 
-def summary(spark: SparkSession, verdicts: Sequence[Verdict]) -> DataFrame:
-    """The verdicts as a table."""
+def summary(spark: SparkSession, batches: Sequence[CleanBatch]) -> DataFrame:
+    """How each batch fared, as a table."""
     rows = [
-        (each.entity.name, each.run_time, each.watermark, each.status, each.rows_out, each.max_id, each.error)
-        for each in verdicts
+        (each.entity.name, each.run_time, each.watermark, each.verdict.value, each.rows_out, each.max_id, each.error)
+        for each in batches
     ]
     return literal_rows(spark, rows, SUMMARY_COLUMNS)
-
-
-def _verdict(snapshot: Snapshot, watermark: int, run: Row | None) -> Verdict:
-    if run is None:
-        error = f"{snapshot.path} holds no pages"
-    elif run.unfit_pages:
-        error = f"{run.unfit_pages} page(s) of {snapshot.path} do not fit the envelope schema"
-    elif run.incomplete_records:
-        error = f"{run.incomplete_records} record(s) of {snapshot.path} lack a required field"
-    else:
-        return Verdict(snapshot.entity, snapshot.run_time, watermark, TRANSFORMED, run.rows_out, run.max_id)
-    return Verdict(snapshot.entity, snapshot.run_time, watermark, FAILED, error=error)

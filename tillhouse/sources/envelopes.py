@@ -45,18 +45,17 @@ def record_count() -> Column:
     return F.zeroifnull(F.array_size(untyped_records("string"))).cast("bigint")
 
 
-def parse_pages(pages: DataFrame, entity: Entity) -> DataFrame:
-    """Parse each ``body`` with the entity's envelope schema, adding ``fits`` and ``records``.
+def page_parser(entity: Entity) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that parses each ``body`` with the entity's envelope schema, adding ``fits`` and ``records``.
 
     A page that does not fit has no records at all, not even its readable beginning.
     """
     records = ArrayType(entity.record_schema)
-    envelope = parse_object(F.col("body"), optional(**{entity.name: records}))
     # Behind a generator the parse stays in one place. In a projection it would be copied into every later filter.
-    parsed = pages.withColumn("_envelope", F.explode(F.array(envelope)))
-    return parsed.withColumns(
-        {"fits": F.col("_envelope").isNotNull(), "records": F.col("_envelope")[entity.name].cast(lower_cased(records))}
-    ).drop("_envelope")
+    parsed = F.explode(F.array(parse_object(F.col("body"), optional(**{entity.name: records}))))
+    envelope = F.col("_envelope")
+    results = {"fits": envelope.isNotNull(), "records": envelope[entity.name].cast(lower_cased(records))}
+    return lambda pages: pages.withColumn("_envelope", parsed).withColumns(results).drop("_envelope")
 
 
 def unnest_records(parsed: DataFrame, *page_columns: str) -> DataFrame:

@@ -86,14 +86,16 @@ class LandingZone:
 
     def read_pages(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         """The pages of some snapshots, in one scan: snapshot_path, run_timestamp and body."""
-        columns = "snapshot_path string, run_timestamp timestamp_ntz"
         if not snapshots:
-            return literal_rows(self.spark, [], f"{columns}, body string")
-        runs = literal_rows(self.spark, [(snapshot.path, snapshot.run_time) for snapshot in snapshots], columns)
-        lines = self.spark.read.text([f"{self.folder}/{snapshot.path}" for snapshot in snapshots])
-        last_two_folders = F.regexp_extract("_metadata.file_path", r"/(raw_[^/]+/[^/]+)/[^/]+$", 1)
-        pages = lines.select(last_two_folders.alias("snapshot_path"), F.col("value").alias("body"))
-        return pages.join(runs, "snapshot_path").select("snapshot_path", "run_timestamp", "body")
+            return literal_rows(self.spark, [], "snapshot_path string, run_timestamp timestamp_ntz, body string")
+        paths = [snapshot.path for snapshot in snapshots]
+        run_times = F.lit([snapshot.run_time.isoformat() for snapshot in snapshots]).cast("array<timestamp_ntz>")
+        path = F.regexp_extract("_metadata.file_path", r"/(raw_[^/]+/[^/]+)/[^/]+$", 1)
+        return self.spark.read.text([f"{self.folder}/{each}" for each in paths]).select(
+            path.alias("snapshot_path"),
+            F.map_from_arrays(F.lit(paths), run_times)[path].alias("run_timestamp"),
+            F.col("value").alias("body"),
+        )
 
 
 def trial_landing_zone(spark: SparkSession) -> LandingZone:

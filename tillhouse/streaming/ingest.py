@@ -31,7 +31,7 @@ def ingest_new_records(records: DataFrame, warehouse: Warehouse, entity: Entity)
     target = warehouse.target(entity)
     target.create_if_absent(entity.table_schema)
     if _STARTING_WATERMARK not in target.notes:
-        target.note({_STARTING_WATERMARK: warehouse.watermark(entity)})
+        target.publish(notes={_STARTING_WATERMARK: warehouse.watermark(entity)})
     watermark = target.notes[_STARTING_WATERMARK]
 
     def apply(batch: MicroBatch) -> None:
@@ -68,7 +68,7 @@ def ingest_cart_pages(responses: DataFrame, warehouse: Warehouse) -> None:
 
     def apply(batch: MicroBatch) -> None:
         problem = F.coalesce(envelopes.answer_problem(), F.when(~F.col("fits"), envelopes.misfit_reason()))
-        parsed = envelopes.parse_pages(batch.rows, CARTS).withColumn("reason", problem)
+        parsed = batch.rows.transform(envelopes.page_parser(CARTS)).withColumn("reason", problem)
         is_dead = F.col("reason").isNotNull()
         pages = batch.scratch.materialize(
             parsed.select(

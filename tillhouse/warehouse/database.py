@@ -83,6 +83,12 @@ class Warehouse:
         """One row per column of every table: its type, whether it is declared required, and the table's row count."""
         return reduce(DataFrame.unionByName, map(_describe, self.existing_tables()))
 
+    def superseded_folders(self) -> list[str]:
+        """The written folders that no table shows any more. They can go once no running job or reader needs them."""
+        tables = self.existing_tables()
+        in_use = {folder for table in tables for folder in table.parts.values()}
+        return [folder for table in tables for folder in table.written_folders() if folder not in in_use]
+
 
 def trial_warehouse(dataset: Dataset, *entities: Entity, with_run_log: bool = False) -> Warehouse:
     """A new warehouse in the shared folder that starts with some of a dataset's stored tables.

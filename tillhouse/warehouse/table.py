@@ -13,7 +13,6 @@ import hashlib
 import json
 import threading
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass
 from typing import Any
 from uuid import uuid4
 
@@ -24,59 +23,40 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.joins import with_keys_in
 from tillhouse.operators.ordering import sort_evenly
 from tillhouse.storage.files import SharedPath
+from tillhouse.warehouse.catalog import ADOPTED, PART, CatalogEntry, Parts
 
-PART = "table_part"
-# The part that stands for data which the table took over from elsewhere. It is a catalog table of its own.
-ADOPTED = "adopted"
 # The output of this many consecutive tasks forms a part: a few gigabytes, the least that a merge rewrites.
 TASKS_PER_PART = 32
 
 type Notes = Mapping[str, Any]
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    schema: dict[str, Any]
-    parts: dict[str, str]
-    notes: dict[str, Any]
-
-
 class Table:
-    """One table. Every change can carry ``notes``, small JSON values that are saved together with it.
+    """One table, which need not exist yet.
 
-    Jobs use notes to remember what they have applied, which is what makes them safe to start again.
+    Attributes:
+        schema: the declared schema, which unlike the catalog's remembers the required columns; None until created.
+        parts: the current parts and their folders.
+        notes: small JSON values that are saved in the same step as a change. Jobs use them to remember what
+            they have applied, which is what makes them safe to start again.
     """
 
     def __init__(self, database: str, name: str, folder: SharedPath):
         self.spark = folder.spark
         self.name = name
+        self.schema: StructType | None = None
+        self.parts: Parts = {}
+        self.notes: Notes = {}
         self._folder = folder
-        self._view = f"`{database}`.`{name}`"
-        self._parts_table = f"`{database}`.`{name}_parts`"
-        self._adopted_table = f"`{database}`.`{name}_{ADOPTED}`"
+        self._catalog = CatalogEntry(database, name, folder)
         self._lock = threading.Lock()
-        self._version = self._saved_version()
-        if self._version:
-            self._register(self._version, previous=None)
+        self._version = 0
+        if saved := (folder / "_versions").child_names():
+            self._show(json.loads((folder / f"_versions/{saved[-1]}").read_text()))
 
     @property
     def exists(self) -> bool:
-        return self._version is not None
-
-    @property
-    def schema(self) -> StructType:
-        """The declared schema, which unlike the catalog's remembers the required columns."""
-        return StructType.fromJson(self._version.schema)
-
-    @property
-    def notes(self) -> Notes:
-        return self._version.notes if self._version else {}
-
-    @property
-    def parts(self) -> Mapping[str, str]:
-        """The current parts and their folders."""
-        return self._version.parts if self._version else {}
+        return self.schema is not None
 
     @property
     def fingerprint(self) -> str:
@@ -85,7 +65,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing these rows after later changes."""
-        return self.spark.table(self._view)
+        return self.spark.table(self._catalog.view)
 
     def rows_with(self, keys: DataFrame) -> DataFrame:
         """The current rows that hold any of ``keys``, a single column named like one of the table's."""
@@ -102,25 +82,27 @@ class Table:
 
     def create_if_absent(self, schema: StructType) -> None:
         if not self.exists:
-            self._publish(schema=schema)
+            self.publish(schema=schema)
 
     def adopt(self, path: str, schema: StructType) -> None:
         """Create the table around existing Parquet data, which is not copied and never written to."""
         if self.exists:
             raise FileExistsError(f"the table {self.name} exists already")
-        self._publish(schema=schema, added={ADOPTED: str(_require(SharedPath(self.spark, path)))})
+        self.publish({ADOPTED: str(_require(SharedPath(self.spark, path)))}, schema=schema)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        self._publish(added=self._write_parts(rows), notes=notes)
+        self.publish(self.prepare(rows), notes=notes)
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Create or replace the table with ``rows``, written in their order as a single part."""
+    def rewrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Replace all rows, keeping the schema."""
+        self.publish(self.prepare(rows), retired=self.parts, notes=notes)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Create or replace the table with the columns and rows of a query, written in their order as one part."""
         part = uuid4().hex
-        folder = str(self._folder / part)
+        folder = f"{self._folder}/{part}"
         rows.write.parquet(folder)
-        same_columns = self.exists and self.schema.simpleString() == rows.schema.simpleString()
-        schema = self.schema if same_columns else rows.schema.toNullable()
-        self._publish(schema=schema, added={part: folder}, retired=self.parts, notes=notes)
+        self.publish({part: folder}, retired=self.parts, schema=rows.schema.toNullable())
 
     def merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
         """Rewrite the parts that hold any of ``keys``, a single column, as ``combine(their rows)``.
@@ -128,108 +110,64 @@ class Table:
         If no part does, ``combine`` gets no rows and its result is simply appended.
         """
         touched = [row[PART] for row in self._matches(keys).select(PART).distinct().collect()] if self.parts else []
-        merged = combine(self._rows_of(touched).drop(PART))
-        self._publish(added=self._write_parts(merged), retired=touched, notes=notes)
-
-    def note(self, notes: Notes) -> None:
-        """Save notes without changing any row."""
-        self._publish(notes=notes)
-
-    def rewrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Replace all rows, in as many parts as their size calls for."""
-        self._publish(added=self._write_parts(rows), retired=self.parts, notes=notes)
+        self.publish(self.prepare(combine(self._catalog.rows_of(touched).drop(PART))), retired=touched, notes=notes)
 
     def compact(self, key: str) -> None:
         """Rewrite the table in key order. Small parts are joined, and later merges touch fewer of them."""
         self.rewrite(sort_evenly(self.read(), key))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of this table that no current row lies in. They can go once no reader uses an older view."""
-        current = set(self.parts.values())
-        in_use = {folder.rpartition(f"/{PART}=")[0] for folder in current}
-        unused = []
-        for write in (self._folder / name for name in self._folder.child_names()):
-            folders = [f"{write}/{name}" for name in write.child_names()] if str(write) in in_use else [str(write)]
-            unused += [folder for folder in folders if folder not in current]
-        return unused
-
-    def _rows_of(self, parts: Collection[str]) -> DataFrame:
-        return self.spark.sql(self._select(parts))
-
-    def _select(self, parts: Collection[str]) -> str:
-        """SQL for the rows of some parts, each with the name of its part."""
-        written = ", ".join(_quoted(part) for part in parts if part != ADOPTED)
-        selects = [f"SELECT * FROM {self._parts_table} WHERE {PART} IN ({written})"] if written else []
-        if ADOPTED in parts:
-            selects.append(f"SELECT *, {_quoted(ADOPTED)} AS {PART} FROM {self._adopted_table}")
-        return " UNION ALL ".join(selects) or f"SELECT * FROM {self._parts_table} WHERE FALSE"
-
-    def _matches(self, keys: DataFrame) -> DataFrame:
-        (key,) = keys.columns
-        # Ids rise with time, so this range lets the scan skip most old files by their Parquet statistics.
-        in_range = F.col(key).between(keys.agg(F.min(key)).scalar(), keys.agg(F.max(key)).scalar())
-        return with_keys_in(self._rows_of(self.parts).where(in_range), keys, key)
-
-    def _write_parts(self, rows: DataFrame) -> dict[str, str]:
+    def prepare(self, rows: DataFrame) -> Parts:
+        """Write rows in the table's schema to new parts, which no reader sees until they are published."""
         write = uuid4().hex
         folder = self._folder / write
-        part = F.floor(F.spark_partition_id() / TASKS_PER_PART)
-        rows.select(*self.schema.names).to(self.schema.toNullable()).withColumn(PART, part).write.parquet(
-            str(folder), partitionBy=PART
-        )
-        return {f"{write}-{name.partition('=')[2]}": f"{folder}/{name}" for name in folder.child_names()}
+        conformed = rows.select(*self.schema.names).to(self.schema.toNullable())
+        numbered = conformed.withColumn(PART, F.floor(F.spark_partition_id() / TASKS_PER_PART))
+        numbered.write.parquet(str(folder), partitionBy=PART)
+        return {f"{write}-{name.removeprefix(f'{PART}=')}": f"{folder}/{name}" for name in folder.child_names()}
 
-    def _publish(
+    def publish(
         self,
+        added: Parts | None = None,
         *,
-        schema: StructType | None = None,
-        added: Mapping[str, str] | None = None,
         retired: Collection[str] = (),
         notes: Notes | None = None,
+        schema: StructType | None = None,
     ) -> None:
+        """Add and retire parts and save notes, in one step.
+
+        Raises:
+            FileExistsError: another writer has changed the table since this object read it.
+        """
         retired = set(retired)
         with self._lock:
-            previous = self._version
             kept = {part: folder for part, folder in self.parts.items() if part not in retired}
-            version = _Version(
-                number=previous.number + 1 if previous else 1,
-                schema=(schema or self.schema).jsonValue(),
-                parts={**kept, **(added or {})},
-                notes={**self.notes, **(notes or {})},
-            )
-            (self._folder / f"_versions/{version.number:010}.json").create_with_text(json.dumps(asdict(version)))
-            self._version = version
-            self._register(version, previous)
-
-    def _saved_version(self) -> _Version | None:
-        versions = self._folder / "_versions"
-        names = versions.child_names()
-        return _Version(**json.loads((versions / names[-1]).read_text())) if names else None
-
-    def _register(self, version: _Version, previous: _Version | None) -> None:
-        """Bring the catalog from the previous version to this one. Its tables are external and own no files."""
-        sql, columns = self.spark.sql, self.schema.toNullable().toDDL()
-        if previous and previous.schema != version.schema:
-            sql(f"DROP TABLE {self._parts_table}")
-            previous = None
-        if previous and previous.parts == version.parts:
-            return
-        if not previous:
-            sql(
-                f"CREATE TABLE IF NOT EXISTS {self._parts_table} ({columns}, {PART} STRING)"
-                f" USING parquet PARTITIONED BY ({PART}) LOCATION {_quoted(self._folder)}"
-            )
-        new = {part: folder for part, folder in version.parts.items() if not previous or part not in previous.parts}
-        if adopted := new.pop(ADOPTED, None):
-            sql(f"CREATE TABLE IF NOT EXISTS {self._adopted_table} ({columns}) USING parquet LOCATION {_quoted(adopted)}")
-        if new:
-            partitions = (f"PARTITION ({PART} = {_quoted(part)}) LOCATION {_quoted(new[part])}" for part in new)
-            sql(f"ALTER TABLE {self._parts_table} ADD IF NOT EXISTS {' '.join(partitions)}")
-        sql(f"CREATE OR REPLACE VIEW {self._view} AS SELECT * EXCEPT ({PART}) FROM ({self._select(version.parts)})")
-
-
-def _quoted(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+            state = {
+                "version": self._version + 1,
+                "schema": (schema or self.schema).jsonValue(),
+                "parts": {**kept, **(added or {})},
+                "notes": {**self.notes, **(notes or {})},
+            }
+            (self._folder / f"_versions/{state['version']:010}.json").create_with_text(json.dumps(state))
+            self._show(state)
+
+    def written_folders(self) -> list[str]:
+        """The folder of every part that was ever written here, published or not."""
+        folders = []
+        for write in (self._folder / name for name in self._folder.child_names()):
+            parts = [f"{write}/{name}" for name in write.child_names() if name.startswith(PART)]
+            folders += parts or [str(write)]
+        return folders
+
+    def _matches(self, keys: DataFrame) -> DataFrame:
+        (key,) = keys.columns
+        # Ids rise with time, so this range lets the scan skip most old files by their Parquet statistics.
+        in_range = F.col(key).between(keys.agg(F.min(key)).scalar(), keys.agg(F.max(key)).scalar())
+        return with_keys_in(self._catalog.rows_of(self.parts).where(in_range), keys, key)
+
+    def _show(self, state: Mapping[str, Any]) -> None:
+        self._version, self.parts, self.notes = state["version"], state["parts"], state["notes"]
+        self.schema = StructType.fromJson(state["schema"])
+        self._catalog.show(self.schema, self.parts)
 
 
 def _require(path: SharedPath) -> SharedPath:
