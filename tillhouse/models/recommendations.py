@@ -60,8 +60,8 @@ def _taste_groups(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     counted = CountVectorizerModel.from_vocabulary(list(weights), "tokens", "counts").transform(customers)
     weigh = ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="features")
     points = weigh.transform(counted)
-    k_means = KMeans(k=TASTE_GROUPS, distanceMeasure="cosine", initMode="random", maxIter=12, seed=0, predictionCol="taste")
-    return k_means.fit(points).transform(points).select("user_id", "taste", "bought")
+    k_means = KMeans(k=TASTE_GROUPS, distanceMeasure="cosine", initMode="random", maxIter=12, solver="row", seed=0)
+    return k_means.fit(points).transform(points).select("user_id", F.col("prediction").alias("taste"), "bought")
 
 
 def _rankings(purchases: DataFrame, customers: DataFrame, catalogue: DataFrame, catalogue_size: int) -> DataFrame:

@@ -5,8 +5,8 @@ that point foretold a purchase after it, and is then applied to the behaviour ov
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.holdout import HORIZON, TimeSplit, split_at
@@ -23,16 +23,22 @@ def repeat_probabilities(split: TimeSplit) -> DataFrame:
     The held-out lines decide bought_again and nothing else.
     """
     examples = materialize(_observe(split_at(split.history, split.first_held_out - HORIZON)))
-    customers = _with_vector(_observe(split))
+    probability = _learn_probability(examples).alias("probability")
+    return _observe(split).select("user_id", "recency_days", "past_carts", "bought_again", probability)
+
+
+def _learn_probability(examples: DataFrame) -> Column:
+    """The fitted model as a plain expression over ``signals``, so that scoring ships no model to the executors."""
     total, positives = examples.agg(F.count("*"), F.count_if("bought_again")).first()
-    if 0 < positives < total:
-        labelled = _with_vector(examples).withColumn("label", F.col("bought_again").cast("double"))
-        customers = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(labelled).transform(customers)
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
+    if positives in (0, total):
         # With one outcome or none there is nothing to tell apart, so everyone gets the smoothed rate.
-        probability = F.lit((positives + 1) / (total + 2))
-    return customers.select("user_id", "recency_days", "past_carts", "bought_again", probability.alias("probability"))
+        return F.lit((positives + 1) / (total + 2))
+    labelled = examples.select(
+        array_to_vector(F.col("signals")).alias("features"), F.col("bought_again").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(labelled)
+    terms = (weight * F.col("signals")[index] for index, weight in enumerate(model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _observe(split: TimeSplit) -> DataFrame:
@@ -47,9 +53,5 @@ def _observe(split: TimeSplit) -> DataFrame:
     users = carts.groupBy("user_id").agg(
         recency.alias("recency_days"), count.alias("past_carts"), F.array(*map(F.log1p, signals)).alias("signals")
     )
-    returned = split.held_out.select("user_id", F.lit(True).alias("bought_again")).distinct()
+    returned = split.held_out.select("user_id").distinct().withColumn("bought_again", F.lit(True))
     return users.join(returned, "user_id", "left").fillna(False, ["bought_again"])
-
-
-def _with_vector(users: DataFrame) -> DataFrame:
-    return users.withColumn("features", array_to_vector(F.col("signals")))

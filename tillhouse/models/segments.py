@@ -28,7 +28,8 @@ def segment_buyers(lines: DataFrame, segments: int = 5) -> DataFrame:
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
+        # The default solver fails when there are fewer different points than segments.
+        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="segment").fit(points)
 
     best = min(side_by_side(lines.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -42,32 +42,33 @@ class Extraction:
     snapshot: Snapshot | None
 
 
-def check_responses(responses: DataFrame) -> DataFrame:
-    """Per entity and run: pages, bad_pages, record_count over the good pages, and one of the problems."""
+def check_responses(responses: DataFrame) -> list[Outcome]:
+    """Judge every entity and run in one pass, counting the records of those whose pages are all sound."""
     problem = F.col("problem")
-    return (
+    runs = (
         responses.withColumn("problem", envelopes.response_problem())
         .groupBy(*RUN_KEY)
         .agg(
             F.count("*").alias("pages"),
             F.count(problem).alias("bad_pages"),
-            F.zeroifnull(F.sum(F.when(problem.isNull(), envelopes.record_count()))).alias("record_count"),
+            F.sum(F.when(problem.isNull(), envelopes.record_count())).alias("record_count"),
             F.min(F.concat("url", F.lit(": "), problem)).alias("example_problem"),
         )
     )
-
-
-def receive(responses: DataFrame, landing: LandingZone) -> list[Received]:
-    """Check all runs in one pass and write the sound ones in another. Returns a verdict per entity and run."""
     outcomes = []
-    for run in sorted(check_responses(responses).collect()):
+    for run in sorted(runs.collect()):
         entity = ENTITY_BY_NAME[run.data_type]
         if run.bad_pages:
             error = f"{run.bad_pages} of {run.pages} pages failed, such as {run.example_problem}"
             outcomes.append(Outcome(entity, run.run_timestamp, Status.FAILED, error=error))
         else:
             outcomes.append(Outcome(entity, run.run_timestamp, Status.EXTRACTED, run.record_count))
+    return outcomes
 
+
+def receive(responses: DataFrame, landing: LandingZone) -> list[Received]:
+    """Check all runs and write the pages of the sound ones, which takes two passes however many runs there are."""
+    outcomes = check_responses(responses)
     sound = [(each.entity.name, each.run_time) for each in outcomes if each.status is Status.EXTRACTED]
     sound_runs = literal_rows(landing.spark, sound, responses.select(*RUN_KEY).schema)
     deliveries = landing.receive(responses.join(sound_runs, RUN_KEY, "left_semi"))

@@ -1,4 +1,4 @@
 """The batch jobs, ready to run on a dataset folder: each function takes ``(spark, data_dir)``.
 
-Jobs that write do so in a new warehouse or landing zone under ``spark.checkpoint.dir``.
+Jobs that write do so in a new warehouse or landing zone under ``spark.checkpoint.dir``, never in the dataset.
 """

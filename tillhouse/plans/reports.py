@@ -83,19 +83,18 @@ def summarize_users(users: DataFrame, user_totals: DataFrame) -> DataFrame:
     )
 
 
-def category_totals(products: DataFrame, product_totals: DataFrame) -> DataFrame:
-    """The exact ``amount`` and ``items`` of each category with a sale. A product stored twice counts twice."""
-    sold = lookup(products.select("product_id", "category"), product_totals, "product_id", "inner")
-    return sold.groupBy("category").agg(F.sum("amount").alias("amount"), F.sum("items").alias("items"))
+def sold_products(products: DataFrame, product_totals: DataFrame) -> DataFrame:
+    """Every product row that has lines, with its category and totals. A product stored twice appears twice."""
+    return lookup(products.select("product_id", "category"), product_totals, "product_id", "inner")
 
 
 def summarize_categories(products: DataFrame, product_totals: DataFrame, refreshed_at: datetime) -> DataFrame:
     """Sales and items per category. Lines of products that are not stored, mostly cheap ones, count nowhere."""
-    return category_totals(products, product_totals).select(
-        "category",
-        F.col("amount").cast("double").alias("total_sales"),
-        F.col("items").alias("total_items_sold"),
-        timestamp(refreshed_at).alias("last_updated"),
+    return (
+        sold_products(products, product_totals)
+        .groupBy("category")
+        .agg(F.sum("amount").cast("double").alias("total_sales"), F.sum("items").alias("total_items_sold"))
+        .withColumn("last_updated", timestamp(refreshed_at))
     )
 
 

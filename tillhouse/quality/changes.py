@@ -27,6 +27,17 @@ def preview_merge(staged: DataFrame, stored: DataFrame, entity: Entity) -> DataF
     )
 
 
+def arrival_delays(records: DataFrame, entity: Entity) -> DataFrame:
+    """How many versions first landed after each number of whole days, for choosing the entity's lookback.
+
+    ``within_lookback`` tells whether the present lookback covers the delay. A change dated after its landing has none.
+    """
+    versions = records.dropna(subset=["id", "updated_at"]).groupBy("id", "updated_at")
+    delay = F.greatest(F.extract(F.lit("DAY"), F.min("run_timestamp") - F.col("updated_at")), F.lit(0))
+    delays = versions.agg(delay.alias("delay_days")).groupBy("delay_days").agg(F.count("*").alias("versions"))
+    return delays.withColumn("within_lookback", F.col("delay_days") < entity.lookback_days)
+
+
 def missed_changes(records: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
     """The ids at or below the watermark whose newest landed version disagrees with the warehouse.
 

@@ -40,6 +40,12 @@ def watermark_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_entities(lambda entity: changes.missed_changes(dataset.landed(entity), dataset.stored(entity), entity))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days changes take to land, and whether each entity's lookback reaches that far."""
+    dataset = Dataset(spark, data_dir)
+    return stack_entities(lambda entity: changes.arrival_delays(dataset.landed(entity), entity))
+
+
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the user and category reports disagree: the cart lines, split by which of the two can see them."""
     dataset = Dataset(spark, data_dir)

@@ -38,7 +38,7 @@ class SharedPath:
         return self._system.isFile(self._path)
 
     def child_names(self) -> list[str]:
-        """Sorted names in this folder, without those that Spark treats as hidden. A missing folder has none."""
+        """Sorted names in this folder, without those that Spark hides. A file lists itself, a missing path nothing."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))

@@ -33,6 +33,7 @@ def match_late_users(carts: DataFrame, users: DataFrame, warehouse: Warehouse) -
     the union of what they hold and what arrives, so a repeated batch changes nothing.
     """
     held, timelines = warehouse.table(HELD_CARTS), warehouse.table(USER_TIMELINES)
+    warehouse.target(USERS).create_if_absent(USERS.table_schema)
     held.create_if_absent(_HELD_CART)
     timelines.create_if_absent(_TIMELINE_ROW)
 

@@ -50,5 +50,5 @@ def process_available(stream: DataFrame, warehouse: Warehouse, name: str, apply:
         with Scratch(warehouse.spark) as scratch:
             apply(MicroBatch(name, number, rows, scratch))
 
-    writer = stream.writeStream.option("checkpointLocation", str(warehouse.folder / f"_streams/{name}"))
-    writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(warehouse.folder / f"_streams/{name}")).awaitTermination()

@@ -10,7 +10,7 @@ from tillhouse.entities import CARTS, ENTITIES, PRODUCTS, USERS, Entity, stack_e
 from tillhouse.functions.money import reported
 from tillhouse.session import side_by_side
 from tillhouse.sources.dataset import Dataset
-from tillhouse.streaming import ingest, late_users, totals
+from tillhouse.streaming import ingest, late_users, totals, volumes
 from tillhouse.warehouse.database import trial_warehouse
 
 
@@ -62,3 +62,10 @@ def stream_match_late_users(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     carts, users = dataset.stream(CARTS.raw_table), dataset.stream(USERS.raw_table)
     return late_users.match_late_users(carts, users, trial_warehouse(dataset, USERS))
+
+
+def stream_landing_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each entity land per six-hour window, and how many of them are incomplete."""
+    dataset = Dataset(spark, data_dir)
+    streams = {entity: dataset.stream(entity.raw_table) for entity in ENTITIES}
+    return volumes.maintain_landing_volumes(streams, trial_warehouse(dataset)).read()

@@ -75,9 +75,9 @@ class Table:
         """True for a table that is missing or has no rows. A table that cannot be read raises instead."""
         if self.parts and not self.read().isEmpty():
             return False
-        # Spark reads a partition whose folder is gone as empty, which must not pass for a first load.
+        # Spark reads a partition whose files are gone as empty, which must not pass for a first load.
         for folder in self.parts.values():
-            _require(SharedPath(self.spark, folder))
+            _require_files(SharedPath(self.spark, folder))
         return True
 
     def create_if_absent(self, schema: StructType) -> None:
@@ -88,7 +88,7 @@ class Table:
         """Create the table around existing Parquet data, which is not copied and never written to."""
         if self.exists:
             raise FileExistsError(f"the table {self.name} exists already")
-        self.publish({ADOPTED: str(_require(SharedPath(self.spark, path)))}, schema=schema)
+        self.publish({ADOPTED: str(_require_files(SharedPath(self.spark, path)))}, schema=schema)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self.publish(self.prepare(rows), notes=notes)
@@ -170,7 +170,7 @@ class Table:
         self._catalog.show(self.schema, self.parts)
 
 
-def _require(path: SharedPath) -> SharedPath:
-    if not path.exists():
-        raise FileNotFoundError(str(path))
+def _require_files(path: SharedPath) -> SharedPath:
+    if not path.child_names():
+        raise FileNotFoundError(f"no data at {path}")
     return path
