@@ -13,6 +13,7 @@ from tests.builders import frame, line, product, run, user, values
 from tests.comparison import assert_same_rows, duckdb_over
 from tillhouse.analytics import accounts, affinity, queries, sketches, transactions
 from tillhouse.analytics.baskets import Baskets
+from tillhouse.definitions import sql_definition
 from tillhouse.entities import CARTS, PRODUCTS, USERS
 from tillhouse.functions.times import timestamp
 
@@ -107,27 +108,12 @@ def test_buyer_sketches_can_be_extended_and_ignore_repeats(spark, warehouse):
 
 
 def test_buyer_estimates_are_exact_for_a_small_shop(spark, shop_data):
-    exact = duckdb_over(shop_data).sql(
-        """
-        SELECT category, coalesce(month, 'all'), count(*), count(DISTINCT user_id)
-        FROM (SELECT *, strftime(load_timestamp, '%Y-%m') AS month FROM carts_table)
-        JOIN (SELECT DISTINCT product_id, category FROM products_table) USING (product_id)
-        GROUP BY category, ROLLUP (month)
-        """
-    )
+    exact = duckdb_over(shop_data).sql(sql_definition("exact_buyers_per_category"))
     assert_same_rows(queries.approx_buyers_per_category(spark, shop_data).collect(), exact.fetchall())
 
 
 def test_cart_value_quantiles_are_within_their_rank_error(spark, shop_data):
-    exact = duckdb_over(shop_data).sql(
-        """
-        SELECT coalesce(month, 'all'), list(total_cart_value ORDER BY total_cart_value)
-        FROM (SELECT DISTINCT cart_id, total_cart_value, load_timestamp, strftime(load_timestamp, '%Y-%m') AS month
-              FROM carts_table)
-        GROUP BY ROLLUP (month)
-        """
-    )
-    totals = dict(exact.fetchall())
+    totals = dict(duckdb_over(shop_data).sql(sql_definition("sorted_cart_values")).fetchall())
     estimates = queries.approx_cart_value_quantiles(spark, shop_data).collect()
     assert {row.load_month: row.carts for row in estimates} == {month: len(each) for month, each in totals.items()}
     for row in estimates:

@@ -48,6 +48,14 @@ def test_a_day_in_the_life_of_a_warehouse(command, tmp_path):
     assert "/warehouse/user_summary/" in command("superseded")[1]
 
 
+def test_landed_snapshots_can_be_loaded_as_a_stream(command, tmp_path):
+    assert command("land", "--run-time", "2025-03-01T00:00")[0] == command("stream")[0] == 0
+    (tmp_path / "carts.json").write_text(json.dumps({"carts": [api_cart(each, 1, (12, 1, 5)) for each in (3, 4)]}))
+    assert command("land", "--run-time", "2025-03-01T06:00")[0] == command("stream")[0] == 0
+    query = "SELECT sort_array(collect_list((cart_id, product_id, hour(load_timestamp)))) FROM carts_table"
+    assert "[{3, 12, 6}, {4, 10, 0}, {4, 11, 0}]" in command("sql", query)[1]
+
+
 def test_the_example_settings_are_valid():
     config = Config.read(Path(__file__).parents[1] / "examples" / "shop.toml")
     assert tuple(endpoint.entity for endpoint in config.endpoints) == ENTITIES

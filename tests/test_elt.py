@@ -81,6 +81,20 @@ def test_two_runs_and_a_replay(warehouse, landing, start):
     assert in_order(reports.CART_DETAILS, warehouse, "cart_id", "product_id") == FINAL_CARTS
 
 
+def test_recent_edits_and_late_records_load_on_request(warehouse, start):
+    start(warehouse, [page("users", 0, [api_user(each) for each in (1, 2, 3, 5)])])
+    edits = [
+        api_user(1, "Newest", updated_at="2025-03-01T02:00:00Z"),
+        api_user(1, "Older", updated_at="2025-03-01T03:00:00+02:00"),
+        api_user(2, "At the cutoff", updated_at="2025-01-30T00:00:00Z"),
+        api_user(3, "Undated", updated_at={"not": "a time"}),
+        api_user(4, "Late", updated_at="2025-01-30T00:00:01"),
+    ]
+    start(warehouse, [page("users", 1, edits)], with_changes=True)
+    cities = values(warehouse.target(USERS).read(), "user_id", "city")
+    assert cities == [(1, "Newest"), (2, "Oakton"), (3, "Oakton"), (4, "Late"), (5, "Oakton")]
+
+
 def test_a_bad_entity_fails_alone_and_stays_on_baselines(warehouse, landing, start):
     # The cut-off page and the incomplete cart are made up for this test.
     broken = [page("users", 1, '{"users": [{"id": 7'), page("carts", 1, [api_cart(9, 1, products=None)])]

@@ -73,6 +73,12 @@ def test_times_ignore_the_session_time_zone(spark_at_scale):
     assert list(map(times.from_micros, counts)) == moments
 
 
+def test_iso_times_are_read_as_utc(spark_at_scale):
+    texts = ["2025-03-09T02:30:00.000001Z", "2025-03-09 02:30:00.000001", "2025-03-08T21:30:00.000001-05:00", "soon", None]
+    parsed = evaluate(spark_at_scale, "string", texts, times.parse_utc(F.col("value")))
+    assert parsed == [datetime(2025, 3, 9, 2, 30, 0, 1)] * 3 + [None, None]
+
+
 def test_only_one_whole_object_is_accepted(spark):
     whole = ["{}", ' \n{"a": [1, {"b": "}]"}]}\r\n', '{"a": 1, "a": 2}', '{"end_marker": [], "damage": 1, "items": 2}']
     verdicts = evaluate(spark, "string", whole + NOT_ONE_OBJECT, is_whole_object(F.col("value")))

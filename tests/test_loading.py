@@ -9,7 +9,7 @@ from tillhouse.entities import CARTS, PRODUCTS, USERS
 from tillhouse.plans import backlog, load, lookback
 from tillhouse.storage.scratch import new_folder
 from tillhouse.warehouse.database import Warehouse
-from tillhouse.warehouse.run_log import Outcome, Status
+from tillhouse.warehouse.run_log import Status
 
 
 @pytest.fixture
@@ -76,7 +76,6 @@ def test_backlog_replay_equals_loading_run_by_run(spark, offered):
 
 def test_lookback_replaces_recent_carts_and_quarantines_incomplete_ones(spark, warehouse, load_rows):
     load_rows({CARTS: [line(cart_id) for cart_id in (1, 1, 2, 3)]})
-    warehouse.run_log.append([Outcome(CARTS, run(28), Status.SUCCESS)])
     records = [
         landed(api_cart(1, 1, (20, 1, 5.0)), 1, updated=1),
         landed(api_cart(1, None, (21, 1, 5.0)), 2, updated=2),
@@ -84,7 +83,7 @@ def test_lookback_replaces_recent_carts_and_quarantines_incomplete_ones(spark, w
         landed(api_cart(3, 1), 4, updated=5),
     ]
     for _ in range(2):
-        lookback.load_changes(warehouse, CARTS, frame(spark, "raw_carts", records))
+        lookback.load_changes(warehouse, CARTS, frame(spark, "raw_carts", records), last_success=run(28))
         assert values(warehouse.target(CARTS).read(), "cart_id", "product_id") == [(1, 20), (2, 10), (3, 10)]
         quarantined = warehouse.table(lookback.quarantine_table(CARTS)).read()
         assert values(quarantined, "record_no", "missing_fields") == [(2, "userid")]

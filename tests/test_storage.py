@@ -3,11 +3,11 @@ from unittest.mock import Mock
 import pytest
 
 from tillhouse.storage.files import SharedPath
-from tillhouse.storage.scratch import SHARED_FOLDER_SETTING, Scratch, materialize, new_folder
+from tillhouse.storage.scratch import SHARED_FOLDER_SETTING, materialize, new_folder, scratch_space, shared_folder
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = new_folder(spark, "probe").parent
+    shared = shared_folder(spark)
     if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
         assert str(shared) == str(SharedPath(spark, configured))
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
@@ -24,7 +24,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_scratch_removes_its_own_folder_and_nothing_else(spark):
     kept = materialize(spark.range(3))
-    with Scratch(spark) as scratch:
+    with scratch_space(spark) as scratch:
         (file,) = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
         assert SharedPath(spark, file).exists()
     assert not SharedPath(spark, file).exists()

@@ -105,7 +105,8 @@ def test_an_emptied_cart_stays_empty_and_bad_input_is_dead_lettered(dataset, war
     )
     for arrival in (pages[:1], pages[1:2], pages[2:]):
         arrive(dataset, "api_responses", arrival)
-        ingest.ingest_cart_pages(dataset.stream("api_responses", files_per_batch=1), warehouse)
+    ingest.ingest_cart_pages(dataset.stream("api_responses", bytes_per_batch=1), warehouse)
+    assert warehouse.table(ingest.DEAD_LETTERS).notes == {"last_batch_of_cart_pages": 3}
     assert values(warehouse.target(CARTS).read(), "cart_id", "product_id") == [(2, 10)]
     assert values(warehouse.table(ingest.DEAD_LETTERS).read(), "response_id", "position", "reason") == [
         (2, 2, "the cart lacks userid"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.operators.joins import lookup
 from tillhouse.session import literal_rows
-from tillhouse.storage.scratch import Scratch, materialize
+from tillhouse.storage.scratch import materialize, scratch_space
 
 DAMPING = 0.85
 MARK_BITS = 63
@@ -81,7 +81,7 @@ def frequent_sets(baskets: Baskets, max_size: int = 4, min_carts: int = 5, one_i
 
 def copurchase_rank(baskets: Baskets, iterations: int = 10) -> DataFrame:
     """Weighted PageRank over the products bought with another, where a link weighs the carts that hold both."""
-    with Scratch(baskets.members.sparkSession) as scratch:
+    with scratch_space(baskets.members.sparkSession) as scratch:
         everything = baskets.products_in_at_least(1).withColumn("value", F.lit(1))
         weights = _sum_over_neighbours(baskets, everything).select("product_id", "carts", F.col("inflow").alias("weight"))
         products = scratch.materialize(weights.where(F.col("weight") > 0))

@@ -97,9 +97,9 @@ class Baskets:
 
         This multiplies the co-purchase matrix by a vector in time linear in the lines, without building it.
         """
-        valued = self.by_product.join(self.members, values.select("product_id", "value"), "inner")
+        valued = self.by_product.join(self.members, values.select("product_id", "value"), "left")
         per_cart = valued.groupBy("cart_id").agg(F.sum("value").alias("value"))
-        shared = self.by_cart.join(self.members, per_cart, "inner")
+        shared = self.by_cart.join(self.members, per_cart, "left")
         return shared.groupBy("product_id").agg(F.sum("value").alias("basket_sum"))
 
     def _wide(self) -> DataFrame:

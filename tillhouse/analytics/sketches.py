@@ -16,7 +16,7 @@ ALL_MONTHS = "all"
 BUYER_SKETCH_BITS = 14
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most 1 in this many carts.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_500
 # With this many counters, a key's count is off by at most 0.035% of all lines.
 TRACKED_KEYS = 10_000
 

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
@@ -13,10 +14,14 @@ from tillhouse.entities import ENTITIES
 from tillhouse.functions.times import utc_now
 from tillhouse.plans import reports
 from tillhouse.plans.elt import run_elt
+from tillhouse.plans.extract import extract
 from tillhouse.session import start_session
-from tillhouse.sources.rest import RecordedSource, RestSource
+from tillhouse.sources.envelopes import landed_records
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.rest import RecordedSource, RestSource, Source
+from tillhouse.streaming.ingest import ingest_new_records
 from tillhouse.warehouse.database import RUN_LOG, Warehouse
-from tillhouse.warehouse.run_log import Status, last_successes
+from tillhouse.warehouse.run_log import Outcome, Status, last_successes
 
 type Command = Callable[[Warehouse, Config, argparse.Namespace], int]
 
@@ -30,17 +35,30 @@ def setup(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) -
 
 def run(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) -> int:
     """Extract, transform and load, then refresh the reports. Exits with 1 if an entity failed."""
-    spark = warehouse.spark
-    if arguments.recording:
-        source = RecordedSource(spark.read.schema(schemas.API_RESPONSE).parquet(arguments.recording))
-    elif config.endpoints:
-        source = RestSource(spark, config.endpoints, config.timeout_seconds, config.fetch_tasks)
-    else:
-        raise ConfigError("name at least one endpoint in the settings, or pass --recording")
-    outcomes = run_elt(source, config.landing_folder, warehouse, arguments.run_time or utc_now(), revenue=config.revenue)
-    for each in outcomes:
-        print(f"{each.run_time}  {each.entity.name:<8}  {each.status:<9}  {each.records:>9}  {each.error or ''}".rstrip())
-    return int(any(each.status is Status.FAILED for each in outcomes))
+    outcomes = run_elt(
+        _source(warehouse.spark, config, arguments),
+        config.landing_folder,
+        warehouse,
+        arguments.run_time,
+        revenue=config.revenue,
+        with_changes=config.with_changes,
+    )
+    return _report(outcomes)
+
+
+def land(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) -> int:
+    """Only extract: land the snapshots for a later run or stream to load. Exits with 1 if an entity failed."""
+    responses = _source(warehouse.spark, config, arguments).responses(arguments.run_time)
+    extractions = extract(responses, LandingZone(warehouse.spark, config.landing_folder), warehouse.run_log)
+    return _report([each.outcome for each in extractions])
+
+
+def stream(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) -> int:
+    """Load the snapshots that no earlier stream has seen, each new id once and in any order, then stop."""
+    landing = LandingZone(warehouse.spark, config.landing_folder)
+    for entity in ENTITIES:
+        ingest_new_records(landed_records(landing.stream_pages(entity), entity), warehouse, entity)
+    return 0
 
 
 def refresh(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) -> int:
@@ -104,9 +122,10 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add(setup)
-    run_options = add(run)
-    run_options.add_argument("--run-time", type=_utc_time, help="ISO time of the run, UTC unless it has an offset")
-    run_options.add_argument("--recording", help="Parquet table of recorded responses to load instead of fetching")
+    for options in (add(run), add(land)):
+        options.add_argument("--run-time", type=_utc_time, default=utc_now(), help="ISO time; UTC without an offset")
+        options.add_argument("--recording", help="Parquet table of recorded responses to use instead of fetching")
+    add(stream)
     add(refresh)
     add(status)
     sql_options = add(sql)
@@ -117,6 +136,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _source(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> Source:
+    if arguments.recording:
+        return RecordedSource(spark.read.schema(schemas.API_RESPONSE).parquet(arguments.recording))
+    if not config.endpoints:
+        raise ConfigError("name at least one endpoint in the settings, or pass --recording")
+    return RestSource(spark, config.endpoints, config.timeout_seconds, config.fetch_tasks)
+
+
+def _report(outcomes: Sequence[Outcome]) -> int:
+    for entity, run_time, result, records, error in outcomes:
+        print(f"{run_time}  {entity.name:<8}  {result:<9}  {records:>9}  {error or ''}".rstrip())
+    return int(any(each.status is Status.FAILED for each in outcomes))
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

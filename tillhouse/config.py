@@ -24,6 +24,7 @@ class Config:
     endpoints: Sequence[Endpoint] = ()
     database: str = "shop"
     revenue: Revenue = Revenue.CART
+    with_changes: bool = False
     timeout_seconds: float = TIMEOUT_SECONDS
     fetch_tasks: int | None = None
     spark: Mapping[str, str] = field(default_factory=dict)

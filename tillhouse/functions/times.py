@@ -35,6 +35,18 @@ def from_micros(count: int) -> datetime:
     return EPOCH + timedelta(microseconds=count)
 
 
+def without_zone(instant: Column) -> Column:
+    """A timestamp with a zone as the UTC time without one."""
+    seconds = F.unix_micros(instant).cast("decimal(19,0)") / MICROS_PER_SECOND
+    return timestamp(EPOCH) + F.make_dt_interval(secs=seconds)
+
+
+def parse_utc(text: Column) -> Column:
+    """An ISO date and time, taken as UTC unless it names an offset; null if it cannot be read."""
+    zoned = F.when(text.rlike(r"(Z|[+-]\d\d:?\d\d)$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return without_zone(zoned.try_cast("timestamp_ltz"))
+
+
 def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 

@@ -1,11 +1,13 @@
 """Scoring carts by how unusual they are compared with the stored ones.
 
 A cart has a few traits in which larger is stranger. For each, the model is a ladder of thresholds: the
-values that a half, a quarter, an eighth and so on of the stored carts exceed. Every rung a cart passes is
+levels that a half, a quarter, an eighth and so on of the stored carts exceed. Every rung a cart passes is
 one bit of surprise, so 10 bits in one trait mean that about one stored cart in a thousand is as extreme.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -15,67 +17,75 @@ from tillhouse.functions.money import line_revenue, money_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
-MOST_RUNGS = 14
 UNUSUAL_BITS = 10
-QUANTILE_ACCURACY = 4 << MOST_RUNGS
+# Traits are measured in steps of one percent. The whole range of a double has fewer than 72,000 such
+# levels, which bounds the histograms that are collected.
+LEVELS_PER_UNIT = 100
 
 
 @dataclass(frozen=True)
 class CartNorms:
+    """What ordinary carts look like: each product's usual price, and each trait's ladder."""
+
     usual_prices: DataFrame
-    ladders: dict[str, list[float]]
+    ladders: dict[str, list[int]]
 
     @classmethod
     def fit(cls, lines: DataFrame) -> Self:
-        """Learn each product's usual price and the ladders. Few carts give short ladders, and so modest scores."""
         usual_prices = materialize(lines.groupBy("product_id").agg(F.avg(_magnitude("price")).alias("usual_price")))
-        shares = [1 - 0.5**rung for rung in range(1, MOST_RUNGS + 1)]
-        traits = list(_traits())
-        thresholds = [F.percentile_approx(name, shares, QUANTILE_ACCURACY) for name in traits]
-        carts, *ladders = _describe_carts(lines, usual_prices).agg(F.count("*"), *thresholds).first()
-        rungs = max(carts.bit_length() - 1, 0)
-        return cls(usual_prices, {name: (ladder or [])[:rungs] for name, ladder in zip(traits, ladders, strict=True)})
+        levels = _describe_carts(lines, usual_prices).select(F.posexplode("levels").alias("trait", "level"))
+        histogram = levels.groupBy("trait", "level").count().collect()
+        ladders = {
+            name: _ladder({level: carts for trait, level, carts in histogram if trait == index})
+            for index, name in enumerate(_traits())
+        }
+        return cls(usual_prices, ladders)
 
     def score(self, lines: DataFrame) -> DataFrame:
         """Per cart: ``score`` in bits over all traits, the ``main_reason``, and whether that one makes it unusual."""
-        surprises = F.array(
-            *(F.struct(self._bits(name).alias("bits"), F.lit(name).alias("trait")) for name in self.ladders)
-        )
+        surprises = [
+            F.struct(_rungs_passed(F.col("levels")[index], ladder).alias("bits"), F.lit(name).alias("trait"))
+            for index, (name, ladder) in enumerate(self.ladders.items())
+        ]
+        carts = _describe_carts(lines, self.usual_prices).withColumn("surprises", F.array(*surprises))
         strongest = F.array_max("surprises")
-        return (
-            _describe_carts(lines, self.usual_prices)
-            .withColumn("surprises", surprises)
-            .select(
-                "cart_id",
-                F.aggregate("surprises.bits", F.lit(0.0), lambda total, bits: total + bits).alias("score"),
-                F.when(strongest["bits"] > 0, strongest["trait"]).alias("main_reason"),
-                (strongest["bits"] >= UNUSUAL_BITS).alias("is_unusual"),
-            )
+        return carts.select(
+            "cart_id",
+            F.aggregate("surprises.bits", F.lit(0.0), lambda total, bits: total + bits).alias("score"),
+            F.when(strongest["bits"] > 0, strongest["trait"]).alias("main_reason"),
+            (strongest["bits"] >= UNUSUAL_BITS).alias("is_unusual"),
         )
 
-    def _bits(self, trait: str) -> Column:
-        ladder = F.lit(self.ladders[trait]).cast("array<double>")
-        return F.size(F.filter(ladder, lambda threshold: F.col(trait) > threshold))
-
 
 def _magnitude(amount: Column | str) -> Column:
     """Like a logarithm, so that differences are relative, but also defined for zero and negative amounts."""
-    return F.asinh(amount)
+    return F.signum(amount) * F.log1p(F.abs(amount))
 
 
 def _traits() -> dict[str, Column]:
-    stated, summed = F.max("total_cart_value"), money_sum(line_revenue())
+    """Aggregates over a cart's lines, all on the logarithmic scale."""
+    stated, summed = _magnitude(F.max("total_cart_value")), _magnitude(money_sum(line_revenue()))
     return {
-        "many_lines": F.count("*"),
-        "large_quantity": F.max(F.abs("quantity")),
+        "many_lines": _magnitude(F.count("*")),
+        "large_quantity": _magnitude(F.max(F.abs("quantity"))),
+        "lines_without_items": _magnitude(F.count_if(F.col("quantity") <= 0)),
         "high_value": F.abs(stated),
         "price_off_usual": F.zeroifnull(F.max(F.abs(_magnitude("price") - F.col("usual_price")))),
-        "total_off_lines": F.abs(_magnitude(stated) - _magnitude(summed)),
-        "lines_without_items": F.count_if(F.col("quantity") <= 0),
+        "total_off_lines": F.abs(stated - summed),
     }
 
 
 def _describe_carts(lines: DataFrame, usual_prices: DataFrame) -> DataFrame:
-    # Without rounding, floating-point noise would rank carts whose traits are really equal.
-    traits = [F.round(trait.cast("double"), 6).alias(name) for name, trait in _traits().items()]
-    return lookup(lines, usual_prices, "product_id").groupBy("cart_id").agg(*traits)
+    levels = F.array(*(F.floor(trait * LEVELS_PER_UNIT) for trait in _traits().values()))
+    return lookup(lines, usual_prices, "product_id").groupBy("cart_id").agg(levels.alias("levels"))
+
+
+def _ladder(carts_by_level: dict[int, int]) -> list[int]:
+    """One rung per halving of the carts. Few carts give a short ladder, and so modest scores."""
+    levels, total = sorted(carts_by_level), sum(carts_by_level.values())
+    at_or_below = list(accumulate(carts_by_level[level] for level in levels))
+    return [levels[bisect_left(at_or_below, total - (total >> rung))] for rung in range(1, total.bit_length())]
+
+
+def _rungs_passed(level: Column, ladder: list[int]) -> Column:
+    return F.size(F.filter(F.lit(ladder).cast("array<bigint>"), lambda threshold: level > threshold))

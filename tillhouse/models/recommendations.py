@@ -71,14 +71,11 @@ def _rankings(purchases: DataFrame, customers: DataFrame, catalogue: DataFrame,
     """
     members = dict(customers.groupBy("taste").count().collect())
     group_size = F.lit([members.get(taste, 0) + 1 for taste in range(TASTE_GROUPS)])[F.col("taste")]
-    real_votes = lookup(purchases, customers, "user_id").select("taste", "product_id", F.lit(1.0).alias("vote"))
-    average_votes = catalogue.select(
-        F.explode(F.lit(list(range(TASTE_GROUPS)))).alias("taste"),
-        "product_id",
-        (F.col("buyers") / sum(members.values())).alias("vote"),
-    )
-    votes = real_votes.unionByName(average_votes)
-    scores = votes.groupBy("taste", "product_id").agg((F.sum("vote") / group_size).alias("score"))
+    in_group = lookup(purchases, customers, "user_id").select("taste", "product_id", "user_id")
+    overall = catalogue.withColumn("taste", F.explode(F.lit(list(range(TASTE_GROUPS)))))
+    score = (F.count("user_id") + F.max("buyers") / sum(members.values())) / group_size
+    both = in_group.unionByName(overall, allowMissingColumns=True)
+    scores = both.groupBy("taste", "product_id").agg(score.alias("score"))
     numbered = running_totals(scores, ["taste", F.desc("score"), "product_id"], {"place": F.lit(1)})
     place = F.col("place") - F.col("taste").cast("bigint") * catalogue_size
     return numbered.select("taste", place.alias("place"), "product_id", "score")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import Scratch, materialize
+from tillhouse.storage.scratch import materialize, scratch_space
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node that is the least of its component is its own label and gets no row.
     """
     oriented = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    with Scratch(edges.sparkSession) as scratch:
+    with scratch_space(edges.sparkSession) as scratch:
         links = scratch.materialize(oriented.where(F.col("high") != F.col("low")).distinct())
         while not _only_stars(links):
             links = scratch.materialize(_small_star(scratch.materialize(_large_star(links))))

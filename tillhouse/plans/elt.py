@@ -12,9 +12,10 @@ from datetime import datetime
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.errors import describe
-from tillhouse.plans import extract, reports
+from tillhouse.plans import extract, lookback, reports
 from tillhouse.plans.transform import Transformer
 from tillhouse.session import side_by_side
+from tillhouse.sources.envelopes import landed_records
 from tillhouse.sources.landing import LandingZone, Snapshot
 from tillhouse.sources.rest import Source
 from tillhouse.storage.files import SharedPath
@@ -36,6 +37,7 @@ def run_elt(
     run_time: datetime,
     *,
     revenue: reports.Revenue = reports.Revenue.CART,
+    with_changes: bool = False,
     after_staging: StagingHook | None = None,
 ) -> list[Outcome]:
     """Extract, transform and load every unfinished run up to ``run_time``, oldest first, then refresh the reports.
@@ -43,6 +45,9 @@ def run_elt(
     The entities proceed side by side, and one that fails does not hold up the others. ``after_staging`` is
     called between staging a batch and merging it, where an extra audit can look at it and raise.
 
+    Only ids above the watermark load, unless ``with_changes`` is set. Then the newly loaded snapshots are also
+    searched for records that were updated within the entity's lookback, and those are merged too.
+
     Returns what was added to the run log.
     """
     warehouse.create_tables()
@@ -52,7 +57,10 @@ def run_elt(
 
     def catch_up(entity: Entity) -> list[Outcome]:
         job = _EntityJob(entity, landing, warehouse, last_successes[entity], after_staging)
-        return job.run([each for each in received if each.outcome.entity is entity], run_time)
+        loaded = job.load_new_records([each for each in received if each.outcome.entity is entity], run_time)
+        if with_changes and loaded:
+            job.load_changes(loaded)
+        return job.logged
 
     outcomes = [outcome for logged in side_by_side(warehouse.spark, catch_up, ENTITIES) for outcome in logged]
     reports.refresh_all(warehouse, revenue)
@@ -83,12 +91,13 @@ class _EntityJob:
         self._warehouse = warehouse
         self._target = warehouse.target(entity)
         self._transformer = Transformer(entity, landing, warehouse)
-        self._last_success = last_success
+        self._last_success = self._success_before_start = last_success
         self._after_staging = after_staging
         self._watermark: int | None = None
-        self._logged: list[Outcome] = []
+        self.logged: list[Outcome] = []
 
-    def run(self, received: Sequence[extract.Received], until: datetime) -> list[Outcome]:
+    def load_new_records(self, received: Sequence[extract.Received], until: datetime) -> list[Snapshot]:
+        """Land and settle the unfinished runs; returns the snapshots that loaded."""
         settled = _settled_outcome(self._entity, self._target.notes)
         if settled and not self._warehouse.run_log.holds(settled):
             self._log([settled])
@@ -108,7 +117,17 @@ class _EntityJob:
                 self._log([Outcome(self._entity, run.snapshot.run_time, Status.FAILED, error=describe(error))])
                 self._land(runs[place:])
                 break
-        return self._logged
+        successes = {outcome.run_time for outcome in self.logged if outcome.status is Status.SUCCESS}
+        return [run.snapshot for run in runs if run.snapshot and run.snapshot.run_time in successes]
+
+    def load_changes(self, snapshots: Sequence[Snapshot]) -> None:
+        """Merge the recently updated records. If this fails, the next run's lookback covers the same changes."""
+        try:
+            records = landed_records(self._landing.read_pages(snapshots), self._entity)
+            lookback.load_changes(self._warehouse, self._entity, records, self._success_before_start)
+        except Exception as error:
+            logger.exception("could not load the changed %s", self._entity.name)
+            self._log([Outcome(self._entity, snapshots[-1].run_time, Status.FAILED, error=describe(error))])
 
     def _pending_runs(self, received: Sequence[extract.Received], after: datetime, until: datetime) -> list[_PendingRun]:
         """Runs are told apart by the second, as in a snapshot's name. What has landed once is not landed again."""
@@ -153,7 +172,7 @@ class _EntityJob:
 
     def _log(self, outcomes: Sequence[Outcome]) -> None:
         self._warehouse.run_log.append(outcomes)
-        self._logged += outcomes
+        self.logged += outcomes
         for outcome in outcomes:
             if outcome.status is Status.SUCCESS:
                 self._last_success = outcome.run_time

@@ -11,7 +11,6 @@ from tillhouse.operators.completeness import is_complete, missing_fields
 from tillhouse.operators.versions import current_records
 from tillhouse.plans.load import merge_into, stage
 from tillhouse.warehouse.database import Warehouse
-from tillhouse.warehouse.run_log import last_success_times
 
 
 def cutoff(entity: Entity, last_success: datetime | None) -> datetime | None:
@@ -23,7 +22,7 @@ def quarantine_table(entity: Entity) -> str:
     return f"lookback_quarantine_{entity.name}"
 
 
-def load_changes(warehouse: Warehouse, entity: Entity, records: DataFrame) -> None:
+def load_changes(warehouse: Warehouse, entity: Entity, records: DataFrame, last_success: datetime | None) -> None:
     """Stage the newest version of every recently changed record and merge it, all or nothing.
 
     The version is chosen before the price floor applies, so a product that has become cheap keeps its stored
@@ -32,8 +31,7 @@ def load_changes(warehouse: Warehouse, entity: Entity, records: DataFrame) -> No
     """
     target = warehouse.target(entity)
     target.create_if_absent(entity.table_schema)
-    since = cutoff(entity, last_success_times(warehouse.run_log.read())[entity])
-    candidates = updated_since(records, since).where(F.col("id").isNotNull())
+    candidates = updated_since(records, cutoff(entity, last_success)).where(F.col("id").isNotNull())
     if entity.must_be_complete:
         incomplete = candidates.where(~is_complete(entity)).withColumn("missing_fields", missing_fields(entity))
         warehouse.table(quarantine_table(entity)).replace(incomplete)

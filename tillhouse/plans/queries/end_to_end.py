@@ -29,6 +29,15 @@ def elt_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.USER_SUMMARY.read(warehouse)
 
 
+def elt_with_recent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`elt_end_to_end`, but edits and late records within each entity's lookback are loaded as well."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = trial_warehouse(dataset, *ENTITIES, with_run_log=True)
+    source = RecordedSource(dataset.responses)
+    run_elt(source, new_folder(spark, "landing"), warehouse, _latest_run(dataset), with_changes=True)
+    return reports.USER_SUMMARY.read(warehouse)
+
+
 def elt_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from nothing but the recorded runs, and return its category report."""
     dataset = Dataset(spark, data_dir)

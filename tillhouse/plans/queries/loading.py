@@ -12,7 +12,7 @@ from tillhouse.plans import backlog, load, lookback
 from tillhouse.session import side_by_side
 from tillhouse.sources.dataset import Dataset
 from tillhouse.warehouse.database import trial_warehouse
-from tillhouse.warehouse.run_log import Outcome, Status
+from tillhouse.warehouse.run_log import Outcome, Status, last_success_times
 
 logger = logging.getLogger(__name__)
 
@@ -122,6 +122,6 @@ def _merged(dataset: Dataset, entity: Entity) -> DataFrame:
 
 
 def _with_recent_changes(dataset: Dataset, entity: Entity) -> DataFrame:
-    warehouse = trial_warehouse(dataset, entity, with_run_log=True)
-    lookback.load_changes(warehouse, entity, dataset.landed(entity))
+    warehouse = trial_warehouse(dataset, entity)
+    lookback.load_changes(warehouse, entity, dataset.landed(entity), last_success_times(dataset.run_log)[entity])
     return warehouse.target(entity).read()

@@ -1,10 +1,14 @@
-"""Column statistics of a table, from a single scan."""
+"""Column statistics of a table. Each column is read once, and only its distinct values are shuffled."""
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, TimestampNTZType
+from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 from tillhouse.functions.times import epoch_seconds
+from tillhouse.session import literal_rows
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -12,21 +16,25 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
     The range is over the values for numbers, the lengths for text, and whole seconds since 1970 for timestamps.
     """
-    columns = F.array(*(_statistics(field) for field in table.schema))
-    return table.agg(columns.alias("columns")).select(F.inline("columns"))
+    by_type = defaultdict(list)
+    for field in table.schema:
+        by_type[field.dataType].append(field.name)
+    profiles = reduce(DataFrame.unionByName, (_profile(table, kind, names) for kind, names in by_type.items()))
+    columns = literal_rows(table.sparkSession, [(name,) for name in table.columns], "column_name string")
+    return columns.join(profiles, "column_name", "left").fillna(0, ["row_count", "null_count", "distinct_count"])
 
 
-def _statistics(field: StructField) -> Column:
-    value = F.col(field.name)
-    measure = F.length(value) if isinstance(field.dataType, StringType) else value
+def _profile(table: DataFrame, kind: DataType, names: list[str]) -> DataFrame:
+    """Columns of one type are stacked and counted by value. Every statistic follows from those counts."""
+    counts = table.select(F.posexplode(F.array(*names)).alias("place", "value")).groupBy("place", "value").count()
+    measure = F.length("value") if isinstance(kind, StringType) else F.col("value")
     least, greatest = F.min(measure), F.max(measure)
-    if isinstance(field.dataType, TimestampNTZType):
+    if isinstance(kind, TimestampNTZType):
         least, greatest = F.floor(epoch_seconds(least)), F.floor(epoch_seconds(greatest))
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(value)).alias("null_count"),
-        F.count_distinct(value).alias("distinct_count"),
+    return counts.groupBy(F.lit(names)[F.col("place")].alias("column_name")).agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
         least.cast("double").alias("min_value"),
         greatest.cast("double").alias("max_value"),
     )

@@ -14,13 +14,13 @@ TABLE_SCHEMAS = {
     **{entity.staging_table: entity.table_schema for entity in ENTITIES},
     **{entity.table: entity.table_schema for entity in ENTITIES},
 }
+# A long backlog is worked off in micro-batches of at most this size, so that a stop loses little.
+BYTES_PER_BATCH = 256 << 30
 
 
-def stream_parquet(path: SharedPath, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(path: SharedPath, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Follow a folder of Parquet files, or a single file, as a stream."""
-    reader = path.spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = path.spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     # The file source takes a folder or a pattern, so a single file is named by a pattern with one choice.
     return reader.parquet(f"{path.parent}/{{{path.name}}}" if path.is_file() else str(path))
 
@@ -38,8 +38,8 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        return stream_parquet(SharedPath(self.spark, self.path(name)), TABLE_SCHEMAS[name], files_per_batch)
+    def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        return stream_parquet(SharedPath(self.spark, self.path(name)), TABLE_SCHEMAS[name], bytes_per_batch)
 
     def landed(self, entity: Entity) -> DataFrame:
         """Records as they arrived: parsed, but not cleaned."""

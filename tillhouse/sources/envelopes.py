@@ -4,15 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.functions.strict_json import is_whole_object, parse_object
-from tillhouse.schemas import lower_cased, optional
+from tillhouse.functions.times import epoch_seconds, parse_utc
+from tillhouse.schemas import landed, lower_cased, optional
 
 FIRST_ERROR_STATUS = 400
 NOT_JSON = "the body is not one whole JSON object"
 NOT_FITTING = "the body does not fit the envelope schema"
+_PLACES_PER_RUN = 1 << 31
 
 
 def answer_problem() -> Column:
@@ -45,12 +47,13 @@ def record_count() -> Column:
     return F.zeroifnull(F.array_size(untyped_records("string"))).cast("bigint")
 
 
-def page_parser(entity: Entity) -> Callable[[DataFrame], DataFrame]:
+def page_parser(entity: Entity, *untyped_fields: str) -> Callable[[DataFrame], DataFrame]:
     """A transformation that parses each ``body`` with the entity's envelope schema, adding ``fits`` and ``records``.
 
-    A page that does not fit has no records at all, not even its readable beginning.
+    A page that does not fit has no records at all, not even its readable beginning. ``untyped_fields`` are
+    further record keys to keep, as variants; they may hold anything.
     """
-    records = ArrayType(entity.record_schema)
+    records = ArrayType(StructType([*entity.record_schema, *optional(**dict.fromkeys(untyped_fields, VariantType()))]))
     # Behind a generator the parse stays in one place. In a projection it would be copied into every later filter.
     parsed = F.explode(F.array(parse_object(F.col("body"), optional(**{entity.name: records}))))
     envelope = F.col("_envelope")
@@ -64,6 +67,23 @@ def unnest_records(parsed: DataFrame, *page_columns: str) -> DataFrame:
     return records.select(*page_columns, (F.col("_index") + 1).alias("position"), "_record.*")
 
 
+def landed_records(pages: DataFrame, entity: Entity) -> DataFrame:
+    """The records of a snapshot's pages, or of a stream of them, in the layout of the raw tables.
+
+    A page that does not fit gives none. Pages are fetched side by side and have no order of their own, so
+    ``record_no`` rises with the run, and within a run it follows a hash that is the same on every read.
+    """
+    parsed = pages.transform(page_parser(entity, "updated_at")).withColumn("page", F.xxhash64("body"))
+    run_second = epoch_seconds(F.col("run_timestamp")).cast("bigint")
+    records = unnest_records(parsed, "run_timestamp", "page").withColumns(
+        {
+            "record_no": run_second * _PLACES_PER_RUN + F.pmod(F.xxhash64("page", "position"), F.lit(_PLACES_PER_RUN)),
+            "updated_at": parse_utc(F.col("updated_at").cast("string")),
+        }
+    )
+    return records.select(*landed(entity.record_schema).names)
+
+
 def to_envelope(entity: Entity, *extra_fields: str) -> Column:
     """A landed record as a page of its own, with the source's field names. One record per page needs no shuffle."""
     fields = [F.col(field.name.lower()).cast(field.dataType).alias(field.name) for field in entity.record_schema]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ENTITY_BY_NAME, Entity
 from tillhouse.functions.times import from_micros, micros
 from tillhouse.session import literal_rows
+from tillhouse.sources.dataset import BYTES_PER_BATCH
 from tillhouse.storage.files import SharedPath
 from tillhouse.storage.scratch import new_folder
 
@@ -97,6 +98,14 @@ class LandingZone:
             F.col("value").alias("body"),
         )
 
+    def stream_pages(self, entity: Entity) -> DataFrame:
+        """Follow an entity's snapshots, past and future, as a stream of run_timestamp and body."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        stamp = F.regexp_extract("_metadata.file_path", r"_(\d{8}_\d{6})\.json/[^/]+$", 1)
+        return reader.text(f"{self.folder}/{entity.raw_table}/*.json").select(
+            F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd_HHmmss")).alias("run_timestamp"), F.col("value").alias("body")
+        )
+
 
 def trial_landing_zone(spark: SparkSession) -> LandingZone:
     """A new, empty landing zone in the shared folder."""

@@ -77,7 +77,7 @@ def fetch_pages(urls: DataFrame, timeout: float = TIMEOUT_SECONDS, tasks: int |
     The answers are written down at once, so later steps never repeat a request. ``tasks`` limits the load on
     the API; by default every core of the cluster fetches.
     """
-    spread = urls.repartition(tasks or urls.sparkSession.sparkContext.defaultParallelism)
+    spread = urls.repartition(tasks or urls.sparkSession.sparkContext.defaultParallelism, "url")
     fetch = partial(http_client.get_all, timeout=timeout, connections=CONNECTIONS_PER_TASK)
     return materialize(spread.mapInArrow(fetch, f"{urls.schema.toDDL()}, http_status int, body string, error string"))
 

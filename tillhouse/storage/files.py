@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,24 +16,24 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: object):
         self.spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._java_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._java_path(str(location))
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._system.makeQualified(path)
-        self._uri = self._path.toString()
+        self._uri = self._system.makeQualified(path).toString()
 
     def __str__(self) -> str:
         return self._uri
 
     def __truediv__(self, child: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self._uri}/{child}")
+        return self._at(f"{self._uri}/{child}")
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._uri.rpartition("/")[2]
 
     @property
     def parent(self) -> SharedPath:
-        return SharedPath(self.spark, self._path.getParent().toString())
+        return self._at(self._uri.rpartition("/")[0])
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -48,7 +52,7 @@ class SharedPath:
         """Give a finished file or folder its final name. Nothing that exists is ever replaced."""
         if destination.exists():
             raise FileExistsError(str(destination))
-        self._system.mkdirs(destination._path.getParent())
+        self._system.mkdirs(destination.parent._path)
         if not self._system.rename(self._path, destination._path):
             raise OSError(f"could not publish {self} as {destination}")
 
@@ -68,3 +72,23 @@ class SharedPath:
         finally:
             stream.close()
         draft.publish_as(self)
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[SharedPath]:
+        """Make a uniquely named folder in this one, and remove that folder alone on exit."""
+        child = self / f"temporary-{uuid4().hex}"
+        self._system.mkdirs(child._path)
+        try:
+            yield child
+        finally:
+            self._system.delete(child._path, True)
+
+    @property
+    def _path(self) -> JavaObject:
+        return self._java_path(self._uri)
+
+    def _at(self, uri: str) -> SharedPath:
+        """Another path on the same file system."""
+        other = copy(self)
+        other._uri = uri
+        return other

@@ -1,8 +1,10 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir`` so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cache
-from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +19,17 @@ def _single_machine_folder() -> str:
     return f"file://{tempfile.mkdtemp(prefix='tillhouse-')}"
 
 
+def shared_folder(spark: SparkSession) -> SharedPath:
+    """The session's shared folder. Only a session on a single machine may leave it unset."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return SharedPath(spark, shared or _single_machine_folder())
+
+
 def new_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """A path in the shared folder that nothing has used before."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        shared = _single_machine_folder()
-    return SharedPath(spark, f"{shared}/{purpose}-{uuid4().hex}")
+    return shared_folder(spark) / f"{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
@@ -38,18 +43,18 @@ def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@dataclass(frozen=True)
 class Scratch:
-    """A folder for results that are needed only inside a ``with`` block. It is made on entry and removed on exit."""
+    """A place for results that are needed only for a while."""
 
-    def __init__(self, spark: SparkSession):
-        self._folder = new_folder(spark, "scratch")
+    folder: SharedPath
 
-    def __enter__(self) -> Self:
-        self._folder._system.mkdirs(self._folder._path)
-        return self
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows, self.folder / uuid4().hex)
 
-    def __exit__(self, *_exception: object) -> None:
-        self._folder._system.delete(self._folder._path, True)
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows, self._folder / uuid4().hex)
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """A new scratch folder that is gone, with the results in it, when the ``with`` block ends."""
+    with shared_folder(spark).temporary_child() as folder:
+        yield Scratch(folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity, stack_entities
-from tillhouse.functions.times import EPOCH, HOURS_BETWEEN_RUNS, micros, timestamp
+from tillhouse.functions.times import HOURS_BETWEEN_RUNS, micros, without_zone
 from tillhouse.operators.completeness import is_complete
 from tillhouse.streaming.micro_batches import MicroBatch, process_available
 from tillhouse.warehouse.database import Warehouse
@@ -29,14 +29,13 @@ def maintain_landing_volumes(streams: Mapping[Entity, DataFrame], warehouse: War
         landed_at = F.timestamp_micros(micros("run_timestamp"))
         return streams[entity].select("record_no", landed_at.alias("landed_at"), is_complete(entity).alias("complete"))
 
-    since_epoch = F.make_dt_interval(secs=F.unix_seconds("window.start"))
     volumes = (
         stack_entities(arrivals, streams)
         .withWatermark("landed_at", DELIVERY_DELAY)
         .dropDuplicates()
         .groupBy("data_type", F.window("landed_at", f"{HOURS_BETWEEN_RUNS} hours"))
         .agg(F.count("*").alias("records"), F.count_if(~F.col("complete")).alias("incomplete_records"))
-        .select("data_type", (timestamp(EPOCH) + since_epoch).alias("window_start"), "records", "incomplete_records")
+        .select("data_type", without_zone(F.col("window.start")).alias("window_start"), "records", "incomplete_records")
     )
     table = warehouse.table(LANDING_VOLUMES)
     table.create_if_absent(volumes.schema)

@@ -15,7 +15,10 @@ type Parts = Mapping[str, str]
 
 
 class CatalogEntry:
-    """The view ``<name>`` and the tables ``<name>_parts`` and ``<name>_adopted`` behind it, which own no files."""
+    """The view ``<name>``, and behind it the tables ``<name>_parts`` and ``<name>_adopted`` once they are needed.
+
+    Both are external tables, so the catalog owns no files.
+    """
 
     def __init__(self, database: str, name: str, folder: SharedPath):
         self.view = f"`{database}`.`{name}`"
@@ -23,47 +26,54 @@ class CatalogEntry:
         self._adopted_table = f"`{database}`.`{name}_{ADOPTED}`"
         self._folder = folder
         self._sql = folder.spark.sql
-        self._schema: StructType | None = None
-        self._shown: Parts | None = None
+        self._columns: dict[str, str] = {}
+        self._registered: set[str] = set()
+        self._shown: str | None = None
 
     def show(self, schema: StructType, parts: Parts) -> None:
         """Point the view at exactly these parts. Earlier ones stay registered for the readers that still use them."""
-        if schema != self._schema:
-            self._define(schema, parts.get(ADOPTED))
-        if parts == self._shown:
-            return
-        new = parts.keys() - {ADOPTED, *(self._shown or ())}
-        if new:
-            partitions = (f"PARTITION ({PART} = {_quoted(part)}) LOCATION {_quoted(parts[part])}" for part in new)
-            self._sql(f"ALTER TABLE {self._parts_table} ADD IF NOT EXISTS {' '.join(partitions)}")
-        self._sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT * EXCEPT ({PART}) FROM ({self._select(parts)})")
-        self._shown = parts
+        columns = {f"`{field.name}`": field.dataType.simpleString() for field in schema}
+        if self._columns and list(self._columns.items()) != list(columns.items()):
+            self._sql(f"DROP TABLE IF EXISTS {self._parts_table}")
+            self._registered.clear()
+        self._columns = columns
+        self._register({part: folder for part, folder in parts.items() if part not in self._registered})
+
+        query = f"SELECT {', '.join(columns)} FROM ({self._select(parts)})"
+        if query != self._shown:
+            self._sql(f"{'ALTER' if self._shown else 'CREATE OR REPLACE'} VIEW {self.view} AS {query}")
+            self._shown = query
 
     def rows_of(self, parts: Collection[str]) -> DataFrame:
         """The rows of some parts, each with the name of its part."""
         return self._sql(self._select(parts))
 
-    def _define(self, schema: StructType, adopted_path: str | None) -> None:
-        columns = schema.toNullable().toDDL()
-        if self._schema is not None:
-            self._sql(f"DROP TABLE {self._parts_table}")
-        self._sql(
-            f"CREATE TABLE IF NOT EXISTS {self._parts_table} ({columns}, {PART} STRING)"
-            f" USING parquet PARTITIONED BY ({PART}) LOCATION {_quoted(self._folder)}"
-        )
-        if adopted_path:
+    def _register(self, new: Parts) -> None:
+        columns = ", ".join(f"{name} {kind}" for name, kind in self._columns.items())
+        if ADOPTED in new:
             self._sql(
                 f"CREATE TABLE IF NOT EXISTS {self._adopted_table} ({columns})"
-                f" USING parquet LOCATION {_quoted(adopted_path)}"
+                f" USING parquet LOCATION {_quoted(new[ADOPTED])}"
             )
-        self._schema, self._shown = schema, None
+        if written := new.keys() - {ADOPTED}:
+            if self._registered <= {ADOPTED}:
+                self._sql(
+                    f"CREATE TABLE IF NOT EXISTS {self._parts_table} ({columns}, {PART} string)"
+                    f" USING parquet PARTITIONED BY ({PART}) LOCATION {_quoted(self._folder)}"
+                )
+            partitions = (f"PARTITION ({PART} = {_quoted(part)}) LOCATION {_quoted(new[part])}" for part in written)
+            self._sql(f"ALTER TABLE {self._parts_table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        self._registered.update(new)
 
     def _select(self, parts: Collection[str]) -> str:
+        if not parts:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._columns.items())
+            return f"SELECT {nulls}, '' AS {PART} WHERE FALSE"
         written = ", ".join(_quoted(part) for part in parts if part != ADOPTED)
         selects = [f"SELECT * FROM {self._parts_table} WHERE {PART} IN ({written})"] if written else []
         if ADOPTED in parts:
             selects.append(f"SELECT *, {_quoted(ADOPTED)} AS {PART} FROM {self._adopted_table}")
-        return " UNION ALL ".join(selects) or f"SELECT * FROM {self._parts_table} WHERE FALSE"
+        return " UNION ALL ".join(selects)
 
 
 def _quoted(value: object) -> str:

@@ -161,7 +161,8 @@ class Table:
     def _matches(self, keys: DataFrame) -> DataFrame:
         (key,) = keys.columns
         # Ids rise with time, so this range lets the scan skip most old files by their Parquet statistics.
-        in_range = F.col(key).between(keys.agg(F.min(key)).scalar(), keys.agg(F.max(key)).scalar())
+        bounds = keys.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+        in_range = F.col(key).between(*(F.lit(bound).cast(self.schema[key].dataType) for bound in bounds))
         return with_keys_in(self._catalog.rows_of(self.parts).where(in_range), keys, key)
 
     def _show(self, state: Mapping[str, Any]) -> None:
