@@ -80,10 +80,8 @@ class _Shop:
     def _cart(self, cart_id: int) -> list[Record]:
         user_id, lines, time = self._hot(40), self._lines(1), self._time()
         total = round(sum(quantity * price for _, quantity, price in lines) + self._pick([0, 0, 0.004, 1]), 3)
-        return [
-            line(cart_id, user_id, product_id, quantity=quantity, price=price, total_cart_value=total, load_timestamp=time)
-            for product_id, quantity, price in lines
-        ]
+        shared = {"total_cart_value": total, "load_timestamp": time}
+        return [line(cart_id, user_id, each, quantity=count, price=price, **shared) for each, count, price in lines]
 
     def _lines(self, least: int) -> list[tuple[int, int, float]]:
         ids = self._pick([[1, 2, 3, 5, 6], *([self._hot(24) for _ in range(count)] for count in range(least, 7))])
@@ -99,8 +97,11 @@ class _Shop:
 
     def _cart_record(self, record_id: int | None, gaps: float) -> Record:
         record = api_cart(record_id, self._hot(45), *self._lines(0))
-        elements = [{name: self._sometimes_null(value, gaps / 3) for name, value in each.items()} for each in record["products"]]
-        record |= {"total": round(record["total"], 3), "products": [self._sometimes_null(each, gaps) for each in elements]}
+        elements = [
+            self._sometimes_null({name: self._sometimes_null(value, gaps / 3) for name, value in each.items()}, gaps)
+            for each in record["products"]
+        ]
+        record |= {"total": round(record["total"], 3), "products": elements}
         return record | {name: self._sometimes_null(record[name], gaps) for name in ("userId", "total", "products")}
 
     def _landed(self, records: list[Record]) -> list[Record]:
@@ -116,7 +117,8 @@ class _Shop:
             reach = 8 * (run_no - 99)
             for _ in range(2):
                 carts = [self._cart_record(BIG + 110 + self._hot(3 * reach), 0) for _ in range(6)]
-                users = [self._user_record(self._id(30 + reach)) | {"tier": self._pick([1, "1", [], {}, True])} for _ in range(9)]
+                tiers = self._chance.choices([1, "1", [], {}, True], k=9)
+                users = [self._user_record(self._id(30 + reach)) | {"tier": tier} for tier in tiers]
                 pages += [
                     page("users", run_no, json.dumps({"total": 9, "users": users}, indent=1, ensure_ascii=False)),
                     page("products", run_no, [self._product_record(self._id(10 + reach // 2)) for _ in range(8)]),

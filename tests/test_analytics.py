@@ -23,12 +23,13 @@ def carts():
     """Baskets of all sizes. With blocks of 4, more of them are wide than can be set aside."""
     chance = random.Random(3)
     sizes = [1, 1, *(chance.randint(2, 4) for _ in range(60)), *range(5, 19)]
-    return [sorted(chance.sample(range(-3, 12 if size < 5 else 40), size)) for size in sizes] + [[99], list(range(50, 70))]
+    overlapping = [sorted(chance.sample(range(-3, 12 if size < 5 else 40), size)) for size in sizes]
+    return [*overlapping, [99], list(range(50, 70))]
 
 
 @pytest.fixture(scope="module")
 def baskets(spark, carts):
-    lines = [line(cart_id, product_id=each) for cart_id, products in enumerate(carts) for each in [*products, products[0]]]
+    lines = [line(cart_id, product_id=each) for cart_id, ids in enumerate(carts) for each in [*ids, ids[0]]]
     return Baskets(frame(spark, CARTS.table, lines), block_size=4)
 
 
@@ -54,7 +55,8 @@ def test_rank_equals_page_rank_over_listed_pairs(baskets, carts):
         for (one, other), weight in weights.items():
             inflow[other] += scores[one] * weight / strength[one]
         scores = {each: 0.15 / len(scores) + 0.85 * inflow[each] for each in scores}
-    assert_same_rows(affinity.copurchase_rank(baskets).collect(), [(each, neighbours[each], scores[each]) for each in scores])
+    expected = [(each, neighbours[each], scores[each]) for each in scores]
+    assert_same_rows(affinity.copurchase_rank(baskets).collect(), expected)
 
 
 def test_the_billions_of_pairs_in_a_huge_cart_are_never_listed(spark):
@@ -63,7 +65,8 @@ def test_the_billions_of_pairs_in_a_huge_cart_are_never_listed(spark):
     small = frame(spark, CARTS.table, [line(cart_id, product_id=each) for cart_id in (1, 2) for each in (5, 6, -1)])
     baskets = Baskets(huge.unionByName(small.select(*huge.columns)))
     assert values(affinity.pair_affinity(baskets), "product_a", "product_b", "pair_carts") == [(5, 6, 3)]
-    assert values(affinity.neighbour_counts(baskets).groupBy("neighbours").count()) == [(2, 1), (size - 1, size - 2), (size, 2)]
+    products_by_neighbours = affinity.neighbour_counts(baskets).groupBy("neighbours").count()
+    assert values(products_by_neighbours) == [(2, 1), (size - 1, size - 2), (size, 2)]
 
 
 def test_accounts_link_through_chains_but_not_through_gaps(spark):
@@ -74,7 +77,8 @@ def test_accounts_link_through_chains_but_not_through_gaps(spark):
         user(2, first_name="Ada", age=None, street=""),
         user(1, first_name="Ada", age=None, street=""),
     ]
-    groups = accounts.account_groups(frame(spark, USERS.table, users), frame(spark, CARTS.table, [line(1, 5), line(2, 4)]))
+    lines = frame(spark, CARTS.table, [line(1, 5), line(2, 4)])
+    groups = accounts.account_groups(frame(spark, USERS.table, users), lines)
     assert values(groups) == [(1, 1, 1, 0), (2, 2, 1, 0), (3, 3, 3, 20), (4, 3, 3, 20), (5, 3, 3, 20)]
 
 

@@ -26,7 +26,8 @@ def comparisons(request, spark, spark_at_scale, shop_data, tmp_path_factory) ->
 
     def compare(name: str, dataset: str) -> None:
         session, data_dir = datasets[dataset]
-        assert_matches_sql(queries[name](session, data_dir), sql_definition(name), data_dir, CLOCK_COLUMNS.get(name, ()))
+        result = queries[name](session, data_dir)
+        assert_matches_sql(result, sql_definition(name), data_dir, CLOCK_COLUMNS.get(name, ()))
 
     selected = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
     pool = ThreadPoolExecutor(4)

@@ -15,11 +15,8 @@ from tillhouse.warehouse.run_log import RunLog, Status
 
 FIRST_RUN = [
     page("users", 1, [api_user(0), api_user(1), api_user(2, "Elmby"), api_user(3)]),
-    page(
-        "products",
-        1,
-        [api_product(10, 100, "furniture"), api_product(11, 20), api_product(12, 50), api_product(13, 300), api_product(14, 5)],
-    ),
+    page("products", 1, [api_product(10, 100, "furniture"), api_product(11, 20), api_product(12, 50)]),
+    page("products", 1, [api_product(13, 300), api_product(14, 5)]),
     page("carts", 1, [api_cart(1, 1, (10, 2, 100), (11, 3, 20)), api_cart(2, 2, (13, 1, 300), (10, 1, 100))]),
     page("carts", 1, [api_cart(3, 99, (13, 1, 300)), api_cart(4, 1)]),
 ]
@@ -42,7 +39,8 @@ FINAL_SUCCESSES = [
 @pytest.fixture
 def start(spark, landing):
     def start_job(warehouse, pages, until=9, **options):
-        return run_elt(RecordedSource(frame(spark, "api_responses", pages)), landing.folder, warehouse, run(until), **options)
+        source = RecordedSource(frame(spark, "api_responses", pages))
+        return run_elt(source, landing.folder, warehouse, run(until), **options)
 
     return start_job
 
@@ -52,7 +50,8 @@ def in_order(report, warehouse, *columns):
 
 
 def logged(warehouse, status):
-    return values(warehouse.run_log.read().where(f"status = '{status}'"), "data_type", "run_timestamp", "records_processed")
+    entries = warehouse.run_log.read().where(f"status = '{status}'")
+    return values(entries, "data_type", "run_timestamp", "records_processed")
 
 
 def test_two_runs_and_a_replay(warehouse, landing, start):

@@ -74,7 +74,8 @@ def test_times_ignore_the_session_time_zone(spark_at_scale):
 
 
 def test_iso_times_are_read_as_utc(spark_at_scale):
-    texts = ["2025-03-09T02:30:00.000001Z", "2025-03-09 02:30:00.000001", "2025-03-08T21:30:00.000001-05:00", "soon", None]
+    texts = ["2025-03-09T02:30:00.000001Z", "2025-03-09 02:30:00.000001", "2025-03-08T21:30:00.000001-05:00"]
+    texts += ["soon", None]
     parsed = evaluate(spark_at_scale, "string", texts, times.parse_utc(F.col("value")))
     assert parsed == [datetime(2025, 3, 9, 2, 30, 0, 1)] * 3 + [None, None]
 
@@ -88,7 +89,7 @@ def test_only_one_whole_object_is_accepted(spark):
 def test_declared_fields_must_have_their_type(spark):
     schema = optional(id=LONG, price=DOUBLE, place=optional(city=TEXT))
     cases = {
-        '{"id": 9007199254740993, "price": 2, "place": {"city": "K\\u00f6ln\\n"}}': (9007199254740993, 2.0, ("Köln\n",)),
+        '{"id": 9007199254740993, "price": 2, "place": {"city": "K\\u00f6ln\\n"}}': (2**53 + 1, 2.0, ("Köln\n",)),
         '{"id": null, "place": {"city": null, "zip": 7}, "ID": "x"}': (None, None, (None,)),
         '{"place": {"city": "null"}}': (None, None, ("null",)),
         '{"id": 1.5}': None,

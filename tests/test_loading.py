@@ -65,7 +65,8 @@ def test_backlog_replay_equals_loading_run_by_run(spark, offered):
     expected = []
     for run_no in sorted({run_no for run_no, _, _ in offered}):
         watermark = max((each for each, _ in expected), default=0)
-        expected += [(each, run(at)) for at, each, price in offered if at == run_no and (each or 0) > watermark and (price or 0) > 50]
+        dear = [each for at, each, price in offered if at == run_no and each is not None and (price or 0) > 50]
+        expected += [(each, run(run_no)) for each in dear if each > watermark]
 
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     records = frame(spark, "raw_products", [landed(api_product(each, price), 1, at) for at, each, price in offered])

@@ -43,7 +43,8 @@ def converged_k_means_cost(points, seed):
 
 def test_exactly_the_last_thirty_dates_are_held_out(spark):
     times = {1: run(3), 2: day(1), 3: run(4 * 30 + 3)}
-    split = hold_out_latest(frame(spark, CARTS.table, [line(cart, load_timestamp=time) for cart, time in times.items()]))
+    lines = [line(cart, load_timestamp=time) for cart, time in times.items()]
+    split = hold_out_latest(frame(spark, CARTS.table, lines))
     assert (values(split.history, "cart_id"), values(split.held_out, "cart_id")) == ([1], [2, 3])
 
 
@@ -109,7 +110,7 @@ def test_a_small_catalogue_is_suggested_in_full(spark):
 
 def test_forecast_equals_a_least_squares_fit(spark):
     items = np.random.default_rng(0).integers(0, 9, size=24)
-    lines = [line(n, quantity=int(count), load_timestamp=day(n)) for n, count in enumerate(items) if count or n in (0, 23)]
+    lines = [line(n, quantity=int(items[n]), load_timestamp=day(n)) for n in range(24) if items[n] or n in (0, 23)]
     days = np.arange(24 + 14)
     design = np.column_stack([days, np.eye(7)[days % 7]])
     expected = design[24:] @ np.linalg.lstsq(design[:24], items)[0]

@@ -143,11 +143,13 @@ key_and_time = st.tuples(st.sampled_from([1, 1, 1, 2, 3, None]), st.none() | st.
 @example([(1, time) for time in range(60)] + [(2, 5)], {(1, 3): 7})
 def test_as_of_join_equals_a_search_of_all_entries(spark_at_scale, probes, history):
     def latest(key, time):
-        usable = [(at, value) for (of, at), value in history.items() if None not in (of, at, time) and of == key and at <= time]
+        known = [(at, value) for (of, at), value in history.items() if None not in (of, at, time) and of == key]
+        usable = [(at, value) for at, value in known if at <= time]
         return max(usable)[1] if usable else None
 
     rows = literal_rows(spark_at_scale, [(n, *each) for n, each in enumerate(probes)], "n int, key int, time int")
-    entries = literal_rows(spark_at_scale, [(*each, value) for each, value in history.items()], "key int, time int, value int")
+    listed = [(*each, value) for each, value in history.items()]
+    entries = literal_rows(spark_at_scale, listed, "key int, time int, value int")
     joined = as_of_join(rows, entries, "key", "time", "value")
     assert values(joined, "n", "value") == [(n, latest(*each)) for n, each in enumerate(probes)]
 

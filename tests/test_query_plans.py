@@ -17,7 +17,9 @@ def nodes(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize("query", [transformation.users_clean, transformation.products_clean, transformation.cart_lines_explode])
+@pytest.mark.parametrize(
+    "query", [transformation.users_clean, transformation.products_clean, transformation.cart_lines_explode]
+)
 def test_cleaning_pushes_the_watermark_into_the_scan_and_never_shuffles(spark, shop_data, query):
     plan = plan_of(query(spark, shop_data))
     assert re.search(r"PushedFilters: .*GreaterThan\(id,\d+\)", plan)
@@ -38,9 +40,11 @@ def test_pages_are_parsed_once_and_inside_the_jvm(spark, shop_data):
 
 
 def test_top_products_are_cut_down_before_they_meet_by_category(spark_at_scale, shop_data):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(analytics.top_products_per_category(spark_at_scale, shop_data)))
+    assert "row_number(), 10, Partial" in plan_of(analytics.top_products_per_category(spark_at_scale, shop_data))
 
 
-@pytest.mark.parametrize("query", [analytics.sort_users_by_spend, analytics.user_rfm_scores, transformation.cart_price_as_of])
+@pytest.mark.parametrize(
+    "query", [analytics.sort_users_by_spend, analytics.user_rfm_scores, transformation.cart_price_as_of]
+)
 def test_global_orders_use_no_single_partition_and_no_nested_loop(spark_at_scale, shop_data, query):
     assert not re.search("SinglePartition|NestedLoop|Cartesian", plan_of(query(spark_at_scale, shop_data)))

@@ -29,7 +29,9 @@ def stored(warehouse, report):
     return values(warehouse.table(report.name).read())
 
 
-@pytest.mark.parametrize(("revenue", "spent", "kitchen"), [(reports.Revenue.CART, 140, 140), (reports.Revenue.LINE, 70, 40)])
+@pytest.mark.parametrize(
+    ("revenue", "spent", "kitchen"), [(reports.Revenue.CART, 140, 140), (reports.Revenue.LINE, 70, 40)]
+)
 def test_revenue_rules(stocked, revenue, spent, kitchen):
     reports.refresh_all(stocked, revenue, refreshed_at=run(7))
     spending = values(reports.USER_SUMMARY.read(stocked), "user_id", "total_spent")

@@ -112,4 +112,5 @@ def test_the_page_archive_sets_damaged_pages_aside(spark, tmp_path):
     pages = archive.PageArchive(SharedPath(spark, tmp_path / "pages"), USERS)
     pages.add(frame(spark, "api_responses", numbered(responses)))
     assert values(pages.records(), "response_id", "position", "id") == [(1, 1, 1), (1, 2, 2)]
-    assert values(pages.unreadable_pages(), "response_id", "reason") == [(2, envelopes.NOT_JSON), (3, envelopes.NOT_FITTING)]
+    reasons = values(pages.unreadable_pages(), "response_id", "reason")
+    assert reasons == [(2, envelopes.NOT_JSON), (3, envelopes.NOT_FITTING)]

@@ -117,7 +117,8 @@ def test_an_emptied_cart_stays_empty_and_bad_input_is_dead_lettered(dataset, war
 
 def test_a_waiting_cart_is_matched_after_a_restart_up_to_exactly_seven_days(dataset, warehouse):
     def catch_up():
-        matches = late_users.match_late_users(dataset.stream("raw_carts"), dataset.stream("raw_users"), reopened(warehouse))
+        carts, users = dataset.stream("raw_carts"), dataset.stream("raw_users")
+        matches = late_users.match_late_users(carts, users, reopened(warehouse))
         return values(matches, "cart_id", "user_time", "wait_seconds")
 
     arrive(dataset, "raw_carts", [landed(api_cart(1, 5), 1, run_no=1), landed(api_cart(2, 5), 2, run_no=0)])

@@ -28,12 +28,14 @@ def test_setup_creates_what_is_missing_and_keeps_the_rest(spark, warehouse, cart
     assert [table.fingerprint for table in warehouse.existing_tables()] == fingerprints
     counts = {name: spark.table(f"{warehouse.database}.{name}").count() for name in DECLARED_TABLES}
     assert counts == dict.fromkeys(DECLARED_TABLES, 0) | {CARTS.table: 4}
-    assert values(warehouse.describe().where("NOT required"), "table_name", "column_name") == [(RUN_LOG, "error_message")]
+    optional_columns = warehouse.describe().where("NOT required")
+    assert values(optional_columns, "table_name", "column_name") == [(RUN_LOG, "error_message")]
 
 
 def test_a_table_is_found_again_from_storage_alone(warehouse, carts):
     found = reopened(warehouse).target(CARTS)
-    assert (values(found.read(), "cart_id"), found.notes, found.schema) == ([1, 2, 3, 3], {"loads": 2}, CARTS.table_schema)
+    assert values(found.read(), "cart_id") == [1, 2, 3, 3]
+    assert (found.notes, found.schema) == ({"loads": 2}, CARTS.table_schema)
 
 
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, warehouse, carts):

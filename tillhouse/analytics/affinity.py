@@ -25,11 +25,9 @@ def pair_affinity(baskets: Baskets, min_carts: int = 3) -> DataFrame:
     products = baskets.products_in_at_least(min_carts)
     counts = baskets.pair_counts(baskets.set_aside_widest(min(min_carts - 1, MARK_BITS)), products)
     together = F.col("pair_carts")
-    pairs = materialize(
-        counts.select("product_a", "product_b", (F.col("listed_carts") + F.col("aside_carts")).alias("pair_carts")).where(
-            together >= min_carts
-        )
-    )
+    counts = counts.withColumn("pair_carts", F.col("listed_carts") + F.col("aside_carts"))
+    pairs = materialize(counts.where(together >= min_carts).select("product_a", "product_b", "pair_carts"))
+    expected_by_chance = F.col("carts_a").cast("double") * F.col("carts_b") / baskets.count()
     for side in "ab":
         pairs = lookup(pairs, products.toDF(f"product_{side}", f"carts_{side}"), f"product_{side}")
     return pairs.select(
@@ -40,7 +38,7 @@ def pair_affinity(baskets: Baskets, min_carts: int = 3) -> DataFrame:
         "carts_b",
         (together / F.col("carts_a")).alias("confidence_ab"),
         (together / F.col("carts_b")).alias("confidence_ba"),
-        (together.cast("double") * baskets.count() / (F.col("carts_a").cast("double") * F.col("carts_b"))).alias("lift"),
+        (together / expected_by_chance).alias("lift"),
     )
 
 
@@ -64,7 +62,8 @@ def frequent_sets(baskets: Baskets, max_size: int = 4, min_carts: int = 5, one_i
     for _ in range(2, max_size + 1):
         alike = growing.where(F.size("tail") > 1).groupBy("prefix", "tail").agg(F.sum("carts").alias("carts"))
         grown = _extend_prefixes(materialize(alike))
-        counts = grown.withColumn("last", F.explode("tail")).groupBy("prefix", "last").agg(F.sum("carts").alias("carts"))
+        sets = grown.withColumn("last", F.explode("tail"))
+        counts = sets.groupBy("prefix", "last").agg(F.sum("carts").alias("carts"))
         found.append(materialize(counts.where(F.col("carts") >= needed)))
         extensions = found[-1].groupBy("prefix").agg(F.collect_list("last").alias("extensions"))
         still_useful = F.filter("tail", lambda product: F.array_contains("extensions", product))
@@ -83,8 +82,8 @@ def copurchase_rank(baskets: Baskets, iterations: int = 10) -> DataFrame:
     """Weighted PageRank over the products bought with another, where a link weighs the carts that hold both."""
     with scratch_space(baskets.members.sparkSession) as scratch:
         everything = baskets.products_in_at_least(1).withColumn("value", F.lit(1))
-        weights = _sum_over_neighbours(baskets, everything).select("product_id", "carts", F.col("inflow").alias("weight"))
-        products = scratch.materialize(weights.where(F.col("weight") > 0))
+        weighed = _sum_over_neighbours(baskets, everything).withColumnRenamed("inflow", "weight")
+        products = scratch.materialize(weighed.where(F.col("weight") > 0).select("product_id", "carts", "weight"))
         even_share = 1 / max(products.count(), 1)
         ranked = products.withColumn("score", F.lit(even_share))
         for _ in range(iterations):

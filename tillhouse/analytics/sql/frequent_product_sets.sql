@@ -1,5 +1,7 @@
 WITH members AS (SELECT DISTINCT cart_id, product_id FROM carts_table),
-baskets AS (SELECT count(DISTINCT cart_id) AS n, greatest(5, ceil(count(DISTINCT cart_id) / 1000)) AS needed FROM members),
+baskets AS (
+    SELECT count(DISTINCT cart_id) AS n, greatest(5, ceil(count(DISTINCT cart_id) / 1000)) AS needed FROM members
+),
 twos AS (
     SELECT cart_id, [a.product_id, b.product_id] AS products
     FROM members AS a JOIN members AS b USING (cart_id)

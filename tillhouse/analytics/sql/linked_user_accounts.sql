@@ -1,5 +1,6 @@
 WITH RECURSIVE people AS (
-    SELECT DISTINCT user_id, age, nullif(lower(trim(COLUMNS('_name|street|city|postal_code'), ' ')), '') FROM users_table
+    SELECT DISTINCT user_id, age, nullif(lower(trim(COLUMNS('_name|street|city|postal_code'), ' ')), '')
+    FROM users_table
 ),
 links AS (
     SELECT a.user_id, b.user_id AS other FROM people AS a JOIN people AS b USING (first_name, last_name, age)

@@ -1,6 +1,7 @@
 -- include: product_lines,
 calendar AS (
-    SELECT unnest(generate_series(min(load_timestamp)::DATE, max(load_timestamp)::DATE, INTERVAL 1 DAY))::DATE AS load_date
+    SELECT unnest(generate_series(min(load_timestamp)::DATE, max(load_timestamp)::DATE, INTERVAL 1 DAY))::DATE
+        AS load_date
     FROM carts_table
 ),
 daily_sales AS (

@@ -1,5 +1,6 @@
 WITH buyers AS (
-    SELECT user_id, ((SELECT max(load_timestamp)::DATE FROM carts_table) - max(load_timestamp)::DATE)::INT AS recency_days,
+    SELECT user_id, ((SELECT max(load_timestamp)::DATE FROM carts_table) - max(load_timestamp)::DATE)::INT
+        AS recency_days,
            count(DISTINCT cart_id) AS frequency, round(sum(quantity * price::DECIMAL(18, 6)), 2)::DOUBLE AS monetary
     FROM carts_table
     GROUP BY user_id

@@ -2,7 +2,8 @@ SELECT user_id, first_name, age, city, coalesce(carts, 0) AS carts, coalesce(ite
        coalesce(amount, 0)::DOUBLE AS line_revenue, coalesce(stated, 0)::DOUBLE AS cart_revenue
 FROM (SELECT DISTINCT * FROM users_table)
 LEFT JOIN (
-    SELECT user_id, count(DISTINCT cart_id) AS carts, sum(quantity) AS items, sum(quantity * price::DECIMAL(18, 6)) AS amount
+    SELECT user_id, count(DISTINCT cart_id) AS carts, sum(quantity) AS items,
+           sum(quantity * price::DECIMAL(18, 6)) AS amount
     FROM carts_table
     GROUP BY user_id
 ) USING (user_id)

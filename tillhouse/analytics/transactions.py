@@ -1,12 +1,12 @@
 """A wide table of cart lines with their user's and product's attributes, refreshed month by month."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_revenue
-from tillhouse.functions.times import month_of
+from tillhouse.functions.times import month_of, timestamp
 from tillhouse.operators.joins import HotKeys
 from tillhouse.storage.files import SharedPath
 
@@ -16,7 +16,8 @@ def enrich_lines(lines: DataFrame, users: DataFrame, products: DataFrame) -> Dat
     buyers = users.select("user_id", "gender", "age", "city").distinct()
     catalogue = products.select("product_id", "category", "brand", F.col("price").alias("list_price")).distinct()
     with_buyer = HotKeys(lines, "user_id").join(lines, buyers, "left")
-    return HotKeys(lines, "product_id").join(with_buyer, catalogue, "left").select(
+    with_both = HotKeys(lines, "product_id").join(with_buyer, catalogue, "left")
+    return with_both.select(
         "cart_id",
         "user_id",
         "product_id",
@@ -37,9 +38,9 @@ def publish_enriched_lines(
     With ``month``, only that month's lines are read and only its partition is rewritten.
     """
     if month is not None:
-        start = F.lit(month.replace(day=1))
+        start = timestamp(datetime(month.year, month.month, 1))
         loaded = F.col("load_timestamp")
-        lines = lines.where((loaded >= start.cast("timestamp_ntz")) & (loaded < F.add_months(start, 1).cast("timestamp_ntz")))
+        lines = lines.where((loaded >= start) & (loaded < start + F.make_ym_interval(months=F.lit(1))))
     enriched = enrich_lines(lines, users, products)
     writer = enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("load_month").parquet(str(folder))

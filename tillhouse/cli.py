@@ -99,6 +99,7 @@ def superseded(warehouse: Warehouse, config: Config, arguments: argparse.Namespa
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

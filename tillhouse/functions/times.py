@@ -32,6 +32,7 @@ def micros(time: str) -> Column:
 
 
 def from_micros(count: int) -> datetime:
+    """The inverse of :func:`micros`."""
     return EPOCH + timedelta(microseconds=count)
 
 
@@ -48,6 +49,7 @@ def parse_utc(text: Column) -> Column:
 
 
 def day_of(time: str) -> Column:
+    """The UTC date."""
     return F.col(time).cast("date")
 
 

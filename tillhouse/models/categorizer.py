@@ -20,6 +20,8 @@ TEST_ONE_IN = 5
 
 @dataclass(frozen=True)
 class Categorizer:
+    """The learned ``votes`` by clue and label, and the label to fall back on; None without training data."""
+
     votes: DataFrame
     commonest_label: str | None
 
@@ -32,7 +34,8 @@ class Categorizer:
         """
         counts = materialize(labelled.select("label", _clues()).groupBy("clue", "label").count())
         seen = counts.groupBy("clue").agg(F.sum("count").alias("seen"))
-        votes = counts.join(seen, "clue").select("clue", "label", ((F.col("count") / (F.col("seen") + 1)) ** 2).alias("vote"))
+        share = F.col("count") / (F.col("seen") + 1)
+        votes = counts.join(seen, "clue").select("clue", "label", (share**2).alias("vote"))
         commonest = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").first()
         return cls(materialize(votes), commonest and commonest.label)
 

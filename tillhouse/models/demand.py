@@ -16,7 +16,7 @@ LEAST_HISTORY_DAYS = 2 * WEEK
 
 
 def forecast_items(lines: DataFrame, products: DataFrame, days_ahead: int = 14) -> DataFrame:
-    """Items expected per category on each date after the latest line; unrounded, and no rows with too little history."""
+    """Unrounded items expected per category on each date after the latest line; no rows with too little history."""
     span = date_span(lines, "load_timestamp")
     day = F.datediff("load_date", span.last_day)
     weekdays = (

@@ -1,4 +1,4 @@
-"""Splitting cart lines in time, so that a model is judged on days it has not seen."""
+"""Splitting cart lines in time, so that a model is measured on days it has not seen."""
 
 from datetime import date, datetime, time, timedelta
 from typing import NamedTuple
@@ -13,12 +13,15 @@ HORIZON = timedelta(days=30)
 
 
 class TimeSplit(NamedTuple):
+    """The lines before a date, and those from that date on."""
+
     history: DataFrame
     held_out: DataFrame
     first_held_out: date
 
 
 def split_at(lines: DataFrame, first_held_out: date) -> TimeSplit:
+    """Split at midnight UTC, with filters that reach the scan."""
     is_held_out = F.col("load_timestamp") >= timestamp(datetime.combine(first_held_out, time.min))
     return TimeSplit(lines.where(~is_held_out), lines.where(is_held_out), first_held_out)
 

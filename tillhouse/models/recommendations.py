@@ -48,7 +48,8 @@ def suggest_products(history: DataFrame, per_user: int = 10) -> DataFrame:
 def _taste_groups(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each customer's ``taste`` group and how many products they have ``bought``."""
     features = dict(catalogue.orderBy(F.desc("buyers"), "product_id").take(TASTE_FEATURES))
-    tokens = literal_rows(purchases.sparkSession, [(each, str(each)) for each in features], "product_id bigint, token string")
+    named = [(each, str(each)) for each in features]
+    tokens = literal_rows(purchases.sparkSession, named, "product_id bigint, token string")
     # Everyone also gets a faint common token, because a vector of zeros would have no direction.
     customers = materialize(
         purchases.join(F.broadcast(tokens), "product_id", "left")
@@ -58,8 +59,8 @@ def _taste_groups(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     customer_count = customers.count()
     weights = {str(each): math.log(customer_count / buyers) for each, buyers in features.items()} | {"anyone": 0.01}
     counted = CountVectorizerModel.from_vocabulary(list(weights), "tokens", "counts").transform(customers)
-    weigh = ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="features")
-    points = weigh.transform(counted)
+    scaling = Vectors.dense(list(weights.values()))
+    points = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="features").transform(counted)
     k_means = KMeans(k=TASTE_GROUPS, distanceMeasure="cosine", initMode="random", maxIter=12, solver="row", seed=0)
     return k_means.fit(points).transform(points).select("user_id", F.col("prediction").alias("taste"), "bought")
 
@@ -82,7 +83,7 @@ def _rankings(purchases: DataFrame, customers: DataFrame, catalogue: DataFrame,
 
 
 def _places(customers: DataFrame) -> DataFrame:
-    """The places 1 to ``depth`` for each customer. They are counted out in runs, so a great depth spreads over tasks."""
+    """The places 1 to ``depth`` for each customer, counted out in runs so that a great depth spreads over tasks."""
     runs = customers.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("depth"), F.lit(PLACES_PER_ROW))))
     spread = runs.repartition(shuffle_partitions(customers.sparkSession), "user_id", "start")
     places = F.sequence("start", F.least(F.col("start") + PLACES_PER_ROW - 1, F.col("depth")))

@@ -38,7 +38,8 @@ def fill_days(daily: DataFrame, keys: Sequence[str], day: str, span: DateSpan) -
     ``daily`` has at most one row per key and date, so a key's group is no larger than the calendar.
     """
     amounts = [name for name in daily.columns if name not in (*keys, day)]
-    seen = daily.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(day, F.struct(*amounts)))).alias("_seen"))
+    amounts_by_day = F.map_from_entries(F.collect_list(F.struct(day, F.struct(*amounts))))
+    seen = daily.groupBy(*keys).agg(amounts_by_day.alias("_seen"))
     days = F.transform(
         F.sequence(span.first_day, span.last_day),
         lambda each: F.struct(each.alias(day), F.col("_seen")[each].alias("_amounts")),

@@ -38,7 +38,8 @@ def add_totals(totals: DataFrame, changes: DataFrame, keys: list[str], count: st
 
     ``count`` names the column that counts a group's members; a group disappears when it reaches 0.
     """
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in totals.schema if field.name not in keys]
+    amounts = [field for field in totals.schema if field.name not in keys]
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts]
     return totals.unionByName(changes).groupBy(*keys).agg(*sums).where(F.col(count) != 0)
 
 

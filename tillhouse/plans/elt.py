@@ -129,7 +129,9 @@ class _EntityJob:
             logger.exception("could not load the changed %s", self._entity.name)
             self._log([Outcome(self._entity, snapshots[-1].run_time, Status.FAILED, error=describe(error))])
 
-    def _pending_runs(self, received: Sequence[extract.Received], after: datetime, until: datetime) -> list[_PendingRun]:
+    def _pending_runs(
+        self, received: Sequence[extract.Received], after: datetime, until: datetime
+    ) -> list[_PendingRun]:
         """Runs are told apart by the second, as in a snapshot's name. What has landed once is not landed again."""
         runs = {snapshot.run_time: _PendingRun(snapshot=snapshot) for snapshot in self._landing.snapshots(self._entity)}
         for each in received:

@@ -43,7 +43,7 @@ class Extraction:
 
 
 def check_responses(responses: DataFrame) -> list[Outcome]:
-    """Judge every entity and run in one pass, counting the records of those whose pages are all sound."""
+    """Check every entity and run in one pass, counting the records of those whose pages are all sound."""
     problem = F.col("problem")
     runs = (
         responses.withColumn("problem", envelopes.response_problem())

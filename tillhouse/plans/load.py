@@ -22,6 +22,8 @@ RESULT_COLUMNS = (
 
 
 class LoadMode(StrEnum):
+    """How a batch is loaded: not at all if it is empty, directly into an empty target, or by staging and merge."""
+
     NONE = "none"
     INSERT = "insert"
     MERGE = "merge"
@@ -115,10 +117,11 @@ def load(
 ) -> list[LoadResult]:
     """Load the batches side by side and log each outcome. ``required`` names columns that must hold no null."""
     warehouse.create_tables()
-    required = required or {}
-    results = side_by_side(
-        warehouse.spark, lambda entity: load_batch(warehouse, entity, batches[entity], required.get(entity, ())), batches
-    )
+
+    def load_entity(entity: Entity) -> LoadResult:
+        return load_batch(warehouse, entity, batches[entity], (required or {}).get(entity, ()))
+
+    results = side_by_side(warehouse.spark, load_entity, batches)
     warehouse.run_log.append(
         [Outcome(each.entity, run_time, each.status, each.records_loaded, each.error) for each in results]
     )

@@ -19,6 +19,7 @@ def cutoff(entity: Entity, last_success: datetime | None) -> datetime | None:
 
 
 def quarantine_table(entity: Entity) -> str:
+    """The table that holds the incomplete records which the latest pass set aside."""
     return f"lookback_quarantine_{entity.name}"
 
 

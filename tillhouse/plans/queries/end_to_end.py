@@ -52,7 +52,8 @@ def elt_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     The second start opens the warehouse anew under another database name, so it knows only what is on storage.
     """
     dataset = Dataset(spark, data_dir)
-    source, landing_folder, run_time = RecordedSource(dataset.responses), new_folder(spark, "landing"), _latest_run(dataset)
+    source, run_time = RecordedSource(dataset.responses), _latest_run(dataset)
+    landing_folder = new_folder(spark, "landing")
     stopped = trial_warehouse(dataset, *ENTITIES, with_run_log=True)
     with suppress(JobStopped):
         run_elt(source, landing_folder, stopped, run_time, after_staging=_stop_at_carts)

@@ -41,7 +41,7 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the user report, update it with the staged carts, and show each user's totals and whether they were touched."""
+    """Write the user report, update it with the staged carts, and show the totals and which users were touched."""
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset, USERS, CARTS)
     incremental_reports.rebuild_user_summary(warehouse)
@@ -67,5 +67,8 @@ def category_summary_incremental(spark: SparkSession, data_dir: str) -> DataFram
     incremental_reports.apply_to_category_summary(warehouse, dataset.staged(PRODUCTS), dataset.staged(CARTS), utc_now())
     both = report.read().join(before, F.col("category").eqNullSafe(F.col("previous_category")), "left")
     return both.select(
-        "category", sales.alias("total_sales"), "total_items_sold", F.zeroifnull("previous_sales").alias("previous_sales")
+        "category",
+        sales.alias("total_sales"),
+        "total_items_sold",
+        F.zeroifnull("previous_sales").alias("previous_sales"),
     )

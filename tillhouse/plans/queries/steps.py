@@ -72,7 +72,7 @@ def price_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the waiting batches, then the newly landed rows, and count what the staging tables hold: only the latter."""
+    """Stage the waiting batches and then the newly landed rows. The staging tables end up with only the latter."""
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset)
 

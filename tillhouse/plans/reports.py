@@ -99,6 +99,7 @@ def summarize_categories(products: DataFrame, product_totals: DataFrame, refresh
 
 
 def refresh_user_summary(warehouse: Warehouse, revenue: Revenue = Revenue.CART) -> None:
+    """Replace the report of spending per user."""
     totals = line_totals(warehouse.target(CARTS).read(), "user_id", revenue)
     USER_SUMMARY.replace(warehouse, summarize_users(warehouse.target(USERS).read(), totals))
 
@@ -106,12 +107,14 @@ def refresh_user_summary(warehouse: Warehouse, revenue: Revenue = Revenue.CART)
 def refresh_category_summary(
     warehouse: Warehouse, revenue: Revenue = Revenue.CART, refreshed_at: datetime | None = None
 ) -> None:
+    """Replace the report of sales per category, stamped with ``refreshed_at`` or else the current time."""
     totals = line_totals(warehouse.target(CARTS).read(), "product_id", revenue)
     rows = summarize_categories(warehouse.target(PRODUCTS).read(), totals, refreshed_at or utc_now())
     CATEGORY_SUMMARY.replace(warehouse, rows)
 
 
 def refresh_cart_details(warehouse: Warehouse) -> None:
+    """Replace the report of all cart lines."""
     CART_DETAILS.replace(warehouse, warehouse.target(CARTS).read().drop("load_timestamp"))
 
 

@@ -10,5 +10,6 @@ lines AS (
 SELECT cart_id, line_no, line.id AS product_id, line.price AS price, p.price AS catalog_price,
        line.price <> p.price AS price_differs
 FROM lines
-LEFT JOIN (SELECT * FROM raw_products WHERE NOT isnan(price)) AS p ON p.id = line.id AND p.updated_at <= lines.updated_at
+LEFT JOIN (SELECT * FROM raw_products WHERE NOT isnan(price)) AS p
+    ON p.id = line.id AND p.updated_at <= lines.updated_at
 QUALIFY row_number() OVER (PARTITION BY cart_id, line_no ORDER BY p.updated_at DESC, p.record_no DESC) = 1

@@ -12,7 +12,8 @@ pairs AS (
     SELECT category, total_cart_value::DECIMAL(28, 6) AS amount, quantity, true AS is_after
     FROM merged_lines JOIN merged_products USING (product_id)
     UNION ALL
-    SELECT category, total_cart_value::DECIMAL(28, 6), quantity, false FROM carts_table JOIN products_table USING (product_id)
+    SELECT category, total_cart_value::DECIMAL(28, 6), quantity, false
+    FROM carts_table JOIN products_table USING (product_id)
 )
 SELECT category, round(sum(amount) FILTER (is_after), 2)::DOUBLE AS total_sales,
        (sum(quantity) FILTER (is_after))::BIGINT AS total_items_sold,

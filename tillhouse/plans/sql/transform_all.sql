@@ -1,13 +1,16 @@
 WITH
 -- include: parsed_pages,
 -- include: stored_watermarks,
-runs AS (SELECT data_type, run_timestamp, bool_and(whole) AS whole, bool_and(fits) AS fits FROM parsed_pages GROUP BY ALL),
+runs AS (
+    SELECT data_type, run_timestamp, bool_and(whole) AS whole, bool_and(fits) AS fits FROM parsed_pages GROUP BY ALL
+),
 batches AS (
     SELECT data_type, run_timestamp, watermark,
            CASE WHEN NOT whole THEN 'SKIPPED'
                 WHEN NOT fits THEN 'FAILED'
-                WHEN count(position) FILTER (data_type = 'carts' AND (id IS NULL OR (id > watermark AND NOT complete))) > 0
-                    THEN 'FAILED'
+                WHEN count(position) FILTER (
+                    data_type = 'carts' AND (id IS NULL OR (id > watermark AND NOT complete))
+                ) > 0 THEN 'FAILED'
                 ELSE 'TRANSFORMED' END AS status,
            coalesce(sum(rows_given) FILTER (id > watermark), 0)::BIGINT AS new_rows,
            max(id) FILTER (id > watermark AND rows_given > 0) AS greatest_id

@@ -26,6 +26,8 @@ SUMMARY_COLUMNS = (
 
 
 class Verdict(StrEnum):
+    """A run is SKIPPED if it never landed, and FAILED if its snapshot cannot be used."""
+
     TRANSFORMED = "TRANSFORMED"
     FAILED = "FAILED"
     SKIPPED = "SKIPPED"

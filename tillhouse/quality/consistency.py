@@ -29,7 +29,8 @@ def reconcile_reports(lines: DataFrame, users: DataFrame, products: DataFrame) -
         money_sum("total_cart_value").cast("double").alias("reported_value"),
         money_sum(line_revenue()).cast("double").alias("line_revenue"),
     )
-    combinations = literal_rows(lines.sparkSession, list(product([True, False], repeat=2)), totals.select(*flags).schema)
+    all_four = list(product([True, False], repeat=2))
+    combinations = literal_rows(lines.sparkSession, all_four, "user_known boolean, product_known boolean")
     return combinations.join(totals, flags, "left").fillna(0)
 
 

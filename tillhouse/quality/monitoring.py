@@ -18,7 +18,7 @@ def field_drift(responses: DataFrame) -> DataFrame:
     this also sees the pages that a load would refuse.
     """
     pages = responses.where(envelopes.response_problem().isNull())
-    records = pages.select("data_type", "run_timestamp", F.explode(envelopes.untyped_records("variant")).alias("record"))
+    records = pages.withColumn("record", F.explode(envelopes.untyped_records("variant")))
     members = F.try_variant_get("record", "$", "map<string, variant>")
     fields = records.select("data_type", "run_timestamp", F.explode(members).alias("field", "value"))
     counts = materialize(
@@ -26,11 +26,12 @@ def field_drift(responses: DataFrame) -> DataFrame:
             F.count("*").alias("records")
         )
     )
-    first_runs = counts.groupBy("data_type").agg(F.min("run_timestamp").alias("first_run"))
+    # One row per entity, so three at most.
+    first_runs = F.broadcast(counts.groupBy("data_type").agg(F.min("run_timestamp").alias("first_run")))
     run = F.col("run_timestamp")
     first_seen = F.min(run).over(Window.partitionBy("data_type", "field", "json_type"))
-    flagged = counts.join(first_runs, "data_type").withColumn("is_new", (run == first_seen) & (run > F.col("first_run")))
-    return flagged.drop("first_run")
+    is_new = (run == first_seen) & (run > F.col("first_run"))
+    return counts.join(first_runs, "data_type").withColumn("is_new", is_new).drop("first_run")
 
 
 def daily_run_health(log_rows: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ staged_content AS (
            json_array(first_name, last_name, gender, age, street, city, postal_code)::VARCHAR AS content
     FROM staging_users
     UNION ALL SELECT 'products', product_id, json_array(name, category, brand, price) FROM staging_products
-    UNION ALL SELECT 'carts', cart_id, json_array(user_id, product_id, quantity, price, total_cart_value) FROM staging_carts
+    UNION ALL SELECT 'carts', cart_id, json_array(user_id, product_id, quantity, price, total_cart_value)
+    FROM staging_carts
 ),
 staged AS (SELECT data_type, id, list(content ORDER BY content) AS staged FROM staged_content GROUP BY ALL),
 kept AS (SELECT data_type, id, list(content ORDER BY content) AS kept FROM stored_content GROUP BY ALL)

@@ -1,5 +1,7 @@
 WITH entries AS (SELECT DISTINCT *, run_timestamp::DATE AS run_date FROM run_log),
-calendar AS (SELECT unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS run_date FROM entries)
+calendar AS (
+    SELECT unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS run_date FROM entries
+)
 SELECT data_type, run_date,
        count(*) FILTER (status = 'EXTRACTED') AS extracted,
        count(*) FILTER (status = 'SUCCESS') AS succeeded,

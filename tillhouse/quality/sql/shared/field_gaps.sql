@@ -1,7 +1,8 @@
 -- Each landed record with its required fields, in order, and whether it lacks each.
 field_gaps AS (
     SELECT 'users' AS data_type, record_no, run_timestamp, id,
-           ['id', 'firstname', 'lastname', 'gender', 'age', 'address.address', 'address.city', 'address.postalcode'] AS fields,
+           ['id', 'firstname', 'lastname', 'gender', 'age', 'address.address', 'address.city', 'address.postalcode']
+               AS fields,
            [id IS NULL, firstname IS NULL, lastname IS NULL, gender IS NULL, age IS NULL,
             address.address IS NULL, address.city IS NULL, address.postalcode IS NULL] AS gaps
     FROM raw_users

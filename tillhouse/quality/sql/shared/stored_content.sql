@@ -4,5 +4,6 @@ stored_content AS (
            json_array(first_name, last_name, gender, age, street, city, postal_code)::VARCHAR AS content
     FROM users_table
     UNION ALL SELECT 'products', product_id, json_array(name, category, brand, price) FROM products_table
-    UNION ALL SELECT 'carts', cart_id, json_array(user_id, product_id, quantity, price, total_cart_value) FROM carts_table
+    UNION ALL SELECT 'carts', cart_id, json_array(user_id, product_id, quantity, price, total_cart_value)
+    FROM carts_table
 )

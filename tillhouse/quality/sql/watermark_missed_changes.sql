@@ -3,11 +3,13 @@ WITH
 -- include: stored_content,
 landed AS (
     SELECT 'users' AS data_type, id, record_no, updated_at,
-           [json_array(firstname, lastname, gender, age, address.address, address.city, address.postalcode)::VARCHAR] AS given
+           [json_array(firstname, lastname, gender, age, address.address, address.city, address.postalcode)::VARCHAR]
+               AS given
     FROM raw_users
     UNION ALL
     SELECT 'products', id, record_no, updated_at,
-           CASE WHEN price > 50 AND NOT isnan(price) THEN [json_array(title, category, brand, price)::VARCHAR] ELSE [] END
+           CASE WHEN price > 50 AND NOT isnan(price) THEN [json_array(title, category, brand, price)::VARCHAR]
+               ELSE [] END
     FROM raw_products
     UNION ALL
     SELECT 'carts', id, record_no, updated_at,

@@ -17,6 +17,8 @@ PAGES_PER_HANDOVER = 64
 
 
 class Answer(NamedTuple):
+    """A body, or the reason why there is none. The status is None if the request got no reply."""
+
     http_status: int | None
     body: str | None
     error: str | None

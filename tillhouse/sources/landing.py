@@ -28,6 +28,8 @@ _SNAPSHOT_NAME = re.compile(r"(?P<kind>baseline|incremental)_(?P<stamp>\d{8}_\d{
 
 @dataclass(frozen=True)
 class Snapshot:
+    """One entity's landed pages from one run."""
+
     entity: Entity
     run_time: datetime
     is_baseline: bool
@@ -49,6 +51,8 @@ class Delivery:
 
 
 class LandingZone:
+    """The snapshots under one folder."""
+
     def __init__(self, spark: SparkSession, folder: str | SharedPath):
         self.spark = spark
         self.folder = SharedPath(spark, folder)

@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(http_client)
 
 
 class Source(Protocol):
+    """Anything that can deliver the API's responses."""
+
     def responses(self, run_time: datetime) -> DataFrame:
         """The pages known at ``run_time``: data_type, run_timestamp, url, http_status and body."""
 
@@ -87,7 +89,9 @@ def page_outcomes(fetched: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
     classified = fetched.withColumn(
         "outcome",
-        F.when(F.col("error").isNotNull(), "fetch_error").when(is_whole_object(F.col("body")), "ok").otherwise("bad_json"),
+        F.when(F.col("error").isNotNull(), "fetch_error")
+        .when(is_whole_object(F.col("body")), "ok")
+        .otherwise("bad_json"),
     )
     return classified.withColumns(
         {

@@ -19,6 +19,7 @@ _COPIES_REDUCED = "copies_reduced_at_stream_start"
 
 
 def quarantine_table(entity: Entity) -> str:
+    """The table that collects the incomplete records of the entity's stream."""
     return f"stream_quarantine_{entity.name}"
 
 
@@ -92,10 +93,13 @@ def ingest_cart_pages(responses: DataFrame, warehouse: Warehouse) -> None:
     process_available(responses.where(F.col("data_type") == CARTS.name), warehouse, "cart_pages", apply)
 
 
-def _store_winners(batch: MicroBatch, warehouse: Warehouse, entity: Entity, records: DataFrame, precedence: Column) -> None:
+def _store_winners(
+    batch: MicroBatch, warehouse: Warehouse, entity: Entity, records: DataFrame, precedence: Column
+) -> None:
     """Let each winning record's rows take the place of all stored rows of its id."""
     ledger = Ledger(warehouse, batch)
     winners = ledger.winners(records, precedence)
     ids = winners.select(F.col("id").alias(entity.key))
-    warehouse.target(entity).merge(ids, lambda stored: replace_groups(stored, to_rows(winners, entity), entity.key, ids))
+    rows = to_rows(winners, entity)
+    warehouse.target(entity).merge(ids, lambda stored: replace_groups(stored, rows, entity.key, ids))
     ledger.record(winners.select(*LEDGER_COLUMNS))

@@ -44,7 +44,8 @@ def maintain_user_totals(carts: DataFrame, warehouse: Warehouse) -> Table:
             (exact("total") * line_count).cast(EXACT_AMOUNT).alias("total_spent"),
         )
 
-    return _maintain(carts.where(is_complete(CARTS)), warehouse, USER_TOTALS, ["user_id"], newest_first(), contributions)
+    complete = carts.where(is_complete(CARTS))
+    return _maintain(complete, warehouse, USER_TOTALS, ["user_id"], newest_first(), contributions)
 
 
 def maintain_category_windows(carts: DataFrame, warehouse: Warehouse) -> Table:
@@ -72,7 +73,8 @@ def maintain_category_windows(carts: DataFrame, warehouse: Warehouse) -> Table:
         )
 
     timed = carts.where(F.col("updated_at").isNotNull())
-    return _maintain(timed, warehouse, CATEGORY_WINDOWS, ["window_start", "category"], earliest_arrival(), contributions)
+    keys = ["window_start", "category"]
+    return _maintain(timed, warehouse, CATEGORY_WINDOWS, keys, earliest_arrival(), contributions)
 
 
 def _maintain(

@@ -97,7 +97,11 @@ def trial_warehouse(dataset: Dataset, *entities: Entity, with_run_log: bool = Fa
     """
     warehouse = Warehouse(dataset.spark, new_folder(dataset.spark, "warehouse"))
     names = [entity.table for entity in entities] + ([RUN_LOG] if with_run_log else [])
-    side_by_side(dataset.spark, lambda name: warehouse.table(name).adopt(dataset.path(name), DECLARED_TABLES[name]), names)
+
+    def adopt(name: str) -> None:
+        warehouse.table(name).adopt(dataset.path(name), DECLARED_TABLES[name])
+
+    side_by_side(dataset.spark, adopt, names)
     return warehouse
 
 

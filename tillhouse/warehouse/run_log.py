@@ -19,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 
 class Status(StrEnum):
+    """EXTRACTED once a snapshot has landed, SUCCESS once a batch has loaded, and FAILED at any step."""
+
     EXTRACTED = "EXTRACTED"
     SUCCESS = "SUCCESS"
     FAILED = "FAILED"
@@ -57,6 +59,8 @@ def last_success_times(log_rows: DataFrame) -> dict[Entity, datetime | None]:
 
 
 class RunLog:
+    """The warehouse's log. It is created on first use."""
+
     def __init__(self, table: Table):
         self._table = table
 
