@@ -22,6 +22,7 @@ def command(spark, tmp_path, capsys):
         landing_folder = "{tmp_path}/landing"
         database = "shop_{uuid4().hex}"
         revenue = "line"
+        incremental_reports = true
         fetch_tasks = 2
         endpoints = [
             {{ entity = "users", url = "{tmp_path.as_uri()}/users.json" }},

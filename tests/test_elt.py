@@ -1,14 +1,16 @@
 """The whole job over two small runs whose results were worked out by hand."""
 
+import random
+from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
 
-from tests.builders import api_cart, api_product, api_user, frame, page, reopened, run, values
+from tests.builders import api_cart, api_product, api_user, frame, numbered, page, reopened, run, values, write_dataset
 from tillhouse.entities import CARTS, ENTITIES, PRODUCTS, USERS
 from tillhouse.plans import extract, reports, transform
 from tillhouse.plans.elt import run_elt
-from tillhouse.plans.queries.end_to_end import JobStopped
+from tillhouse.plans.queries.end_to_end import JobStopped, elt_with_recent_changes
 from tillhouse.sources.rest import RecordedSource
 from tillhouse.warehouse.database import RUN_LOG
 from tillhouse.warehouse.run_log import RunLog, Status
@@ -94,6 +96,25 @@ def test_recent_edits_and_late_records_load_on_request(warehouse, start):
     assert cities == [(1, "Newest"), (2, "Oakton"), (3, "Oakton"), (4, "Late"), (5, "Oakton")]
 
 
+def test_loading_with_changes_equals_keeping_the_newest_version_of_everything(spark, tmp_path):
+    chance, pages, newest_users, newest_carts = random.Random(5), [], {}, {}
+    for minute in range(40):
+        updated_at = (run(0) + timedelta(minutes=minute)).isoformat()
+        user_id, cart_id = chance.randint(-1, 6), chance.randint(-1, 12)
+        lines = [(10, chance.randint(0, 3), 2.5)] * chance.randint(1, 3)
+        newest_users[user_id] = api_user(user_id, chance.choice(["Oakton", "Elmby", None]), updated_at=updated_at)
+        newest_carts[cart_id] = api_cart(cart_id, chance.randint(-1, 8), *lines, updated_at=updated_at)
+        pages.append(page("users", chance.randint(1, 3), [newest_users[user_id]]))
+        pages.append(page("carts", chance.randint(1, 3), [newest_carts[cart_id]] * 2))
+
+    def spent_by(user_id):
+        return sum(cart["total"] * len(cart["products"]) for cart in newest_carts.values() if cart["userId"] == user_id)
+
+    report = elt_with_recent_changes(spark, write_dataset(tmp_path, {"api_responses": numbered(pages)}))
+    expected = [(each, newest_users[each]["address"]["city"], spent_by(each)) for each in sorted(newest_users)]
+    assert values(report.select("user_id", "city", "total_spent").distinct()) == expected
+
+
 def test_a_bad_entity_fails_alone_and_stays_on_baselines(warehouse, landing, start):
     # The cut-off page and the incomplete cart are made up for this test.
     broken = [page("users", 1, '{"users": [{"id": 7'), page("carts", 1, [api_cart(9, 1, products=None)])]

@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -86,6 +88,23 @@ def test_only_one_whole_object_is_accepted(spark):
     assert verdicts == [True] * len(whole) + [False] * len(NOT_ONE_OBJECT)
 
 
+def test_wholeness_agrees_with_the_standard_parser_on_mangled_pages(spark):
+    def mangled(chance):
+        start = chance.randrange(len(sound) + 1)
+        inserted, removed = chance.choice(["", *'{}[]",:\\ \n0e.-tx']), chance.choice([0, 1, 2, len(sound)])
+        return sound[:start] + inserted + sound[start + removed :]
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    sound = json.dumps({"users": [{"id": -10, "a": [1.5e3, True, None, {}], "name": 'é"\\\n'}], "total": 0})
+    pages = [mangled(random.Random(seed)) for seed in range(3000)]
+    assert evaluate(spark, "string", pages, is_whole_object(F.col("value"))) == list(map(is_object, pages))
+
+
 def test_declared_fields_must_have_their_type(spark):
     schema = optional(id=LONG, price=DOUBLE, place=optional(city=TEXT))
     cases = {

@@ -31,9 +31,9 @@ def test_first_load_is_direct_then_merged_and_an_empty_batch_writes_nothing(ware
     assert (merged.mode, merged.records_loaded, values(staging.read(), "user_id")) == ("merge", 2, [1, 2])
     assert values(target.read(), "user_id", "city") == [(1, "Bayford"), (1, "Bayford"), (2, "Oakton"), (9, "Oakton")]
 
-    before = (target.fingerprint, staging.fingerprint)
+    before = (target.parts, staging.parts)
     (empty,) = load_rows({USERS: []})
-    assert (empty.mode, empty.status, (target.fingerprint, staging.fingerprint)) == ("none", Status.SUCCESS, before)
+    assert (empty.mode, empty.status, (target.parts, staging.parts)) == ("none", Status.SUCCESS, before)
 
 
 def test_refused_batches_are_logged_and_leave_their_targets_alone(warehouse, load_rows):

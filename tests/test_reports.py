@@ -63,9 +63,27 @@ def test_reports_come_in_their_order(spark_at_scale, shop_data, query, order):
     assert keys == sorted(keys)
 
 
+def test_after_appends_only_new_lines_are_read_but_a_replaced_cart_forces_a_rebuild(spark, stocked, monkeypatch):
+    def refreshed_by(refresh):
+        refresh(stocked, reports.Revenue.LINE, run(1))
+        return [stored(stocked, report) for report in reports.REPORTS]
+
+    carts = stocked.target(CARTS)
+    refreshed_by(incremental_reports.refresh_after_appends)
+    carts.append(frame(spark, CARTS.table, [line(8, 3, 12), line(9, 1, 10)]))
+    stocked.target(PRODUCTS).append(frame(spark, PRODUCTS.table, [product(12, "garden")]))
+    with monkeypatch.context() as patch:
+        patch.setattr(carts, "read", Mock(side_effect=AssertionError("read all lines")))
+        extended = refreshed_by(incremental_reports.refresh_after_appends)
+    assert extended == refreshed_by(reports.refresh_all)
+
+    load.merge_into(carts, CARTS, frame(spark, CARTS.table, [line(1, 2)]))
+    assert refreshed_by(incremental_reports.refresh_after_appends) == refreshed_by(reports.refresh_all)
+
+
 def test_updated_user_report_equals_a_rebuild_also_when_applied_twice(spark, stocked, monkeypatch):
     staged = frame(spark, CARTS.table, [line(1, 3, total_cart_value=0.1), line(9, 2), line(9, 2), line(8, 99)])
-    incremental_reports.rebuild_user_summary(stocked)
+    incremental_reports.catch_up_user_summary(stocked)
     with monkeypatch.context() as patch:
         patch.setattr(reports, "refresh_user_summary", Mock(side_effect=AssertionError("rebuilt in full")))
         assert values(incremental_reports.apply_to_user_summary(stocked, staged)) == [1, 2, 3, 99]
@@ -77,7 +95,7 @@ def test_updated_user_report_equals_a_rebuild_also_when_applied_twice(spark, sto
 
 
 def test_a_report_that_missed_a_merge_is_rebuilt_first(spark, stocked):
-    incremental_reports.rebuild_user_summary(stocked)
+    incremental_reports.catch_up_user_summary(stocked)
     staged = frame(spark, CARTS.table, [line(9, 3)])
     load.merge_into(stocked.target(CARTS), CARTS, staged)
     incremental_reports.apply_to_user_summary(stocked, staged)
@@ -88,7 +106,7 @@ def test_updated_category_report_equals_a_rebuild_also_when_applied_twice(spark,
     products = frame(spark, PRODUCTS.table, [product(10, "garden"), product(12, None), product(12, None)])
     lines = frame(spark, CARTS.table, [line(3, 4, 11)])
     expected = [(None, 160.0, 12, run(2)), ("garden", 140.0, 4, run(2))]
-    incremental_reports.rebuild_category_summary(stocked, run(1))
+    incremental_reports.catch_up_category_summary(stocked, run(1))
     for _ in range(2):
         incremental_reports.apply_to_category_summary(stocked, products, lines, run(2))
         assert stored(stocked, reports.CATEGORY_SUMMARY) == expected

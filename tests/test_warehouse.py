@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tests.builders import frame, line, reopened, run, user, values, write_file
 from tillhouse.entities import CARTS, PRODUCTS, USERS
 from tillhouse.plans.load import merge_into
+from tillhouse.warehouse import table as table_module
 from tillhouse.warehouse.database import DECLARED_TABLES, RUN_LOG, Warehouse
 from tillhouse.warehouse.run_log import Outcome, Status, last_success_times, last_successes
-from tillhouse.warehouse.table import TASKS_PER_PART
 
 
 @pytest.fixture
@@ -23,9 +23,9 @@ def carts(spark, warehouse):
 
 def test_setup_creates_what_is_missing_and_keeps_the_rest(spark, warehouse, carts):
     warehouse.create_tables()
-    fingerprints = [table.fingerprint for table in warehouse.existing_tables()]
+    parts = [table.parts for table in warehouse.existing_tables()]
     warehouse.create_tables()
-    assert [table.fingerprint for table in warehouse.existing_tables()] == fingerprints
+    assert [table.parts for table in warehouse.existing_tables()] == parts
     counts = {name: spark.table(f"{warehouse.database}.{name}").count() for name in DECLARED_TABLES}
     assert counts == dict.fromkeys(DECLARED_TABLES, 0) | {CARTS.table: 4}
     optional_columns = warehouse.describe().where("NOT required")
@@ -50,12 +50,25 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, warehouse, carts):
 
 def test_a_large_write_is_split_into_parts(spark, warehouse):
     table = warehouse.table("numbers")
-    numbers = spark.range(1000, numPartitions=TASKS_PER_PART + 1)
+    numbers = spark.range(1000, numPartitions=table_module.TASKS_PER_PART + 1)
     table.create_if_absent(numbers.schema)
     table.append(numbers)
     assert (len(table.parts), table.read().count()) == (2, 1000)
 
 
+def test_a_large_merge_leaves_key_ranges_for_the_next_one(spark_at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "TASKS_PER_PART", 1)
+    monkeypatch.setattr(table_module, "SORT_MERGES_ABOVE_BYTES", 1)
+    carts = Warehouse(spark_at_scale, str(tmp_path)).target(CARTS)
+    carts.replace(frame(spark_at_scale, CARTS.table, [line(cart_id) for cart_id in range(400)]))
+    recent = frame(spark_at_scale, CARTS.table, [line(cart_id, quantity=2) for cart_id in range(380, 400)])
+    merge_into(carts, CARTS, recent)
+    parts = set(carts.parts)
+    merge_into(carts, CARTS, recent)
+    assert (len(parts), len(parts - carts.parts.keys())) == (4, 1)
+    assert values(carts.read().groupBy("quantity").count()) == [(1, 380), (2, 20)]
+
+
 @pytest.mark.parametrize("change", ["append", "rewrite", "replace"])
 def test_a_write_that_fails_halfway_changes_nothing(spark, warehouse, change):
     table = warehouse.table("numbers")

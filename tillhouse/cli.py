@@ -42,6 +42,7 @@ def run(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) ->
         arguments.run_time,
         revenue=config.revenue,
         with_changes=config.with_changes,
+        incremental_reports=config.incremental_reports,
     )
     return _report(outcomes)
 

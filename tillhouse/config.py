@@ -25,6 +25,7 @@ class Config:
     database: str = "shop"
     revenue: Revenue = Revenue.CART
     with_changes: bool = False
+    incremental_reports: bool = False
     timeout_seconds: float = TIMEOUT_SECONDS
     fetch_tasks: int | None = None
     spark: Mapping[str, str] = field(default_factory=dict)

@@ -13,6 +13,7 @@ from datetime import datetime
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.errors import describe
 from tillhouse.plans import extract, lookback, reports
+from tillhouse.plans.incremental_reports import refresh_after_appends
 from tillhouse.plans.transform import Transformer
 from tillhouse.session import side_by_side
 from tillhouse.sources.envelopes import landed_records
@@ -38,6 +39,7 @@ def run_elt(
     *,
     revenue: reports.Revenue = reports.Revenue.CART,
     with_changes: bool = False,
+    incremental_reports: bool = False,
     after_staging: StagingHook | None = None,
 ) -> list[Outcome]:
     """Extract, transform and load every unfinished run up to ``run_time``, oldest first, then refresh the reports.
@@ -47,6 +49,7 @@ def run_elt(
 
     Only ids above the watermark load, unless ``with_changes`` is set. Then the newly loaded snapshots are also
     searched for records that were updated within the entity's lookback, and those are merged too.
+    With ``incremental_reports``, the reports are extended by the new lines where they would be rebuilt.
 
     Returns what was added to the run log.
     """
@@ -63,7 +66,8 @@ def run_elt(
         return job.logged
 
     outcomes = [outcome for logged in side_by_side(warehouse.spark, catch_up, ENTITIES) for outcome in logged]
-    reports.refresh_all(warehouse, revenue)
+    refresh_reports = refresh_after_appends if incremental_reports else reports.refresh_all
+    refresh_reports(warehouse, revenue)
     return outcomes
 
 

@@ -1,33 +1,58 @@
-"""Merging a batch and moving the summaries by the difference it makes, in place of summing all lines again.
+"""Keeping the reports current from what changed, in place of reading every cart line again.
 
-The difference is the staged lines minus the stored lines they replace. Once a batch is merged it replaces
-only itself, so applying it again changes nothing. A summary notes which state of its sources it reflects.
-If that is not their current state, after a stop or a load by another job, it is first rebuilt in full.
+There are two kinds of change. After loads that only add carts, :func:`refresh_after_appends` reads just the
+added lines. A batch that also replaces carts goes through one of the ``apply_to_*`` functions, which merge it
+and use the difference between its lines and those they replace. Once merged, a batch replaces only itself,
+so applying it again changes nothing.
+
+Every derived table notes which parts of its sources it reflects. If that does not lead to their current
+state, after a stop or a change by another job, the table is rebuilt in full, so it is never wrong.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CARTS, PRODUCTS, USERS
+from tillhouse.entities import CARTS, PRODUCTS, USERS, Entity
 from tillhouse.functions.money import exact
+from tillhouse.functions.times import utc_now
 from tillhouse.operators.joins import lookup, with_keys_in, without_keys_in
 from tillhouse.operators.merge import add_totals, negated
 from tillhouse.plans import reports
 from tillhouse.plans.load import merge_into
+from tillhouse.plans.reports import CART_DETAILS, CATEGORY_SUMMARY, USER_SUMMARY, Revenue
 from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse.database import Warehouse
 from tillhouse.warehouse.table import Table
 
-PRODUCT_TOTALS = "product_totals"
 _REFLECTS = "reflects"
 
 
-def rebuild_user_summary(warehouse: Warehouse) -> None:
-    """Write the user report in full, as the starting point for :func:`apply_to_user_summary`."""
-    reports.refresh_user_summary(warehouse)
-    _mark_current(warehouse.table(reports.USER_SUMMARY.name), warehouse.target(USERS), warehouse.target(CARTS))
+def refresh_after_appends(
+    warehouse: Warehouse, revenue: Revenue = Revenue.CART, refreshed_at: datetime | None = None
+) -> None:
+    """Give the three reports the rows that a full refresh would, reading only the lines added since the last call."""
+    user_totals = _current_totals(warehouse, USERS, revenue).read()
+    USER_SUMMARY.replace(warehouse, reports.summarize_users(warehouse.target(USERS).read(), user_totals))
+    catch_up_category_summary(warehouse, refreshed_at or utc_now(), revenue)
+
+    details = warehouse.table(CART_DETAILS.name)
+    _follow(
+        details,
+        warehouse.target(CARTS),
+        rebuild=lambda: reports.refresh_cart_details(warehouse),
+        extend=lambda added: details.append(CART_DETAILS.in_order(added)),
+    )
+
+
+def catch_up_user_summary(warehouse: Warehouse) -> None:
+    """Write the user report in full, unless it already reflects the stored users and lines."""
+    report, sources = warehouse.table(USER_SUMMARY.name), (warehouse.target(USERS), warehouse.target(CARTS))
+    if report.notes.get(_REFLECTS) != _state(report, *sources):
+        reports.refresh_user_summary(warehouse)
+        _mark_current(report, *sources)
 
 
 def apply_to_user_summary(warehouse: Warehouse, staged_lines: DataFrame) -> DataFrame:
@@ -35,37 +60,32 @@ def apply_to_user_summary(warehouse: Warehouse, staged_lines: DataFrame) -> Data
 
     A cart that changes user touches both users.
     """
-    report = warehouse.table(reports.USER_SUMMARY.name)
-    users, carts = warehouse.target(USERS), warehouse.target(CARTS)
-    if not _is_current(report, users, carts):
-        rebuild_user_summary(warehouse)
-    changes = _merge_carts(carts, staged_lines, "user_id")
+    catch_up_user_summary(warehouse)
+    report, carts = warehouse.table(USER_SUMMARY.name), warehouse.target(CARTS)
+    changes = _merge_carts(carts, staged_lines, USERS.key)
 
     def moved(rows: DataFrame) -> DataFrame:
         spent = (exact("total_spent") + F.col("amount")).cast("double")
-        return lookup(rows, changes, "user_id").withColumns(
+        return lookup(rows, changes, USERS.key).withColumns(
             {
                 "total_spent": F.when(F.col("amount") != 0, spent).otherwise(F.col("total_spent")),
                 "total_items": F.col("total_items") + F.zeroifnull("items"),
             }
         )
 
-    touched = changes.select("user_id")
+    touched = changes.select(USERS.key)
     report.merge(touched, moved)
-    _mark_current(report, users, carts)
+    _mark_current(report, warehouse.target(USERS), carts)
     return touched
 
 
-def rebuild_category_summary(warehouse: Warehouse, refreshed_at: datetime) -> None:
-    """Write the category report in full, as the starting point for :func:`apply_to_category_summary`.
+def catch_up_category_summary(warehouse: Warehouse, refreshed_at: datetime, revenue: Revenue = Revenue.CART) -> None:
+    """Write the category report from totals that are kept per product, whether or not the product is stored.
 
-    Totals are also kept per product, whether or not it is stored. A product that is added or changes
-    category later then brings its old sales along without a look at the lines.
+    A product that is added or changes category thus brings its old sales along without a look at the lines.
     """
-    totals, carts = warehouse.table(PRODUCT_TOTALS), warehouse.target(CARTS)
-    totals.replace(reports.line_totals(carts.read(), "product_id"))
-    _mark_current(totals, carts)
-    _publish_categories(warehouse, refreshed_at)
+    products, totals = warehouse.target(PRODUCTS).read(), _current_totals(warehouse, PRODUCTS, revenue).read()
+    CATEGORY_SUMMARY.replace(warehouse, reports.summarize_categories(products, totals, refreshed_at))
 
 
 def apply_to_category_summary(
@@ -75,41 +95,57 @@ def apply_to_category_summary(
 
     A stored product may be staged in several exact copies here; they count as one update.
     """
-    totals, products, carts = warehouse.table(PRODUCT_TOTALS), warehouse.target(PRODUCTS), warehouse.target(CARTS)
-    if not _is_current(totals, carts):
-        rebuild_category_summary(warehouse, refreshed_at)
-
+    products, carts = warehouse.target(PRODUCTS), warehouse.target(CARTS)
     updates = with_keys_in(staged_products, products.read(), PRODUCTS.key).distinct()
     additions = without_keys_in(staged_products, products.read(), PRODUCTS.key)
     merge_into(products, PRODUCTS, materialize(updates.unionByName(additions)))
 
-    changes = _merge_carts(carts, staged_lines, "product_id")
-    totals.merge(changes.select("product_id"), lambda rows: add_totals(rows, changes, ["product_id"], "line_count"))
+    totals = _current_totals(warehouse, PRODUCTS, Revenue.CART)
+    _add_to(totals, _merge_carts(carts, staged_lines, PRODUCTS.key), PRODUCTS.key)
     _mark_current(totals, carts)
-    _publish_categories(warehouse, refreshed_at)
+    catch_up_category_summary(warehouse, refreshed_at)
+
+
+def _current_totals(warehouse: Warehouse, per: Entity, revenue: Revenue) -> Table:
+    """The table of line totals per user or per product, brought up to date."""
+    totals, carts = warehouse.table(f"{revenue}_totals_of_{per.name}"), warehouse.target(CARTS)
+    _follow(
+        totals,
+        carts,
+        rebuild=lambda: totals.replace(reports.line_totals(carts.read(), per.key, revenue)),
+        extend=lambda added: _add_to(totals, materialize(reports.line_totals(added, per.key, revenue)), per.key),
+    )
+    return totals
+
+
+def _add_to(totals: Table, changes: DataFrame, key: str) -> None:
+    totals.merge(changes.select(key), lambda rows: add_totals(rows, changes, [key], "line_count"))
 
 
 def _merge_carts(carts: Table, staged_lines: DataFrame, key: str) -> DataFrame:
     """Merge the lines, and return by how much that moved the totals of each user or product."""
-    replaced = with_keys_in(carts.read(), staged_lines, CARTS.key)
+    replaced = carts.rows_with(staged_lines.select(CARTS.key))
     signed = reports.line_totals(staged_lines, key).unionByName(negated(reports.line_totals(replaced, key), [key]))
     changes = materialize(signed.groupBy(key).agg(*(F.sum(name).alias(name) for name in signed.columns[1:])))
     merge_into(carts, CARTS, staged_lines)
     return changes
 
 
-def _publish_categories(warehouse: Warehouse, refreshed_at: datetime) -> None:
-    products, totals = warehouse.target(PRODUCTS).read(), warehouse.table(PRODUCT_TOTALS).read()
-    reports.CATEGORY_SUMMARY.replace(warehouse, reports.summarize_categories(products, totals, refreshed_at))
-
-
-def _state(*tables: Table) -> list[str]:
-    return [table.fingerprint for table in tables]
+def _follow(derived: Table, source: Table, rebuild: Callable[[], None], extend: Callable[[DataFrame], None]) -> None:
+    """Extend a table by the rows added to its source, or rebuild it if either has changed in any other way."""
+    noted = derived.notes.get(_REFLECTS, {})
+    if noted == _state(derived, source):
+        return
+    if noted.get(derived.name) == sorted(derived.parts) and source.parts.keys() >= set(noted[source.name]):
+        extend(source.read_parts(source.parts.keys() - noted[source.name]))
+    else:
+        rebuild()
+    _mark_current(derived, source)
 
 
-def _is_current(summary: Table, *sources: Table) -> bool:
-    return summary.notes.get(_REFLECTS) == _state(summary, *sources)
+def _state(*tables: Table) -> dict[str, list[str]]:
+    return {table.name: sorted(table.parts) for table in tables}
 
 
-def _mark_current(summary: Table, *sources: Table) -> None:
-    summary.publish(notes={_REFLECTS: _state(summary, *sources)})
+def _mark_current(derived: Table, *sources: Table) -> None:
+    derived.publish(notes={_REFLECTS: _state(derived, *sources)})

@@ -40,11 +40,21 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.control_totals(warehouse)
 
 
+def refresh_reports_after_appends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the reports, load the staged carts with new ids, extend the reports by those, and return control totals."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = trial_warehouse(dataset, *ENTITIES)
+    incremental_reports.refresh_after_appends(warehouse)
+    warehouse.target(CARTS).append(dataset.staged(CARTS).where(F.col(CARTS.key) > warehouse.watermark(CARTS)))
+    incremental_reports.refresh_after_appends(warehouse)
+    return reports.control_totals(warehouse)
+
+
 def user_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the user report, update it with the staged carts, and show the totals and which users were touched."""
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset, USERS, CARTS)
-    incremental_reports.rebuild_user_summary(warehouse)
+    incremental_reports.catch_up_user_summary(warehouse)
     touched = incremental_reports.apply_to_user_summary(warehouse, dataset.staged(CARTS))
     report = warehouse.table(reports.USER_SUMMARY.name).read()
     return lookup(report, touched.withColumn("touched", F.lit(True)), "user_id").select(
@@ -62,7 +72,7 @@ def category_summary_incremental(spark: SparkSession, data_dir: str) -> DataFram
     report = warehouse.table(reports.CATEGORY_SUMMARY.name)
     sales = reported(exact("total_sales"))
 
-    incremental_reports.rebuild_category_summary(warehouse, utc_now())
+    incremental_reports.catch_up_category_summary(warehouse, utc_now())
     before = report.read().select(F.col("category").alias("previous_category"), sales.alias("previous_sales"))
     incremental_reports.apply_to_category_summary(warehouse, dataset.staged(PRODUCTS), dataset.staged(CARTS), utc_now())
     both = report.read().join(before, F.col("category").eqNullSafe(F.col("previous_category")), "left")

@@ -1,12 +1,3 @@
-SELECT 'user_summary' AS report, (SELECT count(*) FROM users_table) AS row_count,
-       coalesce(sum(total_cart_value::DECIMAL(28, 6)), 0)::DOUBLE AS total_value,
-       coalesce(sum(quantity), 0)::BIGINT AS total_items
-FROM carts_table JOIN users_table USING (user_id)
-UNION ALL
-SELECT 'category_summary', count(DISTINCT [category]),
-       coalesce(sum(total_cart_value::DECIMAL(28, 6)), 0)::DOUBLE, coalesce(sum(quantity), 0)::BIGINT
-FROM carts_table JOIN products_table USING (product_id)
-UNION ALL
-SELECT 'cart_details', count(*),
-       coalesce(sum(total_cart_value::DECIMAL(28, 6)), 0)::DOUBLE, coalesce(sum(quantity), 0)::BIGINT
-FROM carts_table
+WITH report_lines AS (SELECT * FROM carts_table),
+-- include: control_totals
+SELECT * FROM control_totals

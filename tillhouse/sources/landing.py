@@ -64,7 +64,7 @@ class LandingZone:
         """
         incoming = self.folder / f"_incoming/{uuid4().hex}"
         # In valid JSON a raw line break can only be white space between tokens, so nothing is lost.
-        one_line = F.regexp_replace("body", r"[\r\n]", " ")
+        one_line = F.replace(F.replace("body", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
         lines = pages.select("data_type", micros("run_timestamp").alias("run"), one_line.alias("body"))
         lines.write.partitionBy("data_type", "run").text(str(incoming))
         deliveries = [
@@ -95,7 +95,7 @@ class LandingZone:
             return literal_rows(self.spark, [], "snapshot_path string, run_timestamp timestamp_ntz, body string")
         paths = [snapshot.path for snapshot in snapshots]
         run_times = F.lit([snapshot.run_time.isoformat() for snapshot in snapshots]).cast("array<timestamp_ntz>")
-        path = F.regexp_extract("_metadata.file_path", r"/(raw_[^/]+/[^/]+)/[^/]+$", 1)
+        path = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
         return self.spark.read.text([f"{self.folder}/{each}" for each in paths]).select(
             path.alias("snapshot_path"),
             F.map_from_arrays(F.lit(paths), run_times)[path].alias("run_timestamp"),

@@ -9,7 +9,6 @@ The list of current parts is also saved beside the data, so a new session finds
 a metastore. A table has one writing job at a time. Nothing is ever overwritten or deleted.
 """
 
-import hashlib
 import json
 import threading
 from collections.abc import Callable, Collection, Mapping
@@ -20,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import with_keys_in
+from tillhouse.operators.joins import estimated_bytes, with_keys_in
 from tillhouse.operators.ordering import sort_evenly
 from tillhouse.storage.files import SharedPath
 from tillhouse.warehouse.catalog import ADOPTED, PART, CatalogEntry, Parts
 
 # The output of this many consecutive tasks forms a part: a few gigabytes, the least that a merge rewrites.
 TASKS_PER_PART = 32
+SORT_MERGES_ABOVE_BYTES = 8 << 30
 
 type Notes = Mapping[str, Any]
 
@@ -58,15 +58,14 @@ class Table:
     def exists(self) -> bool:
         return self.schema is not None
 
-    @property
-    def fingerprint(self) -> str:
-        """Changes whenever the rows may have changed."""
-        return hashlib.sha256(" ".join(sorted(self.parts)).encode()).hexdigest()
-
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing these rows after later changes."""
         return self.spark.table(self._catalog.view)
 
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        """The rows of some of the current parts."""
+        return self._catalog.rows_of(parts).drop(PART)
+
     def rows_with(self, keys: DataFrame) -> DataFrame:
         """The current rows that hold any of ``keys``, a single column named like one of the table's."""
         return self._matches(keys).select(*self.schema.names)
@@ -110,7 +109,12 @@ class Table:
         If no part does, ``combine`` gets no rows and its result is simply appended.
         """
         touched = [row[PART] for row in self._matches(keys).select(PART).distinct().collect()] if self.parts else []
-        self.publish(self.prepare(combine(self._catalog.rows_of(touched).drop(PART))), retired=touched, notes=notes)
+        stored = self.read_parts(touched)
+        merged = combine(stored)
+        if estimated_bytes(stored) > SORT_MERGES_ABOVE_BYTES:
+            # A shuffle scatters neighbouring keys over all new parts, and the next merge would touch every one.
+            merged = sort_evenly(merged, *keys.columns)
+        self.publish(self.prepare(merged), retired=touched, notes=notes)
 
     def compact(self, key: str) -> None:
         """Rewrite the table in key order. Small parts are joined, and later merges touch fewer of them."""
