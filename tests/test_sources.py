@@ -68,15 +68,16 @@ def test_a_paged_endpoint_needs_an_offset():
 def test_a_snapshot_keeps_whole_payloads_and_appears_only_when_published(spark, landing):
     payload = {"users": [api_user(1, nickname="two\nlines ☕ ")], "unknown": [1.5, None]}
     pages = frame(spark, "api_responses", [page("users", 3, json.dumps(payload, indent=2, ensure_ascii=False))])
-    (delivery,) = landing.receive(pages)
-    assert landing.snapshots(USERS) == []
-
-    snapshot = landing.publish(delivery, is_baseline=True)
+    with landing.receive(pages) as (delivery,):
+        assert landing.snapshots(USERS) == []
+        snapshot = landing.publish(delivery, is_baseline=True)
     assert landing.snapshots(USERS) == [snapshot]
     ((path, run_time, body),) = landing.read_pages([snapshot]).collect()
     assert (path, run_time, json.loads(body)) == ("raw_users/baseline_20250301_180000.json", run(3), payload)
-    with pytest.raises(FileExistsError):
-        landing.publish(landing.receive(pages)[0], is_baseline=True)
+
+    with pytest.raises(FileExistsError), landing.receive(pages) as (again,):
+        landing.publish(again, is_baseline=True)
+    assert (landing.folder / "_incoming").child_names() == []
 
 
 def test_archived_records_read_back_exactly(spark, landing):
@@ -94,9 +95,10 @@ def test_archived_records_read_back_exactly(spark, landing):
 
 
 def test_reading_records_fails_on_a_page_that_does_not_fit(spark, landing):
-    (delivery,) = landing.receive(frame(spark, "api_responses", [page("users", 1, [api_user(1, age="old")])]))
+    with landing.receive(frame(spark, "api_responses", [page("users", 1, [api_user(1, age="old")])])) as (delivery,):
+        snapshot = landing.publish(delivery, is_baseline=True)
     with pytest.raises(PySparkException, match=envelopes.NOT_FITTING):
-        archive.read_records(landing, USERS, [landing.publish(delivery, is_baseline=True)]).collect()
+        archive.read_records(landing, USERS, [snapshot]).collect()
 
 
 def test_the_page_archive_sets_damaged_pages_aside(spark, tmp_path):

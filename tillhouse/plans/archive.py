@@ -43,8 +43,8 @@ class PageArchive:
 
 def archive_records(landing: LandingZone, entity: Entity, records: DataFrame) -> list[Snapshot]:
     """Write landed records back as envelopes, one snapshot per run. The earliest run is the baseline."""
-    deliveries = landing.receive(_as_pages(records, entity))
-    return [landing.publish(delivery, is_baseline=place == 0) for place, delivery in enumerate(deliveries)]
+    with landing.receive(_as_pages(records, entity)) as deliveries:
+        return [landing.publish(delivery, is_baseline=place == 0) for place, delivery in enumerate(deliveries)]
 
 
 def read_records(landing: LandingZone, entity: Entity, snapshots: list[Snapshot]) -> DataFrame:

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.operators.cleaning import is_new, new_rows, rows_per_record
-from tillhouse.operators.joins import lookup
 from tillhouse.session import literal_rows
 from tillhouse.warehouse.database import Warehouse
 
 
 def with_run_watermarks(records: DataFrame, entity: Entity, stored_watermark: int) -> DataFrame:
-    """Add the ``watermark`` in force when each record's run is loaded. Only one row per run is collected."""
+    """Add the ``watermark`` in force when each record's run is loaded.
+
+    What is collected and broadcast has one row per run, which is four a day whatever the size of the shop.
+    """
     loadable_id = F.when(rows_per_record(entity) > 0, F.col("id"))
     watermarks, watermark = [], stored_watermark
     for run_time, greatest in sorted(records.groupBy("run_timestamp").agg(F.max(loadable_id)).collect()):
@@ -25,7 +27,7 @@ def with_run_watermarks(records: DataFrame, entity: Entity, stored_watermark: in
         if greatest is not None:
             watermark = max(watermark, greatest)
     by_run = literal_rows(records.sparkSession, watermarks, "run_timestamp timestamp_ntz, watermark bigint")
-    return lookup(records, by_run, "run_timestamp", "inner")
+    return records.join(F.broadcast(by_run), "run_timestamp")
 
 
 def replay(warehouse: Warehouse, entity: Entity, records: DataFrame) -> DataFrame:

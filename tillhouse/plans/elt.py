@@ -1,17 +1,23 @@
 """The whole job, from API pages to reports, as one Spark application that a scheduler starts every six hours.
 
 The job keeps no state of its own. Each target notes, in the same step that changes its rows, the last run
-that is settled, and the landing zone shows what has landed. So after a stop at any point, starting the job
-again loads what is unfinished and nothing else.
+that is *settled*: loaded, empty, or refused for its content. The landing zone shows what has landed. So after
+a stop at any point, starting the job again loads what is unfinished and nothing else.
 """
 
 import logging
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.errors import describe
+from tillhouse.functions.times import timestamp
 from tillhouse.plans import extract, lookback, reports
 from tillhouse.plans.incremental_reports import refresh_after_appends
 from tillhouse.plans.transform import Transformer
@@ -26,7 +32,7 @@ from tillhouse.warehouse.table import Notes
 
 logger = logging.getLogger(__name__)
 
-SETTLED_RUN = "settled_run"
+_SETTLED_RUN = "settled_run"
 
 type StagingHook = Callable[[Snapshot], None]
 
@@ -44,31 +50,35 @@ def run_elt(
 ) -> list[Outcome]:
     """Extract, transform and load every unfinished run up to ``run_time``, oldest first, then refresh the reports.
 
-    The entities proceed side by side, and one that fails does not hold up the others. ``after_staging`` is
-    called between staging a batch and merging it, where an extra audit can look at it and raise.
+    The entities proceed side by side, and one that fails does not hold up the others.
 
-    Only ids above the watermark load, unless ``with_changes`` is set. Then the newly loaded snapshots are also
-    searched for records that were updated within the entity's lookback, and those are merged too.
-    With ``incremental_reports``, the reports are extended by the new lines where they would be rebuilt.
+    Args:
+        source: live endpoints, or a recording of any number of runs.
+        landing_folder: where the JSON snapshots are kept.
+        warehouse: where the tables are; missing ones are created.
+        run_time: the time of this run in UTC, which stamps what is fetched now.
+        revenue: what a line is worth in the summaries.
+        with_changes: besides the ids above the watermark, also merge records updated within the lookback.
+        incremental_reports: extend the reports by the new lines where possible, in place of rebuilding them.
+        after_staging: called between staging a batch and merging it, so that an extra audit can look and raise.
 
-    Returns what was added to the run log.
+    Returns:
+        What was added to the run log.
     """
     warehouse.create_tables()
     landing = LandingZone(warehouse.spark, landing_folder)
-    received = extract.receive(source.responses(run_time), landing)
     last_successes = last_success_times(warehouse.run_log.read())
+    jobs = [_EntityJob(entity, landing, warehouse, last_successes[entity], after_staging) for entity in ENTITIES]
 
-    def catch_up(entity: Entity) -> list[Outcome]:
-        job = _EntityJob(entity, landing, warehouse, last_successes[entity], after_staging)
-        loaded = job.load_new_records([each for each in received if each.outcome.entity is entity], run_time)
-        if with_changes and loaded:
-            job.load_changes(loaded)
-        return job.logged
+    unsettled = source.responses(run_time).where(reduce(operator.or_, (job.is_unsettled() for job in jobs)))
+    with extract.receive(unsettled, landing) as received:
+        side_by_side(warehouse.spark, lambda job: job.load_new_records(received, run_time), jobs)
+    if with_changes:
+        side_by_side(warehouse.spark, _EntityJob.load_changes, jobs)
 
-    outcomes = [outcome for logged in side_by_side(warehouse.spark, catch_up, ENTITIES) for outcome in logged]
     refresh_reports = refresh_after_appends if incremental_reports else reports.refresh_all
     refresh_reports(warehouse, revenue)
-    return outcomes
+    return [outcome for job in jobs for outcome in job.logged]
 
 
 @dataclass
@@ -90,59 +100,70 @@ class _EntityJob:
         last_success: datetime | None,
         after_staging: StagingHook | None,
     ):
+        self.logged: list[Outcome] = []
         self._entity = entity
         self._landing = landing
         self._warehouse = warehouse
+        self._after_staging = after_staging
         self._target = warehouse.target(entity)
         self._transformer = Transformer(entity, landing, warehouse)
-        self._last_success = self._success_before_start = last_success
-        self._after_staging = after_staging
+        self._settled_at_start = _settled_outcome(entity, self._target.notes)
+        self._success_at_start = last_success
+        self._loaded: list[Snapshot] = []
         self._watermark: int | None = None
-        self.logged: list[Outcome] = []
 
-    def load_new_records(self, received: Sequence[extract.Received], until: datetime) -> list[Snapshot]:
-        """Land and settle the unfinished runs; returns the snapshots that loaded."""
-        settled = _settled_outcome(self._entity, self._target.notes)
-        if settled and not self._warehouse.run_log.holds(settled):
-            self._log([settled])
+    def is_unsettled(self) -> Column:
+        """Whether a response belongs to a run of this entity that is still to be done."""
+        return (F.col("data_type") == self._entity.name) & (F.col("run_timestamp") > timestamp(self._settled_through))
 
-        runs = self._pending_runs(received, settled.run_time if settled else datetime.min, until)
+    def load_new_records(self, received: Sequence[extract.Received], until: datetime) -> None:
+        """Land and settle the unfinished runs, after logging the last settled one if a stop prevented that."""
+        if self._settled_at_start and not self._warehouse.run_log.holds(self._settled_at_start):
+            self._log([self._settled_at_start])
+
+        runs = self._pending_runs(received, until)
         for place, run in enumerate(runs):
             # Until the first success, whether the next snapshot is a baseline depends on how this one fares.
             self._land(runs[place:] if self._last_success else [run])
             if run.snapshot is None:
                 continue
             try:
-                self._log([self._settle(run.snapshot)])
+                self._settle(run.snapshot)
             except Exception as error:
                 # The data is not at fault, so the next start tries again. Later runs wait in the landing
                 # zone, or they would move the watermark past this one's records.
-                logger.exception("could not load %s", run.snapshot.path)
-                self._log([Outcome(self._entity, run.snapshot.run_time, Status.FAILED, error=describe(error))])
+                self._log_failure(run.snapshot, error)
                 self._land(runs[place:])
-                break
-        successes = {outcome.run_time for outcome in self.logged if outcome.status is Status.SUCCESS}
-        return [run.snapshot for run in runs if run.snapshot and run.snapshot.run_time in successes]
+                return
 
-    def load_changes(self, snapshots: Sequence[Snapshot]) -> None:
-        """Merge the recently updated records. If this fails, the next run's lookback covers the same changes."""
+    def load_changes(self) -> None:
+        """Merge the recent updates in the snapshots just loaded. If that fails, the next run's lookback covers them."""
+        if not self._loaded:
+            return
         try:
-            records = landed_records(self._landing.read_pages(snapshots), self._entity)
-            lookback.load_changes(self._warehouse, self._entity, records, self._success_before_start)
+            records = landed_records(self._landing.read_pages(self._loaded), self._entity)
+            lookback.load_changes(self._warehouse, self._entity, records, self._success_at_start)
         except Exception as error:
-            logger.exception("could not load the changed %s", self._entity.name)
-            self._log([Outcome(self._entity, snapshots[-1].run_time, Status.FAILED, error=describe(error))])
+            self._log_failure(self._loaded[-1], error)
+
+    @property
+    def _settled_through(self) -> datetime:
+        return self._settled_at_start.run_time if self._settled_at_start else datetime.min
+
+    @property
+    def _last_success(self) -> datetime | None:
+        successes = (outcome.run_time for outcome in self.logged if outcome.status is Status.SUCCESS)
+        return max(successes, default=self._success_at_start)
 
-    def _pending_runs(
-        self, received: Sequence[extract.Received], after: datetime, until: datetime
-    ) -> list[_PendingRun]:
+    def _pending_runs(self, received: Sequence[extract.Received], until: datetime) -> list[_PendingRun]:
         """Runs are told apart by the second, as in a snapshot's name. What has landed once is not landed again."""
         runs = {snapshot.run_time: _PendingRun(snapshot=snapshot) for snapshot in self._landing.snapshots(self._entity)}
         for each in received:
-            run = runs.setdefault(each.outcome.run_time.replace(microsecond=0), _PendingRun(each))
-            if run.snapshot:
-                run.snapshot = replace(run.snapshot, run_time=each.outcome.run_time)
-        return [runs[second] for second in sorted(runs) if after < second <= until]
+            if each.outcome.entity is self._entity:
+                run = runs.setdefault(each.outcome.run_time.replace(microsecond=0), _PendingRun(each))
+                if run.snapshot:
+                    run.snapshot = replace(run.snapshot, run_time=each.outcome.run_time)
+        return [runs[second] for second in sorted(runs) if self._settled_through < second <= until]
 
     def _land(self, runs: Sequence[_PendingRun]) -> None:
         outcomes = []
@@ -153,44 +174,47 @@ class _EntityJob:
                 outcomes.append(extraction.outcome)
         self._log(outcomes)
 
-    def _settle(self, snapshot: Snapshot) -> Outcome:
+    def _settle(self, snapshot: Snapshot) -> None:
         """Load a snapshot's new rows, or find that it has none or must be refused."""
         if self._watermark is None:
             self._watermark = self._warehouse.watermark(self._entity)
         batch = self._transformer.transform(snapshot, self._watermark)
         status = Status.FAILED if batch.error else Status.SUCCESS
         outcome = Outcome(self._entity, snapshot.run_time, status, batch.rows_out or 0, batch.error)
-        if not batch.rows_out:
-            self._target.publish(notes=_settling(outcome))
-            return outcome
 
         is_first_load = self._watermark == 0 and self._target.is_empty()
-        if not is_first_load:
+        if batch.parts and not is_first_load:
             staging = self._warehouse.staging(self._entity)
             staging.publish(batch.parts, retired=staging.parts)
             if self._after_staging:
                 self._after_staging(snapshot)
         # Every id lies above the watermark, so no stored row can match. The merge then only has to take over
-        # the staged parts, and costs the same for a table of any size.
+        # the batch's parts, and costs the same for a table of any size.
         self._target.publish(batch.parts, notes=_settling(outcome))
-        self._watermark = batch.max_id
-        return outcome
+
+        if batch.parts:
+            self._watermark = batch.max_id
+        if status is Status.SUCCESS:
+            self._loaded.append(snapshot)
+        self._log([outcome])
 
     def _log(self, outcomes: Sequence[Outcome]) -> None:
         self._warehouse.run_log.append(outcomes)
         self.logged += outcomes
-        for outcome in outcomes:
-            if outcome.status is Status.SUCCESS:
-                self._last_success = outcome.run_time
+
+    def _log_failure(self, snapshot: Snapshot, error: Exception) -> None:
+        logger.error("could not load %s", snapshot.path, exc_info=error)
+        self._log([Outcome(self._entity, snapshot.run_time, Status.FAILED, error=describe(error))])
 
 
 def _settling(outcome: Outcome) -> Notes:
     fields = {"status": outcome.status.value, "records": outcome.records, "error": outcome.error}
-    return {SETTLED_RUN: {"run_time": outcome.run_time.isoformat(), **fields}}
+    return {_SETTLED_RUN: {"run_time": outcome.run_time.isoformat(), **fields}}
 
 
 def _settled_outcome(entity: Entity, notes: Notes) -> Outcome | None:
-    note = notes.get(SETTLED_RUN)
-    return note and Outcome(
-        entity, datetime.fromisoformat(note["run_time"]), Status(note["status"]), note["records"], note["error"]
-    )
+    if _SETTLED_RUN not in notes:
+        return None
+    note = notes[_SETTLED_RUN]
+    run_time = datetime.fromisoformat(note["run_time"])
+    return Outcome(entity, run_time, Status(note["status"]), note["records"], note["error"])

@@ -4,7 +4,8 @@ An entity's pages from one run stand or fall together. Loading a run with a page
 watermark past that page's records, and they would never be loaded.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -66,14 +67,16 @@ def check_responses(responses: DataFrame) -> list[Outcome]:
     return outcomes
 
 
-def receive(responses: DataFrame, landing: LandingZone) -> list[Received]:
-    """Check all runs and write the pages of the sound ones, which takes two passes however many runs there are."""
+@contextmanager
+def receive(responses: DataFrame, landing: LandingZone) -> Iterator[list[Received]]:
+    """Check all runs and write the sound ones, in two passes however many there are. Land them inside the block."""
     outcomes = check_responses(responses)
     sound = [(each.entity.name, each.run_time) for each in outcomes if each.status is Status.EXTRACTED]
-    sound_runs = literal_rows(landing.spark, sound, responses.select(*RUN_KEY).schema)
-    deliveries = landing.receive(responses.join(sound_runs, RUN_KEY, "left_semi"))
-    by_run = {(delivery.entity, delivery.run_time): delivery for delivery in deliveries}
-    return [Received(each, by_run.get((each.entity, each.run_time))) for each in outcomes]
+    # One row per entity and run, which is twelve a day whatever the size of the shop.
+    sound_runs = F.broadcast(literal_rows(landing.spark, sound, responses.select(*RUN_KEY).schema))
+    with landing.receive(responses.join(sound_runs, RUN_KEY, "left_semi")) as deliveries:
+        by_run = {(delivery.entity, delivery.run_time): delivery for delivery in deliveries}
+        yield [Received(each, by_run.get((each.entity, each.run_time))) for each in outcomes]
 
 
 def land(received: Received, landing: LandingZone, last_success: datetime | None) -> Extraction:
@@ -90,7 +93,8 @@ def land(received: Received, landing: LandingZone, last_success: datetime | None
 def extract(responses: DataFrame, landing: LandingZone, run_log: RunLog) -> list[Extraction]:
     """Extract every entity and run among the responses. A failure of one does not stop the others."""
     last_success = last_success_times(run_log.read())
-    extractions = [land(each, landing, last_success[each.outcome.entity]) for each in receive(responses, landing)]
+    with receive(responses, landing) as received:
+        extractions = [land(each, landing, last_success[each.outcome.entity]) for each in received]
     run_log.append([each.outcome for each in extractions])
     return extractions
 

@@ -18,7 +18,7 @@ from tillhouse.warehouse.database import Warehouse, trial_warehouse
 
 
 class JobStopped(BaseException):
-    """Ends the job the way a shutdown does: no error handler sees it, and nothing is logged or tidied up."""
+    """Ends the job the way a shutdown does: no error handler sees it, and nothing is logged."""
 
 
 def elt_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ complete, and it never changes afterwards.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,22 +57,24 @@ class LandingZone:
         self.spark = spark
         self.folder = SharedPath(spark, folder)
 
-    def receive(self, pages: DataFrame) -> list[Delivery]:
-        """Write the pages of any number of entities and runs in one pass; returns them by entity, oldest first.
+    @contextmanager
+    def receive(self, pages: DataFrame) -> Iterator[list[Delivery]]:
+        """Write the pages of any number of entities and runs in one pass, and offer them by entity, oldest first.
 
-        ``pages`` has data_type, run_timestamp and a body that is one whole JSON object.
+        ``pages`` has data_type, run_timestamp and a body that is one whole JSON object. Deliveries that are
+        not published inside the ``with`` block are discarded.
         """
-        incoming = self.folder / f"_incoming/{uuid4().hex}"
         # In valid JSON a raw line break can only be white space between tokens, so nothing is lost.
         one_line = F.replace(F.replace("body", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
         lines = pages.select("data_type", micros("run_timestamp").alias("run"), one_line.alias("body"))
-        lines.write.partitionBy("data_type", "run").text(str(incoming))
-        deliveries = [
-            Delivery(ENTITY_BY_NAME[_value(entity)], from_micros(int(_value(run))), incoming / f"{entity}/{run}")
-            for entity in incoming.child_names()
-            for run in (incoming / entity).child_names()
-        ]
-        return sorted(deliveries, key=lambda delivery: (delivery.entity.name, delivery.run_time))
+        with (self.folder / "_incoming").temporary_child() as incoming:
+            lines.write.partitionBy("data_type", "run").mode("append").text(str(incoming))
+            deliveries = [
+                Delivery(ENTITY_BY_NAME[_value(entity)], from_micros(int(_value(run))), incoming / f"{entity}/{run}")
+                for entity in incoming.child_names()
+                for run in (incoming / entity).child_names()
+            ]
+            yield sorted(deliveries, key=lambda delivery: (delivery.entity.name, delivery.run_time))
 
     def publish(self, delivery: Delivery, is_baseline: bool) -> Snapshot:
         """Turn a delivery into a snapshot. Raises FileExistsError if that snapshot has landed before."""
