@@ -51,7 +51,7 @@ def arrive(dataset, table, rows):
 
 
 @pytest.mark.parametrize("name", LAST_CHANGED)
-def test_shuffled_arrivals_and_a_stop_in_mid_batch_change_nothing(spark, tmp_path, monkeypatch, name):
+def test_shuffled_arrivals_and_a_stop_in_mid_batch_change_nothing(spark_at_scale, tmp_path, monkeypatch, name):
     tables = awkward_tables(seed=2)
     data_dir = write_dataset(tmp_path, {table: rows for table, rows in tables.items() if table not in STREAMED})
     warehouses = []
@@ -61,13 +61,13 @@ def test_shuffled_arrivals_and_a_stop_in_mid_batch_change_nothing(spark, tmp_pat
         return warehouses[-1]
 
     def catch_up():
-        return getattr(queries, name)(spark, data_dir)
+        return getattr(queries, name)(spark_at_scale, data_dir)
 
     monkeypatch.setattr(queries, "trial_warehouse", same_warehouse_reopened)
     shuffled = {table: random.Random(name).sample(tables[table], len(tables[table])) for table in STREAMED}
     for third in range(3):
         for table, rows in shuffled.items():
-            arrive(Dataset(spark, data_dir), table, rows[third::3])
+            arrive(Dataset(spark_at_scale, data_dir), table, rows[third::3])
         if third == 1:
             run_until_stopped(monkeypatch, LAST_CHANGED[name], catch_up)
         else:

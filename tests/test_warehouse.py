@@ -11,6 +11,12 @@ from tillhouse.warehouse.database import DECLARED_TABLES, RUN_LOG, Warehouse
 from tillhouse.warehouse.run_log import Outcome, Status, last_success_times, last_successes
 
 
+@pytest.fixture
+def warehouse(spark_at_scale, tmp_path):
+    """A warehouse that treats its small tables as it would large ones."""
+    return Warehouse(spark_at_scale, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def carts(spark, warehouse):
     """Carts 1 and 2 from one load, and cart 3 from another."""
@@ -48,6 +54,12 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, warehouse, carts):
     assert values(before, "cart_id") == [1, 2, 3, 3]
 
 
+def test_a_merge_joins_the_parts_of_a_small_table(spark, warehouse, carts):
+    small = Warehouse(spark, warehouse.folder).target(CARTS)
+    merge_into(small, CARTS, frame(spark, CARTS.table, [line(4)]))
+    assert (values(small.read(), "cart_id"), len(small.parts)) == ([1, 2, 3, 3, 4], 1)
+
+
 def test_a_large_write_is_split_into_parts(spark, warehouse):
     table = warehouse.table("numbers")
     numbers = spark.range(1000, numPartitions=table_module.TASKS_PER_PART + 1)
@@ -56,10 +68,10 @@ def test_a_large_write_is_split_into_parts(spark, warehouse):
     assert (len(table.parts), table.read().count()) == (2, 1000)
 
 
-def test_a_large_merge_leaves_key_ranges_for_the_next_one(spark_at_scale, tmp_path, monkeypatch):
+def test_a_large_merge_leaves_key_ranges_for_the_next_one(spark_at_scale, warehouse, monkeypatch):
     monkeypatch.setattr(table_module, "TASKS_PER_PART", 1)
     monkeypatch.setattr(table_module, "SORT_MERGES_ABOVE_BYTES", 1)
-    carts = Warehouse(spark_at_scale, str(tmp_path)).target(CARTS)
+    carts = warehouse.target(CARTS)
     carts.replace(frame(spark_at_scale, CARTS.table, [line(cart_id) for cart_id in range(400)]))
     recent = frame(spark_at_scale, CARTS.table, [line(cart_id, quantity=2) for cart_id in range(380, 400)])
     merge_into(carts, CARTS, recent)

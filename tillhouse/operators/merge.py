@@ -50,6 +50,6 @@ def negated(amounts: DataFrame, keys: list[str]) -> DataFrame:
 
 def _refuse_ambiguous_keys(target: DataFrame, source: DataFrame, key: str) -> None:
     repeated = source.groupBy(key).count().where(F.col("count") > 1)
-    ambiguous, example = with_keys_in(target.select(key), repeated, key).agg(F.count_distinct(key), F.min(key)).first()
-    if ambiguous:
-        raise AmbiguousMerge(f"the batch has several rows for {ambiguous} stored {key} value(s), such as {example}")
+    example = with_keys_in(target.select(key), repeated, key).agg(F.min(key)).first()[0]
+    if example is not None:
+        raise AmbiguousMerge(f"the batch has several rows for a stored {key}, such as {example}")

@@ -74,7 +74,8 @@ class Warehouse:
         """What decides the next load of each entity: data_type, max_id and is_empty."""
 
         def state(entity: Entity) -> tuple[str, int, bool]:
-            return entity.name, self.watermark(entity), self.target(entity).is_empty()
+            watermark = self.watermark(entity)
+            return entity.name, watermark, watermark == 0 and self.target(entity).is_empty()
 
         rows = side_by_side(self.spark, state, ENTITIES)
         return literal_rows(self.spark, rows, "data_type string, max_id bigint, is_empty boolean")

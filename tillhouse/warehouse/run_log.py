@@ -39,17 +39,13 @@ class Outcome(NamedTuple):
 def last_successes(log_rows: DataFrame) -> DataFrame:
     """One row per entity, also if the log lacks it: last_timestamp, total_runs and is_first_run."""
     names = [entity.name for entity in ENTITIES]
-    successes = (
-        log_rows.where((F.col("status") == Status.SUCCESS.value) & F.col("data_type").isin(names))
-        .groupBy("data_type")
-        .agg(F.max("last_run_timestamp").alias("last_timestamp"), F.count("*").alias("total_runs"))
-    )
+    successes = log_rows.where((F.col("status") == Status.SUCCESS.value) & F.col("data_type").isin(names))
     entities = literal_rows(log_rows.sparkSession, [(name,) for name in names], "data_type string")
-    return entities.join(successes, "data_type", "left").select(
-        "data_type",
-        "last_timestamp",
-        F.zeroifnull("total_runs").alias("total_runs"),
-        F.col("total_runs").isNull().alias("is_first_run"),
+    return (
+        entities.unionByName(successes, allowMissingColumns=True)
+        .groupBy("data_type")
+        .agg(F.max("last_run_timestamp").alias("last_timestamp"), F.count("status").alias("total_runs"))
+        .withColumn("is_first_run", F.col("total_runs") == 0)
     )
 
 

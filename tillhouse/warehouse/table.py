@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import estimated_bytes, with_keys_in
+from tillhouse.operators.joins import estimated_bytes, fits_broadcast, with_keys_in
 from tillhouse.operators.ordering import sort_evenly
 from tillhouse.storage.files import SharedPath
 from tillhouse.warehouse.catalog import ADOPTED, PART, CatalogEntry, Parts
@@ -108,7 +108,7 @@ class Table:
 
         If no part does, ``combine`` gets no rows and its result is simply appended.
         """
-        touched = [row[PART] for row in self._matches(keys).select(PART).distinct().collect()] if self.parts else []
+        touched = self._parts_to_rewrite(keys)
         stored = self.read_parts(touched)
         merged = combine(stored)
         if estimated_bytes(stored) > SORT_MERGES_ABOVE_BYTES:
@@ -162,6 +162,12 @@ class Table:
             folders += parts or [str(write)]
         return folders
 
+    def _parts_to_rewrite(self, keys: DataFrame) -> list[str]:
+        """A table of a few megabytes is rewritten whole, which is quicker than searching it and joins its files."""
+        if not self.parts or fits_broadcast(self.read()):
+            return list(self.parts)
+        return [row[PART] for row in self._matches(keys).select(PART).distinct().collect()]
+
     def _matches(self, keys: DataFrame) -> DataFrame:
         (key,) = keys.columns
         # Ids rise with time, so this range lets the scan skip most old files by their Parquet statistics.
