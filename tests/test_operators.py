@@ -9,10 +9,10 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import api_cart, api_product, api_user, frame, landed, run, values
+from tests.builders import api_cart, api_product, api_user, frame, landed, plan_of, run, values
 from tillhouse.entities import CARTS, PRODUCTS, USERS
 from tillhouse.errors import AmbiguousMerge
-from tillhouse.operators import cleaning
+from tillhouse.operators import cleaning, joins
 from tillhouse.operators.calendars import DateSpan, fill_days
 from tillhouse.operators.completeness import missing_fields
 from tillhouse.operators.components import connected_components
@@ -50,6 +50,13 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark_at_scale, crowded):
     assert largest_partition_share(lookup(crowded, other, "key", "inner")) < 0.45
 
 
+def test_a_long_list_of_few_keys_spares_a_large_table_its_shuffle(spark):
+    table = spark.range(joins.MEASURE_KEYS_ABOVE_BYTES // 4)
+    kept = joins.without_keys_in(table, spark.range(5_000_000).select((F.col("id") % 10).alias("id")), "id")
+    assert "hashpartitioning" not in plan_of(kept)
+    assert kept.count() == table.count() - 10
+
+
 def test_sort_evenly_sorts_and_splits_ties(crowded, tmp_path):
     ordered = sort_evenly(crowded, F.desc("key"))
     keys = [row.key for row in ordered.collect()]

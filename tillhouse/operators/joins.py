@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
+from tillhouse.storage.scratch import materialize
 
 # A hot key is cut into pieces of at most this share of an average shuffle partition.
 PIECE_OF_PARTITION = 0.25
 # Keys beyond this many each hold under 0.1% of the rows and are left to adaptive execution.
 MAX_HOT_KEYS = 1000
+# From this size on, sparing a table its shuffle is worth writing down a list of keys to learn its true size.
+MEASURE_KEYS_ABOVE_BYTES = 64 << 20
 _SALT = "_salt"
 
 
@@ -71,15 +74,19 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "l
 
 def with_keys_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``other``, however often."""
-    return lookup(rows, key_list(other, key), key, "left_semi")
+    return lookup(rows, _key_list(other.select(key), rows), key, "left_semi")
 
 
 def without_keys_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key does not occur in ``other``. A null key occurs nowhere."""
-    return lookup(rows, key_list(other, key), key, "left_anti")
+    return lookup(rows, _key_list(other.select(key), rows), key, "left_anti")
 
 
-def key_list(rows: DataFrame, key: str) -> DataFrame:
-    """The keys for a semi or anti join. Repeats only do harm in a shuffle, so a list to broadcast keeps them."""
-    keys = rows.select(key)
-    return keys if fits_broadcast(keys) else keys.distinct()
+def _key_list(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The keys by which to filter ``rows``. Repeats only do harm in a shuffle, so a short list keeps them."""
+    if fits_broadcast(keys):
+        return keys
+    if estimated_bytes(rows) < MEASURE_KEYS_ABOVE_BYTES:
+        return keys.distinct()
+    # Spark would learn how few distinct keys there are only after it had begun to shuffle all the rows.
+    return materialize(keys.distinct())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import AmbiguousMerge
-from tillhouse.operators.joins import HotKeys, key_list, with_keys_in, without_keys_in
+from tillhouse.operators.joins import lookup, with_keys_in, without_keys_in
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -17,11 +17,10 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """
     _refuse_ambiguous_keys(target, source, key)
     values = [name for name in target.columns if name != key]
-    hot_keys = HotKeys(target, key)
     changes = source.dropDuplicates([key]).select(key, F.struct(*values).alias("_change"))
     row = F.coalesce("_change", F.struct(*values))
-    overwritten = hot_keys.join(target, changes, "left").select(key, *(row[name].alias(name) for name in values))
-    matched = hot_keys.join(target.select(key), key_list(source, key), "left_semi")
+    overwritten = lookup(target, changes, key).select(key, *(row[name].alias(name) for name in values))
+    matched = with_keys_in(target.select(key), source, key)
     return overwritten.unionByName(without_keys_in(source, matched, key)).select(*target.columns)
 
 
