@@ -21,8 +21,7 @@ def command(spark, tmp_path, capsys):
         warehouse_folder = "{tmp_path}/warehouse"
         landing_folder = "{tmp_path}/landing"
         database = "shop_{uuid4().hex}"
-        revenue = "line"
-        incremental_reports = true
+        options = {{ revenue = "line", incremental_reports = true }}
         fetch_tasks = 2
         endpoints = [
             {{ entity = "users", url = "{tmp_path.as_uri()}/users.json" }},
@@ -66,7 +65,8 @@ def test_the_example_settings_are_valid():
     ("extra", "complaint"),
     [
         ('colour = "red"', "colour"),
-        ('revenue = "net"', "net"),
+        ('options.revenue = "net"', "net"),
+        ('options.required.users = ["nickname"]', "users_table has no loaded column nickname"),
         ('endpoints = [{ entity = "orders", url = "https://shop.invalid" }]', "unknown entity 'orders'"),
     ],
 )

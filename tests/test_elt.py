@@ -9,7 +9,7 @@ import pytest
 from tests.builders import api_cart, api_product, api_user, frame, numbered, page, reopened, run, values, write_dataset
 from tillhouse.entities import CARTS, ENTITIES, PRODUCTS, USERS
 from tillhouse.plans import extract, reports, transform
-from tillhouse.plans.elt import run_elt
+from tillhouse.plans.elt import EltOptions, run_elt
 from tillhouse.plans.queries.end_to_end import JobStopped, elt_with_recent_changes
 from tillhouse.sources.rest import RecordedSource
 from tillhouse.warehouse.database import RUN_LOG
@@ -42,7 +42,7 @@ FINAL_SUCCESSES = [
 def start(spark, landing):
     def start_job(warehouse, pages, until=9, **options):
         source = RecordedSource(frame(spark, "api_responses", pages))
-        return run_elt(source, landing.folder, warehouse, run(until), **options)
+        return run_elt(source, landing.folder, warehouse, run(until), EltOptions(**options))
 
     return start_job
 
@@ -129,6 +129,16 @@ def test_a_bad_entity_fails_alone_and_stays_on_baselines(warehouse, landing, sta
     assert baselines == {USERS: [True], PRODUCTS: [True, False], CARTS: [True, True]}
 
 
+def test_a_required_column_is_enforced_only_on_rows_that_would_load(warehouse, start):
+    pages = [
+        page("products", 1, [api_product(1, category=None), api_product(2, price=5, brand=None)]),
+        page("products", 2, [api_product(1, brand=None), api_product(3, brand=None), api_product(4)]),
+    ]
+    outcomes = start(warehouse, pages, required={PRODUCTS: ["name", "brand"]})
+    assert outcomes[-1].error.endswith(": 1 new record(s) have no brand")
+    assert values(warehouse.target(PRODUCTS).read(), "product_id") == [1]
+
+
 def test_a_failed_fetch_can_be_retried_under_the_same_run_time(warehouse, start):
     start(warehouse, [page("users", 1, None, status=None)])
     start(warehouse, [page("users", 1, [api_user(1)])])

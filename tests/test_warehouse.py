@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, line, reopened, run, user, values, write_file
 from tillhouse.entities import CARTS, PRODUCTS, USERS
 from tillhouse.plans.load import merge_into
+from tillhouse.warehouse import run_log as run_log_module
 from tillhouse.warehouse import table as table_module
 from tillhouse.warehouse.database import DECLARED_TABLES, RUN_LOG, Warehouse
 from tillhouse.warehouse.run_log import Outcome, Status, last_success_times, last_successes
@@ -161,3 +162,20 @@ def test_only_success_ends_the_first_run(warehouse):
         ("products", None, 0, True),
         ("users", run(2), 2, False),
     ]
+
+
+def test_a_fragmented_run_log_is_joined(warehouse, monkeypatch):
+    monkeypatch.setattr(run_log_module, "MOST_PARTS", 2)
+    part_counts = []
+    for number in range(3):
+        warehouse.run_log.append([Outcome(USERS, run(number), Status.SUCCESS, number)])
+        warehouse.run_log.tidy()
+        part_counts.append(len(warehouse.table(RUN_LOG).parts))
+    assert (part_counts, values(warehouse.run_log.read(), "records_processed")) == ([1, 2, 1], [0, 1, 2])
+
+
+def test_the_latest_of_any_number_of_versions_is_found(warehouse):
+    table = warehouse.table("counter")
+    for number in range(1, 11):
+        table.publish(notes={"number": number}, schema=USERS.table_schema)
+        assert reopened(warehouse).table("counter").notes == {"number": number}

@@ -27,7 +27,7 @@ def pair_affinity(baskets: Baskets, min_carts: int = 3) -> DataFrame:
     together = F.col("pair_carts")
     counts = counts.withColumn("pair_carts", F.col("listed_carts") + F.col("aside_carts"))
     pairs = materialize(counts.where(together >= min_carts).select("product_a", "product_b", "pair_carts"))
-    expected_by_chance = F.col("carts_a").cast("double") * F.col("carts_b") / baskets.count()
+    lift = together.cast("double") * baskets.count() / (F.col("carts_a").cast("double") * F.col("carts_b"))
     for side in "ab":
         pairs = lookup(pairs, products.toDF(f"product_{side}", f"carts_{side}"), f"product_{side}")
     return pairs.select(
@@ -38,7 +38,7 @@ def pair_affinity(baskets: Baskets, min_carts: int = 3) -> DataFrame:
         "carts_b",
         (together / F.col("carts_a")).alias("confidence_ab"),
         (together / F.col("carts_b")).alias("confidence_ba"),
-        (together / expected_by_chance).alias("lift"),
+        lift.alias("lift"),
     )
 
 

@@ -20,7 +20,7 @@ from tillhouse.sources.envelopes import landed_records
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.rest import RecordedSource, RestSource, Source
 from tillhouse.streaming.ingest import ingest_new_records
-from tillhouse.warehouse.database import RUN_LOG, Warehouse
+from tillhouse.warehouse.database import Warehouse
 from tillhouse.warehouse.run_log import Outcome, Status, last_successes
 
 type Command = Callable[[Warehouse, Config, argparse.Namespace], int]
@@ -35,16 +35,8 @@ def setup(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) -
 
 def run(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) -> int:
     """Extract, transform and load, then refresh the reports. Exits with 1 if an entity failed."""
-    outcomes = run_elt(
-        _source(warehouse.spark, config, arguments),
-        config.landing_folder,
-        warehouse,
-        arguments.run_time,
-        revenue=config.revenue,
-        with_changes=config.with_changes,
-        incremental_reports=config.incremental_reports,
-    )
-    return _report(outcomes)
+    source = _source(warehouse.spark, config, arguments)
+    return _report(run_elt(source, config.landing_folder, warehouse, arguments.run_time, config.options))
 
 
 def land(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) -> int:
@@ -65,7 +57,7 @@ def stream(warehouse: Warehouse, config: Config, arguments: argparse.Namespace)
 def refresh(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) -> int:
     """Rebuild the three reports and show their control totals."""
     warehouse.create_tables()
-    reports.refresh_all(warehouse, config.revenue)
+    reports.refresh_all(warehouse, config.options.revenue)
     reports.control_totals(warehouse).show(truncate=False)
     return 0
 
@@ -84,11 +76,10 @@ def sql(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) ->
 
 
 def compact(warehouse: Warehouse, config: Config, arguments: argparse.Namespace) -> int:
-    """Rewrite the stored tables and the run log in key order, joining the small files of many loads."""
+    """Rewrite the stored tables in key order, joining the small files of many loads."""
     warehouse.create_tables()
     for entity in ENTITIES:
         warehouse.target(entity).compact(entity.key)
-    warehouse.table(RUN_LOG).compact("run_timestamp")
     return 0
 
 

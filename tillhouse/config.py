@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any, Self
 
-from tillhouse.entities import ENTITY_BY_NAME
+from tillhouse.entities import ENTITY_BY_NAME, Entity
+from tillhouse.plans.elt import STANDARD_OPTIONS, EltOptions
 from tillhouse.plans.reports import Revenue
 from tillhouse.sources.rest import TIMEOUT_SECONDS, Endpoint
 
@@ -23,11 +24,9 @@ class Config:
     landing_folder: str
     endpoints: Sequence[Endpoint] = ()
     database: str = "shop"
-    revenue: Revenue = Revenue.CART
-    with_changes: bool = False
-    incremental_reports: bool = False
     timeout_seconds: float = TIMEOUT_SECONDS
     fetch_tasks: int | None = None
+    options: EltOptions = STANDARD_OPTIONS
     spark: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
@@ -35,13 +34,25 @@ class Config:
         try:
             settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
             endpoints = [_endpoint(**each) for each in settings.pop("endpoints", [])]
-            revenue = Revenue(settings.pop("revenue", cls.revenue))
-            return cls(**settings, endpoints=endpoints, revenue=revenue)
+            options = _options(**settings.pop("options", {}))
+            return cls(**settings, endpoints=endpoints, options=options)
         except (OSError, TypeError, ValueError) as error:
             raise ConfigError(f"{path}: {error}") from error
 
 
+def _entity(name: str) -> Entity:
+    if name not in ENTITY_BY_NAME:
+        raise ValueError(f"unknown entity {name!r}; choose from {', '.join(ENTITY_BY_NAME)}")
+    return ENTITY_BY_NAME[name]
+
+
 def _endpoint(entity: str, **settings: Any) -> Endpoint:
-    if entity not in ENTITY_BY_NAME:
-        raise ValueError(f"unknown entity {entity!r}; choose from {', '.join(ENTITY_BY_NAME)}")
-    return Endpoint(ENTITY_BY_NAME[entity], **settings)
+    return Endpoint(_entity(entity), **settings)
+
+
+def _options(revenue: str = Revenue.CART, required: Mapping[str, list[str]] | None = None, **flags: bool) -> EltOptions:
+    columns = {_entity(name): names for name, names in (required or {}).items()}
+    for entity, names in columns.items():
+        if unknown := set(names) - entity.mapping.keys():
+            raise ValueError(f"{entity.table} has no loaded column {', '.join(sorted(unknown))}")
+    return EltOptions(Revenue(revenue), required=columns, **flags)

@@ -7,8 +7,8 @@ a stop at any point, starting the job again loads what is unfinished and nothing
 
 import logging
 import operator
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 
@@ -34,7 +34,27 @@ logger = logging.getLogger(__name__)
 
 _SETTLED_RUN = "settled_run"
 
-type StagingHook = Callable[[Snapshot], None]
+
+@dataclass(frozen=True)
+class EltOptions:
+    """Where a deployment may depart from the standard behaviour.
+
+    Attributes:
+        revenue: what a line is worth in the summaries.
+        with_changes: besides the ids above the watermark, also merge records updated within the lookback.
+        incremental_reports: extend the reports by the new lines where possible, in place of rebuilding them.
+        required: per entity, table columns in which a null among the new rows refuses the run.
+        after_staging: called between staging a batch and merging it, so that an extra audit can look and raise.
+    """
+
+    revenue: reports.Revenue = reports.Revenue.CART
+    with_changes: bool = False
+    incremental_reports: bool = False
+    required: Mapping[Entity, Sequence[str]] = field(default_factory=dict)
+    after_staging: Callable[[Snapshot], None] | None = None
+
+
+STANDARD_OPTIONS = EltOptions()
 
 
 def run_elt(
@@ -42,42 +62,28 @@ def run_elt(
     landing_folder: str | SharedPath,
     warehouse: Warehouse,
     run_time: datetime,
-    *,
-    revenue: reports.Revenue = reports.Revenue.CART,
-    with_changes: bool = False,
-    incremental_reports: bool = False,
-    after_staging: StagingHook | None = None,
+    options: EltOptions = STANDARD_OPTIONS,
 ) -> list[Outcome]:
     """Extract, transform and load every unfinished run up to ``run_time``, oldest first, then refresh the reports.
 
-    The entities proceed side by side, and one that fails does not hold up the others.
-
-    Args:
-        source: live endpoints, or a recording of any number of runs.
-        landing_folder: where the JSON snapshots are kept.
-        warehouse: where the tables are; missing ones are created.
-        run_time: the time of this run in UTC, which stamps what is fetched now.
-        revenue: what a line is worth in the summaries.
-        with_changes: besides the ids above the watermark, also merge records updated within the lookback.
-        incremental_reports: extend the reports by the new lines where possible, in place of rebuilding them.
-        after_staging: called between staging a batch and merging it, so that an extra audit can look and raise.
-
-    Returns:
-        What was added to the run log.
+    The source may be live endpoints, whose pages are stamped with ``run_time``, or a recording of any number
+    of runs. Missing tables are created. The entities proceed side by side, and one that fails does not hold
+    up the others. Returns what was added to the run log.
     """
     warehouse.create_tables()
+    warehouse.run_log.tidy()
     landing = LandingZone(warehouse.spark, landing_folder)
     last_successes = last_success_times(warehouse.run_log.read())
-    jobs = [_EntityJob(entity, landing, warehouse, last_successes[entity], after_staging) for entity in ENTITIES]
+    jobs = [_EntityJob(entity, landing, warehouse, last_successes[entity], options) for entity in ENTITIES]
 
     unsettled = source.responses(run_time).where(reduce(operator.or_, (job.is_unsettled() for job in jobs)))
     with extract.receive(unsettled, landing) as received:
         side_by_side(warehouse.spark, lambda job: job.load_new_records(received, run_time), jobs)
-    if with_changes:
+    if options.with_changes:
         side_by_side(warehouse.spark, _EntityJob.load_changes, jobs)
 
-    refresh_reports = refresh_after_appends if incremental_reports else reports.refresh_all
-    refresh_reports(warehouse, revenue)
+    refresh_reports = refresh_after_appends if options.incremental_reports else reports.refresh_all
+    refresh_reports(warehouse, options.revenue)
     return [outcome for job in jobs for outcome in job.logged]
 
 
@@ -98,15 +104,15 @@ class _EntityJob:
         landing: LandingZone,
         warehouse: Warehouse,
         last_success: datetime | None,
-        after_staging: StagingHook | None,
+        options: EltOptions,
     ):
         self.logged: list[Outcome] = []
         self._entity = entity
         self._landing = landing
         self._warehouse = warehouse
-        self._after_staging = after_staging
+        self._after_staging = options.after_staging
         self._target = warehouse.target(entity)
-        self._transformer = Transformer(entity, landing, warehouse)
+        self._transformer = Transformer(entity, landing, warehouse, options.required.get(entity, ()))
         self._settled_at_start = _settled_outcome(entity, self._target.notes)
         self._success_at_start = last_success
         self._loaded: list[Snapshot] = []

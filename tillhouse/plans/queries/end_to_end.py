@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CARTS, ENTITIES
 from tillhouse.functions.times import utc_now
 from tillhouse.plans import reports
-from tillhouse.plans.elt import run_elt
+from tillhouse.plans.elt import EltOptions, run_elt
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.landing import Snapshot
 from tillhouse.sources.rest import RecordedSource
@@ -34,7 +34,7 @@ def elt_with_recent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset, *ENTITIES, with_run_log=True)
     source = RecordedSource(dataset.responses)
-    run_elt(source, new_folder(spark, "landing"), warehouse, _latest_run(dataset), with_changes=True)
+    run_elt(source, new_folder(spark, "landing"), warehouse, _latest_run(dataset), EltOptions(with_changes=True))
     return reports.USER_SUMMARY.read(warehouse)
 
 
@@ -56,7 +56,7 @@ def elt_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     landing_folder = new_folder(spark, "landing")
     stopped = trial_warehouse(dataset, *ENTITIES, with_run_log=True)
     with suppress(JobStopped):
-        run_elt(source, landing_folder, stopped, run_time, after_staging=_stop_at_carts)
+        run_elt(source, landing_folder, stopped, run_time, EltOptions(after_staging=_stop_at_carts))
 
     reopened = Warehouse(spark, stopped.folder, f"{stopped.database}_reopened")
     run_elt(source, landing_folder, reopened, run_time)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, Entity
@@ -48,48 +48,53 @@ class CleanBatch:
 
 
 class Transformer:
-    """Turns one entity's snapshots into clean batches, in its target's layout and stamped with their run."""
+    """Turns one entity's snapshots into clean batches, in its target's layout and stamped with their run.
 
-    def __init__(self, entity: Entity, landing: LandingZone, warehouse: Warehouse):
+    Every page must fit the envelope schema, and no new row may have a null in the ``required`` columns.
+    Where records must be complete, each must also have an id, and each new one all its fields.
+    """
+
+    def __init__(self, entity: Entity, landing: LandingZone, warehouse: Warehouse, required: Sequence[str] = ()):
         self._entity = entity
         self._landing = landing
+        self._required = required
         self._target = warehouse.target(entity)
         self._parse = page_parser(entity)
-        self._is_complete = is_complete(entity) if entity.must_be_complete else None
+        self._is_complete = is_complete(entity)
 
     def transform(self, snapshot: Snapshot, watermark: int) -> CleanBatch:
-        """Write the snapshot's new rows, and validate it in the same pass, so that its JSON is parsed once.
-
-        Every page must fit the envelope schema. Where records must be complete, each must also have an id,
-        and each new one all its fields. This is checked ahead of the filters, which would hide such records.
-        """
+        """Write the snapshot's new rows and validate it in the same pass, so that its JSON is parsed once."""
         pages = self._parse(self._landing.read_pages([snapshot]))
         records = pages.select("run_timestamp", "fits", F.posexplode_outer("records").alias("index", "record"))
         new = is_new(watermark)
-        lacking = F.lit(False)
-        if self._is_complete is not None:
-            lacking = F.col("index").isNotNull() & (F.col("id").isNull() | (new & ~self._is_complete))
         rows_out = F.when(new, rows_per_record(self._entity)).otherwise(0)
+        faults = self._faults(new, rows_out)
 
+        # The audit sits ahead of the filters, which would hide faulty records.
         audit = Observation()
         audited = records.select("run_timestamp", "fits", "index", "record.*").observe(
             audit,
-            F.count_if(~F.col("fits")).alias("unfit_pages"),
-            F.count_if(lacking).alias("incomplete_records"),
             F.sum(rows_out).alias("rows_out"),
             F.max(F.when(rows_out > 0, F.col("id"))).alias("max_id"),
+            *(F.count_if(applies).alias(fault) for fault, applies in faults.items()),
         )
         parts = self._target.prepare(to_rows(audited.where(new), self._entity))
 
         found = audit.get
         run = (self._entity, snapshot.run_time, watermark)
-        if found["unfit_pages"]:
-            error = f"{found['unfit_pages']} page(s) of {snapshot.path} do not fit the envelope schema"
-        elif found["incomplete_records"]:
-            error = f"{found['incomplete_records']} record(s) of {snapshot.path} lack a required field"
-        else:
-            return CleanBatch(*run, Verdict.TRANSFORMED, found["rows_out"], found["max_id"], parts)
-        return CleanBatch(*run, Verdict.FAILED, error=error)
+        if complaints := [f"{found[fault]} {fault}" for fault in faults if found[fault]]:
+            return CleanBatch(*run, Verdict.FAILED, error=f"{snapshot.path}: {'; '.join(complaints)}")
+        return CleanBatch(*run, Verdict.TRANSFORMED, found["rows_out"], found["max_id"], parts)
+
+    def _faults(self, new: Column, rows_out: Column) -> dict[str, Column]:
+        """What can be wrong with a snapshot, and whether it is with a record or with a page that has none."""
+        faults = {"page(s) do not fit the envelope schema": ~F.col("fits")}
+        if self._entity.must_be_complete:
+            is_record = F.col("index").isNotNull()
+            faults["record(s) lack a required field"] = is_record & (F.col("id").isNull() | (new & ~self._is_complete))
+        for column in self._required:
+            faults[f"new record(s) have no {column}"] = (rows_out > 0) & F.col(self._entity.mapping[column]).isNull()
+        return faults
 
 
 def transform(extractions: Sequence[Extraction], landing: LandingZone, warehouse: Warehouse) -> list[CleanBatch]:

@@ -17,6 +17,9 @@ from tillhouse.warehouse.table import Table
 
 logger = logging.getLogger(__name__)
 
+# Every append adds a tiny part. Beyond this many, reading them costs more than joining them.
+MOST_PARTS = 64
+
 
 class Status(StrEnum):
     """EXTRACTED once a snapshot has landed, SUCCESS once a batch has loaded, and FAILED at any step."""
@@ -69,6 +72,11 @@ class RunLog:
         same_run = (F.col("data_type") == outcome.entity.name) & (F.col("run_timestamp") == timestamp(outcome.run_time))
         return not self.read().where(same_run & (F.col("status") == outcome.status.value)).isEmpty()
 
+    def tidy(self) -> None:
+        """Join the log's parts if there are many. Nothing may append meanwhile."""
+        if len(self._table.parts) > MOST_PARTS:
+            self._table.compact("run_timestamp")
+
     def append(self, outcomes: Sequence[Outcome]) -> None:
         """Add entries. A failure here is reported but not raised, since it must not undo the work it describes."""
         rows = [

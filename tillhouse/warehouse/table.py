@@ -11,6 +11,7 @@ a metastore. A table has one writing job at a time. Nothing is ever overwritten
 
 import json
 import threading
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from typing import Any
 from uuid import uuid4
@@ -26,6 +27,7 @@ from tillhouse.warehouse.catalog import ADOPTED, PART, CatalogEntry, Parts
 
 # The output of this many consecutive tasks forms a part: a few gigabytes, the least that a merge rewrites.
 TASKS_PER_PART = 32
+# A merge of more than about two parts lays its result out by key.
 SORT_MERGES_ABOVE_BYTES = 8 << 30
 
 type Notes = Mapping[str, Any]
@@ -51,8 +53,8 @@ class Table:
         self._catalog = CatalogEntry(database, name, folder)
         self._lock = threading.Lock()
         self._version = 0
-        if saved := (folder / "_versions").child_names():
-            self._show(json.loads((folder / f"_versions/{saved[-1]}").read_text()))
+        if latest := self._latest_version():
+            self._show(json.loads(self._version_file(latest).read_text()))
 
     @property
     def exists(self) -> bool:
@@ -80,6 +82,7 @@ class Table:
         return True
 
     def create_if_absent(self, schema: StructType) -> None:
+        """Create the table without rows, unless it exists."""
         if not self.exists:
             self.publish(schema=schema)
 
@@ -90,6 +93,7 @@ class Table:
         self.publish({ADOPTED: str(_require_files(SharedPath(self.spark, path)))}, schema=schema)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add rows, without reading those that are stored."""
         self.publish(self.prepare(rows), notes=notes)
 
     def rewrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -151,7 +155,7 @@ class Table:
                 "parts": {**kept, **(added or {})},
                 "notes": {**self.notes, **(notes or {})},
             }
-            (self._folder / f"_versions/{state['version']:010}.json").create_with_text(json.dumps(state))
+            self._version_file(state["version"]).create_with_text(json.dumps(state))
             self._show(state)
 
     def written_folders(self) -> list[str]:
@@ -175,6 +179,16 @@ class Table:
         in_range = F.col(key).between(*(F.lit(bound).cast(self.schema[key].dataType) for bound in bounds))
         return with_keys_in(self._catalog.rows_of(self.parts).where(in_range), keys, key)
 
+    def _version_file(self, version: int) -> SharedPath:
+        return self._folder / f"_versions/{version:010}.json"
+
+    def _latest_version(self) -> int:
+        """Versions count up from 1 without gaps, so a few probes find the last of any number; 0 if there is none."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda version: not self._version_file(version).exists())
+
     def _show(self, state: Mapping[str, Any]) -> None:
         self._version, self.parts, self.notes = state["version"], state["parts"], state["notes"]
         self.schema = StructType.fromJson(state["schema"])
