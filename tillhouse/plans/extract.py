@@ -45,15 +45,16 @@ class Extraction:
 
 def check_responses(responses: DataFrame) -> list[Outcome]:
     """Check every entity and run in one pass, counting the records of those whose pages are all sound."""
-    problem = F.col("problem")
+    counted = responses.withColumn("records", envelopes.record_count())
+    problem = F.coalesce(envelopes.answer_problem(), F.when(F.col("records").isNull(), envelopes.NOT_JSON))
     runs = (
-        responses.withColumn("problem", envelopes.response_problem())
+        counted.select(*RUN_KEY, "url", "records", problem.alias("problem"))
         .groupBy(*RUN_KEY)
         .agg(
             F.count("*").alias("pages"),
-            F.count(problem).alias("bad_pages"),
-            F.sum(F.when(problem.isNull(), envelopes.record_count())).alias("record_count"),
-            F.min(F.concat("url", F.lit(": "), problem)).alias("example_problem"),
+            F.count("problem").alias("bad_pages"),
+            F.sum("records").alias("record_count"),
+            F.min(F.concat("url", F.lit(": "), "problem")).alias("example_problem"),
         )
     )
     outcomes = []

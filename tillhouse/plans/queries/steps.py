@@ -34,8 +34,8 @@ def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def envelope_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each sound page holds before any filter; 0 without the entity's array."""
-    pages = Dataset(spark, data_dir).responses.where(envelopes.response_problem().isNull())
+    """How many records each answered page holds before any filter; null if it is not one whole JSON object."""
+    pages = Dataset(spark, data_dir).responses.where(envelopes.answer_problem().isNull())
     return pages.select("response_id", "data_type", envelopes.record_count().alias("record_count"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.strict_json import json_kind
+from tillhouse.functions.strict_json import is_whole_object, json_kind
 from tillhouse.functions.times import RUNS_PER_DAY, day_of, slot_start
 from tillhouse.operators.calendars import date_span, fill_days
 from tillhouse.sources import envelopes
@@ -17,7 +17,7 @@ def field_drift(responses: DataFrame) -> DataFrame:
     ``is_new`` marks a key and type that none of the entity's earlier runs had. No schema is applied, so
     this also sees the pages that a load would refuse.
     """
-    pages = responses.where(envelopes.response_problem().isNull())
+    pages = responses.where(envelopes.answer_problem().isNull() & is_whole_object(F.col("body")))
     records = pages.withColumn("record", F.explode(envelopes.untyped_records("variant")))
     members = F.try_variant_get("record", "$", "map<string, variant>")
     fields = records.select("data_type", "run_timestamp", F.explode(members).alias("field", "value"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from tillhouse.entities import ENTITIES, Entity
+from tillhouse.entities import ENTITIES, ENTITY_BY_NAME, Entity
 from tillhouse.functions.strict_json import is_whole_object, parse_object
 from tillhouse.functions.times import epoch_seconds, parse_utc
 from tillhouse.schemas import landed, lower_cased, optional
@@ -27,11 +27,6 @@ def answer_problem() -> Column:
     )
 
 
-def response_problem() -> Column:
-    """Why a response cannot be landed; null if its body is one whole JSON object."""
-    return F.coalesce(answer_problem(), F.when(~is_whole_object(F.col("body")), NOT_JSON))
-
-
 def misfit_reason() -> Column:
     """What is wrong with a body that is known not to fit its envelope schema."""
     return F.when(is_whole_object(F.col("body")), NOT_FITTING).otherwise(NOT_JSON)
@@ -43,8 +38,13 @@ def untyped_records(element_type: str) -> Column:
 
 
 def record_count() -> Column:
-    """How many records a whole body holds, before any filter."""
-    return F.zeroifnull(F.array_size(untyped_records("string"))).cast("bigint")
+    """The number of records in a body: 0 without the entity's array, and null unless it is one whole JSON object."""
+    body = F.col("body")
+    # One parse that skips over the records' contents settles nearly every page. Only odd ones are read again.
+    skimmed = parse_object(body, optional(**dict.fromkeys(ENTITY_BY_NAME, ArrayType(StructType()))))
+    usual = F.transform(F.array(skimmed), lambda page: _by_entity(lambda entity: F.array_size(page[entity.name])))[0]
+    odd = F.when(is_whole_object(body), F.zeroifnull(F.array_size(untyped_records("string"))))
+    return F.coalesce(usual, odd).cast("bigint")
 
 
 def page_parser(entity: Entity, *untyped_fields: str) -> Callable[[DataFrame], DataFrame]:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.functions.strict_json import is_whole_object
 from tillhouse.functions.times import timestamp
 from tillhouse.sources import envelopes, http_client
 from tillhouse.storage.scratch import materialize
@@ -86,17 +85,12 @@ def fetch_pages(urls: DataFrame, timeout: float = TIMEOUT_SECONDS, tasks: int |
 
 def page_outcomes(fetched: DataFrame) -> DataFrame:
     """Classify fetched pages as ``ok``, ``bad_json`` or ``fetch_error``, with their size and record count."""
-    outcome = F.col("outcome")
-    classified = fetched.withColumn(
-        "outcome",
-        F.when(F.col("error").isNotNull(), "fetch_error")
-        .when(is_whole_object(F.col("body")), "ok")
-        .otherwise("bad_json"),
-    )
-    return classified.withColumns(
+    is_bad_json = F.col("record_count").isNull()
+    outcome = F.when(F.col("error").isNotNull(), "fetch_error").when(is_bad_json, "bad_json").otherwise("ok")
+    return fetched.withColumn("record_count", envelopes.record_count()).withColumns(
         {
+            "outcome": outcome,
             "body_bytes": F.octet_length("body").cast("bigint"),
-            "record_count": F.when(outcome == "ok", envelopes.record_count()),
-            "error": F.when(outcome == "bad_json", envelopes.NOT_JSON).otherwise(F.col("error")),
+            "error": F.coalesce("error", F.when(is_bad_json, envelopes.NOT_JSON)),
         }
     )
