@@ -6,8 +6,9 @@ and two products share as many of them as they share bits.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import HotKeys
@@ -36,6 +37,7 @@ class Baskets:
         self._block_size = block_size
 
     def count(self) -> int:
+        """The number of baskets."""
         return self.members.select("cart_id").distinct().count()
 
     def products_in_at_least(self, carts: int) -> DataFrame:
@@ -45,7 +47,7 @@ class Baskets:
 
     def set_aside_widest(self, at_most: int) -> SetAside:
         """Mark the products of the widest baskets; ``at_most`` is 63 or less. Baskets that are not wide stay."""
-        widest = [row.cart_id for row in self._wide().orderBy(F.desc("size"), "cart_id").take(at_most)]
+        widest = [row.cart_id for row in self._wide_carts.orderBy(F.desc("size"), "cart_id").take(at_most)]
         place = F.array_position(F.lit(widest).cast("array<bigint>"), F.col("cart_id")).cast("int")
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
         inside = self.members.where(F.col("cart_id").isin(widest))
@@ -62,7 +64,7 @@ class Baskets:
         if products is not None:
             members = self.by_product.join(members, products.select("product_id"), "left_semi")
         members = self.by_product.join(members, aside.marks, "left")
-        members = self.by_cart.join(members, self._wide(), "left").where(~F.col("cart_id").isin(aside.carts))
+        members = self.by_cart.join(members, self._wide_carts, "left").where(~F.col("cart_id").isin(aside.carts))
 
         blocks = F.ceil(F.coalesce("size", F.lit(1)) / self._block_size)
         placed = members.select(
@@ -97,11 +99,26 @@ class Baskets:
 
         This multiplies the co-purchase matrix by a vector in time linear in the lines, without building it.
         """
-        valued = self.by_product.join(self.members, values.select("product_id", "value"), "left")
-        per_cart = valued.groupBy("cart_id").agg(F.sum("value").alias("value"))
-        shared = self.by_cart.join(self.members, per_cart, "left")
+        values = values.select("product_id", "value")
+        narrow, wide = self._members_by_width
+        basket_sum = F.sum("value").over(Window.partitionBy("cart_id"))
+        shared = self.by_product.join(narrow, values, "left").withColumn("value", basket_sum)
+        if wide is not None:
+            # A window would put a wide basket into one task, so its sum is taken apart and joined back.
+            sums = self.by_product.join(wide, values, "left").groupBy("cart_id").agg(F.sum("value").alias("value"))
+            shared = shared.unionByName(self.by_cart.join(wide, sums, "left"))
         return shared.groupBy("product_id").agg(F.sum("value").alias("basket_sum"))
 
-    def _wide(self) -> DataFrame:
+    @cached_property
+    def _wide_carts(self) -> DataFrame:
         sizes = self.members.groupBy("cart_id").agg(F.count("*").alias("size"))
-        return sizes.where(F.col("size") > self._block_size)
+        return materialize(sizes.where(F.col("size") > self._block_size))
+
+    @cached_property
+    def _members_by_width(self) -> tuple[DataFrame, DataFrame | None]:
+        """The members of the narrow baskets, and those of the wide ones if there are any."""
+        if self._wide_carts.isEmpty():
+            return self.members, None
+        sized = materialize(self.by_cart.join(self.members, self._wide_carts, "left"))
+        is_wide = F.col("size").isNotNull()
+        return sized.where(~is_wide).drop("size"), sized.where(is_wide).drop("size")
