@@ -8,11 +8,10 @@ and two products share as many of them as they share bits.
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import HotKeys
-from tillhouse.session import shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 # A basket with more products than this is wide. Pairs are counted between blocks of about this size.
@@ -57,41 +56,28 @@ class Baskets:
         """The pairs of products, or of the given ones, that share a basket which is not set aside.
 
         Gives product_a < product_b, ``listed_carts`` for those baskets and ``aside_carts`` for the others.
-        A wide basket is cut into blocks, and each two blocks meet in a group of their own, so no task holds
-        more than two blocks of it. Pairs are counted in the task that finds them.
+        Pairs are counted in the task that finds them, so only their counts are shuffled.
         """
-        members = self.members
+        members = self.members.where(~F.col("cart_id").isin(aside.carts))
         if products is not None:
             members = self.by_product.join(members, products.select("product_id"), "left_semi")
-        members = self.by_product.join(members, aside.marks, "left")
-        members = self.by_cart.join(members, self._wide_carts, "left").where(~F.col("cart_id").isin(aside.carts))
+        if aside.carts:
+            members = self.by_product.join(members, aside.marks, "left").fillna(0, ["marks"])
+        else:
+            members = members.withColumn("marks", F.lit(0))
 
-        blocks = F.ceil(F.coalesce("size", F.lit(1)) / self._block_size)
-        placed = members.select(
-            "cart_id",
-            F.struct("product_id", F.zeroifnull("marks").alias("marks")).alias("member"),
-            F.pmod(F.xxhash64("product_id"), blocks).alias("block"),
-            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
-        ).withColumns({"first": F.least("block", "other_block"), "second": F.greatest("block", "other_block")})
-        meeting = ["cart_id", "first", "second"]
-        sides = [F.collect_list(F.when(F.col("block") == F.col(side), F.col("member"))) for side in ("first", "second")]
-        # A fixed partition count keeps adaptive execution from packing these small but costly rows into few tasks.
-        meetings = (
-            placed.repartition(shuffle_partitions(members.sparkSession), *meeting)
-            .groupBy(*meeting)
-            .agg(sides[0].alias("ones"), sides[1].alias("others"))
-        )
         one, other = F.col("one.product_id"), F.col("other.product_id")
         return (
-            meetings.select("first", "second", "others", F.explode("ones").alias("one"))
-            .select("first", "second", "one", F.explode("others").alias("other"))
-            .where((F.col("first") < F.col("second")) | (one < other))
+            self._meetings(members)
+            .withColumn("one", F.explode("ones"))
+            .withColumn("other", F.explode("others"))
+            .where(F.col("two_blocks") | (one < other))
             .groupBy(
                 F.least(one, other).alias("product_a"),
                 F.greatest(one, other).alias("product_b"),
                 F.bit_count(F.col("one.marks").bitwiseAND(F.col("other.marks"))).alias("aside_carts"),
             )
-            .agg(F.count("*").alias("listed_carts"))
+            .agg(F.sum("carts").alias("listed_carts"))
         )
 
     def sum_over_baskets(self, values: DataFrame) -> DataFrame:
@@ -109,6 +95,31 @@ class Baskets:
             shared = shared.unionByName(self.by_cart.join(wide, sums, "left"))
         return shared.groupBy("product_id").agg(F.sum("value").alias("basket_sum"))
 
+    def _meetings(self, members: DataFrame) -> DataFrame:
+        """Lists of members, ``ones`` and ``others``, that meet in so many ``carts``. Equal baskets share a row.
+
+        A narrow basket is one block that meets itself. A wide one is cut into blocks, and each two of them
+        meet in a row of their own, so no row holds more than two blocks.
+        """
+        blocks = F.ceil(F.coalesce("size", F.lit(1)) / self._block_size)
+        placed = self.by_cart.join(members, self._wide_carts, "left").select(
+            "cart_id",
+            F.struct("product_id", "marks").alias("member"),
+            F.pmod(F.xxhash64("product_id"), blocks).alias("block"),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
+        )
+        first, second = F.least("block", "other_block"), F.greatest("block", "other_block")
+
+        def members_of(block: Column) -> Column:
+            return F.sort_array(F.collect_list(F.when(F.col("block") == block, F.col("member"))))
+
+        return (
+            placed.groupBy("cart_id", first.alias("first"), second.alias("second"))
+            .agg(members_of(first).alias("ones"), members_of(second).alias("others"))
+            .groupBy("ones", "others", (F.col("first") < F.col("second")).alias("two_blocks"))
+            .agg(F.count("*").alias("carts"))
+        )
+
     @cached_property
     def _wide_carts(self) -> DataFrame:
         sizes = self.members.groupBy("cart_id").agg(F.count("*").alias("size"))

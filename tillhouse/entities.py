@@ -54,6 +54,7 @@ class Entity:
         return f"raw_{self.name}"
 
 
+# The shop's loading rules: each entity's key, column mapping and lookback, and the price floor for products.
 USERS = Entity(
     name="users",
     record_schema=schemas.USER_RECORD,

@@ -22,6 +22,7 @@ from tillhouse.sources.dataset import BYTES_PER_BATCH
 from tillhouse.storage.files import SharedPath
 from tillhouse.storage.scratch import new_folder
 
+# The run time in a snapshot's name, like 20250131_180000.
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 _SNAPSHOT_NAME = re.compile(r"(?P<kind>baseline|incremental)_(?P<stamp>\d{8}_\d{6})\.json")
 

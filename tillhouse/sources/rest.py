@@ -15,6 +15,7 @@ from tillhouse.functions.times import timestamp
 from tillhouse.sources import envelopes, http_client
 from tillhouse.storage.scratch import materialize
 
+# How long one request may wait for the API, and how many requests a task keeps in flight.
 TIMEOUT_SECONDS = 30
 CONNECTIONS_PER_TASK = 4
 
