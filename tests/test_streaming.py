@@ -7,10 +7,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_tables
-from tests.builders import api_cart, api_user, landed, numbered, page, reopened, run, values, write_dataset, write_file
+from tests.builders import (
+    api_cart,
+    api_user,
+    frame,
+    landed,
+    numbered,
+    page,
+    reopened,
+    run,
+    values,
+    write_dataset,
+    write_file,
+)
 from tests.comparison import assert_matches_sql
 from tillhouse.definitions import sql_definition
-from tillhouse.entities import CARTS
+from tillhouse.entities import CARTS, USERS
+from tillhouse.plans.extract import extract
 from tillhouse.sources.dataset import Dataset
 from tillhouse.streaming import ingest, late_users, queries, volumes
 from tillhouse.warehouse.database import trial_warehouse
@@ -92,6 +105,15 @@ def test_a_restart_reads_no_old_file_and_quarantines_nothing_twice(dataset, ware
     assert values(final.table(ingest.quarantine_table(CARTS)).read(), "id", "missing_fields") == [(8, "userid")]
 
 
+def test_a_snapshot_page_that_does_not_fit_is_set_aside_alone(spark, warehouse, landing):
+    # The page with text for an age is made up for this test.
+    pages = [page("users", 1, [api_user(1)]), page("users", 1, [api_user(2), api_user(3, age="old")])]
+    extract(frame(spark, "api_responses", pages), landing, warehouse.run_log)
+    ingest.ingest_snapshots(landing, warehouse, USERS)
+    assert values(warehouse.target(USERS).read(), "user_id", "load_timestamp") == [(1, run(1))]
+    assert values(warehouse.table(ingest.unfit_pages_table(USERS)).read()) == [(run(1), pages[1]["body"])]
+
+
 def test_an_emptied_cart_stays_empty_and_bad_input_is_dead_lettered(dataset, warehouse):
     # The failed, cut-off and incomplete pages are made up for this test.
     pages = numbered(

@@ -1,8 +1,8 @@
 """Carts as baskets, that is, sets of products, and exact counts of what they hold together.
 
 A basket of n products has n² pairs, so one huge cart could outweigh all others. No result here ignores such
-a cart, and none lists its pairs either: the widest baskets are *set aside* as one bit each on their products,
-and two products share as many of them as they share bits.
+a cart. The few widest baskets are *set aside* as one bit each on their products, and two products share as
+many of them as they share bits, so their pairs are never listed. Other wide baskets are spread over tasks.
 """
 
 from dataclasses import dataclass

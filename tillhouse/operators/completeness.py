@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
@@ -34,6 +34,11 @@ def missing_fields(entity: Entity) -> Column:
     return F.concat_ws(",", *(F.when(flag, path) for path, flag in missing_flags(entity).items()))
 
 
+def incomplete_records(records: DataFrame, entity: Entity) -> DataFrame:
+    """The records that lack something, whole and with their ``missing_fields``."""
+    return records.where(~is_complete(entity)).withColumn("missing_fields", missing_fields(entity))
+
+
 def _required_paths(kind: DataType) -> list[tuple[str, ...]]:
     if isinstance(kind, StructType):
         return [(field.name, *rest) for field in kind for rest in _required_paths(field.dataType)]

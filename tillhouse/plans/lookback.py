@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.operators.cleaning import to_rows, updated_since
-from tillhouse.operators.completeness import is_complete, missing_fields
+from tillhouse.operators.completeness import incomplete_records, is_complete
 from tillhouse.operators.versions import current_records
 from tillhouse.plans.load import merge_into, stage
 from tillhouse.warehouse.database import Warehouse
@@ -34,7 +34,6 @@ def load_changes(warehouse: Warehouse, entity: Entity, records: DataFrame, last_
     target.create_if_absent(entity.table_schema)
     candidates = updated_since(records, cutoff(entity, last_success)).where(F.col("id").isNotNull())
     if entity.must_be_complete:
-        incomplete = candidates.where(~is_complete(entity)).withColumn("missing_fields", missing_fields(entity))
-        warehouse.table(quarantine_table(entity)).replace(incomplete)
+        warehouse.table(quarantine_table(entity)).replace(incomplete_records(candidates, entity))
         candidates = candidates.where(is_complete(entity))
     merge_into(target, entity, stage(warehouse, entity, to_rows(current_records(candidates), entity)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CARTS, USERS, Entity
 from tillhouse.operators.cleaning import is_new, rows_per_record, to_rows
-from tillhouse.operators.completeness import is_complete, missing_fields
+from tillhouse.operators.completeness import incomplete_records, is_complete
 from tillhouse.operators.merge import replace_groups
 from tillhouse.operators.versions import newest_first
 from tillhouse.sources import envelopes
@@ -23,28 +23,45 @@ def quarantine_table(entity: Entity) -> str:
     return f"stream_quarantine_{entity.name}"
 
 
-def ingest_new_records(records: DataFrame, warehouse: Warehouse, entity: Entity) -> int:
-    """Load every new id once, from the first of its records that gives rows. Incomplete carts are quarantined.
+def unfit_pages_table(entity: Entity) -> str:
+    """The table that collects the pages of the entity's snapshots that the stream could not read."""
+    return f"stream_unfit_pages_{entity.name}"
 
-    An id is new if it exceeds the greatest one stored when the stream first started, which is returned.
-    That watermark stays put, because moving it would lose the ids that arrive after greater ones.
+
+def starting_watermark(warehouse: Warehouse, entity: Entity) -> int:
+    """The greatest id that was stored when a stream of new records first started; ids above it are new.
+
+    It stays put, because moving it would lose the ids that arrive after greater ones.
     """
     target = warehouse.target(entity)
     target.create_if_absent(entity.table_schema)
     if _STARTING_WATERMARK not in target.notes:
         target.publish(notes={_STARTING_WATERMARK: warehouse.watermark(entity)})
-    watermark = target.notes[_STARTING_WATERMARK]
+    return target.notes[_STARTING_WATERMARK]
+
+
+def ingest_new_records(records: DataFrame, warehouse: Warehouse, entity: Entity) -> None:
+    """Load every new id once, from the first of its records that gives rows. Incomplete carts are quarantined."""
+    watermark = starting_watermark(warehouse, entity)
 
     def apply(batch: MicroBatch) -> None:
-        candidates = batch.rows.where(F.col("id").isNull() | is_new(watermark))
-        if entity.must_be_complete:
-            incomplete = candidates.where(~is_complete(entity)).withColumn("missing_fields", missing_fields(entity))
-            batch.append_once(warehouse.table(quarantine_table(entity)), incomplete)
-            candidates = candidates.where(is_complete(entity))
-        _store_winners(batch, warehouse, entity, candidates.where(rows_per_record(entity) > 0), earliest_arrival())
+        _store_new(batch, warehouse, entity, batch.rows, watermark)
 
     process_available(records, warehouse, f"new_{entity.name}", apply)
-    return watermark
+
+
+def ingest_snapshots(landing: LandingZone, warehouse: Warehouse, entity: Entity) -> None:
+    """:func:`ingest_new_records` straight from the JSON snapshots. A page that does not fit is set aside alone."""
+    watermark = starting_watermark(warehouse, entity)
+
+    def apply(batch: MicroBatch) -> None:
+        pages = batch.rows.transform(envelopes.page_parser(entity))
+        unfit = pages.where(~F.col("fits")).select("run_timestamp", "body")
+        batch.append_once(warehouse.table(unfit_pages_table(entity)), unfit)
+        records = batch.scratch.materialize(envelopes.landed_records(batch.rows, entity))
+        _store_new(batch, warehouse, entity, records, watermark)
+
+    process_available(landing.stream_pages(entity), warehouse, f"snapshots_of_{entity.name}", apply)
 
 
 def upsert_users(records: DataFrame, warehouse: Warehouse) -> None:
@@ -77,11 +94,11 @@ def ingest_cart_pages(responses: DataFrame, warehouse: Warehouse) -> None:
             )
         )
         carts = envelopes.unnest_records(pages.where(~is_dead), "run_timestamp", "response_id")
-        incomplete = carts.where(~is_complete(CARTS)).select(
+        incomplete = incomplete_records(carts, CARTS).select(
             "run_timestamp",
             "response_id",
             "position",
-            F.concat(F.lit("the cart lacks "), missing_fields(CARTS)).alias("reason"),
+            F.concat(F.lit("the cart lacks "), "missing_fields").alias("reason"),
             envelopes.to_envelope(CARTS).alias("content"),
         )
         dead_letters = incomplete.unionByName(pages.where(is_dead).drop("records"), allowMissingColumns=True)
@@ -93,6 +110,14 @@ def ingest_cart_pages(responses: DataFrame, warehouse: Warehouse) -> None:
     process_available(responses.where(F.col("data_type") == CARTS.name), warehouse, "cart_pages", apply)
 
 
+def _store_new(batch: MicroBatch, warehouse: Warehouse, entity: Entity, records: DataFrame, watermark: int) -> None:
+    candidates = records.where(F.col("id").isNull() | is_new(watermark))
+    if entity.must_be_complete:
+        batch.append_once(warehouse.table(quarantine_table(entity)), incomplete_records(candidates, entity))
+        candidates = candidates.where(is_complete(entity))
+    _store_winners(batch, warehouse, entity, candidates.where(rows_per_record(entity) > 0), earliest_arrival())
+
+
 def _store_winners(
     batch: MicroBatch, warehouse: Warehouse, entity: Entity, records: DataFrame, precedence: Column
 ) -> None:

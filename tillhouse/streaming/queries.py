@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CARTS, ENTITIES, PRODUCTS, USERS, Entity, stack_entities
 from tillhouse.functions.money import reported
+from tillhouse.plans.extract import extract
 from tillhouse.session import side_by_side
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.landing import trial_landing_zone
 from tillhouse.streaming import ingest, late_users, totals, volumes
-from tillhouse.warehouse.database import trial_warehouse
+from tillhouse.warehouse.database import Warehouse, trial_warehouse
 
 
 def incremental_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +21,20 @@ def incremental_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset, *ENTITIES)
 
-    def added_ids(entity: Entity) -> DataFrame:
-        watermark = ingest.ingest_new_records(dataset.stream(entity.raw_table), warehouse, entity)
-        added = warehouse.target(entity).read().where(F.col(entity.key) > watermark)
-        return added.groupBy(F.col(entity.key).alias("id"), "load_timestamp").agg(F.count("*").alias("row_count"))
+    def catch_up(entity: Entity) -> None:
+        ingest.ingest_new_records(dataset.stream(entity.raw_table), warehouse, entity)
 
-    return stack_entities(dict(zip(ENTITIES, side_by_side(spark, added_ids, ENTITIES), strict=True)).get)
+    side_by_side(spark, catch_up, ENTITIES)
+    return stack_entities(lambda entity: _added_ids(warehouse, entity))
+
+
+def stream_ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every sound run, stream the JSON snapshots into the stored tables, and list each added id with its run."""
+    dataset = Dataset(spark, data_dir)
+    warehouse, landing = trial_warehouse(dataset, *ENTITIES), trial_landing_zone(spark)
+    extract(dataset.responses, landing, warehouse.run_log)
+    side_by_side(spark, lambda entity: ingest.ingest_snapshots(landing, warehouse, entity), ENTITIES)
+    return stack_entities(lambda entity: _added_ids(warehouse, entity)).drop("row_count")
 
 
 def stream_ingest_cart_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +79,8 @@ def stream_landing_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     streams = {entity: dataset.stream(entity.raw_table) for entity in ENTITIES}
     return volumes.maintain_landing_volumes(streams, trial_warehouse(dataset)).read()
+
+
+def _added_ids(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    added = warehouse.target(entity).read().where(F.col(entity.key) > ingest.starting_watermark(warehouse, entity))
+    return added.groupBy(F.col(entity.key).alias("id"), "load_timestamp").agg(F.count("*").alias("row_count"))
