@@ -112,7 +112,7 @@ class Table:
 
         If no part does, ``combine`` gets no rows and its result is simply appended.
         """
-        touched = [row[PART] for row in self._matches(keys).select(PART).distinct().collect()] if self.parts else []
+        touched = self._matches(keys).agg(F.collect_set(PART)).first()[0] if self.parts else []
         stored = self.read_parts(touched)
         merged = combine(stored)
         if estimated_bytes(stored) > SORT_MERGES_ABOVE_BYTES:
