@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import from_lists, mix, ranges
 from tillhouse.llm.cap_filters import ProductCode
 from tillhouse.llm.clusters import clusters, least_connected
-from tillhouse.llm.tiles import Tile, compare_in_tiles
+from tillhouse.llm.tiles import Tile, deal_tiles, map_tiles
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize, scratch_space
 
@@ -110,7 +110,7 @@ def _links_by_tile(decoded: DataFrame, min_cosine: float, block_rows: int) -> Da
         .withColumns({"is_active": F.lit(True), "n_passive": F.lit(0)})
     )
     verify = partial(_verify, min_cosine)
-    return compare_in_tiles(members, bucket, block_rows, verify, "id bigint, root bigint, links bigint")
+    return map_tiles(deal_tiles(members, block_rows), bucket, verify, "id bigint, root bigint, links bigint")
 
 
 def _verify(min_cosine: float, batch: pa.RecordBatch, tiles: list[Tile]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,8 @@ No bucket is ever expanded into its pairs:
 2. Each member of a band bucket is compared with the bucket's pivot only. That links nearly all of a cluster
    of any size in linear work.
 3. A bucket whose other members now lie in one cluster is done. In the rest, the strays outside the bucket's
-   largest cluster meet all members in bounded tiles, sketch against sketch.
+   largest cluster meet all members in bounded tiles: first sketch against sketch, and then, for the members
+   that passed, set against set. A tile returns only the links that join clusters.
 
 The clusters are therefore those that comparing all pairs of every bucket would give.
 """
@@ -19,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import from_lists
-from tillhouse.llm.clusters import clusters
+from tillhouse.llm.arrays import begins_run, from_lists, offsets_of, ranges
+from tillhouse.llm.clusters import clusters, least_connected
 from tillhouse.llm.odd_sketch import MinHash
 from tillhouse.llm.selection import filter_by_ids
 from tillhouse.llm.text import readable
-from tillhouse.llm.tiles import Tile, compare_in_tiles
+from tillhouse.llm.tiles import Tile, deal_tiles, map_tiles
 from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.storage.scratch import Scratch, materialize, scratch_space
 
@@ -84,19 +85,22 @@ class _Search:
         self._signatures = scratch.materialize(filter_by_ids(signatures, ids, "left_semi"))
 
     def clusters(self, block_rows: int) -> DataFrame:
-        first = clusters(self._confirmed(self._pivot_candidates()), self._scratch)
-        further = self._confirmed(self._stray_candidates(first, block_rows))
+        first = clusters(self._pivot_links(), self._scratch)
+        further = self._stray_links(first, block_rows)
         return first if further.isEmpty() else clusters(first.union(further), self._scratch)
 
-    def _pivot_candidates(self) -> DataFrame:
+    def _pivot_links(self) -> DataFrame:
         pairs = self._scratch.materialize(self._followers.select("id", "pivot").distinct().toDF("left", "right"))
-        sketches = self._with_both(pairs, self._signatures.drop("bands"))
+        sketches = _with_both_ends(pairs, self._signatures.drop("bands"))
         differing = F.zip_with("left_sketch", "right_sketch", lambda left, right: F.bit_count(left.bitwiseXOR(right)))
         bits = F.aggregate(differing, F.lit(0), lambda total, count: total + count)
         close = self._minhash.may_be_similar(bits, F.col("left_n_shingles"), F.col("right_n_shingles"))
-        return sketches.where(close).select("left", "right")
+        texts = _with_both_ends(self._scratch.materialize(sketches.where(close).select("left", "right")), self._texts)
+        # Stored before it is filtered on, so that the optimizer cannot move the Python test into the join.
+        similar = self._minhash.are_similar("left_text", "right_text").alias("similar")
+        return self._scratch.materialize(texts.select("left", "right", similar)).where("similar").drop("similar")
 
-    def _stray_candidates(self, labels: DataFrame, block_rows: int) -> DataFrame:
+    def _stray_links(self, labels: DataFrame, block_rows: int) -> DataFrame:
         cluster = F.coalesce("component_id", "id").alias("cluster")
         labelled = self._scratch.materialize(self._followers.join(labels, "id", "left").select("bucket", "id", cluster))
         tallies = labelled.groupBy("bucket", "cluster").count()
@@ -111,31 +115,47 @@ class _Search:
             .drop("largest")
             .join(self._signatures.withColumnRenamed("doc_id", "id"), "id")
         )
-        sift = partial(_close_sketches, self._minhash)
-        return compare_in_tiles(members, ["bucket"], block_rows, sift, "left bigint, right bigint")
-
-    def _confirmed(self, candidates: DataFrame) -> DataFrame:
-        pairs = self._scratch.materialize(candidates)
-        if pairs.isEmpty():
-            return pairs
-        # Stored first, so that the optimizer cannot move the Python test into the join.
-        similar = self._minhash.are_similar("left_text", "right_text").alias("similar")
-        verdicts = self._scratch.materialize(self._with_both(pairs, self._texts).select("left", "right", similar))
-        return verdicts.where("similar").drop("similar")
-
-    @staticmethod
-    def _with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
-        """Add the details of both ends to stored pairs. Either end may be in a great many of them."""
-        joined = pairs
-        for side in ("left", "right"):
-            named = details.toDF(side, *(f"{side}_{name}" for name in details.columns[1:]))
-            joined = HotKeys(pairs, side).join(joined, named, "inner")
-        return joined
-
-
-def _close_sketches(minhash: MinHash, batch: pa.RecordBatch, tiles: list[Tile]) -> Iterator[pa.RecordBatch]:
-    """The pairs from different clusters that the sketches let through, each only in the first band it shares."""
-    ids, buckets, labels, sizes = (batch[name].to_numpy() for name in ("id", "bucket", "cluster", "n_shingles"))
+        tiles = deal_tiles(members, block_rows)
+        suspects = map_tiles(tiles, ["bucket"], partial(_suspects, self._minhash), tiles.schema.toDDL())
+        with_texts = lookup(self._scratch.materialize(suspects), self._texts.toDF("id", "text"), "id", "inner")
+        links = map_tiles(with_texts, ["bucket"], partial(_confirmed_links, self._minhash), "left bigint, right bigint")
+        return self._scratch.materialize(links)
+
+
+def _with_both_ends(pairs: DataFrame, details: DataFrame) -> DataFrame:
+    """Add the details of both ends to stored pairs. Either end may be in a great many of them."""
+    joined = pairs
+    for side in ("left", "right"):
+        named = details.toDF(side, *(f"{side}_{name}" for name in details.columns[1:]))
+        joined = HotKeys(pairs, side).join(joined, named, "inner")
+    return joined
+
+
+def _suspects(minhash: MinHash, batch: pa.RecordBatch, tiles: list[Tile]) -> Iterator[pa.RecordBatch]:
+    """The members that have a candidate in their tile. Only their texts have to be fetched, and once per tile."""
+    is_suspect = np.zeros(len(batch), bool)
+    for _, left, right in _candidates(minhash, batch, tiles):
+        is_suspect[left] = is_suspect[right] = True
+    yield batch.filter(is_suspect)
+
+
+def _confirmed_links(minhash: MinHash, batch: pa.RecordBatch, tiles: list[Tile]) -> Iterator[pa.RecordBatch]:
+    """Test the candidates on their full sets, and give just enough links to join the clusters that they join."""
+    labels = batch["cluster"].to_numpy()
+    for tile, left, right in _candidates(minhash, batch, tiles):
+        hashes, offsets = minhash.shingles(batch["text"][tile])
+        left, right, sizes = left - tile.start, right - tile.start, np.diff(offsets)
+        similar = minhash.reach_similarity(_intersections(hashes, offsets, left, right), sizes[left], sizes[right])
+        names, numbers = np.unique(labels[tile], return_inverse=True)
+        least = names[least_connected(len(names), numbers[left[similar]], numbers[right[similar]])]
+        yield pa.record_batch({"left": names[names != least], "right": least[names != least]})
+
+
+def _candidates(
+    minhash: MinHash, batch: pa.RecordBatch, tiles: list[Tile]
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """By tile, the pairs from different clusters that the sketches let through, each in the first band it shares."""
+    buckets, labels, sizes = (batch[name].to_numpy() for name in ("bucket", "cluster", "n_shingles"))
     sketches, bands = (from_lists(batch[name])[0].reshape(len(batch), -1) for name in ("sketch", "bands"))
     words = np.ascontiguousarray(sketches.T).view(np.uint64)
     for rows, columns in tiles:
@@ -146,4 +166,16 @@ def _close_sketches(minhash: MinHash, batch: pa.RecordBatch, tiles: list[Tile])
         left, right = left + rows.start, right + columns.start
         is_first = bands[left, (bands[left] == bands[right]).argmax(axis=1)] == buckets[rows.start]
         if is_first.any():
-            yield pa.record_batch({"left": ids[left[is_first]], "right": ids[right[is_first]]})
+            yield slice(rows.start, columns.stop), left[is_first], right[is_first]
+
+
+def _intersections(hashes: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each pair of sets shares. The pairs are sorted by ``left``, whose set is marked only once."""
+    distinct, shingles = np.unique(hashes, return_inverse=True)
+    sizes, firsts, shared = np.diff(offsets), np.flatnonzero(begins_run(left)), []
+    for one, partners in zip(left[firsts], np.split(right, firsts[1:]), strict=True):
+        marked = np.zeros(len(distinct), bool)
+        marked[shingles[offsets[one] : offsets[one + 1]]] = True
+        hits = marked[shingles[ranges(offsets[partners], sizes[partners])]]
+        shared.append(np.add.reduceat(hits, offsets_of(sizes[partners])[:-1], dtype=np.int64))
+    return np.concatenate(shared)

@@ -5,6 +5,7 @@ that two texts share cancel in the XOR of their bitmaps, so its population count
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,11 +49,15 @@ class MinHash:
         """Whether two texts with words reach the similarity, by their full shingle sets."""
 
         def confirm(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            sets = ((each for part in slices(texts) for each in self._sets(part)) for texts in (lefts, rights))
-            return pa.array(map(self._reach_similarity, *sets), pa.bool_())
+            pairs = zip(self._sets(lefts), self._sets(rights), strict=True)
+            sizes = [(len(np.intersect1d(*sets, assume_unique=True)), *map(len, sets)) for sets in pairs]
+            return pa.array(self.reach_similarity(*np.array(sizes).T))
 
         return F.arrow_udf(confirm, "boolean")(left, right)
 
+    def reach_similarity(self, shared: np.ndarray, left_size: np.ndarray, right_size: np.ndarray) -> np.ndarray:
+        return 100 * shared >= self.percent * (left_size + right_size - shared)
+
     def may_be_similar[T: (Column, np.ndarray)](self, differing_bits: T, left_size: T, right_size: T) -> T:
         """Whether the sketches and the set sizes leave room for the similarity."""
         sizes_fit = (100 * left_size >= self.percent * right_size) & (100 * right_size >= self.percent * left_size)
@@ -116,11 +121,8 @@ class MinHash:
         least[filled] = np.array([np.minimum.reduceat(shingles * odd, starts) for odd in salts.astype(np.uint32) | 1]).T
         return mix(least ^ salts)
 
-    def _sets(self, column: pa.Array) -> list[np.ndarray]:
-        distinct = column.dictionary_encode()
-        hashes, offsets = self.shingles(distinct.dictionary)
-        return [hashes[offsets[number] : offsets[number + 1]] for number in distinct.indices.to_pylist()]
-
-    def _reach_similarity(self, left: np.ndarray, right: np.ndarray) -> bool:
-        shared = len(np.intersect1d(left, right, assume_unique=True))
-        return 100 * shared >= self.percent * (len(left) + len(right) - shared)
+    def _sets(self, column: pa.Array) -> Iterator[np.ndarray]:
+        for part in slices(column):
+            distinct = part.dictionary_encode()
+            hashes, offsets = self.shingles(distinct.dictionary)
+            yield from (hashes[offsets[number] : offsets[number + 1]] for number in distinct.indices.to_pylist())

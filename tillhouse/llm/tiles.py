@@ -14,30 +14,32 @@ from tillhouse.llm.arrays import begins_run
 Tile = tuple[slice, slice]
 
 
-def compare_in_tiles(
-    members: DataFrame,
-    bucket: Sequence[str],
-    block_rows: int,
-    compare: Callable[[pa.RecordBatch, list[Tile]], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Let every active member of a bucket meet every other member in exactly one tile, and run ``compare`` on it.
+def deal_tiles(members: DataFrame, block_rows: int) -> DataFrame:
+    """Copy the members into tiles, so that each active one meets every other of its bucket in exactly one tile.
 
-    Besides the integer ``bucket`` columns, a member has ``id``, ``is_active``, and its bucket's counts
-    ``n_active`` and ``n_passive``. Each kind is dealt by id into blocks of about ``block_rows``, and a tile
-    is two blocks. Passive members never meet each other, and no pair ever becomes a row.
+    A member has ``id``, ``is_active``, and its bucket's counts ``n_active`` and ``n_passive``. Each kind is dealt
+    by id into blocks of about ``block_rows``, and a tile is two blocks. Passive members never meet each other.
     """
     active, passive = F.ceil(F.col("n_active") / block_rows), F.ceil(F.col("n_passive") / block_rows)
     is_active, draw = F.col("is_active"), F.xxhash64("id")
     block = F.when(is_active, F.pmod(draw, active)).otherwise(active + F.pmod(draw, passive))
     partners = F.sequence(F.lit(0), active + F.when(is_active, passive).otherwise(0) - 1)
-    tile = [*bucket, "low_block", "high_block"]
-    dealt = (
+    return (
         members.withColumns({"block": block, "partner": F.explode(partners)})
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
         .drop("partner", "is_active", "n_active", "n_passive")
     )
 
+
+def map_tiles(
+    dealt: DataFrame,
+    bucket: Sequence[str],
+    compare: Callable[[pa.RecordBatch, list[Tile]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Run ``compare`` on batches of whole tiles. The ``bucket`` columns are integers."""
+    tile = [*bucket, "low_block", "high_block"]
+
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in whole_groups(batches, tile):
             yield from compare(batch, list(_tiles(batch, offsets)))
