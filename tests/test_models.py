@@ -108,6 +108,16 @@ def test_a_small_catalogue_is_suggested_in_full(spark):
     assert values(suggestions, "user_id", "position", "product_id") == [(2, 1, 12), (3, 1, 11), (3, 2, 12)]
 
 
+def test_rare_products_in_a_large_catalogue_shape_the_suggestions(spark):
+    # Twelve wholesalers make 3,000 products the best sellers. Eight clubs of ten each buy only their own rarer ones.
+    wholesale = [(-1 - buyer, -1 - each) for buyer in range(12) for each in range(3000)]
+    clubs = [(member, each) for member in range(80) for each in range(80) if member // 10 == each // 10]
+    all_but_one = [(member, each) for member, each in clubs if member != each]
+    history = frame(spark, CARTS.table, [line(1, *each) for each in wholesale + all_but_one])
+    best = values(suggest_products(history, per_user=1).where("user_id >= 0"), "user_id", "product_id", "score")
+    assert sum(member == suggested and score > 0.4 for member, suggested, score in best) >= 60
+
+
 def test_forecast_equals_a_least_squares_fit(spark):
     items = np.random.default_rng(0).integers(0, 9, size=24)
     lines = [line(n, quantity=int(items[n]), load_timestamp=day(n)) for n in range(24) if items[n] or n in (0, 23)]

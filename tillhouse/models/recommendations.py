@@ -6,10 +6,8 @@ within the first n + k places of that ranking, so the result is exact without sc
 every customer, and the work is linear in the history.
 """
 
-import math
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +18,10 @@ from tillhouse.session import literal_rows, shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 TASTE_GROUPS = 32
-# Taste is read from this many of the most bought products, which bounds the model. Any product can be suggested.
-TASTE_FEATURES = 2048
+# All products are hashed into a vector of this length, so every purchase counts and the model stays small.
+TASTE_DIMENSIONS = 1 << 14
+# Even what everyone buys keeps a faint weight, because a vector of zeros would have no direction.
+LEAST_WEIGHT = 0.01
 PLACES_PER_ROW = 1000
 
 
@@ -33,7 +33,7 @@ def suggest_products(history: DataFrame, per_user: int = 10) -> DataFrame:
     if not catalogue_size:
         return literal_rows(history.sparkSession, [], "user_id bigint, position int, product_id bigint, score double")
 
-    customers = materialize(_taste_groups(purchases, catalogue))
+    customers = materialize(_taste_groups(purchases))
     rankings = materialize(_rankings(purchases, customers, catalogue, catalogue_size))
     depth = F.least(F.col("bought") + per_user, F.lit(catalogue_size))
     candidates = lookup(_places(customers.withColumn("depth", depth)), rankings, ["taste", "place"], "inner")
@@ -45,21 +45,13 @@ def suggest_products(history: DataFrame, per_user: int = 10) -> DataFrame:
     )
 
 
-def _taste_groups(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _taste_groups(purchases: DataFrame) -> DataFrame:
     """Each customer's ``taste`` group and how many products they have ``bought``."""
-    features = dict(catalogue.orderBy(F.desc("buyers"), "product_id").take(TASTE_FEATURES))
-    named = [(each, str(each)) for each in features]
-    tokens = literal_rows(purchases.sparkSession, named, "product_id bigint, token string")
-    # Everyone also gets a faint common token, because a vector of zeros would have no direction.
-    customers = materialize(
-        purchases.join(F.broadcast(tokens), "product_id", "left")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("bought"), F.array_append(F.collect_list("token"), "anyone").alias("tokens"))
-    )
-    customer_count = customers.count()
-    weights = {str(each): math.log(customer_count / buyers) for each, buyers in features.items()} | {"anyone": 0.01}
-    counted = CountVectorizerModel.from_vocabulary(list(weights), "tokens", "counts").transform(customers)
-    scaling = Vectors.dense(list(weights.values()))
+    # Hashing once before the lists are built bounds even that of a customer who has bought everything.
+    tokens = F.collect_set(F.pmod(F.xxhash64("product_id"), F.lit(16 * TASTE_DIMENSIONS)))
+    customers = materialize(purchases.groupBy("user_id").agg(F.count("*").alias("bought"), tokens.alias("tokens")))
+    counted = HashingTF(numFeatures=TASTE_DIMENSIONS, inputCol="tokens", outputCol="counts").transform(customers)
+    scaling = Vectors.dense(IDF(inputCol="counts").fit(counted).idf.toArray() + LEAST_WEIGHT)
     points = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="features").transform(counted)
     k_means = KMeans(k=TASTE_GROUPS, distanceMeasure="cosine", initMode="random", maxIter=12, solver="row", seed=0)
     return k_means.fit(points).transform(points).select("user_id", F.col("prediction").alias("taste"), "bought")
