@@ -13,22 +13,47 @@ from tillhouse.sources import envelopes, http_client, rest
 from tillhouse.storage.files import SharedPath
 
 
+def serve_users(folder, count):
+    """Serve this many users two to a page, and return the URL of the pages."""
+    for offset in range(0, count + 1, 2):
+        (folder / f"{offset}.json").write_text(json.dumps({"users": list(range(count))[offset : offset + 2]}))
+    return f"{folder.as_uri()}/{{offset}}.json"
+
+
 def test_every_page_of_every_endpoint_is_fetched_once(spark, tmp_path):
-    for offset in (0, 2):
-        (tmp_path / f"users-{offset}.json").write_text(f'{{"from": {offset}}}')
     endpoints = [
-        rest.Endpoint(USERS, f"{tmp_path.as_uri()}/users-{{offset}}.json", pages=2, page_size=2),
+        rest.Endpoint(USERS, serve_users(tmp_path, 3), pages=2, page_size=2),
         rest.Endpoint(CARTS, f"{tmp_path.as_uri()}/nowhere.json"),
     ]
     responses = rest.RestSource(spark, endpoints, tasks=2).responses(run(1))
-    (tmp_path / "users-0.json").write_text("changed after the fetch")
+    (tmp_path / "0.json").write_text("changed after the fetch")
     assert values(responses, "data_type", "run_timestamp", "http_status", "body") == [
         ("carts", run(1), None, None),
-        ("users", run(1), 200, '{"from": 0}'),
-        ("users", run(1), 200, '{"from": 2}'),
+        ("users", run(1), 200, '{"users": [0, 1]}'),
+        ("users", run(1), 200, '{"users": [2]}'),
     ]
 
 
+@pytest.mark.parametrize(("count", "pages"), [(6, 2), (9, 1), (3, 9), (0, 2)])
+def test_an_endpoint_is_read_to_its_end_however_many_pages_were_expected(spark, tmp_path, count, pages):
+    endpoint = rest.Endpoint(USERS, serve_users(tmp_path, count), pages, page_size=2)
+    bodies = values(rest.RestSource(spark, [endpoint], tasks=2).responses(run(1)), "body")
+    assert sorted(each for body in bodies for each in json.loads(body)["users"]) == list(range(count))
+
+
+def test_a_failure_after_a_full_page_is_not_taken_for_the_end(spark, tmp_path):
+    (tmp_path / "0.json").write_text('{"users": [0, 1]}')
+    endpoint = rest.Endpoint(USERS, f"{tmp_path.as_uri()}/{{offset}}.json", pages=4, page_size=2)
+    assert values(rest.RestSource(spark, [endpoint], tasks=2).responses(run(1)), "http_status") == [None, 200]
+
+
+def test_an_endpoint_that_ignores_the_offset_is_an_error(spark, tmp_path):
+    (tmp_path / "all.json").write_text('{"users": [0, 1]}')
+    endpoint = rest.Endpoint(USERS, f"{tmp_path.as_uri()}/all.json#{{offset}}", pages=2, page_size=2)
+    with pytest.raises(ValueError, match="same page"):
+        rest.RestSource(spark, [endpoint], tasks=2).responses(run(1))
+
+
 def test_page_outcomes(spark, tmp_path):
     # The damaged pages are made up for this test.
     bodies = {"a": '{"users": [{}, 5, null], "note": "é"}'.encode(), "b": b'{"users": 1}', "c": b"", "d": b"\xff\xfe"}

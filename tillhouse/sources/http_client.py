@@ -1,4 +1,4 @@
-"""Requesting pages. This is the only code of the library that runs in Python on the executors."""
+"""Requesting pages. This is the only code of the shop's jobs that runs in Python on the executors."""
 
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.functions.times import timestamp
+from tillhouse.session import side_by_side
 from tillhouse.sources import envelopes, http_client
 from tillhouse.storage.scratch import materialize
 
@@ -32,7 +33,11 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class Endpoint:
-    """Where an entity is served. For each of ``pages`` pages, ``{offset}`` in the URL grows by ``page_size``."""
+    """Where an entity is served.
+
+    If the URL holds ``{offset}``, that grows by ``page_size`` until a page comes back short. ``pages`` only says
+    how many to request in the first wave; each further wave doubles the total.
+    """
 
     entity: Entity
     url: str
@@ -40,13 +45,20 @@ class Endpoint:
     page_size: int = 100
 
     def __post_init__(self) -> None:
-        if self.pages > 1 and "{offset}" not in self.url:
+        if min(self.pages, self.page_size) < 1:
+            raise ValueError(f"pages and page_size of {self.url} must be 1 or more")
+        if self.pages > 1 and not self.is_paged:
             raise ValueError(f"{self.url} is read in {self.pages} pages, so it needs an {{offset}}")
 
-    def page_urls(self, spark: SparkSession) -> DataFrame:
-        offset = (F.col("id") * self.page_size).cast("string")
+    @property
+    def is_paged(self) -> bool:
+        return "{offset}" in self.url
+
+    def page_urls(self, spark: SparkSession, start: int, end: int) -> DataFrame:
+        """The data_type and url of each ``page`` from ``start`` to before ``end``, counted from 0."""
+        offset = (F.col("page") * self.page_size).cast("string")
         url = F.replace(F.lit(self.url), F.lit("{offset}"), offset)
-        return spark.range(self.pages).select(F.lit(self.entity.name).alias("data_type"), url.alias("url"))
+        return spark.range(start, end).toDF("page").withColumns({"data_type": F.lit(self.entity.name), "url": url})
 
 
 @dataclass(frozen=True)
@@ -59,8 +71,19 @@ class RestSource:
     tasks: int | None = None
 
     def responses(self, run_time: datetime) -> DataFrame:
-        urls = reduce(DataFrame.unionByName, (endpoint.page_urls(self.spark) for endpoint in self.endpoints))
-        return fetch_pages(urls, self.timeout, self.tasks).withColumn("run_timestamp", timestamp(run_time))
+        pages = reduce(DataFrame.unionByName, side_by_side(self.spark, self._all_pages, self.endpoints))
+        return pages.drop("page").withColumn("run_timestamp", timestamp(run_time))
+
+    def _all_pages(self, endpoint: Endpoint) -> DataFrame:
+        """Fetch in waves up to the first page that is not full. What fails beyond the end is no failure."""
+        tasks = self.tasks and max(1, self.tasks // len(self.endpoints))
+        waves, fetched, needed = [], 0, 1
+        while fetched < needed:
+            urls = endpoint.page_urls(self.spark, fetched, fetched := max(endpoint.pages, 2 * fetched))
+            waves.append(fetch_pages(urls, self.timeout, tasks))
+            if endpoint.is_paged:
+                needed = max(needed, _pages_needed(waves[-1], endpoint))
+        return reduce(DataFrame.unionByName, waves).where(F.col("page") < needed)
 
 
 @dataclass(frozen=True)
@@ -95,3 +118,13 @@ def page_outcomes(fetched: DataFrame) -> DataFrame:
             "error": F.coalesce("error", F.when(is_bad_json, envelopes.NOT_JSON)),
         }
     )
+
+
+def _pages_needed(wave: DataFrame, endpoint: Endpoint) -> int:
+    """How many pages the endpoint has at least: up to the last one with records, and one more if that is full."""
+    filled = wave.select("page", "body", envelopes.record_count().alias("records")).where("records > 0")
+    end = F.col("page") + 1 + (F.col("records") >= endpoint.page_size).cast("int")
+    needed, pages, different = filled.agg(F.max(end), F.count("*"), F.count_distinct(F.xxhash64("body"))).first()
+    if pages > different == 1:
+        raise ValueError(f"{endpoint.url} gives the same page for every offset, so it would never end")
+    return needed or 0
