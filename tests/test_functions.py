@@ -34,7 +34,9 @@ NOT_ONE_OBJECT = [
     "{}{}",
     "{},{}",
     "{}]}",
-    '{},{"end_marker":"0"}]}',
+    '{},{"frame_marker":"0"}]}',
+    '{"users":[{"id":1}]}],"items":[{"users":[{"id":2}]}',
+    '{}],"items":[{},{"users":[{"id":2}]}',
 ]
 
 
@@ -52,6 +54,12 @@ def test_money_sum_does_not_drift_over_millions_of_equal_amounts(spark):
     assert spark.range(3_000_000).agg(money.money_sum(F.lit(1234.56))).first()[0] == Decimal("3703680000")
 
 
+def test_money_sum_rounds_only_at_the_end_and_takes_huge_amounts(spark):
+    assert spark.range(300_000).agg(money.reported(money.money_sum(F.lit(1 / 3)))).first()[0] == 100_000.00
+    amounts = [1e19, 9e18, 0.25, -4e-7, None]
+    assert evaluate(spark, "double", amounts, money.money_sum("value")) == [Decimal("19000000000000000000.2499996")]
+
+
 def test_half_a_cent_is_rounded_away_from_zero(spark):
     amounts = [1.005, -1.005, 2.675, 1.004999, None]
     assert evaluate(spark, "double", amounts, money.reported(money.exact("value"))) == [1.01, -1.01, 2.68, 1.0, None]

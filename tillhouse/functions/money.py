@@ -1,11 +1,15 @@
 """Money arithmetic that gives the same answer however the rows are ordered or partitioned."""
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_AMOUNT = "decimal(28,6)"
+EXACT_AMOUNT = "decimal(36,12)"
+_UNITS_PER_LOT = 2**24
+# What a double may be off by, relative to its size, after one multiplication.
+_DOUBLE_NOISE = 2.0**-51
 
 
 def line_revenue() -> Column:
@@ -14,19 +18,25 @@ def line_revenue() -> Column:
 
 
 def money_sum(amount: Column | str) -> Column:
-    """Aggregate: the sum of a double column as a decimal, exact to a millionth per row.
+    """Aggregate: the sum of a double column as a decimal with twelve places. Only a sum beyond 1e24 is an error.
 
-    Whole units and millionths are added up as two integers. That is as exact as casting every row to a
-    decimal, and about ten times as fast, because a decimal is built only once per group.
+    Each amount is split into lots of 2**24 units, units, millionths and the rest, which are added up as whole
+    numbers. That is as exact as casting every row to a decimal, and several times as fast, because a decimal is
+    built only once per group. A rest that is merely the double's own error, as in 0.1, counts as none.
     """
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    units = F.rint(amount)
-    millionths = F.rint((amount - units) * 1_000_000)
-
-    def total(part: Column) -> Column:
-        return F.sum(part.cast("bigint")).cast("decimal(19,0)")
-
-    return (total(units) + total(millionths) * F.lit(Decimal("0.000001"))).cast(EXACT_AMOUNT)
+    amount = (F.col(amount) if isinstance(amount, str) else amount).cast("double")
+    lots = F.rint(amount / _UNITS_PER_LOT)
+    whole = F.rint(amount)
+    millionths = F.rint((amount - whole) * 1e6)
+    rest = amount - whole - millionths / 1e6
+    real_rest = F.when(F.abs(rest) > F.abs(amount) * _DOUBLE_NOISE, F.rint(rest * 1e18)).otherwise(0.0)
+    parts = (
+        F.sum(lots).cast("decimal(17,0)") * F.lit(Decimal(_UNITS_PER_LOT)),
+        F.sum((whole - lots * _UNITS_PER_LOT).cast("bigint")),
+        F.sum(millionths.cast("bigint")) * F.lit(Decimal("0.000001")),
+        F.sum(real_rest) / 1e18,
+    )
+    return reduce(lambda total, part: (total + part.cast(EXACT_AMOUNT)).cast(EXACT_AMOUNT), parts)
 
 
 def exact(amount: str) -> Column:

@@ -24,15 +24,17 @@ def parse_object(text: Column, schema: StructType) -> Column:
     declared type. An integer counts as a double, and keys that are not declared may hold anything.
     """
     declared = {field.name: _with_text_as_variant(field.dataType) for field in schema}
-    frame = optional(items=ArrayType(optional(**declared, end_marker=TEXT)), damage=TEXT)
-    # The text is parsed as the first of two array items. The parser reaches the second, which holds the
-    # text's own hash and so cannot be part of it, only if the first was one value with nothing after it.
+    frame = optional(items=ArrayType(optional(**declared, frame_marker=TEXT)), damage=TEXT)
+    # The text is parsed as the middle of three array items. The outer two hold the text's own hash and so cannot
+    # be part of it. Both end up around one item only if the text was one value with nothing before or after it.
     marker = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"end_marker":"'), marker, F.lit('"}]}'))
+    marked = F.concat(F.lit('{"frame_marker":"'), marker, F.lit('"}'))
+    framed = F.concat(F.lit('{"items":['), marked, F.lit(","), text, F.lit(","), marked, F.lit("]}"))
 
     def unframe(parsed: Column) -> Column:
-        value = F.get(parsed["items"], 0)
-        whole = parsed["damage"].isNull() & (F.get(parsed["items"], 1)["end_marker"] == marker) & value.isNotNull()
+        first, value, last = (F.get(parsed["items"], place) for place in range(3))
+        is_framed = (first["frame_marker"] == marker) & (last["frame_marker"] == first["frame_marker"])
+        whole = parsed["damage"].isNull() & (F.array_size(parsed["items"]) == 3) & is_framed & value.isNotNull()
         fields = [value[field.name].cast(field.dataType).alias(field.name) for field in schema]
         return F.when(whole & _text_is_text(value, schema), F.struct(*fields))
 
