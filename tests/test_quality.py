@@ -43,3 +43,11 @@ def test_drift_tells_keys_by_case_and_values_by_kind(spark):
         (run(2), "id", "number", 1, False),
         (run(2), "id", "string", 1, True),
     ]
+
+
+def test_drift_reads_pages_whose_objects_repeat_a_key(spark):
+    # The payload is made up for this test.
+    pages = [page("users", 1, '{"users": [{"id": "x", "id": 1}, {"id": 2, "address": {"a": 1, "a": 2}}]}')]
+    drift = monitoring.field_drift(frame(spark, "api_responses", pages))
+    assert values(drift, "field", "json_type", "records") == [("address", "object", 1), ("id", "number", 2)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"

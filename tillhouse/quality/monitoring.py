@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.strict_json import is_whole_object, json_kind
 from tillhouse.functions.times import RUNS_PER_DAY, day_of, slot_start
 from tillhouse.operators.calendars import date_span, fill_days
+from tillhouse.session import session_setting
 from tillhouse.sources import envelopes
 from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse.run_log import Status
@@ -15,17 +16,15 @@ def field_drift(responses: DataFrame) -> DataFrame:
     """Per entity and run: each key that records carry, with each JSON type it has, and in how many records.
 
     ``is_new`` marks a key and type that none of the entity's earlier runs had. No schema is applied, so
-    this also sees the pages that a load would refuse.
+    this also sees the pages that a load would refuse. Where an object repeats a key, its last value counts.
     """
     pages = responses.where(envelopes.answer_problem().isNull() & is_whole_object(F.col("body")))
     records = pages.withColumn("record", F.explode(envelopes.untyped_records("variant")))
     members = F.try_variant_get("record", "$", "map<string, variant>")
     fields = records.select("data_type", "run_timestamp", F.explode(members).alias("field", "value"))
-    counts = materialize(
-        fields.groupBy("data_type", "run_timestamp", "field", json_kind(F.col("value")).alias("json_type")).agg(
-            F.count("*").alias("records")
-        )
-    )
+    typed = fields.groupBy("data_type", "run_timestamp", "field", json_kind(F.col("value")).alias("json_type"))
+    with session_setting(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        counts = materialize(typed.agg(F.count("*").alias("records")))
     # One row per entity, so three at most.
     first_runs = F.broadcast(counts.groupBy("data_type").agg(F.min("run_timestamp").alias("first_run")))
     run = F.col("run_timestamp")

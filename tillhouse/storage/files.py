@@ -41,12 +41,17 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
         """Sorted names in this folder, without those that Spark hides. A file lists itself, a missing path nothing."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def has_children(self) -> bool:
+        """Whether :meth:`child_names` would list anything."""
+        return any(self._visible_names())
 
     def publish_as(self, destination: SharedPath) -> None:
         """Give a finished file or folder its final name. Nothing that exists is ever replaced."""
@@ -87,6 +92,10 @@ class SharedPath:
     def _path(self) -> JavaObject:
         return self._java_path(self._uri)
 
+    def _visible_names(self) -> Iterator[str]:
+        statuses = self._system.listStatus(self._path) if self.exists() else ()
+        return (name for status in statuses if not (name := status.getPath().getName()).startswith(("_", ".")))
+
     def _at(self, uri: str) -> SharedPath:
         """Another path on the same file system."""
         other = copy(self)

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from uuid import uuid4
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.storage.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_job_folder: ContextVar[SharedPath | None] = ContextVar("job_folder", default=None)
 
 
 @cache
@@ -38,7 +40,7 @@ def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     This cuts the lineage, and it tells the optimizer the true size, which decides how later joins run.
     """
     spark = rows.sparkSession
-    location = str(folder or new_folder(spark, "step"))
+    location = str(folder or (_job_folder.get() or shared_folder(spark)) / f"step-{uuid4().hex}")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
@@ -58,3 +60,14 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     """A new scratch folder that is gone, with the results in it, when the ``with`` block ends."""
     with shared_folder(spark).temporary_child() as folder:
         yield Scratch(folder)
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[Scratch]:
+    """A scratch space that also takes every plain :func:`materialize` inside it, for jobs that return nothing lazy."""
+    with scratch_space(spark) as scratch:
+        outer = _job_folder.set(scratch.folder)
+        try:
+            yield scratch
+        finally:
+            _job_folder.reset(outer)
