@@ -69,6 +69,16 @@ def test_the_billions_of_pairs_in_a_huge_cart_are_never_listed(spark):
     assert values(products_by_neighbours) == [(2, 1), (size - 1, size - 2), (size, 2)]
 
 
+def test_any_number_of_huge_carts_needs_no_pair_listing(spark):
+    size = 20_000
+    huge = spark.range(20 * size).select(F.floor(F.col("id") / size).alias("cart_id"), F.col("id").alias("product_id"))
+    twice = huge.withColumn("cart_id", F.col("cart_id") + 20)
+    singles = huge.withColumn("cart_id", -1 - F.greatest("product_id", F.lit(1)))
+    baskets = Baskets(huge.union(twice).union(singles))
+    assert values(affinity.pair_affinity(baskets), "product_a", "product_b", "pair_carts") == [(0, 1, 3)]
+    assert values(affinity.neighbour_counts(baskets).groupBy("neighbours").count()) == [(size - 1, 20 * size)]
+
+
 def test_accounts_link_through_chains_but_not_through_gaps(spark):
     users = [
         user(5, first_name="Ada"),

@@ -3,30 +3,22 @@
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.operators.joins import lookup
-from tillhouse.session import literal_rows
 from tillhouse.storage.scratch import materialize, scratch_space
 
 DAMPING = 0.85
-MARK_BITS = 63
-# Counting neighbours collects one row per combination of set-aside baskets, so at most 2^10 rows.
-BASKETS_SET_ASIDE_FOR_NEIGHBOURS = 10
 
 
 def pair_affinity(baskets: Baskets, min_carts: int = 3) -> DataFrame:
-    """The pairs in at least ``min_carts`` baskets, with the confidence in both directions and the lift.
-
-    With fewer than ``min_carts`` baskets set aside, every such pair still occurs in one that is listed.
-    """
+    """The pairs in at least ``min_carts`` baskets, with the confidence in both directions and the lift."""
     products = baskets.products_in_at_least(min_carts)
-    counts = baskets.pair_counts(baskets.set_aside_widest(min(min_carts - 1, MARK_BITS)), products)
     together = F.col("pair_carts")
-    counts = counts.withColumn("pair_carts", F.col("listed_carts") + F.col("aside_carts"))
-    pairs = materialize(counts.where(together >= min_carts).select("product_a", "product_b", "pair_carts"))
+    counts = _candidate_pairs(baskets, products.select("product_id"), min_carts)
+    pairs = materialize(counts.withColumnRenamed("carts", "pair_carts").where(together >= min_carts))
     lift = together.cast("double") * baskets.count() / (F.col("carts_a").cast("double") * F.col("carts_b"))
     for side in "ab":
         pairs = lookup(pairs, products.toDF(f"product_{side}", f"carts_{side}"), f"product_{side}")
@@ -94,17 +86,68 @@ def copurchase_rank(baskets: Baskets, iterations: int = 10) -> DataFrame:
 
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
-    """How many different products each product shares a basket with; those with none get no row."""
-    aside = baskets.set_aside_widest(BASKETS_SET_ASIDE_FOR_NEIGHBOURS)
-    only_listed = baskets.pair_counts(aside).where(F.col("aside_carts") == 0)
-    listed = only_listed.select(F.explode(F.array("product_a", "product_b")).alias("product_id"), F.lit(1).alias("met"))
-
-    # Products with the same marks meet the same others in the set-aside baskets.
-    sizes = dict(aside.marks.groupBy("marks").count().collect())
-    reach = [(marks, sum(size for others, size in sizes.items() if marks & others) - 1) for marks in sizes]
-    by_marks = F.broadcast(literal_rows(baskets.members.sparkSession, reach, "marks bigint, met bigint"))
-    unlisted = aside.marks.join(by_marks, "marks").drop("marks")
-    return listed.unionByName(unlisted).groupBy("product_id").agg(F.sum("met").alias("neighbours"))
+    """How many different products each product shares a basket with; those with none get no row.
+
+    Products that are in the same wide baskets form a group and meet the same others there. So in wide baskets,
+    however many there are, only pairs of groups are listed.
+    """
+    narrow, wide = baskets.members_by_width
+    pairs = baskets.pair_counts(narrow)
+    if wide is None:
+        return _both_ways(pairs).groupBy("product_id").agg(F.count("*").alias("neighbours"))
+
+    # A group is known by its least product, and is found by a 128-bit hash of its baskets.
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "cart_id")).alias(half) for half in ("high", "low"))
+    hashed = materialize(wide.groupBy("product_id").agg(F.struct(*halves).alias("baskets")))
+    groups = materialize(hashed.groupBy("baskets").agg(F.min("product_id").alias("group"), F.count("*").alias("met")))
+    grouped = materialize(lookup(hashed, groups, "baskets").select("product_id", "group"))
+    leaders = baskets.by_product.join(wide, groups.select(F.col("group").alias("product_id")), "left_semi")
+    meetings = materialize(_both_ways(baskets.pair_counts(leaders)).union(groups.select("group", "group")))
+    sizes = lookup(meetings, groups.select(F.col("group").alias("other"), "met"), "other")
+    reach = sizes.groupBy(F.col("product_id").alias("group")).agg((F.sum("met") - 1).alias("met"))
+
+    pairs = materialize(pairs)
+    for side in "ab":
+        pairs = lookup(pairs, grouped.toDF(f"product_{side}", f"group_{side}"), f"product_{side}")
+    only_narrow = lookup(pairs, meetings.toDF("group_a", "group_b"), ["group_a", "group_b"], "left_anti")
+    met = lookup(grouped, reach, "group").drop("group").union(_both_ways(only_narrow).select("product_id", F.lit(1)))
+    return met.groupBy("product_id").agg(F.sum("met").alias("neighbours"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    ends = [F.col("product_a"), F.col("product_b")]
+    ways = (F.struct(one.alias("product_id"), other.alias("other")) for one, other in (ends, ends[::-1]))
+    return pairs.select(F.inline(F.array(*ways)))
+
+
+def _candidate_pairs(baskets: Baskets, products: DataFrame, min_carts: int) -> DataFrame:
+    """The exact ``carts`` of every pair of the products that may reach ``min_carts``.
+
+    Each product sits out its own ``min_carts - 1`` widest baskets. The narrowest basket of a pair that reaches
+    ``min_carts`` is not among those of either product, so the pair is still listed there. It is then looked up
+    in the few baskets that were sat out.
+    """
+    narrow, wide = baskets.members_by_width
+    narrow = baskets.by_product.join(narrow, products, "left_semi")
+    if wide is None:
+        return baskets.pair_counts(narrow)
+
+    wide = baskets.by_product.join(wide, products, "left_semi")
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("size"), "cart_id"))
+    placed = baskets.by_cart.join(wide, baskets.wide_carts, "inner").withColumn("place", place)
+    sat_out = materialize(placed.where(F.col("place") < min_carts).select("cart_id", "product_id"))
+    pairs = materialize(baskets.pair_counts(narrow.unionByName(wide.join(sat_out, sat_out.columns, "left_anti"))))
+    unlisted = sat_out.groupBy("product_id").agg(F.collect_list("cart_id"))
+    for side in "ab":
+        pairs = lookup(pairs, unlisted.toDF(f"product_{side}", f"unlisted_{side}"), f"product_{side}")
+    doubtful = F.array_union(*(F.coalesce(f"unlisted_{side}", F.array()) for side in "ab"))
+    hopeful = materialize(pairs.where(F.col("carts") + F.size(doubtful) >= min_carts))
+
+    shared = hopeful.withColumn("cart_id", F.explode(doubtful))
+    for side in ("product_a", "product_b"):
+        shared = lookup(shared, wide.withColumnRenamed("product_id", side), ["cart_id", side], "left_semi")
+    both = hopeful.unionByName(shared.drop("cart_id").withColumn("carts", F.lit(1)))
+    return both.groupBy("product_a", "product_b").agg(F.sum("carts").alias("carts"))
 
 
 def _extend_prefixes(rows: DataFrame) -> DataFrame:

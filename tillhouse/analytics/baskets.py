@@ -1,11 +1,10 @@
 """Carts as baskets, that is, sets of products, and exact counts of what they hold together.
 
 A basket of n products has n² pairs, so one huge cart could outweigh all others. No result here ignores such
-a cart. The few widest baskets are *set aside* as one bit each on their products, and two products share as
-many of them as they share bits, so their pairs are never listed. Other wide baskets are spread over tasks.
+a cart. The analyses list the pairs of *wide* baskets only as far as they cannot be counted in another way, and
+what they do list is spread over tasks.
 """
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,14 +17,6 @@ from tillhouse.storage.scratch import materialize
 BLOCK_SIZE = 512
 
 
-@dataclass(frozen=True)
-class SetAside:
-    """The carts that are set aside, and for each of their products the ``marks`` with one bit per such cart."""
-
-    carts: list[int]
-    marks: DataFrame
-
-
 class Baskets:
     """The distinct (cart_id, product_id) of some lines, stored once for the several passes that analyses make."""
 
@@ -44,40 +35,19 @@ class Baskets:
         counts = self.members.groupBy("product_id").agg(F.count("*").alias("carts"))
         return materialize(counts.where(F.col("carts") >= carts))
 
-    def set_aside_widest(self, at_most: int) -> SetAside:
-        """Mark the products of the widest baskets; ``at_most`` is 63 or less. Baskets that are not wide stay."""
-        widest = [row.cart_id for row in self._wide_carts.orderBy(F.desc("size"), "cart_id").take(at_most)]
-        place = F.array_position(F.lit(widest).cast("array<bigint>"), F.col("cart_id")).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
-        inside = self.members.where(F.col("cart_id").isin(widest))
-        return SetAside(widest, inside.groupBy("product_id").agg(F.bit_or(bit).alias("marks")))
-
-    def pair_counts(self, aside: SetAside, products: DataFrame | None = None) -> DataFrame:
-        """The pairs of products, or of the given ones, that share a basket which is not set aside.
+    def pair_counts(self, members: DataFrame) -> DataFrame:
+        """The pairs product_a < product_b among some members, and how many ``carts`` hold both.
 
-        Gives product_a < product_b, ``listed_carts`` for those baskets and ``aside_carts`` for the others.
         Pairs are counted in the task that finds them, so only their counts are shuffled.
         """
-        members = self.members.where(~F.col("cart_id").isin(aside.carts))
-        if products is not None:
-            members = self.by_product.join(members, products.select("product_id"), "left_semi")
-        if aside.carts:
-            members = self.by_product.join(members, aside.marks, "left").fillna(0, ["marks"])
-        else:
-            members = members.withColumn("marks", F.lit(0))
-
-        one, other = F.col("one.product_id"), F.col("other.product_id")
+        one, other = F.col("one"), F.col("other")
         return (
             self._meetings(members)
             .withColumn("one", F.explode("ones"))
             .withColumn("other", F.explode("others"))
             .where(F.col("two_blocks") | (one < other))
-            .groupBy(
-                F.least(one, other).alias("product_a"),
-                F.greatest(one, other).alias("product_b"),
-                F.bit_count(F.col("one.marks").bitwiseAND(F.col("other.marks"))).alias("aside_carts"),
-            )
-            .agg(F.sum("carts").alias("listed_carts"))
+            .groupBy(F.least(one, other).alias("product_a"), F.greatest(one, other).alias("product_b"))
+            .agg(F.sum("carts").alias("carts"))
         )
 
     def sum_over_baskets(self, values: DataFrame) -> DataFrame:
@@ -86,7 +56,7 @@ class Baskets:
         This multiplies the co-purchase matrix by a vector in time linear in the lines, without building it.
         """
         values = values.select("product_id", "value")
-        narrow, wide = self._members_by_width
+        narrow, wide = self.members_by_width
         basket_sum = F.sum("value").over(Window.partitionBy("cart_id"))
         shared = self.by_product.join(narrow, values, "left").withColumn("value", basket_sum)
         if wide is not None:
@@ -102,9 +72,9 @@ class Baskets:
         meet in a row of their own, so no row holds more than two blocks.
         """
         blocks = F.ceil(F.coalesce("size", F.lit(1)) / self._block_size)
-        placed = self.by_cart.join(members, self._wide_carts, "left").select(
+        placed = self.by_cart.join(members, self.wide_carts, "left").select(
             "cart_id",
-            F.struct("product_id", "marks").alias("member"),
+            F.col("product_id").alias("member"),
             F.pmod(F.xxhash64("product_id"), blocks).alias("block"),
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
         )
@@ -121,15 +91,15 @@ class Baskets:
         )
 
     @cached_property
-    def _wide_carts(self) -> DataFrame:
+    def wide_carts(self) -> DataFrame:
         sizes = self.members.groupBy("cart_id").agg(F.count("*").alias("size"))
         return materialize(sizes.where(F.col("size") > self._block_size))
 
     @cached_property
-    def _members_by_width(self) -> tuple[DataFrame, DataFrame | None]:
+    def members_by_width(self) -> tuple[DataFrame, DataFrame | None]:
         """The members of the narrow baskets, and those of the wide ones if there are any."""
-        if self._wide_carts.isEmpty():
+        if self.wide_carts.isEmpty():
             return self.members, None
-        sized = materialize(self.by_cart.join(self.members, self._wide_carts, "left"))
+        sized = materialize(self.by_cart.join(self.members, self.wide_carts, "left"))
         is_wide = F.col("size").isNotNull()
         return sized.where(~is_wide).drop("size"), sized.where(is_wide).drop("size")
