@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-import tillhouse
+from tillhouse import analytics, models, plans, quality, streaming
 from tillhouse.sources.dataset import TABLE_SCHEMAS
 
 SPARK_TYPES = {
@@ -25,8 +25,10 @@ SPARK_TYPES = {
 
 
 def library_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the library that takes ``(spark, data_dir)``, by name."""
-    modules = (info.name for info in pkgutil.walk_packages(tillhouse.__path__, "tillhouse.") if ".queries" in info.name)
+    """Every public function over the shop's tables that takes ``(spark, data_dir)``, by name."""
+    packages = (analytics, models, plans, quality, streaming)
+    found = (info.name for each in packages for info in pkgutil.walk_packages(each.__path__, f"{each.__name__}."))
+    modules = (name for name in found if ".queries" in name)
     return {
         name: function
         for module in modules
