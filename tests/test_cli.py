@@ -74,3 +74,10 @@ def test_mistakes_in_the_settings_are_named(tmp_path, extra, complaint):
     (tmp_path / "shop.toml").write_text(f'warehouse_folder = "w"\nlanding_folder = "l"\n{extra}')
     with pytest.raises(ConfigError, match=complaint):
         Config.read(tmp_path / "shop.toml")
+
+
+def test_the_stream_command_keeps_the_pages_it_cannot_read(command, tmp_path):
+    # The page with text for an age is made up for this test.
+    (tmp_path / "users.json").write_text(json.dumps({"users": [api_user(1), api_user(2, age="old")]}))
+    assert command("land")[0] == command("stream")[0] == 0
+    assert '"age": "old"' in command("sql", "SELECT body FROM stream_unfit_pages_users")[1]

@@ -1,5 +1,6 @@
 """The whole job over two small runs whose results were worked out by hand."""
 
+import json
 import random
 from datetime import timedelta
 from unittest.mock import Mock
@@ -8,10 +9,12 @@ import pytest
 
 from tests.builders import api_cart, api_product, api_user, frame, numbered, page, reopened, run, values, write_dataset
 from tillhouse.entities import CARTS, ENTITIES, PRODUCTS, USERS
-from tillhouse.plans import extract, reports, transform
+from tillhouse.plans import extract, lookback, reports, transform
 from tillhouse.plans.elt import EltOptions, run_elt
 from tillhouse.plans.queries.end_to_end import JobStopped, elt_with_recent_changes
-from tillhouse.sources.rest import RecordedSource
+from tillhouse.sources.rest import Endpoint, RecordedSource, RestSource
+from tillhouse.storage import scratch
+from tillhouse.storage.files import SharedPath
 from tillhouse.warehouse.database import RUN_LOG
 from tillhouse.warehouse.run_log import RunLog, Status
 
@@ -96,6 +99,37 @@ def test_recent_edits_and_late_records_load_on_request(warehouse, start):
     assert cities == [(1, "Newest"), (2, "Oakton"), (3, "Oakton"), (4, "Late"), (5, "Oakton")]
 
 
+EDITED_RUNS = [
+    page("users", 0, [api_user(1), api_user(2)]),
+    page("users", 1, [api_user(1, "New", updated_at="2025-03-01T05:00:00Z")]),
+    page("users", 2, [api_user(each, "Old", updated_at="2025-03-01T01:00:00Z") for each in (1, 2)]),
+]
+
+
+@pytest.mark.parametrize("calls", [[2], [1, 2]], ids=["all at once", "run by run"])
+def test_an_old_version_that_arrives_late_overwrites_no_newer_one(warehouse, start, calls):
+    for until in calls:
+        start(reopened(warehouse), EDITED_RUNS, until, with_changes=True)
+    assert values(reopened(warehouse).target(USERS).read(), "user_id", "city") == [(1, "New"), (2, "Old")]
+
+
+def test_a_stop_before_the_edits_are_merged_loses_none(warehouse, start, monkeypatch):
+    start(warehouse, EDITED_RUNS, until=0)
+    with monkeypatch.context() as patch, pytest.raises(JobStopped):
+        patch.setattr(lookback, "load_newer_changes", Mock(side_effect=JobStopped))
+        start(warehouse, EDITED_RUNS, until=1, with_changes=True)
+    start(reopened(warehouse), [], with_changes=True)
+    assert values(reopened(warehouse).target(USERS).read(), "city") == ["New", "Oakton"]
+
+
+def test_a_finished_run_leaves_no_intermediate_folder(spark, warehouse, landing, tmp_path, monkeypatch):
+    (tmp_path / "users.json").write_text(json.dumps({"users": [api_user(1)]}))
+    source = RestSource(spark, [Endpoint(USERS, f"{tmp_path.as_uri()}/users.json")], tasks=1)
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: SharedPath(session, tmp_path / "shared"))
+    run_elt(source, landing.folder, warehouse, run(1), EltOptions(with_changes=True, incremental_reports=True))
+    assert (warehouse.watermark(USERS), list((tmp_path / "shared").iterdir())) == (1, [])
+
+
 def test_loading_with_changes_equals_keeping_the_newest_version_of_everything(spark, tmp_path):
     chance, pages, newest_users, newest_carts = random.Random(5), [], {}, {}
     for minute in range(40):

@@ -88,3 +88,20 @@ def test_lookback_replaces_recent_carts_and_quarantines_incomplete_ones(spark, w
         assert values(warehouse.target(CARTS).read(), "cart_id", "product_id") == [(1, 20), (2, 10), (3, 10)]
         quarantined = warehouse.table(lookback.quarantine_table(CARTS)).read()
         assert values(quarantined, "record_no", "missing_fields") == [(2, "userid")]
+
+
+def test_an_empty_batch_leaves_staging_alone_and_merges_nothing(spark, warehouse):
+    warehouse.create_tables()
+    assert load.stage(warehouse, USERS, frame(spark, USERS.table, [user(1), user(2)])) == 2
+    assert load.stage_and_merge(warehouse, USERS, frame(spark, USERS.table, [])) == (0, 0, 0)
+    assert values(warehouse.staging(USERS).read(), "user_id") == [1, 2] and warehouse.target(USERS).is_empty()
+
+
+def test_a_merge_looks_at_its_target_once_and_logs_what_it_changed(warehouse, load_rows, caplog, monkeypatch):
+    load_rows({USERS: [user(1), user(1), user(2)], CARTS: [line(1), line(1), line(2)]})
+    monkeypatch.setattr(warehouse.target(USERS), "locate", Mock(wraps=warehouse.target(USERS).locate))
+    with caplog.at_level("INFO", load.logger.name):
+        results = load_rows({USERS: [user(1), user(3), user(3), user(4)], CARTS: [line(1)]})
+    assert [result.affected for result in results] == [(3, 2, 0), (1, 0, 2)]
+    assert "merged into users_table: 3 rows inserted, 2 updated, 0 deleted" in caplog.messages
+    warehouse.target(USERS).locate.assert_called_once()

@@ -2,10 +2,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.builders import frame, line, product, run, user, values
+from tests.builders import frame, line, plan_of, product, run, user, values
 from tillhouse.entities import CARTS, PRODUCTS, USERS
 from tillhouse.plans import incremental_reports, load, reports
 from tillhouse.plans.queries import reporting
+from tillhouse.sources.dataset import Dataset
+from tillhouse.warehouse.database import trial_warehouse
+from tillhouse.warehouse.table import Table
 
 STORED = {
     USERS: [user(1), user(2), user(2), user(3), user(4)],
@@ -112,3 +115,32 @@ def test_updated_category_report_equals_a_rebuild_also_when_applied_twice(spark,
         assert stored(stocked, reports.CATEGORY_SUMMARY) == expected
     reports.refresh_category_summary(stocked, refreshed_at=run(2))
     assert stored(stocked, reports.CATEGORY_SUMMARY) == expected
+
+
+def test_a_product_that_is_staged_twice_is_refused_but_the_lines_still_merge(spark, stocked):
+    products = frame(spark, PRODUCTS.table, [product(13, "garden"), product(13, "garden"), product(12)])
+    lines = frame(spark, CARTS.table, [line(9, 4, 13)])
+    incremental_reports.apply_to_category_summary(stocked, products, lines, run(2))
+    sales = values(reports.CATEGORY_SUMMARY.read(stocked), "category", "total_sales")
+    assert sales == [(None, 10), ("kitchen", 140), ("toys", 20)]
+    assert values(stocked.run_log.read().where("status = 'FAILED'"), "data_type") == ["products"]
+
+
+def test_editing_one_cart_leaves_the_other_key_ranges_untouched(spark, shop_data):
+    dataset = Dataset(spark, shop_data)
+    warehouse = trial_warehouse(dataset, USERS, CARTS)
+    tables = warehouse.target(CARTS), warehouse.table(reports.USER_SUMMARY.name)
+    tables[0].compact(CARTS.key)
+    incremental_reports.catch_up_user_summary(warehouse)
+    before = [set(table.parts) for table in tables]
+    edited = dataset.lines.where("user_id = 1").orderBy("cart_id").first()
+    incremental_reports.apply_to_user_summary(warehouse, frame(spark, CARTS.table, [line(edited.cart_id, 1)]))
+    for table, parts in zip(tables, before, strict=True):
+        assert len(parts) > 1 and len(parts - table.parts.keys()) == 1
+
+
+def test_the_cart_report_is_sorted_once(spark, shop_data, monkeypatch):
+    plans, replace = [], Table.replace
+    monkeypatch.setattr(Table, "replace", lambda table, rows: (plans.append(plan_of(rows)), replace(table, rows)))
+    plans.append(plan_of(reporting.cart_details(spark, shop_data)))
+    assert [plan.count("rangepartitioning") for plan in plans] == [0, 1]

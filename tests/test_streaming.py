@@ -37,6 +37,7 @@ LAST_CHANGED = {
     "stream_upsert_users": "current_users_ledger",
     "stream_user_totals": "live_user_totals_ledger",
     "stream_category_windows": "live_category_windows_ledger",
+    "stream_landing_volumes": "volumes_of_products_ledger",
     "stream_match_late_users": late_users.USER_TIMELINES,
 }
 
@@ -149,7 +150,7 @@ def test_a_waiting_cart_is_matched_after_a_restart_up_to_exactly_seven_days(data
     assert catch_up() == [(1, run(29), 7 * 24 * 3600), (2, None, None)]
 
 
-def test_volumes_count_a_redelivery_once_until_the_window_closes(dataset, warehouse):
+def test_volumes_count_a_redelivery_once_and_a_late_file_however_late(dataset, warehouse):
     def catch_up(*records):
         arrive(dataset, "raw_carts", records)
         table = volumes.maintain_landing_volumes({CARTS: dataset.stream("raw_carts")}, reopened(warehouse))
@@ -157,6 +158,12 @@ def test_volumes_count_a_redelivery_once_until_the_window_closes(dataset, wareho
 
     first, incomplete = landed(api_cart(1, 1), 1, run_no=0), landed(api_cart(2, None), 2, run_no=0.5)
     assert catch_up(first) == [(run(0), 1, 0)]
-    expected = [(run(0), 2, 1), (run(20), 1, 0)]
-    assert catch_up(first, incomplete, landed(api_cart(3, 1), 3, run_no=20)) == expected
-    assert catch_up(first, landed(api_cart(4, 1), 4, run_no=0)) == expected
+    assert catch_up(first, incomplete, landed(api_cart(3, 1), 3, run_no=20)) == [(run(0), 2, 1), (run(20), 1, 0)]
+    assert catch_up(first, landed(api_cart(4, 1), 4, run_no=0)) == [(run(0), 3, 1), (run(20), 1, 0)]
+
+
+def test_of_two_records_on_one_page_the_first_is_loaded(spark, warehouse, landing):
+    records = [api_user(each, city) for city in ("First", "Second") for each in range(1, 41)]
+    extract(frame(spark, "api_responses", [page("users", 1, records)]), landing, warehouse.run_log)
+    ingest.ingest_snapshots(landing, warehouse, USERS)
+    assert values(warehouse.target(USERS).read(), "city") == ["First"] * 40

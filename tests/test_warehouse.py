@@ -3,9 +3,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import frame, line, reopened, run, user, values, write_file
+from tests.builders import frame, line, plan_of, reopened, run, user, values, write_file
 from tillhouse.entities import CARTS, PRODUCTS, USERS
 from tillhouse.plans.load import merge_into
+from tillhouse.plans.reports import refresh_cart_details
 from tillhouse.warehouse import run_log as run_log_module
 from tillhouse.warehouse import table as table_module
 from tillhouse.warehouse.database import DECLARED_TABLES, RUN_LOG, Warehouse
@@ -57,11 +58,10 @@ def test_a_large_write_is_split_into_parts(spark, warehouse):
     assert (len(table.parts), table.read().count()) == (2, 1000)
 
 
-def test_a_large_merge_leaves_key_ranges_for_the_next_one(spark_at_scale, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "TASKS_PER_PART", 1)
-    monkeypatch.setattr(table_module, "SORT_MERGES_ABOVE_BYTES", 1)
+def test_a_merge_leaves_key_ranges_for_the_next_one(spark_at_scale, tmp_path, monkeypatch):
     carts = Warehouse(spark_at_scale, str(tmp_path)).target(CARTS)
     carts.replace(frame(spark_at_scale, CARTS.table, [line(cart_id) for cart_id in range(400)]))
+    monkeypatch.setattr(table_module, "RANGE_UNIT_BYTES", carts.size() / 4**3)
     recent = frame(spark_at_scale, CARTS.table, [line(cart_id, quantity=2) for cart_id in range(380, 400)])
     merge_into(carts, CARTS, recent)
     parts = set(carts.parts)
@@ -70,6 +70,23 @@ def test_a_large_merge_leaves_key_ranges_for_the_next_one(spark_at_scale, tmp_pa
     assert values(carts.read().groupBy("quantity").count()) == [(1, 380), (2, 20)]
 
 
+def test_one_late_id_does_not_widen_the_search_to_the_whole_table(spark, carts, monkeypatch):
+    monkeypatch.setattr(table_module, "BYTES_PER_TASK", 1)
+    found = carts.rows_with(frame(spark, CARTS.table, [line(each) for each in (2, 3, 900, 901, 999)]).select("cart_id"))
+    assert values(found, "cart_id") == [2, 3, 3]
+    assert "<= 3)" in plan_of(found) and ">= 900)" in plan_of(found)
+
+
+def test_a_table_that_has_lost_one_of_its_parts_is_an_error(warehouse, carts, tmp_path):
+    carts.publish({"lost": str(tmp_path / "lost")})
+    (tmp_path / "lost").rmdir()
+    for damaged in (warehouse, reopened(warehouse)):
+        with pytest.raises(FileNotFoundError):
+            damaged.watermark(CARTS)
+        with pytest.raises(FileNotFoundError):
+            refresh_cart_details(damaged)
+
+
 @pytest.mark.parametrize("change", ["append", "rewrite", "replace"])
 def test_a_write_that_fails_halfway_changes_nothing(spark, warehouse, change):
     table = warehouse.table("numbers")

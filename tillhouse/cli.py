@@ -16,10 +16,9 @@ from tillhouse.plans import reports
 from tillhouse.plans.elt import run_elt
 from tillhouse.plans.extract import extract
 from tillhouse.session import start_session
-from tillhouse.sources.envelopes import landed_records
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.rest import RecordedSource, RestSource, Source
-from tillhouse.streaming.ingest import ingest_new_records
+from tillhouse.streaming.ingest import ingest_snapshots
 from tillhouse.warehouse.database import Warehouse
 from tillhouse.warehouse.run_log import Outcome, Status, last_successes
 
@@ -50,7 +49,7 @@ def stream(warehouse: Warehouse, config: Config, arguments: argparse.Namespace)
     """Load the snapshots that no earlier stream has seen, each new id once and in any order, then stop."""
     landing = LandingZone(warehouse.spark, config.landing_folder)
     for entity in ENTITIES:
-        ingest_new_records(landed_records(landing.stream_pages(entity), entity), warehouse, entity)
+        ingest_snapshots(landing, warehouse, entity)
     return 0
 
 

@@ -1,27 +1,47 @@
 """The ways a batch is combined with stored rows. Keys match by plain equality, so a null key matches nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import AmbiguousMerge
 from tillhouse.operators.joins import lookup, with_keys_in, without_keys_in
+from tillhouse.storage.scratch import materialize
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def key_counts(target: DataFrame, source: DataFrame, key: str, *of_target: Column) -> DataFrame:
+    """Each source key with its ``source_rows``, its ``target_rows`` (null if it is new) and further aggregates."""
+    stored = target.groupBy(key).agg(F.count("*").alias("target_rows"), *of_target)
+    return source.groupBy(key).agg(F.count("*").alias("source_rows")).join(stored, key, "left")
+
+
+def ambiguous_key(key: str) -> Column:
+    """Aggregate over :func:`key_counts`: the least key of the target that the source holds more than once."""
+    return F.min(F.when((F.col("source_rows") > 1) & (F.col("target_rows") > 0), F.col(key)))
+
+
+def refuse_if_ambiguous(key: str, example: object) -> None:
+    if example is not None:
+        raise AmbiguousMerge(f"the batch has several rows for a stored {key}, such as {example}")
+
+
+def upsert(target: DataFrame, source: DataFrame, key: str, checked: DataFrame | None = None) -> DataFrame:
     """Overwrite every target row whose key is in the source, nulls included, and add the other source rows.
 
-    Nothing is deleted: copies in the target stay as many, and so do copies among the added rows.
+    Nothing is deleted: copies in the target stay as many, and so do copies among the added rows. If the
+    :func:`key_counts` are given as ``checked``, the target is read just once, for one join.
 
     Raises:
         AmbiguousMerge: a key of the target occurs more than once in the source.
     """
-    _refuse_ambiguous_keys(target, source, key)
+    if checked is None:
+        checked = materialize(key_counts(with_keys_in(target, source, key), source, key))
+        refuse_if_ambiguous(key, checked.agg(ambiguous_key(key)).first()[0])
     values = [name for name in target.columns if name != key]
     changes = source.dropDuplicates([key]).select(key, F.struct(*values).alias("_change"))
     row = F.coalesce("_change", F.struct(*values))
     overwritten = lookup(target, changes, key).select(key, *(row[name].alias(name) for name in values))
-    matched = with_keys_in(target.select(key), source, key)
-    return overwritten.unionByName(without_keys_in(source, matched, key)).select(*target.columns)
+    added = lookup(source, checked.where(F.col("target_rows") > 0).select(key), key, "left_anti")
+    return overwritten.unionByName(added).select(*target.columns)
 
 
 def replace_groups(target: DataFrame, source: DataFrame, key: str, replaced: DataFrame | None = None) -> DataFrame:
@@ -45,10 +65,3 @@ def add_totals(totals: DataFrame, changes: DataFrame, keys: list[str], count: st
 def negated(amounts: DataFrame, keys: list[str]) -> DataFrame:
     """The changes that take ``amounts`` back: every column outside ``keys`` with its sign reversed."""
     return amounts.withColumns({name: -F.col(name) for name in amounts.columns if name not in keys})
-
-
-def _refuse_ambiguous_keys(target: DataFrame, source: DataFrame, key: str) -> None:
-    repeated = source.groupBy(key).count().where(F.col("count") > 1)
-    example = with_keys_in(target.select(key), repeated, key).agg(F.min(key)).first()[0]
-    if example is not None:
-        raise AmbiguousMerge(f"the batch has several rows for a stored {key}, such as {example}")

@@ -1,8 +1,9 @@
 """The whole job, from API pages to reports, as one Spark application that a scheduler starts every six hours.
 
 The job keeps no state of its own. Each target notes, in the same step that changes its rows, the last run
-that is *settled*: loaded, empty, or refused for its content. The landing zone shows what has landed. So after
-a stop at any point, starting the job again loads what is unfinished and nothing else.
+that is *settled*: loaded, empty, or refused for its content. It also notes whether that run's edits are still
+to be merged. The landing zone shows what has landed. So after a stop at any point, starting the job again loads
+what is unfinished and nothing else.
 """
 
 import logging
@@ -11,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,10 +24,11 @@ from tillhouse.plans import extract, lookback, reports
 from tillhouse.plans.incremental_reports import refresh_after_appends
 from tillhouse.plans.transform import Transformer
 from tillhouse.session import side_by_side
-from tillhouse.sources.envelopes import landed_records
+from tillhouse.sources.envelopes import landed_records, parse_snapshot
 from tillhouse.sources.landing import LandingZone, Snapshot
 from tillhouse.sources.rest import Source
 from tillhouse.storage.files import SharedPath
+from tillhouse.storage.scratch import job_scratch
 from tillhouse.warehouse.database import Warehouse
 from tillhouse.warehouse.run_log import Outcome, Status, last_success_times
 from tillhouse.warehouse.table import Notes
@@ -33,6 +36,7 @@ from tillhouse.warehouse.table import Notes
 logger = logging.getLogger(__name__)
 
 _SETTLED_RUN = "settled_run"
+_OWED_CHANGES = "owed_changes"
 
 
 @dataclass(frozen=True)
@@ -76,14 +80,12 @@ def run_elt(
     last_successes = last_success_times(warehouse.run_log.read())
     jobs = [_EntityJob(entity, landing, warehouse, last_successes[entity], options) for entity in ENTITIES]
 
-    unsettled = source.responses(run_time).where(reduce(operator.or_, (job.is_unsettled() for job in jobs)))
-    with extract.receive(unsettled, landing) as received:
-        side_by_side(warehouse.spark, lambda job: job.load_new_records(received, run_time), jobs)
-    if options.with_changes:
-        side_by_side(warehouse.spark, _EntityJob.load_changes, jobs)
-
     refresh_reports = refresh_after_appends if options.incremental_reports else reports.refresh_all
-    refresh_reports(warehouse, options.revenue)
+    with job_scratch(warehouse.spark):
+        unsettled = source.responses(run_time).where(reduce(operator.or_, (job.is_unsettled() for job in jobs)))
+        with extract.receive(unsettled, landing) as received:
+            side_by_side(warehouse.spark, lambda job: job.load_runs(received, run_time), jobs)
+        refresh_reports(warehouse, options.revenue)
     return [outcome for job in jobs for outcome in job.logged]
 
 
@@ -95,6 +97,26 @@ class _PendingRun:
     snapshot: Snapshot | None = None
 
 
+@dataclass(frozen=True)
+class _OwedChanges:
+    """A settled snapshot whose edits are not merged yet, and the success before it, from which it looks back."""
+
+    snapshot: Snapshot
+    last_success: datetime | None
+
+    def as_note(self) -> Notes:
+        return {
+            "run_time": self.snapshot.run_time.isoformat(),
+            "is_baseline": self.snapshot.is_baseline,
+            "last_success": self.last_success and self.last_success.isoformat(),
+        }
+
+    @classmethod
+    def from_note(cls, entity: Entity, note: Notes) -> Self:
+        snapshot = Snapshot(entity, datetime.fromisoformat(note["run_time"]), note["is_baseline"])
+        return cls(snapshot, note["last_success"] and datetime.fromisoformat(note["last_success"]))
+
+
 class _EntityJob:
     """One entity's runs. They must go in order, because each load moves the watermark for the next."""
 
@@ -110,47 +132,54 @@ class _EntityJob:
         self._entity = entity
         self._landing = landing
         self._warehouse = warehouse
+        self._with_changes = options.with_changes
         self._after_staging = options.after_staging
         self._target = warehouse.target(entity)
         self._transformer = Transformer(entity, landing, warehouse, options.required.get(entity, ()))
         self._settled_at_start = _settled_outcome(entity, self._target.notes)
         self._success_at_start = last_success
-        self._loaded: list[Snapshot] = []
         self._watermark: int | None = None
 
     def is_unsettled(self) -> Column:
         """Whether a response belongs to a run of this entity that is still to be done."""
         return (F.col("data_type") == self._entity.name) & (F.col("run_timestamp") > timestamp(self._settled_through))
 
-    def load_new_records(self, received: Sequence[extract.Received], until: datetime) -> None:
-        """Land and settle the unfinished runs, after logging the last settled one if a stop prevented that."""
+    def load_runs(self, received: Sequence[extract.Received], until: datetime) -> None:
+        """Land and settle the unfinished runs, after finishing the last settled one if a stop prevented that."""
         if self._settled_at_start and not self._warehouse.run_log.holds(self._settled_at_start):
             self._log([self._settled_at_start])
 
         runs = self._pending_runs(received, until)
+        owed = self._owed_changes
+        going = owed is None or self._attempt(self._load_changes, owed.snapshot)
         for place, run in enumerate(runs):
             # Until the first success, whether the next snapshot is a baseline depends on how this one fares.
-            self._land(runs[place:] if self._last_success else [run])
-            if run.snapshot is None:
-                continue
-            try:
-                self._settle(run.snapshot)
-            except Exception as error:
-                # The data is not at fault, so the next start tries again. Later runs wait in the landing
-                # zone, or they would move the watermark past this one's records.
-                self._log_failure(run.snapshot, error)
-                self._land(runs[place:])
-                return
-
-    def load_changes(self) -> None:
-        """Merge the recent updates in the snapshots just loaded. If that fails, the next run's lookback covers them."""
-        if not self._loaded:
-            return
+            self._land(runs[place:] if self._last_success or not going else [run])
+            if going and run.snapshot:
+                going = self._attempt(self._settle, run.snapshot)
+
+    def _attempt(self, step: Callable[[Snapshot], None], snapshot: Snapshot) -> bool:
+        """Whether the step worked. If not, the data is not at fault, so the next start tries again.
+
+        Later runs must then wait in the landing zone, or they would move the watermark past this one's records.
+        """
         try:
-            records = landed_records(self._landing.read_pages(self._loaded), self._entity)
-            lookback.load_changes(self._warehouse, self._entity, records, self._success_at_start)
+            step(snapshot)
         except Exception as error:
-            self._log_failure(self._loaded[-1], error)
+            logger.exception("could not load %s", snapshot.path)
+            self._log([Outcome(self._entity, snapshot.run_time, Status.FAILED, error=describe(error))])
+            return False
+        return True
+
+    def _load_changes(self, snapshot: Snapshot) -> None:
+        records = landed_records(parse_snapshot(self._landing.read_pages([snapshot]), self._entity), self._entity)
+        lookback.load_newer_changes(self._warehouse, self._entity, records, self._owed_changes.last_success)
+        self._target.publish(notes={_OWED_CHANGES: None})
+
+    @property
+    def _owed_changes(self) -> _OwedChanges | None:
+        note = self._target.notes.get(_OWED_CHANGES)
+        return note and _OwedChanges.from_note(self._entity, note)
 
     @property
     def _settled_through(self) -> datetime:
@@ -196,22 +225,20 @@ class _EntityJob:
                 self._after_staging(snapshot)
         # Every id lies above the watermark, so no stored row can match. The merge then only has to take over
         # the batch's parts, and costs the same for a table of any size.
-        self._target.publish(batch.parts, notes=_settling(outcome))
+        owes_changes = self._with_changes and status is Status.SUCCESS
+        owed = {_OWED_CHANGES: _OwedChanges(snapshot, self._last_success).as_note()} if owes_changes else {}
+        self._target.publish(batch.parts, notes={**_settling(outcome), **owed})
 
         if batch.parts:
             self._watermark = batch.max_id
-        if status is Status.SUCCESS:
-            self._loaded.append(snapshot)
         self._log([outcome])
+        if owes_changes:
+            self._load_changes(snapshot)
 
     def _log(self, outcomes: Sequence[Outcome]) -> None:
         self._warehouse.run_log.append(outcomes)
         self.logged += outcomes
 
-    def _log_failure(self, snapshot: Snapshot, error: Exception) -> None:
-        logger.error("could not load %s", snapshot.path, exc_info=error)
-        self._log([Outcome(self._entity, snapshot.run_time, Status.FAILED, error=describe(error))])
-
 
 def _settling(outcome: Outcome) -> Notes:
     fields = {"status": outcome.status.value, "records": outcome.records, "error": outcome.error}

@@ -11,21 +11,23 @@ state, after a stop or a change by another job, the table is rebuilt in full, so
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CARTS, PRODUCTS, USERS, Entity
+from tillhouse.errors import AmbiguousMerge
 from tillhouse.functions.money import exact
 from tillhouse.functions.times import utc_now
-from tillhouse.operators.joins import lookup, with_keys_in, without_keys_in
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import add_totals, negated
 from tillhouse.plans import reports
-from tillhouse.plans.load import merge_into
+from tillhouse.plans.load import merge_into, report_refusal
 from tillhouse.plans.reports import CART_DETAILS, CATEGORY_SUMMARY, USER_SUMMARY, Revenue
 from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse.database import Warehouse
-from tillhouse.warehouse.table import Table
+from tillhouse.warehouse.table import Table, in_key_ranges
 
 _REFLECTS = "reflects"
 
@@ -34,8 +36,7 @@ def refresh_after_appends(
     warehouse: Warehouse, revenue: Revenue = Revenue.CART, refreshed_at: datetime | None = None
 ) -> None:
     """Give the three reports the rows that a full refresh would, reading only the lines added since the last call."""
-    user_totals = _current_totals(warehouse, USERS, revenue).read()
-    USER_SUMMARY.replace(warehouse, reports.summarize_users(warehouse.target(USERS).read(), user_totals))
+    reports.write_user_summary(warehouse, _current_totals(warehouse, USERS, revenue).read())
     catch_up_category_summary(warehouse, refreshed_at or utc_now(), revenue)
 
     details = warehouse.table(CART_DETAILS.name)
@@ -43,7 +44,7 @@ def refresh_after_appends(
         details,
         warehouse.target(CARTS),
         rebuild=lambda: reports.refresh_cart_details(warehouse),
-        extend=lambda added: details.append(CART_DETAILS.in_order(added)),
+        extend=details.append,
     )
 
 
@@ -93,12 +94,13 @@ def apply_to_category_summary(
 ) -> None:
     """Merge staged products and cart lines, and update the category report from the changes.
 
-    A stored product may be staged in several exact copies here; they count as one update.
+    If a stored product is staged more than once, that is reported and no product changes; the lines still merge.
     """
-    products, carts = warehouse.target(PRODUCTS), warehouse.target(CARTS)
-    updates = with_keys_in(staged_products, products.read(), PRODUCTS.key).distinct()
-    additions = without_keys_in(staged_products, products.read(), PRODUCTS.key)
-    merge_into(products, PRODUCTS, materialize(updates.unionByName(additions)))
+    carts = warehouse.target(CARTS)
+    try:
+        merge_into(warehouse.target(PRODUCTS), PRODUCTS, staged_products)
+    except AmbiguousMerge as error:
+        report_refusal(warehouse, PRODUCTS, error)
 
     totals = _current_totals(warehouse, PRODUCTS, Revenue.CART)
     _add_to(totals, _merge_carts(carts, staged_lines, PRODUCTS.key), PRODUCTS.key)
@@ -109,11 +111,12 @@ def apply_to_category_summary(
 def _current_totals(warehouse: Warehouse, per: Entity, revenue: Revenue) -> Table:
     """The table of line totals per user or per product, brought up to date."""
     totals, carts = warehouse.table(f"{revenue}_totals_of_{per.name}"), warehouse.target(CARTS)
+    summed = partial(reports.line_totals, key=per.key, revenue=revenue)
     _follow(
         totals,
         carts,
-        rebuild=lambda: totals.replace(reports.line_totals(carts.read(), per.key, revenue)),
-        extend=lambda added: _add_to(totals, materialize(reports.line_totals(added, per.key, revenue)), per.key),
+        rebuild=lambda: totals.replace(in_key_ranges(summed(carts.read()), per.key, warehouse.target(per).size())),
+        extend=lambda added: _add_to(totals, materialize(summed(added)), per.key),
     )
     return totals
 

@@ -1,24 +1,43 @@
 """Load: put clean batches into their targets, directly the first time and by staging and merge after that."""
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import StrEnum
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity, stack_entities
-from tillhouse.errors import BatchRefused, describe
-from tillhouse.operators.merge import replace_groups, upsert
+from tillhouse.errors import AmbiguousMerge, BatchRefused, describe
+from tillhouse.functions.times import utc_now
+from tillhouse.operators.merge import ambiguous_key, key_counts, refuse_if_ambiguous, replace_groups, upsert
 from tillhouse.session import literal_rows, side_by_side
+from tillhouse.storage.scratch import job_scratch
+from tillhouse.warehouse.catalog import PART
 from tillhouse.warehouse.database import Warehouse
 from tillhouse.warehouse.run_log import Outcome, Status
 from tillhouse.warehouse.table import Table
 
+logger = logging.getLogger(__name__)
+
 RESULT_COLUMNS = (
     "data_type string, load_mode string, status string, records_loaded bigint, batch_rows bigint, bad_rows bigint"
 )
+AFFECTED_COLUMNS = (
+    "data_type string, status string, staged_rows bigint,"
+    " rows_inserted bigint, rows_updated bigint, rows_deleted bigint, rows_affected bigint"
+)
+
+
+class RowsAffected(NamedTuple):
+    """What a load did to its target. A row that is overwritten with the same values counts as updated."""
+
+    inserted: int = 0
+    updated: int = 0
+    deleted: int = 0
 
 
 class LoadMode(StrEnum):
@@ -45,6 +64,7 @@ class LoadResult:
     entity: Entity
     profile: BatchProfile | None = None
     mode: LoadMode | None = None
+    affected: RowsAffected = RowsAffected()
     error: str | None = None
 
     @property
@@ -70,22 +90,50 @@ def profile_batch(batch: DataFrame, required: Sequence[str] = ()) -> BatchProfil
     return BatchProfile(rows, bad_rows, {name: count for name, count in zip(required, nulls, strict=True) if count})
 
 
-def stage(warehouse: Warehouse, entity: Entity, batch: DataFrame) -> DataFrame:
-    """Overwrite the entity's staging table with a batch, and return the staged rows."""
+def stage(warehouse: Warehouse, entity: Entity, batch: DataFrame) -> int:
+    """Overwrite the entity's staging table with a batch and return its rows. An empty batch changes nothing."""
     staging = warehouse.staging(entity)
     staging.create_if_absent(entity.table_schema)
-    staging.rewrite(batch)
-    return staging.read()
+    written = Observation()
+    if not (parts := staging.prepare(batch.observe(written, F.count("*").alias("rows")))):
+        return 0
+    staging.publish(parts, retired=staging.parts)
+    return written.get["rows"]
 
 
-def merge_into(target: Table, entity: Entity, staged: DataFrame) -> None:
+def merge_into(target: Table, entity: Entity, staged: DataFrame) -> RowsAffected:
     """Merge staged rows, all or nothing: users and products are upserted, and carts are replaced whole.
 
+    One look at the target's keys gives the touched parts, the conflicts and the counts.
+
     Raises:
         AmbiguousMerge: a stored user or product is staged more than once.
     """
-    combine = replace_groups if entity.line_list else upsert
-    target.merge(staged.select(entity.key), lambda stored: combine(stored, staged, entity.key))
+    key, replaces = entity.key, bool(entity.line_list)
+    with job_scratch(target.spark) as scratch:
+        located = target.locate(staged.select(key))
+        counts = scratch.materialize(key_counts(located, staged, key, F.collect_set(PART).alias("parts")))
+        touched, conflict, matched, inserted = counts.agg(
+            F.array_distinct(F.flatten(F.collect_set("parts"))),
+            ambiguous_key(key),
+            F.zeroifnull(F.sum("target_rows")),
+            F.zeroifnull(F.sum(F.when(F.col("target_rows").isNull() | F.lit(replaces), F.col("source_rows")))),
+        ).first()
+        if replaces:
+            target.merge_parts(touched, key, lambda stored: replace_groups(stored, staged, key, counts))
+        else:
+            refuse_if_ambiguous(key, conflict)
+            target.merge_parts(touched, key, lambda stored: upsert(stored, staged, key, counts))
+    affected = RowsAffected(inserted, deleted=matched) if replaces else RowsAffected(inserted, updated=matched)
+    logger.info("merged into %s: %d rows inserted, %d updated, %d deleted", target.name, *affected)
+    return affected
+
+
+def stage_and_merge(warehouse: Warehouse, entity: Entity, batch: DataFrame) -> RowsAffected:
+    """Stage a batch and merge it. After an empty batch, the rows staged earlier are not merged again."""
+    if not stage(warehouse, entity, batch):
+        return RowsAffected()
+    return merge_into(warehouse.target(entity), entity, warehouse.staging(entity).read())
 
 
 def load_batch(warehouse: Warehouse, entity: Entity, batch: DataFrame, required: Sequence[str] = ()) -> LoadResult:
@@ -102,11 +150,10 @@ def load_batch(warehouse: Warehouse, entity: Entity, batch: DataFrame, required:
             raise BatchRefused(f"nulls in required columns: {columns}")
         if result.mode is LoadMode.INSERT:
             target.append(batch)
-        else:
-            merge_into(target, entity, stage(warehouse, entity, batch))
+            return replace(result, affected=RowsAffected(result.profile.rows))
+        return replace(result, affected=stage_and_merge(warehouse, entity, batch))
     except Exception as error:
         return replace(result, error=describe(error))
-    return result
 
 
 def load(
@@ -128,6 +175,29 @@ def load(
     return results
 
 
+def merge_batches(warehouse: Warehouse, batches: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Stage and merge the batches side by side, and tell what each merge did. A refused one stops no other."""
+    warehouse.create_tables()
+
+    def merge_entity(entity: Entity) -> tuple:
+        status, staged_rows, affected = Status.SUCCESS, stage(warehouse, entity, batches[entity]), RowsAffected()
+        try:
+            if staged_rows:
+                affected = merge_into(warehouse.target(entity), entity, warehouse.staging(entity).read())
+        except AmbiguousMerge as error:
+            report_refusal(warehouse, entity, error)
+            status = Status.FAILED
+        return entity.name, status.value, staged_rows, *affected, sum(affected)
+
+    return literal_rows(warehouse.spark, side_by_side(warehouse.spark, merge_entity, batches), AFFECTED_COLUMNS)
+
+
+def report_refusal(warehouse: Warehouse, entity: Entity, error: AmbiguousMerge) -> None:
+    """Tell both the application's log and the run log that a merge was refused."""
+    logger.error("%s is unchanged: %s", entity.table, error)
+    warehouse.run_log.append([Outcome(entity, utc_now(), Status.FAILED, error=describe(error))])
+
+
 def summary(warehouse: Warehouse, results: Sequence[LoadResult]) -> DataFrame:
     """The results as a table, with the rows that each target now holds in ``rows_after``."""
     rows = [

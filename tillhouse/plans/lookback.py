@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.entities import Entity
 from tillhouse.operators.cleaning import to_rows, updated_since
 from tillhouse.operators.completeness import incomplete_records, is_complete
-from tillhouse.operators.versions import current_records
-from tillhouse.plans.load import merge_into, stage
+from tillhouse.operators.versions import current_records, newest_first
+from tillhouse.plans.load import stage_and_merge
+from tillhouse.storage.scratch import job_scratch
 from tillhouse.warehouse.database import Warehouse
+from tillhouse.warehouse.ledger import LEDGER_COLUMNS, Ledger
 
 
 def cutoff(entity: Entity, last_success: datetime | None) -> datetime | None:
@@ -30,10 +32,25 @@ def load_changes(warehouse: Warehouse, entity: Entity, records: DataFrame, last_
     row and is not overwritten by an older, dearer version. Nothing is deleted, and running again changes
     nothing. Incomplete carts do not compete; the quarantine table holds those of the latest pass.
     """
-    target = warehouse.target(entity)
-    target.create_if_absent(entity.table_schema)
-    candidates = updated_since(records, cutoff(entity, last_success)).where(F.col("id").isNotNull())
-    if entity.must_be_complete:
-        warehouse.table(quarantine_table(entity)).replace(incomplete_records(candidates, entity))
-        candidates = candidates.where(is_complete(entity))
-    merge_into(target, entity, stage(warehouse, entity, to_rows(current_records(candidates), entity)))
+    warehouse.target(entity).create_if_absent(entity.table_schema)
+    newest = current_records(_recent_records(warehouse, entity, records, last_success))
+    stage_and_merge(warehouse, entity, to_rows(newest, entity))
+
+
+def load_newer_changes(warehouse: Warehouse, entity: Entity, records: DataFrame, last_success: datetime | None) -> None:
+    """:func:`load_changes` with a memory: a version never overwrites a newer one that an earlier call merged."""
+    with job_scratch(warehouse.spark) as scratch:
+        ledger = Ledger(warehouse, f"changed_{entity.name}", scratch)
+        recent = _recent_records(warehouse, entity, scratch.materialize(records), last_success)
+        winners = ledger.winners(recent, newest_first())
+        if not winners.isEmpty():
+            stage_and_merge(warehouse, entity, to_rows(winners, entity))
+            ledger.record(winners.select(*LEDGER_COLUMNS))
+
+
+def _recent_records(warehouse: Warehouse, entity: Entity, records: DataFrame, since: datetime | None) -> DataFrame:
+    recent = updated_since(records, cutoff(entity, since)).where(F.col("id").isNotNull())
+    if not entity.must_be_complete:
+        return recent
+    warehouse.table(quarantine_table(entity)).replace(incomplete_records(recent, entity))
+    return recent.where(is_complete(entity))

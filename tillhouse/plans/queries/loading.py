@@ -1,20 +1,16 @@
 """Setting up the warehouse, and loading and merging batches."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CARTS, ENTITIES, PRODUCTS, USERS, Entity, stack_entities
-from tillhouse.errors import AmbiguousMerge, describe
+from tillhouse.errors import AmbiguousMerge
 from tillhouse.functions.times import utc_now
 from tillhouse.plans import backlog, load, lookback
 from tillhouse.session import side_by_side
 from tillhouse.sources.dataset import Dataset
 from tillhouse.warehouse.database import trial_warehouse
-from tillhouse.warehouse.run_log import Outcome, Status, last_success_times
-
-logger = logging.getLogger(__name__)
+from tillhouse.warehouse.run_log import last_success_times
 
 # Declared required, but the source leaves them out so often that enforcing them would refuse every batch.
 OPTED_OUT_COLUMNS = {PRODUCTS: ("name", "category", "brand")}
@@ -84,6 +80,12 @@ def merge_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(Dataset(spark, data_dir), CARTS)
 
 
+def merge_rows_affected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage and merge the three batches, and return how many rows each merge inserted, updated and deleted."""
+    dataset = Dataset(spark, data_dir)
+    return load.merge_batches(trial_warehouse(dataset, *ENTITIES), _staged_batches(dataset))
+
+
 def lookback_upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored users after bringing in the newest version of every recently changed one."""
     return _with_recent_changes(Dataset(spark, data_dir), USERS)
@@ -116,8 +118,7 @@ def _merged(dataset: Dataset, entity: Entity) -> DataFrame:
     try:
         load.merge_into(warehouse.target(entity), entity, dataset.staged(entity))
     except AmbiguousMerge as error:
-        logger.error("%s is unchanged: %s", entity.table, error)
-        warehouse.run_log.append([Outcome(entity, utc_now(), Status.FAILED, error=describe(error))])
+        load.report_refusal(warehouse, entity, error)
     return warehouse.target(entity).read()
 
 

@@ -72,14 +72,15 @@ def price_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the waiting batches and then the newly landed rows. The staging tables end up with only the latter."""
+    """Stage the waiting batches and then the newly landed rows. Only the latter remain, unless there are none."""
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset)
 
     def staged_twice(entity: Entity) -> DataFrame:
         load.stage(warehouse, entity, dataset.staged(entity))
         batch = cleaning.new_rows(dataset.landed(entity), entity, cleaning.id_watermark(dataset.stored(entity), entity))
-        return load.stage(warehouse, entity, batch).agg(F.count("*").alias("staged_rows"))
+        load.stage(warehouse, entity, batch)
+        return warehouse.staging(entity).read().agg(F.count("*").alias("staged_rows"))
 
     return stack_entities(staged_twice)
 

@@ -15,6 +15,7 @@ from tillhouse.functions.times import timestamp, utc_now
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import sort_evenly
 from tillhouse.warehouse.database import Warehouse
+from tillhouse.warehouse.table import in_key_ranges
 
 
 class Revenue(StrEnum):
@@ -45,8 +46,8 @@ class Report:
         return sort_evenly(rows, *map(F.desc, self.descending), *self.ascending)
 
     def replace(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Swap in new rows, written in the report's order. Nothing of the earlier report remains."""
-        warehouse.table(self.name).replace(self.in_order(rows))
+        """Swap in new rows, which are sorted only when they are read. Nothing of the earlier report remains."""
+        warehouse.table(self.name).replace(rows)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored report in its order, which a plain scan of several files would not keep."""
@@ -100,8 +101,13 @@ def summarize_categories(products: DataFrame, product_totals: DataFrame, refresh
 
 def refresh_user_summary(warehouse: Warehouse, revenue: Revenue = Revenue.CART) -> None:
     """Replace the report of spending per user."""
-    totals = line_totals(warehouse.target(CARTS).read(), "user_id", revenue)
-    USER_SUMMARY.replace(warehouse, summarize_users(warehouse.target(USERS).read(), totals))
+    write_user_summary(warehouse, line_totals(warehouse.target(CARTS).read(), "user_id", revenue))
+
+
+def write_user_summary(warehouse: Warehouse, user_totals: DataFrame) -> None:
+    """Replace the user report from these totals, in ranges of user ids so that an update rewrites few of them."""
+    users = warehouse.target(USERS)
+    USER_SUMMARY.replace(warehouse, in_key_ranges(summarize_users(users.read(), user_totals), USERS.key, users.size()))
 
 
 def refresh_category_summary(

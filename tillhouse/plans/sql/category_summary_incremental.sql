@@ -1,12 +1,17 @@
 WITH
 -- include: merged_lines,
+accepted_products AS (
+    SELECT * FROM staging_products
+    WHERE NOT EXISTS (
+        SELECT 1 FROM staging_products SEMI JOIN products_table USING (product_id) GROUP BY product_id HAVING count(*) > 1
+    )
+),
 merged_products AS (
-    SELECT product_id, category FROM products_table ANTI JOIN staging_products USING (product_id)
+    SELECT product_id, category FROM products_table ANTI JOIN accepted_products USING (product_id)
     UNION ALL
-    SELECT product_id, staged.category
-    FROM products_table JOIN (SELECT DISTINCT product_id, category FROM staging_products) AS staged USING (product_id)
+    SELECT product_id, staged.category FROM products_table JOIN accepted_products AS staged USING (product_id)
     UNION ALL
-    SELECT product_id, category FROM staging_products ANTI JOIN products_table USING (product_id)
+    SELECT product_id, category FROM accepted_products ANTI JOIN products_table USING (product_id)
 ),
 pairs AS (
     SELECT category, total_cart_value::DECIMAL(28, 6) AS amount, quantity, true AS is_after

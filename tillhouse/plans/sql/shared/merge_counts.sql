@@ -15,6 +15,7 @@ merge_counts AS (
     SELECT data_type,
            coalesce(sum(staged_rows), 0)::BIGINT AS batch_rows,
            coalesce(sum(stored_rows), 0)::BIGINT AS rows_before,
+           coalesce(sum(stored_rows) FILTER (staged_rows > 0), 0)::BIGINT AS rows_matched,
            count(*) FILTER (data_type <> 'carts' AND staged_rows > 1 AND stored_rows > 0) > 0 AS ambiguous,
            coalesce(sum(CASE WHEN stored_rows = 0 OR (data_type = 'carts' AND staged_rows > 0)
                              THEN staged_rows ELSE stored_rows END), 0)::BIGINT AS rows_merged

@@ -14,7 +14,6 @@ from tillhouse.schemas import landed, lower_cased, optional
 FIRST_ERROR_STATUS = 400
 NOT_JSON = "the body is not one whole JSON object"
 NOT_FITTING = "the body does not fit the envelope schema"
-_PLACES_PER_RUN = 1 << 31
 
 
 def answer_problem() -> Column:
@@ -67,17 +66,24 @@ def unnest_records(parsed: DataFrame, *page_columns: str) -> DataFrame:
     return records.select(*page_columns, (F.col("_index") + 1).alias("position"), "_record.*")
 
 
-def landed_records(pages: DataFrame, entity: Entity) -> DataFrame:
-    """The records of a snapshot's pages, or of a stream of them, in the layout of the raw tables.
+def parse_snapshot(pages: DataFrame, entity: Entity) -> DataFrame:
+    """Parse a snapshot's pages with their update times, and number each ``page`` by a hash of its body.
 
-    A page that does not fit gives none. Pages are fetched side by side and have no order of their own, so
-    ``record_no`` rises with the run, and within a run it follows a hash that is the same on every read.
+    Pages are fetched side by side and have no order of their own; this one is the same on every read.
+    """
+    page = F.conv(F.md5("body").substr(1, 15), 16, 10).cast("bigint")
+    return pages.transform(page_parser(entity, "updated_at")).withColumn("page", page)
+
+
+def landed_records(parsed: DataFrame, entity: Entity) -> DataFrame:
+    """The records of :func:`parse_snapshot` with the columns of the raw tables. A page that does not fit gives none.
+
+    Here ``record_no`` is an array that sorts by run, then by page, and then by position in the page.
     """
-    parsed = pages.transform(page_parser(entity, "updated_at")).withColumn("page", F.xxhash64("body"))
     run_second = epoch_seconds(F.col("run_timestamp")).cast("bigint")
     records = unnest_records(parsed, "run_timestamp", "page").withColumns(
         {
-            "record_no": run_second * _PLACES_PER_RUN + F.pmod(F.xxhash64("page", "position"), F.lit(_PLACES_PER_RUN)),
+            "record_no": F.array(run_second, "page", "position"),
             "updated_at": parse_utc(F.col("updated_at").cast("string")),
         }
     )

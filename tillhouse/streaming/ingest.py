@@ -10,9 +10,9 @@ from tillhouse.operators.merge import replace_groups
 from tillhouse.operators.versions import newest_first
 from tillhouse.sources import envelopes
 from tillhouse.sources.landing import LandingZone
-from tillhouse.streaming.ledger import LEDGER_COLUMNS, Ledger, earliest_arrival
 from tillhouse.streaming.micro_batches import MicroBatch, process_available
 from tillhouse.warehouse.database import Warehouse
+from tillhouse.warehouse.ledger import LEDGER_COLUMNS, Ledger, earliest_arrival
 
 DEAD_LETTERS = "dead_cart_pages"
 _STARTING_WATERMARK = "watermark_at_stream_start"
@@ -46,7 +46,7 @@ def ingest_new_records(records: DataFrame, warehouse: Warehouse, entity: Entity)
     watermark = starting_watermark(warehouse, entity)
 
     def apply(batch: MicroBatch) -> None:
-        _store_new(batch, warehouse, entity, batch.rows, watermark)
+        _store_new(batch, warehouse, entity, batch.rows, watermark, earliest_arrival())
 
     process_available(records, warehouse, f"new_{entity.name}", apply)
 
@@ -56,11 +56,12 @@ def ingest_snapshots(landing: LandingZone, warehouse: Warehouse, entity: Entity)
     watermark = starting_watermark(warehouse, entity)
 
     def apply(batch: MicroBatch) -> None:
-        pages = batch.rows.transform(envelopes.page_parser(entity))
+        parsed = envelopes.parse_snapshot(batch.rows, entity)
+        pages = batch.scratch.materialize(parsed.withColumn("body", F.when(~F.col("fits"), F.col("body"))))
         unfit = pages.where(~F.col("fits")).select("run_timestamp", "body")
         batch.append_once(warehouse.table(unfit_pages_table(entity)), unfit)
-        records = batch.scratch.materialize(envelopes.landed_records(batch.rows, entity))
-        _store_new(batch, warehouse, entity, records, watermark)
+        earliest = F.transform("record_no", lambda place: F.bitwise_not(place))
+        _store_new(batch, warehouse, entity, envelopes.landed_records(pages, entity), watermark, earliest)
 
     process_available(landing.stream_pages(entity), warehouse, f"snapshots_of_{entity.name}", apply)
 
@@ -111,19 +112,21 @@ def ingest_cart_pages(responses: DataFrame, warehouse: Warehouse) -> None:
     process_available(responses.where(F.col("data_type") == CARTS.name), warehouse, "cart_pages", apply)
 
 
-def _store_new(batch: MicroBatch, warehouse: Warehouse, entity: Entity, records: DataFrame, watermark: int) -> None:
+def _store_new(
+    batch: MicroBatch, warehouse: Warehouse, entity: Entity, records: DataFrame, watermark: int, earliest: Column
+) -> None:
     candidates = records.where(F.col("id").isNull() | is_new(watermark))
     if entity.must_be_complete:
         batch.append_once(warehouse.table(quarantine_table(entity)), incomplete_records(candidates, entity))
         candidates = candidates.where(is_complete(entity))
-    _store_winners(batch, warehouse, entity, candidates.where(rows_per_record(entity) > 0), earliest_arrival())
+    _store_winners(batch, warehouse, entity, candidates.where(rows_per_record(entity) > 0), earliest)
 
 
 def _store_winners(
     batch: MicroBatch, warehouse: Warehouse, entity: Entity, records: DataFrame, precedence: Column
 ) -> None:
     """Let each winning record's rows take the place of all stored rows of its id."""
-    ledger = Ledger(warehouse, batch)
+    ledger = Ledger(warehouse, batch.stream, batch.scratch)
     winners = ledger.winners(records, precedence)
     ids = winners.select(F.col("id").alias(entity.key))
     rows = to_rows(winners, entity)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.storage.scratch import Scratch, scratch_space
+from tillhouse.storage.scratch import Scratch, job_scratch
 from tillhouse.warehouse.database import Warehouse
 from tillhouse.warehouse.table import Notes, Table
 
@@ -47,7 +47,7 @@ def process_available(stream: DataFrame, warehouse: Warehouse, name: str, apply:
     """
 
     def apply_batch(rows: DataFrame, number: int) -> None:
-        with scratch_space(warehouse.spark) as scratch:
+        with job_scratch(warehouse.spark) as scratch:
             apply(MicroBatch(name, number, rows, scratch))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(availableNow=True)

@@ -29,12 +29,12 @@ def incremental_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every sound run, stream the JSON snapshots into the stored tables, and list each added id with its run."""
+    """Land every sound run, stream the JSON snapshots into the stored tables, and list each added id with its rows."""
     dataset = Dataset(spark, data_dir)
     warehouse, landing = trial_warehouse(dataset, *ENTITIES), trial_landing_zone(spark)
     extract(dataset.responses, landing, warehouse.run_log)
     side_by_side(spark, lambda entity: ingest.ingest_snapshots(landing, warehouse, entity), ENTITIES)
-    return stack_entities(lambda entity: _added_ids(warehouse, entity)).drop("row_count")
+    return stack_entities(lambda entity: _added_ids(warehouse, entity))
 
 
 def stream_ingest_cart_pages(spark: SparkSession, data_dir: str) -> DataFrame:

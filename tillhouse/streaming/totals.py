@@ -18,9 +18,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import add_totals, negated
 from tillhouse.operators.versions import newest_first
 from tillhouse.session import literal_rows
-from tillhouse.streaming.ledger import LEDGER_COLUMNS, Ledger, earliest_arrival
 from tillhouse.streaming.micro_batches import MicroBatch, process_available
 from tillhouse.warehouse.database import Warehouse
+from tillhouse.warehouse.ledger import LEDGER_COLUMNS, Ledger, earliest_arrival
 from tillhouse.warehouse.table import Table
 
 USER_TOTALS = "live_user_totals"
@@ -45,7 +45,7 @@ def maintain_user_totals(carts: DataFrame, warehouse: Warehouse) -> Table:
         )
 
     complete = carts.where(is_complete(CARTS))
-    return _maintain(complete, warehouse, USER_TOTALS, ["user_id"], newest_first(), contributions)
+    return maintain_totals(complete, warehouse, USER_TOTALS, ["user_id"], newest_first(), contributions)
 
 
 def maintain_category_windows(carts: DataFrame, warehouse: Warehouse) -> Table:
@@ -60,7 +60,8 @@ def maintain_category_windows(carts: DataFrame, warehouse: Warehouse) -> Table:
             slot_start("updated_at").alias("window_start"),
             F.inline_outer("products").alias("product_id", "quantity", "price"),
         )
-        catalogue = warehouse.target(PRODUCTS).read().select("product_id", "category", F.lit(True).alias("is_stored"))
+        products = warehouse.target(PRODUCTS).rows_with(lines.select("product_id"))
+        catalogue = products.select("product_id", "category", F.lit(True).alias("is_stored"))
         counts = F.col("is_stored").isNotNull() & line_revenue().isNotNull()
         return (
             lookup(lines, catalogue.distinct(), "product_id")
@@ -74,34 +75,37 @@ def maintain_category_windows(carts: DataFrame, warehouse: Warehouse) -> Table:
 
     timed = carts.where(F.col("updated_at").isNotNull())
     keys = ["window_start", "category"]
-    return _maintain(timed, warehouse, CATEGORY_WINDOWS, keys, earliest_arrival(), contributions)
+    return maintain_totals(timed, warehouse, CATEGORY_WINDOWS, keys, earliest_arrival(), contributions)
 
 
-def _maintain(
-    carts: DataFrame,
+def maintain_totals(
+    records: DataFrame,
     warehouse: Warehouse,
     name: str,
     keys: list[str],
     precedence: Column,
     contributions: Callable[[DataFrame], DataFrame],
+    count: str = "carts",
+    stream: str | None = None,
 ) -> Table:
     """Bring the totals table up to date with the stream, and return it.
 
-    ``contributions`` gives at least one row per winner, with ``carts`` 0 if it adds nothing, so that the
-    ledger remembers it all the same. The first of the ``keys`` is never null.
+    ``contributions`` gives at least one row per winner, with ``count`` 0 if it adds nothing, so that the
+    ledger remembers it all the same. The first of the ``keys`` is never null. Several streams may feed one
+    table in turn, each under its own ``stream`` name.
     """
     totals = warehouse.table(name)
-    no_winners = literal_rows(warehouse.spark, [], carts.withColumn("precedence", precedence).schema)
+    no_winners = literal_rows(warehouse.spark, [], records.withColumn("precedence", precedence).schema)
     totals.create_if_absent(contributions(no_winners).drop(*LEDGER_COLUMNS).schema)
 
     def apply(batch: MicroBatch) -> None:
-        ledger = Ledger(warehouse, batch)
+        ledger = Ledger(warehouse, batch.stream, batch.scratch)
         entries = batch.scratch.materialize(contributions(ledger.winners(batch.rows, precedence)))
         if not batch.is_applied_to(totals):
             taken_back = negated(ledger.entries_of(entries).drop(*LEDGER_COLUMNS), keys)
             changes = entries.drop(*LEDGER_COLUMNS).unionByName(taken_back)
-            totals.merge(changes.select(keys[0]), lambda rows: add_totals(rows, changes, keys, "carts"), batch.receipt)
+            totals.merge(changes.select(keys[0]), lambda rows: add_totals(rows, changes, keys, count), batch.receipt)
         ledger.record(entries)
 
-    process_available(carts, warehouse, name, apply)
+    process_available(records, warehouse, stream or name, apply)
     return totals

@@ -1,48 +1,39 @@
 """Watching how much lands, so that a run that is too small or too dirty shows before anything is loaded from it."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity, stack_entities
-from tillhouse.functions.times import HOURS_BETWEEN_RUNS, micros, without_zone
+from tillhouse.entities import Entity
+from tillhouse.functions.times import slot_start
 from tillhouse.operators.completeness import is_complete
-from tillhouse.streaming.micro_batches import MicroBatch, process_available
+from tillhouse.streaming.totals import maintain_totals
 from tillhouse.warehouse.database import Warehouse
+from tillhouse.warehouse.ledger import LEDGER_COLUMNS
 from tillhouse.warehouse.table import Table
 
 LANDING_VOLUMES = "landing_volumes"
-# Runs land in order, so this only has to cover a slow or repeated delivery of a run's files.
-DELIVERY_DELAY = "2 days"
 
 
 def maintain_landing_volumes(streams: Mapping[Entity, DataFrame], warehouse: Warehouse) -> Table:
     """Keep records and incomplete_records per entity and six-hour window of landing time.
 
-    A record delivered twice counts once. A window closes, and Spark lets go of its state, once a run two
-    days younger has landed; files of that window that turn up even later are not counted.
+    A ledger remembers every record number, so a record delivered twice counts once and nothing is too late.
     """
-
-    def arrivals(entity: Entity) -> DataFrame:
-        # A watermark needs a timestamp with a zone. Going by way of the epoch keeps the session's zone out of it.
-        landed_at = F.timestamp_micros(micros("run_timestamp"))
-        return streams[entity].select("record_no", landed_at.alias("landed_at"), is_complete(entity).alias("complete"))
-
-    volumes = (
-        stack_entities(arrivals, streams)
-        .withWatermark("landed_at", DELIVERY_DELAY)
-        .dropDuplicates()
-        .groupBy("data_type", F.window("landed_at", f"{HOURS_BETWEEN_RUNS} hours"))
-        .agg(F.count("*").alias("records"), F.count_if(~F.col("complete")).alias("incomplete_records"))
-        .select("data_type", without_zone(F.col("window.start")).alias("window_start"), "records", "incomplete_records")
-    )
-    table = warehouse.table(LANDING_VOLUMES)
-    table.create_if_absent(volumes.schema)
-
-    def apply(batch: MicroBatch) -> None:
-        updated = batch.scratch.materialize(batch.rows)
-        table.rewrite(table.read().join(updated, ["data_type", "window_start"], "left_anti").unionByName(updated))
-
-    process_available(volumes, warehouse, LANDING_VOLUMES, apply)
-    return table
+    for entity, records in streams.items():
+        arrivals = records.select(
+            F.col("record_no").alias("id"),
+            slot_start("run_timestamp").alias("window_start"),
+            (~is_complete(entity)).cast("bigint").alias("incomplete_records"),
+        )
+        keys, stream = ["window_start", "data_type"], f"volumes_of_{entity.name}"
+        counted = partial(_counted, entity)
+        maintain_totals(arrivals, warehouse, LANDING_VOLUMES, keys, F.lit(0), counted, count="records", stream=stream)
+    return warehouse.table(LANDING_VOLUMES)
+
+
+def _counted(entity: Entity, unseen: DataFrame) -> DataFrame:
+    data_type, one = F.lit(entity.name).alias("data_type"), F.lit(1).cast("bigint").alias("records")
+    return unseen.select(*LEDGER_COLUMNS, data_type, "window_start", one, "incomplete_records")

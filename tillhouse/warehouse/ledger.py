@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import replace_groups
 from tillhouse.operators.versions import pick_winners
-from tillhouse.streaming.micro_batches import MicroBatch
+from tillhouse.storage.scratch import Scratch
 from tillhouse.warehouse.database import Warehouse
 
 LEDGER_COLUMNS = ["id", "precedence"]
@@ -24,11 +24,11 @@ def earliest_arrival() -> Column:
 
 
 class Ledger:
-    """A stream's entries: id, the precedence of its counting version, and whatever the job keeps beside them."""
+    """A job's entries: id, the precedence of its counting version, and whatever the job keeps beside them."""
 
-    def __init__(self, warehouse: Warehouse, batch: MicroBatch):
-        self._table = warehouse.table(f"{batch.stream}_ledger")
-        self._scratch = batch.scratch
+    def __init__(self, warehouse: Warehouse, job: str, scratch: Scratch):
+        self._table = warehouse.table(f"{job}_ledger")
+        self._scratch = scratch
 
     def winners(self, records: DataFrame, precedence: Column) -> DataFrame:
         """The best record of each id, with its ``precedence``, if it beats the version that counts so far."""

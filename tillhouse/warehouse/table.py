@@ -3,34 +3,41 @@
 Parquet tables have neither MERGE nor transactions, so this is the usual write-then-swap pattern. Every
 write goes to new folders, which become partitions ("parts") of an external catalog table. Readers use a
 view over the current parts, and a change takes effect when that view is replaced. An append adds parts,
-and a merge rewrites only the parts that hold a changed key.
+and a merge rewrites only the parts that hold a changed key. What it writes is partitioned by key range, so a
+table that was adopted as one part is laid out by the first merge into it, and later ones stay small.
 
 The list of current parts is also saved beside the data, so a new session finds the table again without
 a metastore. A table has one writing job at a time. Nothing is ever overwritten or deleted.
 """
 
 import json
+import math
+import operator
 import threading
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
+from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from tillhouse.operators.joins import estimated_bytes, with_keys_in
-from tillhouse.operators.ordering import sort_evenly
+from tillhouse.operators.joins import with_keys_in
 from tillhouse.storage.files import SharedPath
 from tillhouse.warehouse.catalog import ADOPTED, PART, CatalogEntry, Parts
 
-# The output of this many consecutive tasks forms a part: a few gigabytes, the least that a merge rewrites.
+# Unless rows are laid out by key, the output of this many consecutive tasks forms a part: a few gigabytes.
 TASKS_PER_PART = 32
-# A merge of more than about two parts lays its result out by key.
-SORT_MERGES_ABOVE_BYTES = 8 << 30
+BYTES_PER_TASK = 128 << 20
+# A table of n times this size has the cube root of n key ranges: 40 at a gigabyte, and under 2,000 at 100 TB.
+RANGE_UNIT_BYTES = 16 << 10
+# A batch's keys are looked for within at most this many intervals.
+KEY_INTERVALS = 16
 
 type Notes = Mapping[str, Any]
+type Combine = Callable[[DataFrame], DataFrame]
 
 
 class Table:
@@ -52,6 +59,7 @@ class Table:
         self._folder = folder
         self._catalog = CatalogEntry(database, name, folder)
         self._lock = threading.Lock()
+        self._sizes: dict[str, int] = {}
         self._version = 0
         if latest := self._latest_version():
             self._show(json.loads(self._version_file(latest).read_text()))
@@ -62,24 +70,34 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing these rows after later changes."""
+        self._require_parts(self.parts)
         return self.spark.table(self._catalog.view)
 
     def read_parts(self, parts: Collection[str]) -> DataFrame:
         """The rows of some of the current parts."""
+        self._require_parts(parts)
         return self._catalog.rows_of(parts).drop(PART)
 
     def rows_with(self, keys: DataFrame) -> DataFrame:
         """The current rows that hold any of ``keys``, a single column named like one of the table's."""
-        return self._matches(keys).select(*self.schema.names)
+        return self.locate(keys).select(*self.schema.names)
+
+    def locate(self, keys: DataFrame) -> DataFrame:
+        """:meth:`rows_with`, and the name of each row's part."""
+        self._require_parts(self.parts)
+        rows = self._catalog.rows_of(self.parts)
+        return with_keys_in(rows.where(_near(keys, closely=self.size() > BYTES_PER_TASK)), keys, *keys.columns)
+
+    def size(self, parts: Collection[str] | None = None) -> int:
+        """The bytes that some or all of the current parts take on storage."""
+        parts = self.parts if parts is None else parts
+        for part in set(parts) - self._sizes.keys():
+            self._sizes[part] = SharedPath(self.spark, self.parts[part]).size()
+        return sum(self._sizes[part] for part in parts)
 
     def is_empty(self) -> bool:
         """True for a table that is missing or has no rows. A table that cannot be read raises instead."""
-        if self.parts and not self.read().isEmpty():
-            return False
-        # Spark reads a partition whose files are gone as empty, which must not pass for a first load.
-        for folder in self.parts.values():
-            _require_files(SharedPath(self.spark, folder))
-        return True
+        return not self.parts or self.read().isEmpty()
 
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -101,37 +119,30 @@ class Table:
         self.publish(self.prepare(rows), retired=self.parts, notes=notes)
 
     def replace(self, rows: DataFrame) -> None:
-        """Create or replace the table with the columns and rows of a query, written in their order as one part."""
-        part = uuid4().hex
-        folder = f"{self._folder}/{part}"
-        rows.write.parquet(folder)
-        self.publish({part: folder}, retired=self.parts, schema=rows.schema.toNullable())
+        """Create or replace the table with the columns and rows of a query, which may be :func:`in_key_ranges`."""
+        self.publish(self._write(rows), retired=self.parts, schema=rows.drop(PART).schema.toNullable())
 
-    def merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
+    def merge(self, keys: DataFrame, combine: Combine, notes: Notes | None = None) -> None:
         """Rewrite the parts that hold any of ``keys``, a single column, as ``combine(their rows)``.
 
         If no part does, ``combine`` gets no rows and its result is simply appended.
         """
-        touched = self._matches(keys).agg(F.collect_set(PART)).first()[0] if self.parts else []
-        stored = self.read_parts(touched)
-        merged = combine(stored)
-        if estimated_bytes(stored) > SORT_MERGES_ABOVE_BYTES:
-            # A shuffle scatters neighbouring keys over all new parts, and the next merge would touch every one.
-            merged = sort_evenly(merged, *keys.columns)
-        self.publish(self.prepare(merged), retired=touched, notes=notes)
+        touched = self.locate(keys).agg(F.collect_set(PART)).first()[0] if self.parts else []
+        self.merge_parts(touched, *keys.columns, combine, notes)
+
+    def merge_parts(self, parts: Collection[str], key: str, combine: Combine, notes: Notes | None = None) -> None:
+        """:meth:`merge` for a caller that has located the parts itself."""
+        merged = in_key_ranges(combine(self.read_parts(parts)), key, self.size(parts), self.size())
+        self.publish(self.prepare(merged), retired=parts, notes=notes)
 
     def compact(self, key: str) -> None:
-        """Rewrite the table in key order. Small parts are joined, and later merges touch fewer of them."""
-        self.rewrite(sort_evenly(self.read(), key))
+        """Rewrite the table in key ranges. Small parts are joined, and later merges touch fewer of them."""
+        self.merge_parts(self.parts, key, lambda rows: rows)
 
     def prepare(self, rows: DataFrame) -> Parts:
         """Write rows in the table's schema to new parts, which no reader sees until they are published."""
-        write = uuid4().hex
-        folder = self._folder / write
-        conformed = rows.select(*self.schema.names).to(self.schema.toNullable())
-        numbered = conformed.withColumn(PART, F.floor(F.spark_partition_id() / TASKS_PER_PART))
-        numbered.write.parquet(str(folder), partitionBy=PART)
-        return {f"{write}-{name.removeprefix(f'{PART}=')}": f"{folder}/{name}" for name in folder.child_names()}
+        schema = StructType([*self.schema, *(field for field in rows.schema if field.name == PART)])
+        return self._write(rows.select(*schema.names).to(schema.toNullable()))
 
     def publish(
         self,
@@ -166,12 +177,18 @@ class Table:
             folders += parts or [str(write)]
         return folders
 
-    def _matches(self, keys: DataFrame) -> DataFrame:
-        (key,) = keys.columns
-        # Ids rise with time, so this range lets the scan skip most old files by their Parquet statistics.
-        bounds = keys.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-        in_range = F.col(key).between(*(F.lit(bound).cast(self.schema[key].dataType) for bound in bounds))
-        return with_keys_in(self._catalog.rows_of(self.parts).where(in_range), keys, key)
+    def _write(self, rows: DataFrame) -> Parts:
+        write = uuid4().hex
+        folder = self._folder / write
+        if PART not in rows.columns:
+            rows = rows.withColumn(PART, F.floor(F.spark_partition_id() / TASKS_PER_PART))
+        rows.write.parquet(str(folder), partitionBy=PART)
+        return {f"{write}-{name.removeprefix(f'{PART}=')}": f"{folder}/{name}" for name in folder.child_names()}
+
+    def _require_parts(self, parts: Collection[str]) -> None:
+        """Spark reads a partition whose files are gone as empty, which must not pass for a smaller table."""
+        for part in parts:
+            _require_files(SharedPath(self.spark, self.parts[part]))
 
     def _version_file(self, version: int) -> SharedPath:
         return self._folder / f"_versions/{version:010}.json"
@@ -189,6 +206,36 @@ class Table:
         self._catalog.show(self.schema, self.parts)
 
 
+def in_key_ranges(rows: DataFrame, key: str, size: int, table_size: int | None = None) -> DataFrame:
+    """Number the key ranges of about ``size`` bytes of rows, so that each is written as a part of its own.
+
+    ``table_size`` is that of the whole table, if the rows are only some of it. A single range needs no shuffle.
+    """
+    table_size = table_size or max(size, 1)
+    ranges = round(math.cbrt(table_size / RANGE_UNIT_BYTES) * size / table_size)
+    if ranges <= 1:
+        return rows
+    tasks_per_range = math.ceil(size / ranges / BYTES_PER_TASK)
+    # The input partition as a second key lets the rows of one crowded key spread over several tasks.
+    dealt = rows.withColumn(PART, F.spark_partition_id()).repartitionByRange(ranges * tasks_per_range, key, PART)
+    return dealt.withColumn(PART, F.floor(F.spark_partition_id() / tasks_per_range))
+
+
+def _near(keys: DataFrame, closely: bool) -> Column:
+    """Whether a key lies in an interval around ``keys``, which lets a scan skip files by their Parquet statistics.
+
+    Looking ``closely`` takes a second pass over whole-number keys, so that one late id does not widen the interval.
+    """
+    (field,) = keys.schema
+    key, ends = F.col(field.name), [F.min(field.name).cast("string"), F.max(field.name).cast("string")]
+    ((least, greatest),) = intervals = keys.agg(*ends).collect()
+    if closely and isinstance(field.dataType, IntegralType) and least != greatest:
+        interval = F.width_bucket(key, F.lit(float(least)), F.lit(float(greatest)), KEY_INTERVALS - 1)
+        intervals = keys.dropna().groupBy(interval.alias("interval")).agg(*ends).drop("interval").collect()
+    within = (key.between(*(F.lit(end).cast(field.dataType) for end in interval)) for interval in intervals)
+    return reduce(operator.or_, within)
+
+
 def _require_files(path: SharedPath) -> SharedPath:
     if not path.child_names():
         raise FileNotFoundError(f"no data at {path}")
