@@ -40,6 +40,11 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, plain_ids, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [plain_ids(text) for text in texts]
 
 
+def test_a_huge_run_without_a_break_is_encoded_too(tokenizer, plain_ids):
+    text = "a" + "\n" * 1_100_000 + "b"
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BpeTokenizer(queries.tokenizer_file().with_name("word_bpe_49k.json"))
@@ -71,13 +76,14 @@ def test_every_id_of_every_row_lies_in_one_gapless_sequence(spark_at_scale, plai
     ids = [None, *range(7), None, *range(7), *range(100, 200), *[7] * 200]
     docs = with_clashing_columns(documents(spark_at_scale, texts, ids))
     pieces = pack_documents(docs, queries.tokenizer_file(), Packing(window=64, shard_tokens=20_000))
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(pieces).collect()}
+    assembled = assemble_sequences(pieces).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     rebuilt = defaultdict(list)
     for piece in pieces.orderBy("start").collect():
         so_far = rebuilt[piece.doc_id, piece.doc_tokens, piece.row_id]
         assert piece.start == len(so_far)
         so_far += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
-    expected = [(doc_id, len(plain_ids(text)) + 1, *plain_ids(text), 0) for doc_id, text in zip(ids, texts, strict=True)]
+    expected = [(doc_id, len(own) + 1, *own, 0) for doc_id, own in zip(ids, map(plain_ids, texts), strict=True)]
     assert Counter((*key[:2], *tokens) for key, tokens in rebuilt.items()) == Counter(expected)
     lengths = [len(sequence) for sequence in sequences.values()]
     shards = math.ceil((sum(lengths) + DOCUMENT_WEIGHT * len(texts)) / 20_000)

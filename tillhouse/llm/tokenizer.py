@@ -1,10 +1,12 @@
 """Token ids from a byte-level BPE file of the ``tokenizers`` library, and the words that those ids spell."""
 
 import json
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import from_binary, mix, offsets_of, ranges, to_binary
@@ -13,6 +15,10 @@ from tillhouse.llm.text import LETTERS_AND_DIGITS, Texts, byte_class
 # No white space character begins with one of these bytes.
 _SURELY_VISIBLE = np.frombuffer(byte_class(r"[^\x00-\x20\xC2\xE1\xE2\xE3]"), bool)
 _PIECES_PER_CALL = 256
+# How a byte-level tokenizer splits a text before it merges.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Merging by rank gives the same ids and is much faster, but its splitter gives up on runs of a million characters.
+_LONGEST_BY_RANK = 100_000
 # A byte-level vocabulary writes printable bytes as themselves, and the others in order from U+0100 on.
 _PRINTABLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
 _BYTE_OF = {256 + rank: byte for rank, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
@@ -21,10 +27,10 @@ _BYTE_OF = {256 + rank: byte for rank, byte in enumerate(sorted(set(range(256))
 class Spelling:
     """What each token id spells, as far as is needed to find words in a run of ids."""
 
-    def __init__(self, vocabulary: dict[str, int]):
+    def __init__(self, vocabulary: dict[bytes, int]):
         tokens = [b" "] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
-            tokens[number] = token.translate(_BYTE_OF).encode("latin-1", "replace")
+            tokens[number] = token
         self.id_type = np.dtype("<u2" if len(tokens) <= 1 << 16 else "<u4")
         self.sizes = np.array([len(token) for token in tokens], np.int32)
         self._opens_with_letter = np.array([LETTERS_AND_DIGITS[token[0]] for token in tokens], bool)
@@ -47,20 +53,22 @@ class Spelling:
 
 
 class BpeTokenizer:
-    """Gives the library's own ids, but asks it about each distinct word of a batch only once.
+    """Gives the ids of the ``tokenizers`` library several times faster, by encoding each distinct word only once.
 
     The file is read where this object is made and travels with it. Special tokens in a text are ordinary text.
     """
 
     def __init__(self, file: str | Path):
-        self._tokenizer = Tokenizer.from_file(str(file))
-        settings = json.loads(self._tokenizer.to_str())
-        splitter = settings["pre_tokenizer"] or {}
+        self._definition = Path(file).read_text(encoding="utf-8")
+        settings = json.loads(self._definition)
+        splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
         if settings["normalizer"] or not splitter.get("use_regex") or splitter.get("add_prefix_space"):
             raise ValueError(f"{file} is not a byte-level tokenizer that leaves its text as it is")
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.spelling = Spelling(self._tokenizer.get_vocab())
+        self._ranks = {token.translate(_BYTE_OF).encode("latin-1"): rank for token, rank in model["vocab"].items()}
+        merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+        if merged != sorted(merged) or not all(token["special"] for token in settings["added_tokens"]):
+            raise ValueError(f"the ids of {file} do not follow the order of its merges")
+        self.spelling = Spelling(self._ranks)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts, and their offsets. No token spans the place where a space begins a word."""
@@ -83,8 +91,23 @@ class BpeTokenizer:
         stays_apart = (data[starts] == ord(" ")) & _SURELY_VISIBLE[data[np.minimum(starts + 1, ends - 1)]]
         stays_apart[::_PIECES_PER_CALL] = False
         strings = to_binary(data, np.append(starts[~stays_apart], len(data))).cast(pa.string()).to_pylist()
-        self._tokenizer.encode_special_tokens = True
-        encoded = (self._tokenizer.encode(string, add_special_tokens=False).ids for string in strings)
-        ids = np.fromiter((number for numbers in encoded for number in numbers), self.spelling.id_type)
+        ids = np.concatenate([np.zeros(0, self.spelling.id_type), *map(self._encode_string, strings)])
         offsets = np.searchsorted(offsets_of(self.spelling.sizes[ids]), bounds)
         return ids, offsets[:-1], np.diff(offsets)
+
+    def _encode_string(self, string: str) -> np.ndarray:
+        if len(string) <= _LONGEST_BY_RANK:
+            return self._by_rank.encode_to_numpy(string, disallowed_special=()).astype(self.spelling.id_type)
+        return np.array(self._by_merges.encode(string, add_special_tokens=False).ids, self.spelling.id_type)
+
+    @cached_property
+    def _by_rank(self) -> Encoding:
+        return Encoding("byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _by_merges(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
+        return tokenizer
