@@ -15,7 +15,7 @@ from tests.comparison import assert_same_rows
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABEL = "doc_id bigint, quality int, toxic int"
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "naïve 日本語 😀 a b", "nul\x00byte", "x" * 100_000, "a\n\na\n \n \na"]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "naïve 日本語 😀 a\xa0b", "nul\x00byte", "x" * 100_000, "a\n\na\n \n \na"]
 # Names that the operators use for their own columns.
 CLASHING = "id label score kept count key row size copies ids secrets n_words cutoffs bucket position _salt".split()
 
@@ -24,7 +24,8 @@ _VOCABULARY = ["".join(Random(n).choices(string.ascii_lowercase, k=3 + n % 7)) f
 
 def prose(seed: int, words: int = 80) -> str:
     random = Random(seed)
-    return " ".join(word + random.choices(["", ",", "."], [12, 1, 1])[0] for word in random.choices(_VOCABULARY, k=words))
+    chosen = random.choices(_VOCABULARY, k=words)
+    return " ".join(word + random.choices(["", ",", "."], [12, 1, 1])[0] for word in chosen)
 
 
 def words_of(text: str | None) -> list[str]:

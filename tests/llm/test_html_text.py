@@ -43,7 +43,7 @@ PAGES = {
         "Yes",
     ),
     "stray and missing end tags": (f"</div></p><div><p><b>{ONE}<p>{TWO}<a href='x", f"{ONE} {TWO}"),
-    "a reference beyond all numbers": (f"<p>a&#{'9' * 5000};b", "a�b"),
+    "a reference beyond all numbers": (f"<p>a&#{'9' * 5000};b", "a\ufffdb"),
     "very deep": (f"{'<div>' * 50_000}deep", "deep"),
     "very long": (BODY * 2000, " ".join([TEXT] * 2000)),
     "no markup": ("just text", "just text"),

@@ -50,7 +50,8 @@ def test_a_source_of_many_blocks_is_balanced_and_reruns_agree(spark_at_scale):
 
 def test_odd_and_repeated_rows_are_mixed_with_their_columns(spark):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2, [None, *range(7)] * 2))
-    assert sorted(row.size for row in plan_mix(docs, queries.MIX).collect()) == sorted(map(len, map(words_of, ODD_TEXTS * 2)))
+    sizes = sorted(len(words_of(text)) for text in ODD_TEXTS * 2)
+    assert sorted(row.size for row in plan_mix(docs, queries.MIX).collect()) == sizes
     assert Counter(mix_sources(docs, Recipe([1], total=5)).collect()) == Counter(docs.collect() * 2)
     assert mix_sources(docs.limit(0), queries.MIX).count() == 0
 

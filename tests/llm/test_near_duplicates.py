@@ -63,8 +63,10 @@ def test_exactly_eighty_percent_links_and_a_little_less_does_not(spark):
 
 def test_two_strays_link_although_the_pivot_of_their_only_bucket_does_not(spark):
     minhash = MinHash(shingle_words=1, bands=1, band_samples=1)
-    attempts = ([f"{numbers(0, 100)} {numbers(n * 1000, n * 1000 + 60)}", numbers(0, 100), numbers(0, 101)] for n in range(1, 30))
-    texts = next(each for each in attempts if len(minhash.signatures(pa.array(each)).field("bands").flatten().unique()) == 1)
+    for extra in range(1000, 30_000, 1000):
+        texts = [f"{numbers(0, 100)} {numbers(extra, extra + 60)}", numbers(0, 100), numbers(0, 101)]
+        if len(minhash.signatures(pa.array(texts)).field("bands").flatten().unique()) == 1:
+            break
     found = near_duplicates(documents(spark, texts), minhash)
     assert [row.component_id for row in found.orderBy("doc_id").collect()] == [0, 1, 1]
 

@@ -18,7 +18,8 @@ from tillhouse.llm.bm25 import Bm25Index, corpus_statistics
 from tillhouse.llm.packing import DOCUMENT_WEIGHT, Packing, assemble_sequences, pack_documents
 from tillhouse.llm.tokenizer import BpeTokenizer
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "　", "\x1c", "'s", "'", "the", "é", "日本", "12", "<|endoftext|>"]
+SPACES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c"]
+FRAGMENTS = [*SPACES, "'s", "'", "the", "é", "日本", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -23,12 +23,14 @@ def counted(text):
     times = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(5)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), len(lines), len({*words})
+    duplicate_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicate_lines, len(repeated), len(lines), len(set(words))
 
 
 def measured_with_symbols(spark, rows):
     """Measures of 200-word texts that differ only in their symbols, and labels, from (stratum, symbols, quality)."""
-    given = table(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, n_symbols long, quality int")
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    given = table(spark, numbered, "doc_id long, lang string, n_symbols long, quality int")
     fixed = dict.fromkeys(set(MEASURES) - {"n_symbols"}, 0) | {"n_words": 200, "word_chars": 900}
     return given.withColumns({name: F.lit(value) for name, value in fixed.items()}), given
 
@@ -68,7 +70,8 @@ def test_every_stratum_keeps_its_risk_even_where_a_tighter_cutoff_would_err_less
         chosen = by_stratum[stratum]
         true_risk = np.mean(np.arange(scale) / 1000 > chosen.cutoffs.symbols)
         assert true_risk <= 0.05
-        assert chosen.risk_bound == pytest.approx(binomial_upper_bound(chosen.false_rejections, chosen.holdout, 0.05 / 3))
+        corrected = binomial_upper_bound(chosen.false_rejections, chosen.holdout, 0.05 / 3)
+        assert chosen.risk_bound == pytest.approx(corrected)
         assert chosen.risk_bound <= 0.05
     assert by_stratum[None].false_rejections > 0
     verdicts = apply_rules(measured, calibration)
@@ -77,8 +80,8 @@ def test_every_stratum_keeps_its_risk_even_where_a_tighter_cutoff_would_err_less
 
 
 def test_the_fixed_limits_apply_without_labels_and_other_columns_survive(spark_at_scale):
-    ten, passage = prose(1, 10), "a b c d e"
-    texts = [*ODD_TEXTS, prose(1, 9), ten, ten, f"{passage} {prose(2, 40)} {passage}", f"{passage} {prose(2, 39)} {passage}"]
+    a_fifth, over_a_fifth = (f"a b c d e {prose(2, words)} a b c d e" for words in (40, 39))
+    texts = [*ODD_TEXTS, prose(1, 9), prose(1, 10), prose(1, 10), a_fifth, over_a_fifth]
     docs = with_clashing_columns(documents(spark_at_scale, texts, [*range(9), None, None, 11, 12]))
     kept = drop_rejected(docs, table(spark_at_scale, [], LABEL))
     assert kept.columns == docs.columns

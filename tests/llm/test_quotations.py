@@ -12,7 +12,8 @@ THREAD = [
     "Where shall we meet on Friday? I can bring the maps.",
     "On Monday, Kim wrote:\n> Where shall we\n> meet on FRIDAY?\n\nAt the station.",
     "> I can bring the maps.\r\nNo need, 2 > 1 of us have some.",
-    "Sam wrote:\n> Kim wrote:\n> > Where shall we meet on Friday?\n>\n> At the station.\nWhich one?\n> At the station.\nNorth?",
+    "Sam wrote:\n> Kim wrote:\n> > Where shall we meet on Friday?\n>\n"
+    "> At the station.\nWhich one?\n> At the station.\nNorth?",
     "> Something that nobody here said.\nWho wrote:\nthat?",
     ">> I can bring the maps.\n> No need, 2 > 1 of us have some.",
 ]
@@ -34,7 +35,7 @@ def test_a_thread_is_relinked_reordered_and_stripped(spark):
 
 
 def test_a_common_passage_goes_to_its_latest_writer_unless_more_text_decides(spark_at_scale):
-    texts = ["Thanks!\nThe bridge is closed.", *["Thanks!"] * 50, "> Thanks!\nThanks!", "> Thanks!\n> The bridge is closed."]
+    texts = ["Thanks!\nIt is closed.", *["Thanks!"] * 50, "> Thanks!\nThanks!", "> Thanks!\n> It is closed."]
     linked = link_quotations(table(spark_at_scale, [(1, n, None, text) for n, text in enumerate(texts)], MESSAGE))
     assert dict(linked.where("linked_by_quote").select("turn", "parent_turn").collect()) == {51: 50, 52: 0}
 

@@ -51,7 +51,7 @@ def test_the_patterns_give_code_point_spans_in_order(spark, tagger):
         f'😀 Token = "{HEX}"': [("assign", 11, 43), ("hex", 11, 43)],
         "API_KEY':12345678 apikey=1234567": [("assign", 9, 17)],
         "token=secret: 12345678": [],
-        "toKen=12345678": [],
+        "to\u212aen=12345678": [],
         f"{ACCESS} {ACCESS[:15]} {HEX[:31]}": [("access", 0, 20)],
         f"{'word ' * 100_000}{HEX}": [("hex", 500_000, 500_032)],
     }

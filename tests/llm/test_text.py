@@ -44,4 +44,5 @@ def test_clusters_are_merged_across_blocks(spark):
     links = table(spark, [(n, n + 1) for n in range(-5, 40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     with scratch_space(spark) as scratch:
         for block_links in (10, 1000):
-            assert dict(clusters(links, scratch, block_links).collect()) == dict.fromkeys(range(-4, 41), -5) | {101: 100}
+            least = dict(clusters(links, scratch, block_links).collect())
+            assert least == dict.fromkeys(range(-4, 41), -5) | {101: 100}

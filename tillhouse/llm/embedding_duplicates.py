@@ -35,8 +35,8 @@ def embedding_duplicates(
     with ``reach`` and with the angle, so the method is meant for cosines from about 0.9 up.
 
     A null id or label, and a vector that is null, empty, zero or holds a null or non-finite number, link with
-    nothing. A row with a null id is kept and has a null component. Repeated rows count as one vector, and rows
-    that only share an id pool their links. Other columns are not read.
+    nothing. A row with a null id is kept and has a null component. Repeated rows count as one vector. A vector
+    is known by its least id, so different ones with the same least id pool their links. Other columns are not read.
     """
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding")
     keyed = rows.withColumn("content", F.when(_can_link(), _content_hash()))

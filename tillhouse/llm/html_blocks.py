@@ -80,7 +80,7 @@ def blocks(page: str) -> Iterator[Block]:
     """The non-empty blocks in page order. Missing and stray end tags are forgiven, and so is a cut-off page."""
     path, open_tags = TagPath(), Counter()
     parts, linked, in_link = [], 0, False
-    for _, closing, tag, attributes, text in [*_MARKUP.findall(_OVERLONG_REFERENCE.sub("�", page)), _PAGE_END]:
+    for _, closing, tag, attributes, text in [*_MARKUP.findall(_OVERLONG_REFERENCE.sub("\ufffd", page)), _PAGE_END]:
         tag = tag.lower()
         if text or tag == "br":
             parts.append(html.unescape(text or " "))

@@ -36,8 +36,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_rows: i
     """For every row: ``doc_id``, ``n_shingles``, the least id of its cluster as ``component_id``, and ``kept``.
 
     A null text or one without words links with nothing. So does a row with a null id, which is kept and has a
-    null component. Rows that share an id are versions of one document, and the links of all of them count.
-    Shingles are compared by 64-bit hashes. Columns other than ``doc_id`` and ``text`` are not read.
+    null component. Repeated rows all get the same verdict. A shingle set is known by its least id, so different
+    sets whose least id is the same fall into one cluster. Shingles are compared by 64-bit hashes. Columns other
+    than ``doc_id`` and ``text`` are not read.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     with scratch_space(docs.sparkSession) as scratch:

@@ -88,7 +88,10 @@ def _terms(spelling: Spelling, encoded: pa.Array) -> Iterator[Terms]:
 
 
 def _with_shards(encoded: DataFrame, shard_tokens: int) -> DataFrame:
-    """Lay the routes end to end by weight and cut that line into shards. A heavy route spreads over many."""
+    """Lay the routes end to end by weight and cut that line into shards. A heavy route spreads over many.
+
+    There are ``ROUTES`` of them at most, which bounds both the window and the broadcast.
+    """
     routes = encoded.groupBy("route").agg(F.sum("weight").alias("span"))
     line = routes.withColumn("origin", F.sum("span").over(Window.orderBy("route")) - F.col("span"))
     place = F.col("origin") + F.pmod(F.xxhash64("row_id"), "span")
