@@ -86,6 +86,7 @@ _LOOK_ALIKES = (
 )
 _NO_VALUES = ("null", "None", "true", "$<word>", "********", "required", "<digit:1-4>")
 _PASSAGE_WORDS = 24
+_DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 
 
 class Example(NamedTuple):
@@ -98,7 +99,7 @@ class Example(NamedTuple):
 def planted_examples(texts: Sequence[str], count: int, seed: int) -> Iterator[Example]:
     """``count`` short passages from anywhere in ``texts``, each with one to three secrets or look-alikes in it."""
     random = Random(seed)
-    worded = [words for text in texts if (words := re.findall(r"\S+\s*", text))] or [["some ", "plain ", "text "]]
+    worded = [words for text in texts if (words := _harmless_words(text))] or [["some ", "plain ", "text "]]
     for _ in range(count):
         words = random.choice(worded)
         place, most = random.randint(0, len(words)), random.choice([1, _PASSAGE_WORDS // 2, _PASSAGE_WORDS])
@@ -112,6 +113,12 @@ def planted_examples(texts: Sequence[str], count: int, seed: int) -> Iterator[Ex
         yield Example(text + "".join(words[place : place + random.randint(0, most)]), secrets)
 
 
+def _harmless_words(text: str) -> list[str]:
+    """Words with the space after them. A mix of letters and digits may be a real secret, and must not be taught."""
+    words = re.findall(r"\S+\s*", text)
+    return [word for word in words if not (len(word) > 8 and _DIGIT.search(word) and _LETTER.search(word))]
+
+
 def _insertion(random: Random) -> tuple[str, str, str]:
     """The forms of what stands before a secret, of the secret, which may be empty, and of what follows it."""
 
