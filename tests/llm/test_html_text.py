@@ -12,6 +12,7 @@ ONE, TWO, THREE, CHATTER = prose(1, 70), prose(2, 50), prose(3, 90), prose(4, 12
 BODY, TEXT = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>", f"{ONE} {TWO} {THREE}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 REMARKS = "".join(f"<div><div>kim{n}</div><div>{prose(n, 12)}</div></div>" for n in range(4))
+THREAD = "".join(f"<div class=k><div class=w>kim{n}, 3 May</div><p>{prose(n, 90)}</p></div>" for n in range(30))
 
 PAGES = {
     "semantic tags": (
@@ -25,6 +26,31 @@ PAGES = {
         f'</div><div class="d">{REMARKS}</div><div class="e"><p>All rights reserved.</p></div>',
         f"Title {TEXT}",
     ),
+    "an unnamed thread that outweighs the article": (f"<div class=a>{BODY}</div><div class=b>{THREAD}</div>", TEXT),
+    "an unnamed thread in the main element": (f"<main><article><p>{ONE}</article><div>{THREAD}</div></main>", ONE),
+    "articles inside the article": (f"<article>{BODY}<article><p>{CHATTER}</p></article></article>", TEXT),
+    "sections with headings are no thread": (
+        f"<div>{f'<section><h2>Part</h2><p>{TWO}</section>' * 4}</div><div class=x>Weather: fine</div>",
+        " ".join([f"Part {TWO}"] * 4),
+    ),
+    "an outline is no thread": (
+        f"<div><p>{ONE}<ul>{'<li>fruit<ul><li>pear</ul>' * 3}</ul><ol>{'<li><p>stir</p>' * 3}</ol><p>{TWO}</div>",
+        f"{ONE} {'fruit pear ' * 3}{'stir ' * 3}{TWO}",
+    ),
+    "names that only mention furniture": (
+        f'<div class="page has-sidebar"><div class="post tag-cookies">{BODY}</div></div><div>Weather: fine</div>',
+        TEXT,
+    ),
+    "names in camel case": (f"<div>{BODY}<p id=sideBar>{CHATTER}<p class=userCommentText>{CHATTER}</div>", TEXT),
+    "long comments in a form around everything": (
+        f'<form><div>{BODY}</div><div class="comments">{f"<p>{CHATTER}" * 9}</div></form>',
+        TEXT,
+    ),
+    "hidden and sponsored words inside a block": (
+        '<p>One <span hidden>no <span>no</span> no</span>two <a class="ad" href=x>buy</a> <img hidden>three'
+        ' <span class="comment">four</span><b style="DISPLAY: none">no<p>five',
+        "One two three four five",
+    ),
     "a table layout": (f"<table><tr><td>{MENU}<td class=x>{BODY}<td class=y>Weather: fine</table>", TEXT),
     "short blocks among paragraphs": (
         f"<div><p>{ONE}<h3>Steps</h3><ol>{'<li>stir' * 9}</ol><blockquote><p>Yes.</blockquote><p>{TWO}</div>",

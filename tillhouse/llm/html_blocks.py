@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 # Elements by their role in the HTML standard.
@@ -21,11 +22,15 @@ _ENDS |= {"tr": {"td", "th", "tr"}, "option": {"option"}}
 
 # Tags, and words in a class, id or role, that mark the furniture around an article.
 _FURNITURE_TAGS = set("nav aside footer form menu dialog button select label svg template".split())
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
-    " cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
-    " related replies share sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = set("ad ads advert adverts advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies"
+    " copyright foot footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice pager"
+    " pagination popup related replies reply share sharing sidebar signup social subscribe toolbar topbar"
+    " widget".split()
 )
+# What follows one of these in a name, as in "has-sidebar" or "tag-cookies", is not what the element itself is.
+_QUALIFIERS = set("and category has no tag with without".split())
 _ARTICLE_TAGS = {"article", "main"}
 
 _MARKUP = re.compile(
@@ -38,50 +43,79 @@ _MARKUP = re.compile(
 )
 _PAGE_END = _MARKUP.findall("</html>")[0]
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
+class _Traits(NamedTuple):
+    """What an element's attributes say about it."""
+
+    names: tuple[str, ...]
+    role: str
+    is_hidden: bool
+
+
 @dataclass(eq=False, repr=False)
 class TagPath:
     """A path of block elements from the root. Elements with the same tags and classes all the way share one.
 
-    ``furniture`` is the nearest element on the way that declares itself a menu, advert, comment or the like.
+    ``furniture`` is the nearest element on the way that declares itself a menu, advert, comment or the like, and
+    ``furniture_depth`` counts them. An article inside an article is a comment on it. ``in_article`` also covers
+    a page's main element, and ``in_story`` only an article proper. ``elements`` is how many end on this path.
     """
 
     tag: str = ""
     parent: "TagPath | None" = None
     depth: int = 0
     furniture: "TagPath | None" = None
+    furniture_depth: int = 0
     in_article: bool = False
+    in_story: bool = False
+    elements: int = 0
     _children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
     def child(self, tag: str, attributes: str) -> "TagPath":
-        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-        names = tuple(re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("class", "id", "role"))))
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        if (step := (tag, names, is_hidden)) not in self._children:
-            in_article = self.in_article or tag in _ARTICLE_TAGS or values.get("role") in _ARTICLE_TAGS
-            child = self._children[step] = TagPath(tag, self, self.depth + 1, self.furniture, in_article)
-            is_page_header = (tag == "header" or "header" in names) and not in_article
-            if is_hidden or is_page_header or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names):
-                child.furniture = child
+        """The path of one more element inside this one."""
+        if (step := (tag, _traits(attributes))) not in self._children:
+            self._children[step] = self._extended(*step)
+        self._children[step].elements += 1
         return self._children[step]
 
+    def ancestors(self) -> Iterator["TagPath"]:
+        """The shorter paths that lead to this one, from the longest on."""
+        path = self
+        while path := path.parent:
+            yield path
+
+    def _extended(self, tag: str, traits: _Traits) -> "TagPath":
+        in_article = self.in_article or tag in _ARTICLE_TAGS or traits.role in _ARTICLE_TAGS
+        in_story = self.in_story or tag == "article"
+        child = TagPath(tag, self, self.depth + 1, self.furniture, self.furniture_depth, in_article, in_story)
+        is_declared = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(traits.names)
+        is_page_header = (tag == "header" or "header" in traits.names) and not in_article
+        if is_declared or is_page_header or traits.is_hidden or (tag == "article" and self.in_story):
+            child.furniture, child.furniture_depth = child, self.furniture_depth + 1
+        return child
+
 
 class Block(NamedTuple):
-    """Text with its references decoded and its white space collapsed, and how many of its characters are links."""
+    """Text with its references decoded and its white space collapsed.
+
+    ``linked`` of its characters are links, and it is the first text of the innermost ``opens`` elements around it.
+    """
 
     path: TagPath
     text: str
     linked: int
+    opens: int
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The non-empty blocks in page order. Missing and stray end tags are forgiven, and so is a cut-off page."""
-    path, open_tags = TagPath(), Counter()
+    path, open_tags, filled_depth = TagPath(), Counter(), 0
     parts, linked, in_link = [], 0, False
-    for _, closing, tag, attributes, text in [*_MARKUP.findall(_OVERLONG_REFERENCE.sub("\ufffd", page)), _PAGE_END]:
-        tag = tag.lower()
+    for closing, tag, attributes, text in _visible_markup(page):
         if text or tag == "br":
             parts.append(html.unescape(text or " "))
             linked += in_link * len(parts[-1].strip())
@@ -89,18 +123,49 @@ def blocks(page: str) -> Iterator[Block]:
             in_link = not closing and "href" in attributes.lower()
         elif tag and tag not in _INLINE:
             if joined := " ".join("".join(parts).split()):
-                yield Block(path, joined, min(linked, len(joined)))
+                yield Block(path, joined, min(linked, len(joined)), path.depth - filled_depth)
+                filled_depth = path.depth
             parts, linked, in_link = [], 0, in_link and not closing
-            path = _closed(path, tag, open_tags) if closing else _opened(path, tag, attributes, open_tags)
+            path = _closed(path, tag, open_tags) if closing else _implicitly_closed(path, tag, open_tags)
+            filled_depth = min(filled_depth, path.depth)
+            if not (closing or tag in _EMPTY or tag in _OPTIONAL_WRAPPERS or attributes.endswith("/")):
+                open_tags[tag] += 1
+                path = path.child(tag, attributes)
 
 
-def _opened(path: TagPath, tag: str, attributes: str, open_tags: Counter) -> TagPath:
+def _visible_markup(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """The tags and texts, less the inline elements that are hidden or adverts. Those end with their block at last."""
+    muted_tag, nesting = "", 0
+    for _, closing, tag, attributes, text in [*_MARKUP.findall(_OVERLONG_REFERENCE.sub("\ufffd", page)), _PAGE_END]:
+        tag = tag.lower()
+        if nesting and (tag in _INLINE or tag in ("", "br")):
+            nesting += (tag == muted_tag) * (-1 if closing else 1)
+        elif attributes and not closing and tag in _INLINE and tag not in ("img", "wbr") and _is_muted(attributes):
+            muted_tag, nesting = tag, 1
+        else:
+            nesting = 0
+            yield closing, tag, attributes, text
+
+
+def _is_muted(attributes: str) -> bool:
+    traits = _traits(attributes)
+    return not attributes.endswith("/") and (traits.is_hidden or not _ADVERT_WORDS.isdisjoint(traits.names))
+
+
+def _traits(attributes: str) -> _Traits:
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names = []
+    for name in " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split():
+        names += takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name)))
+    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    compounds = _FURNITURE_WORDS.intersection(map("".join, pairwise(names)))
+    return _Traits((*names, *sorted(compounds)), values.get("role", "").lower(), is_hidden)
+
+
+def _implicitly_closed(path: TagPath, tag: str, open_tags: Counter) -> TagPath:
     while path.tag == "p" or path.tag in _ENDS.get(tag, ()):
         path = _closed(path, path.tag, open_tags)
-    if tag in _EMPTY or tag in _OPTIONAL_WRAPPERS or attributes.endswith("/"):
-        return path
-    open_tags[tag] += 1
-    return path.child(tag, attributes)
+    return path
 
 
 def _closed(path: TagPath, tag: str, open_tags: Counter) -> TagPath:

@@ -7,9 +7,10 @@ quotes borrow from the paragraphs beside them, and the paths above a threshold a
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import cache
+from itertools import chain, islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,10 +22,17 @@ from tillhouse.llm.text import map_texts
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؛؟।]")
 # Paths that differ in these elements lie in different regions of a page.
 _REGIONS = {"div", "article", "main", "td"}
-# What is left of a score for each region boundary, for text outside a declared article, and within furniture.
+# What is left of a score for each region boundary, for text outside a declared article, within furniture,
+# and in a thread of posts that nothing but their shape marks as comments.
 _ACROSS_REGION = 0.55
 _OUTSIDE_ARTICLE = 0.01
 _IN_FURNITURE = 0.001
+_IN_THREAD = 0.002
+# A thread is several like elements that each begin with a byline: a few words that are no heading and no sentence.
+_POST_TAGS = {"div", "li", "article", "section"}
+_LEAST_POSTS = 3
+_LONGEST_BYLINE = 60
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
 # A Gaussian over the three blocks on either side.
 _KERNEL = {distance: math.exp(-(distance**2) / 8) for distance in range(-3, 4)}
 _UNRELATED_STEPS = 16
@@ -50,7 +58,9 @@ def content_blocks(page: Sequence[Block], threshold: float) -> list[Block]:
     by_path = defaultdict(list)
     for block in page:
         by_path[block.path].append(block)
-    fused = {path: _fused_ratios(nodes) * _prior(path) for path, nodes in by_path.items()}
+    posts = _post_paths(page)
+    priors = {path: _prior(path, posts) for path in by_path}
+    fused = {path: _fused_ratios(nodes) * priors[path] for path, nodes in by_path.items()}
     best = max(fused, key=fused.get, default=None)
     if best is None or not fused[best] or (best.furniture and not best.in_article and len(by_path[best]) < 3):
         return []
@@ -61,7 +71,7 @@ def content_blocks(page: Sequence[Block], threshold: float) -> list[Block]:
     for place, (path, *_) in enumerate(nodes):
         around = ((nodes[place + gap].path, weight) for gap, weight in _KERNEL.items() if 0 <= place + gap < len(nodes))
         borrowed = max(weight * kinship(path, other) * fused[other] for other, weight in around)
-        smoothed[path] = max(smoothed[path], borrowed * kinship(path, best) * min(_prior(path) / _prior(best), 1))
+        smoothed[path] = max(smoothed[path], borrowed * kinship(path, best) * min(priors[path] / priors[best], 1))
     return [block for block in nodes if smoothed[block.path] >= threshold * fused[best]]
 
 
@@ -74,8 +84,23 @@ def _fused_ratios(nodes: Sequence[Block]) -> float:
     return math.prod([text, text / len(nodes), marks, marks / len(nodes)]) ** 0.25
 
 
-def _prior(path: TagPath) -> float:
-    return (1 if path.in_article else _OUTSIDE_ARTICLE) * (_IN_FURNITURE if path.furniture else 1)
+def _post_paths(page: Sequence[Block]) -> set[TagPath]:
+    """The paths of the posts of threads. What an article element holds is the author's, whatever its shape."""
+    bylines = Counter()
+    for block, following in pairwise(page):
+        is_sentence = len(block.text) > _LONGEST_BYLINE or block.text[-1] in ".!?。！？"
+        if not is_sentence and block.path.tag not in _HEADINGS:
+            # A list item's own text above a nested list is an outline, not a byline.
+            begun = islice(chain([block.path], block.path.ancestors()), block.path.tag == "li", block.opens)
+            bylines.update(path for path in begun if path.depth <= following.path.depth - following.opens)
+    repeated = (path for path, count in bylines.items() if count == path.elements >= _LEAST_POSTS)
+    return {path for path in repeated if path.tag in _POST_TAGS and not path.parent.in_story}
+
+
+def _prior(path: TagPath, posts: set[TagPath]) -> float:
+    in_thread = path in posts or not posts.isdisjoint(islice(path.ancestors(), _UNRELATED_STEPS))
+    declared = (1 if path.in_article else _OUTSIDE_ARTICLE) * _IN_FURNITURE**path.furniture_depth
+    return declared * (_IN_THREAD if in_thread else 1)
 
 
 def _kinship(one: TagPath, other: TagPath) -> float:
