@@ -54,6 +54,15 @@ def test_links_and_clusters_agree_with_brute_force(spark_at_scale):
     assert_same_rows(embedding_duplicates(with_clashing_columns(given), reach=2, block_rows=32).collect(), expected)
 
 
+def test_a_chain_through_many_filters_counts_each_link_once(spark):
+    angles = np.arange(40) * 0.12
+    plane, _ = np.linalg.qr(np.random.default_rng(3).normal(size=(64, 2)))
+    arc = np.column_stack([np.cos(angles), np.sin(angles)]) @ plane.T
+    given = table(spark, [(n, vector, 0) for n, vector in enumerate(arc.tolist())], VECTOR)
+    expected = [(n, 1 if n in (0, 39) else 2, 0, n == 0) for n in range(40)]
+    assert_same_rows(embedding_duplicates(given).collect(), expected)
+
+
 def test_repeated_rows_null_ids_and_extreme_magnitudes(spark):
     rows = [(1, [1e200, 2e200], 0), (1, [1e200, 2e200], 0), (2, [1e-200, 2e-200], 0), (None, [1.0, 2.0], 0)]
     expected = [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True)]

@@ -1,8 +1,9 @@
 """Clusters of nearly parallel vectors: decode each to its spherical-cap filters, join on the filters, verify.
 
-Equal vectors are handled once. Only ids are shuffled to find the filters that several vectors share. The vectors
-of such a filter are compared in bounded tiles, and a tile returns a count and a spanning link per vector, never
-its pairs. Counting every link of a dense cluster is quadratic arithmetic, but it spreads over many tasks.
+Only hashes are shuffled to find the filters that several vectors share, and only the vectors of such filters are
+fetched, equal ones once. Close vectors share many filters, so a filter is skipped if all its vectors already meet
+in one larger filter. The rest are compared in bounded tiles, and a tile returns a count and a spanning link per
+vector, never its pairs. Counting every link of a dense cluster is quadratic arithmetic, but it spreads over tasks.
 """
 
 from collections.abc import Iterator
@@ -13,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import from_lists, mix, ranges
+from tillhouse.llm.arrays import from_lists, ranges
 from tillhouse.llm.cap_filters import ProductCode
 from tillhouse.llm.clusters import clusters, least_connected
 from tillhouse.llm.tiles import Tile, deal_tiles, map_tiles
 from tillhouse.operators.joins import lookup
-from tillhouse.storage.scratch import materialize, scratch_space
+from tillhouse.storage.scratch import Scratch, materialize, scratch_space
 
 BLOCK_ROWS = 512
 _PRODUCTS_AT_ONCE = 1 << 17
@@ -42,18 +43,20 @@ def embedding_duplicates(
     keyed = rows.withColumn("content", F.when(_can_link(), _content_hash()))
     with scratch_space(embeddings.sparkSession) as scratch:
         keys = scratch.materialize(keyed.select("vec_id", "content"))
-        linkable = keys.dropna().distinct()
-        copies = linkable.groupBy("content").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-        vectors = keyed.select("content", F.xxhash64("label").alias("scope"), "embedding").where(_can_link())
-        distinct = vectors.dropDuplicates(["content"]).join(copies, "content")
-        decode = partial(_with_filters, ProductCode.sized_for(keys.count(), min_cosine, reach, seed))
-        decoded = scratch.materialize(distinct.mapInArrow(decode, f"{distinct.schema.toDDL()}, filters array<bigint>"))
-
+        equal = keys.dropna().distinct().groupBy("content")
+        copies = scratch.materialize(equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+        linkable = keyed.where(_can_link()).withColumn("handle", F.col("content.high"))
+        code = ProductCode.sized_for(keys.count(), min_cosine, reach, seed)
+        meetings = scratch.materialize(_meetings(_shared_filters(linkable, code, scratch)))
+
+        handles = scratch.materialize(meetings.select("handle").distinct())
+        fetched = lookup(linkable.select("handle", "content", "embedding"), handles, "handle", "left_semi")
+        members = fetched.dropDuplicates(["content"]).join(copies, "content").join(meetings, "handle")
         links = F.sum("links").alias("links")
-        found = scratch.materialize(_links_by_tile(decoded, min_cosine, block_rows).groupBy("id", "root").agg(links))
+        found = scratch.materialize(_links_by_tile(members, min_cosine, block_rows).groupBy("id", "root").agg(links))
         counts = found.groupBy("id").agg(links)
         by_content = (
-            decoded.join(counts, "id", "left")
+            copies.join(counts, "id", "left")
             .join(clusters(found.select("id", "root"), scratch), "id", "left")
             .select(
                 "content",
@@ -83,8 +86,32 @@ def _content_hash() -> Column:
     return F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")))
 
 
-def _with_filters(code: ProductCode, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append each vector's filters, hashed together with its label."""
+def _shared_filters(vectors: DataFrame, code: ProductCode, scratch: Scratch) -> DataFrame:
+    """For each ``handle``, those of its vector's ``filters`` that another row passes too, from the largest down."""
+    scoped = vectors.select("handle", F.xxhash64("label", F.size("embedding")).alias("scope"), "embedding")
+    decoded = scratch.materialize(scoped.mapInArrow(partial(_decode, code), "handle bigint, filters array<bigint>"))
+    postings = decoded.select("handle", F.explode("filters").alias("filter"))
+    sizes = scratch.materialize(postings.groupBy("filter").count().where(F.col("count") > 1))
+    ranked = F.sort_array(F.collect_set(F.struct("count", "filter")), asc=False)["filter"].alias("filters")
+    return scratch.materialize(lookup(postings, sizes, "filter", "inner").groupBy("handle").agg(ranked))
+
+
+def _meetings(shared: DataFrame) -> DataFrame:
+    """Each ``filter`` in which a ``handle`` may meet another for the first time, with its ``earlier`` filters.
+
+    A vector's home is its largest filter. Vectors with the same home have met there, and need no other filter.
+    """
+    places = shared.select("handle", "filters", F.posexplode("filters").alias("rank", "filter"))
+    home = F.col("filters")[0]
+    is_needed = (F.min(home) != F.max(home)) | (F.min("rank") == 0)
+    filters = places.groupBy("filter").agg(F.count("*").alias("n_active"), is_needed.alias("is_needed"))
+    needed = filters.where("is_needed AND n_active > 1").drop("is_needed")
+    earlier = F.slice("filters", 1, F.col("rank")).alias("earlier")
+    return lookup(places.select("handle", "filter", earlier), needed, "filter", "inner")
+
+
+def _decode(code: ProductCode, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's filters, combined with its scope so that only those of one label and length are equal."""
     code_words = lru_cache(4)(code.code_words)
     step = max(1, _PRODUCTS_AT_ONCE // code.words)
     for batch in batches:
@@ -95,19 +122,14 @@ def _with_filters(code: ProductCode, batches: Iterator[pa.RecordBatch]) -> Itera
                 vectors = _scaled(from_lists(part["embedding"])[0].reshape(len(part), length))
                 units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
                 filters, offsets = code.decode(units, code_words(length))
-                keys = mix(filters).view(np.int64) ^ np.repeat(part["scope"].to_numpy(), np.diff(offsets))
-                yield part.append_column("filters", pa.ListArray.from_arrays(offsets, keys))
+                keys = filters ^ np.repeat(part["scope"].to_numpy(), np.diff(offsets))
+                yield pa.record_batch({"handle": part["handle"], "filters": pa.ListArray.from_arrays(offsets, keys)})
 
 
-def _links_by_tile(decoded: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+def _links_by_tile(members: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     bucket = ["filter", "dimensions"]
-    postings = decoded.select("content", F.size("embedding").alias("dimensions"), F.explode("filters").alias("filter"))
-    shared = postings.groupBy(*bucket).agg(F.count("*").alias("n_active")).where("n_active > 1")
-    members = (
-        lookup(postings, shared, bucket, "inner")
-        .join(decoded, "content")
-        .drop("content", "scope")
-        .withColumns({"is_active": F.lit(True), "n_passive": F.lit(0)})
+    members = members.drop("handle", "content").withColumns(
+        {"dimensions": F.size("embedding"), "is_active": F.lit(True), "n_passive": F.lit(0)}
     )
     verify = partial(_verify, min_cosine)
     return map_tiles(deal_tiles(members, block_rows), bucket, verify, "id bigint, root bigint, links bigint")
@@ -115,9 +137,9 @@ def _links_by_tile(decoded: DataFrame, min_cosine: float, block_rows: int) -> Da
 
 def _verify(min_cosine: float, batch: pa.RecordBatch, tiles: list[Tile]) -> Iterator[pa.RecordBatch]:
     """For each linked vector of each tile: the rows it links with there, and one vector of its local cluster."""
-    ids, copies, buckets = (batch[name].to_numpy() for name in ("id", "copies", "filter"))
+    ids, copies = (batch[name].to_numpy() for name in ("id", "copies"))
     values, offsets = from_lists(batch["embedding"])
-    filters = from_lists(batch["filters"])
+    earlier = from_lists(batch["earlier"])
     links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
     for rows, columns in tiles:
         tile = slice(rows.start, columns.stop)
@@ -127,7 +149,7 @@ def _verify(min_cosine: float, batch: pa.RecordBatch, tiles: list[Tile]) -> Iter
         left, right = np.nonzero(np.triu(near, 1) if rows == columns else near)
         if len(left):
             right += first_column
-            is_own = ~_share_lesser_filter(*filters, left + tile.start, right + tile.start, buckets[tile.start])
+            is_own = ~_have_met(*earlier, left + tile.start, right + tile.start)
             left, right = left[is_own], right[is_own]
             np.add.at(links[tile], np.concatenate([left, right]), copies[tile][np.concatenate([right, left])])
             roots[tile] = tile.start + least_connected(size, left, right)
@@ -145,14 +167,11 @@ def _cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return rows @ columns.T / np.sqrt(np.outer(np.square(rows).sum(axis=1), np.square(columns).sum(axis=1)))
 
 
-def _share_lesser_filter(
-    filters: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray, own: int
-) -> np.ndarray:
-    """A pair counts only under the least filter that it shares, and so exactly once."""
+def _have_met(earlier: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each pair shares an earlier filter. It counts only under the first one, and so exactly once."""
     members, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
     counts = offsets[members + 1] - offsets[members]
-    listed, owners = filters[ranges(offsets[members], counts)], np.repeat(np.arange(len(members)), counts)
-    lesser, places = np.unique(listed[listed < own], return_inverse=True)
-    passes = np.zeros((len(members), len(lesser)), np.float32)
-    passes[owners[listed < own], places] = 1
+    filters, places = np.unique(earlier[ranges(offsets[members], counts)], return_inverse=True)
+    passes = np.zeros((len(members), len(filters)), np.float32)
+    passes[np.repeat(np.arange(len(members)), counts), places] = 1
     return (passes @ passes.T)[numbers[: len(left)], numbers[len(left) :]] > 0
