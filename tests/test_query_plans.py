@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import plan_of
 from tillhouse.analytics import queries as analytics
+from tillhouse.analytics.baskets import Baskets
 from tillhouse.entities import CARTS, USERS
 from tillhouse.plans import reports
 from tillhouse.plans.queries import extraction, transformation
@@ -48,3 +50,22 @@ def test_top_products_are_cut_down_before_they_meet_by_category(spark_at_scale,
 )
 def test_global_orders_use_no_single_partition_and_no_nested_loop(spark_at_scale, shop_data, query):
     assert not re.search("SinglePartition|NestedLoop|Cartesian", plan_of(query(spark_at_scale, shop_data)))
+
+
+def shuffled_columns(rows):
+    """The columns of each shuffle that the plan still has to run, which leaves out those that filled a cache."""
+    pending, shuffles = [rows._jdf.queryExecution().executedPlan().initialPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            shuffles.append(list(node.schema().fieldNames()))
+    return shuffles
+
+
+@pytest.mark.parametrize(("session", "shuffles"), [("spark", 0), ("spark_at_scale", 1)])
+def test_a_ranking_step_never_shuffles_the_memberships_to_meet_the_scores(request, shop_data, session, shuffles):
+    dataset = Dataset(request.getfixturevalue(session), shop_data)
+    scores = dataset.products.select("product_id", F.col("price").alias("value"))
+    with Baskets(dataset.lines, block_size=100_000).neighbour_sums(like=scores) as inflows:
+        assert sum("cart_id" in columns for columns in shuffled_columns(inflows(scores))) == shuffles

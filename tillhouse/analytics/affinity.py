@@ -73,15 +73,15 @@ def frequent_sets(baskets: Baskets, max_size: int = 4, min_carts: int = 5, one_i
 def copurchase_rank(baskets: Baskets, iterations: int = 10) -> DataFrame:
     """Weighted PageRank over the products bought with another, where a link weighs the carts that hold both."""
     with scratch_space(baskets.members.sparkSession) as scratch:
-        everything = baskets.products_in_at_least(1).withColumn("value", F.lit(1))
-        weighed = _sum_over_neighbours(baskets, everything).withColumnRenamed("inflow", "weight")
-        products = scratch.materialize(weighed.where(F.col("weight") > 0).select("product_id", "carts", "weight"))
-        even_share = 1 / max(products.count(), 1)
-        ranked = products.withColumn("score", F.lit(even_share))
-        for _ in range(iterations):
-            flows = _sum_over_neighbours(baskets, ranked.withColumn("value", F.col("score") / F.col("weight")))
-            score = (1 - DAMPING) * even_share + DAMPING * F.col("inflow")
-            ranked = scratch.materialize(flows.select(*products.columns, score.alias("score")))
+        ones = scratch.materialize(baskets.members.select("product_id").distinct().withColumn("value", F.lit(1)))
+        with baskets.neighbour_sums(like=ones) as inflows:
+            weights = scratch.materialize(inflows(ones).withColumnRenamed("inflow", "weight"))
+            even_share = 1 / max(weights.count(), 1)
+            ranked = weights.withColumn("score", F.lit(even_share))
+            score = ((1 - DAMPING) * even_share + DAMPING * F.col("inflow")).alias("score")
+            for _ in range(iterations):
+                flows = inflows(ranked.withColumn("value", F.col("score") / F.col("weight")))
+                ranked = scratch.materialize(flows.join(weights, "product_id").select(*weights.columns, score))
         return materialize(neighbour_counts(baskets).join(ranked.select("product_id", "score"), "product_id"))
 
 
@@ -157,9 +157,3 @@ def _extend_prefixes(rows: DataFrame) -> DataFrame:
         F.slice("tail", F.col("index") + 2, F.size("tail")).alias("tail"),
         "carts",
     )
-
-
-def _sum_over_neighbours(baskets: Baskets, products: DataFrame) -> DataFrame:
-    """Add ``inflow``: the sum of the other products' ``value``, once for each basket shared with them."""
-    summed = products.join(baskets.sum_over_baskets(products), "product_id")
-    return summed.withColumn("inflow", F.col("basket_sum") - F.col("carts") * F.col("value"))

@@ -5,17 +5,21 @@ a cart. The analyses list the pairs of *wide* baskets only as far as they cannot
 what they do list is spread over tasks.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import HotKeys
+from tillhouse.operators.joins import HotKeys, cached_by, fits_broadcast
 from tillhouse.storage.scratch import materialize
 
 # A basket with more products than this is wide. Pairs are counted between blocks of about this size.
 BLOCK_SIZE = 512
 
+type OfValues = Callable[[DataFrame], DataFrame]
+
 
 class Baskets:
     """The distinct (cart_id, product_id) of some lines, stored once for the several passes that analyses make."""
@@ -50,20 +54,39 @@ class Baskets:
             .agg(F.sum("carts").alias("carts"))
         )
 
-    def sum_over_baskets(self, values: DataFrame) -> DataFrame:
-        """For each product, the ``basket_sum`` of ``value`` over all members of all its baskets, itself included.
+    @contextmanager
+    def neighbour_sums(self, like: DataFrame) -> Iterator[OfValues]:
+        """A function from products' ``value`` to their ``inflow``: the others' values, once per shared basket.
 
-        This multiplies the co-purchase matrix by a vector in time linear in the lines, without building it.
+        It multiplies the co-purchase matrix by a vector in time linear in the lines, without building it. Baskets
+        of one product are left out, and the rest are laid out once for many tables of the size of ``like``.
         """
-        values = values.select("product_id", "value")
         narrow, wide = self.members_by_width
-        basket_sum = F.sum("value").over(Window.partitionBy("cart_id"))
-        shared = self.by_product.join(narrow, values, "left").withColumn("value", basket_sum)
-        if wide is not None:
-            # A window would put a wide basket into one task, so its sum is taken apart and joined back.
-            sums = self.by_product.join(wide, values, "left").groupBy("cart_id").agg(F.sum("value").alias("value"))
-            shared = shared.unionByName(self.by_cart.join(wide, sums, "left"))
-        return shared.groupBy("product_id").agg(F.sum("value").alias("basket_sum"))
+        basket = Window.partitionBy("cart_id")
+        in_company = narrow.withColumn("size", F.count("*").over(basket)).where("size > 1").drop("size")
+        wide_join = nullcontext() if wide is None else self.by_product.repeated_join(wide, "left")
+        with self._with_values(in_company, like) as of_narrow, wide_join as of_wide:
+
+            def inflows(values: DataFrame) -> DataFrame:
+                values = values.select("product_id", "value")
+                summed = of_narrow(values).withColumn("total", F.sum("value").over(basket))
+                if of_wide:
+                    # A window would put a wide basket into one task, so its sum is taken apart and joined back.
+                    totals = of_wide(values).groupBy("cart_id").agg(F.sum("value").alias("total"))
+                    summed = summed.unionByName(self.by_cart.join(of_wide(values), totals, "left"))
+                return summed.groupBy("product_id").agg(F.sum(F.col("total") - F.col("value")).alias("inflow"))
+
+            yield inflows
+
+    @contextmanager
+    def _with_values(self, narrow: DataFrame, like: DataFrame) -> Iterator[OfValues]:
+        """Members stay with their basket if the values can be broadcast to them, and else with their product."""
+        if fits_broadcast(like):
+            with cached_by(narrow, "cart_id") as members:
+                yield lambda values: self.by_product.join(members, values, "left")
+        else:
+            with self.by_product.repeated_join(narrow, "left") as join:
+                yield join
 
     def _meetings(self, members: DataFrame) -> DataFrame:
         """Lists of members, ``ones`` and ``others``, that meet in so many ``carts``. Equal baskets share a row.

@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key, such as the walk-in account or a best seller, holds much of a table."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -44,8 +46,17 @@ class HotKeys:
         if self._is_small or fits_broadcast(other) or self._salts is None:
             return rows.join(other, self._keys, how)
         # The input partition tells even exact copies apart, and it is the same when a task is retried.
-        dealt = rows.withColumn(_SALT, F.spark_partition_id() % self._salts)
-        copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return self._salted_join(rows.withColumn(_SALT, F.spark_partition_id() % self._salts), other, self._salts, how)
+
+    @contextmanager
+    def repeated_join(self, rows: DataFrame, how: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """:meth:`join` for distinct ``rows`` that meet many tables in turn. They are shuffled for the first only."""
+        salts = F.lit(1) if self._salts is None else self._salts
+        with cached_by(rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts)), *self._keys, _SALT) as dealt:
+            yield lambda other: self._salted_join(dealt, other, salts, how)
+
+    def _salted_join(self, dealt: DataFrame, other: DataFrame, salts: Column, how: str) -> DataFrame:
+        copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copied, [*self._keys, _SALT], how).drop(_SALT)
 
     @cached_property
@@ -66,6 +77,21 @@ class HotKeys:
         return F.when(key.isin(list(salts)), by_key[key]).otherwise(1)
 
 
+@contextmanager
+def cached_by(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """The rows partitioned and sorted once, so that no join or window on these keys shuffles them again.
+
+    The cache keeps its lineage, so what a lost executor held is computed anew.
+    """
+    cached = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # Later plans can rely on the partitioning only once the cache is filled.
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """A single skew-proof join; see :meth:`HotKeys.join`. The key columns of ``rows`` may be read twice."""
     keys = [on] if isinstance(on, str) else on
