@@ -21,7 +21,7 @@ from tillhouse.errors import AmbiguousMerge
 from tillhouse.functions.money import exact
 from tillhouse.functions.times import utc_now
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import add_totals, negated
+from tillhouse.operators.merge import add_totals, negated, replace_groups
 from tillhouse.plans import reports
 from tillhouse.plans.load import merge_into, report_refusal
 from tillhouse.plans.reports import CART_DETAILS, CATEGORY_SUMMARY, USER_SUMMARY, Revenue
@@ -108,6 +108,28 @@ def apply_to_category_summary(
     catch_up_category_summary(warehouse, refreshed_at)
 
 
+def catch_up_cart_details(warehouse: Warehouse) -> None:
+    """Bring the cart report up to the stored lines. A rebuild lays it out in ranges of cart ids."""
+    report, carts = warehouse.table(CART_DETAILS.name), warehouse.target(CARTS)
+
+    def rebuild() -> None:
+        report.replace(in_key_ranges(reports.detail_rows(carts.read()), CARTS.key, carts.size()))
+
+    _follow(report, carts, rebuild, extend=report.append)
+
+
+def apply_to_cart_details(warehouse: Warehouse, staged_lines: DataFrame) -> None:
+    """Merge staged cart lines, and rewrite only those parts of the cart report that hold one of their carts."""
+    catch_up_cart_details(warehouse)
+    if staged_lines.isEmpty():
+        return
+    report, carts = warehouse.table(CART_DETAILS.name), warehouse.target(CARTS)
+    merge_into(carts, CARTS, staged_lines)
+    staged_rows = reports.detail_rows(staged_lines)
+    report.merge(staged_rows.select(CARTS.key), lambda rows: replace_groups(rows, staged_rows, CARTS.key))
+    _mark_current(report, carts)
+
+
 def _current_totals(warehouse: Warehouse, per: Entity, revenue: Revenue) -> Table:
     """The table of line totals per user or per product, brought up to date."""
     totals, carts = warehouse.table(f"{revenue}_totals_of_{per.name}"), warehouse.target(CARTS)

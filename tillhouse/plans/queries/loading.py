@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CARTS, ENTITIES, PRODUCTS, USERS, Entity, stack_entities
 from tillhouse.errors import AmbiguousMerge
 from tillhouse.functions.times import utc_now
-from tillhouse.plans import backlog, load, lookback
+from tillhouse.plans import backlog, load, lookback, repair
 from tillhouse.session import side_by_side
 from tillhouse.sources.dataset import Dataset
 from tillhouse.warehouse.database import trial_warehouse
@@ -109,6 +109,13 @@ def backlog_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_entities(dict(zip(ENTITIES, histories, strict=True)).get)
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove rows loaded twice, backfill missing users and products, rebuild the reports, and list what changed."""
+    dataset = Dataset(spark, data_dir)
+    landed = {entity: dataset.landed(entity) for entity in (USERS, PRODUCTS)}
+    return repair.repair(trial_warehouse(dataset, *ENTITIES), landed)
+
+
 def _staged_batches(dataset: Dataset) -> dict[Entity, DataFrame]:
     return {entity: dataset.staged(entity) for entity in ENTITIES}
 

@@ -1,4 +1,4 @@
-"""Rebuilding the three reports, and keeping the two summaries current."""
+"""Rebuilding the three reports, and keeping them current."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,3 +82,12 @@ def category_summary_incremental(spark: SparkSession, data_dir: str) -> DataFram
         "total_items_sold",
         F.zeroifnull("previous_sales").alias("previous_sales"),
     )
+
+
+def cart_details_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cart report, swap in the staged carts without rebuilding it, and return it by cart and product."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = trial_warehouse(dataset, CARTS)
+    incremental_reports.catch_up_cart_details(warehouse)
+    incremental_reports.apply_to_cart_details(warehouse, dataset.staged(CARTS))
+    return reports.CART_DETAILS.read(warehouse)

@@ -99,6 +99,11 @@ def summarize_categories(products: DataFrame, product_totals: DataFrame, refresh
     )
 
 
+def detail_rows(lines: DataFrame) -> DataFrame:
+    """Cart lines as the cart report shows them."""
+    return lines.drop("load_timestamp")
+
+
 def refresh_user_summary(warehouse: Warehouse, revenue: Revenue = Revenue.CART) -> None:
     """Replace the report of spending per user."""
     write_user_summary(warehouse, line_totals(warehouse.target(CARTS).read(), "user_id", revenue))
@@ -121,7 +126,7 @@ def refresh_category_summary(
 
 def refresh_cart_details(warehouse: Warehouse) -> None:
     """Replace the report of all cart lines."""
-    CART_DETAILS.replace(warehouse, warehouse.target(CARTS).read().drop("load_timestamp"))
+    CART_DETAILS.replace(warehouse, detail_rows(warehouse.target(CARTS).read()))
 
 
 def refresh_all(warehouse: Warehouse, revenue: Revenue = Revenue.CART, refreshed_at: datetime | None = None) -> None:

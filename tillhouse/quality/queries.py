@@ -5,12 +5,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, PRODUCTS, USERS, stack_entities
+from tillhouse.entities import CARTS, ENTITIES, PRODUCTS, USERS, stack_entities
 from tillhouse.quality import changes, consistency, monitoring, required_fields
+from tillhouse.quality.drift import distribution_drift
 from tillhouse.quality.profile import profile_columns
 from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.scratch import new_folder
 
+# The columns whose distribution should stay much the same from one batch to the next.
+WATCHED_COLUMNS = {
+    USERS: ("gender", "age", "city"),
+    PRODUCTS: ("category", "brand", "price"),
+    CARTS: ("quantity", "price", "total_cart_value"),
+}
+
 
 def required_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed records lack each required field, per entity and run, and which batches are complete."""
@@ -34,6 +42,14 @@ def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_entities(lambda entity: changes.preview_merge(dataset.staged(entity), dataset.stored(entity), entity))
 
 
+def staged_batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the staged batches' values and nulls have moved from the stored tables', to look at before the merge."""
+    dataset = Dataset(spark, data_dir)
+    return stack_entities(
+        lambda entity: distribution_drift(dataset.stored(entity), dataset.staged(entity), WATCHED_COLUMNS[entity])
+    )
+
+
 def watermark_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late and edited records that loading by id watermark will never bring in."""
     dataset = Dataset(spark, data_dir)
