@@ -1,5 +1,6 @@
 from random import Random
 
+from tests.builders import plan_of
 from tests.llm.samples import ODD_TEXTS, prose, table, with_clashing_columns
 from tillhouse.llm import queries
 from tillhouse.llm.quotations import link_quotations
@@ -50,6 +51,21 @@ def test_odd_messages_each_get_a_place(spark):
     assert link_quotations(table(spark, [], MESSAGE)).count() == 0
 
 
+def test_tasks_and_distributed_joins_link_alike(spark_at_scale):
+    random = Random(2)
+
+    def message():
+        return "\n".join(">" * random.randrange(4) + prose(n, 1 + n % 4) for n in random.sample(range(12), 4))
+
+    rows = [(random.choice([None, 1, 2]), random.choice([None, *range(25)]), "user", message()) for _ in range(150)]
+    rows += [(3, turn, "user", text) for turn, text in enumerate(THREAD)] * 3
+    rows += [(4, turn, None, text) for turn, text in enumerate(ODD_TEXTS)] + [(5, 0, "user", "Alone.")]
+    messages = table(spark_at_scale, rows, MESSAGE)
+    in_tasks, by_joins = link_quotations(messages), link_quotations(messages, task_bytes=1000)
+    assert plan_of(in_tasks).count(") Exchange") == 1
+    assert sorted(in_tasks.collect(), key=repr) == sorted(by_joins.collect(), key=repr)
+
+
 def test_short_and_long_conversations_are_both_read_depth_first(spark):
     random, rows, expected = Random(1), [], []
 

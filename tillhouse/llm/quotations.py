@@ -2,28 +2,37 @@
 
 The lines and sentences of every quote level are normalised and hashed, and so are those that each message wrote
 itself. An as-of join finds the latest earlier writer of each quoted passage, so a passage that everyone writes
-costs no more than any other. Texts take no part in that; they are shuffled once, at the end.
+costs no more than any other. Quotes never leave the task that reads them, except as hashes.
+
+An ordinary conversation is shuffled once and joined inside one task. One that is too large for that gets the
+same result from distributed joins.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.reply_order import TASK_MESSAGES, reading_order
+from tillhouse.llm.arrays import begins_run, from_lists, offsets_of, owners_of
+from tillhouse.llm.quote_levels import own_words, passages, quoted_passages
+from tillhouse.llm.reply_order import TASK_MESSAGES, reading_order, tree_places
 from tillhouse.llm.text import readable
+from tillhouse.llm.tiles import whole_groups
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import as_of_join, running_totals
 from tillhouse.storage.scratch import materialize, scratch_space
 
-# Only a line feed ends a line. A quoted line begins with one ">" for each level.
-_MARKERS = r"^[ \t]*+>[> \t]*+"
-_QUOTED_LINE = rf"(?md){_MARKERS}.*+"
-# A line such as "On Monday, Kim wrote:" belongs to the quote that follows it.
-_ATTRIBUTION = r"(?md)^(?=.*:[ \t\r]*+\n\s*+>).*\b(?:wrote|writes|said|schrieb|a écrit|escribi).*+\n"
-_SENTENCE_END = r"(?<=[.!?])\s++|(?<=[。！？])"
+# A conversation of up to this size is linked inside one task. A message counts for its text and a fixed overhead.
+TASK_BYTES = 8 << 20
+_MESSAGE_OVERHEAD = 128
 _MESSAGE = ("conv_id", "turn", "role", "text")
+_LINKS = ("parent_turn", "linked_by_quote", "position", "depth", "quote_levels", "quoted_turns")
 
 
-def link_quotations(messages: DataFrame, task_messages: int = TASK_MESSAGES) -> DataFrame:
+def link_quotations(messages: DataFrame, task_messages: int = TASK_MESSAGES, task_bytes: int = TASK_BYTES) -> DataFrame:
     """One row per distinct message, from ``conv_id``, ``turn``, ``role`` and ``text``; other columns are not read.
 
     - ``text`` is what the message wrote itself, without quotes and their attribution lines. Null becomes empty.
@@ -34,18 +43,83 @@ def link_quotations(messages: DataFrame, task_messages: int = TASK_MESSAGES) ->
     - ``quoted_turns`` names the writer of each traceable quote level, outermost first, out of ``quote_levels``.
 
     Null turns come last, and messages that share a turn are ordered by a hash of their content. Messages with a
-    null ``conv_id`` form one conversation. Texts and conversations may be of any length.
+    null ``conv_id`` form one conversation. Texts and conversations may be of any length: ``task_bytes`` and
+    ``task_messages`` bound what one task links and orders, and do not change the result.
     """
-    digest = F.unhex(F.md5(F.to_json(F.struct(*_MESSAGE)))).alias("digest")
-    texts = messages.select(digest, "conv_id", "turn", "role", readable("text").alias("text"))
-    hashed = texts.select(
-        "digest",
-        F.struct("conv_id").alias("scope"),
-        "turn",
-        _passages(own_words("text"))["passage"].alias("written"),
-        _quoted_passages("text").alias("quoted"),
+    rows = messages.select(*_MESSAGE, F.struct("conv_id").alias("scope"))
+    size = F.sum(F.zeroifnull(F.octet_length("text")).cast("bigint") + _MESSAGE_OVERHEAD)
+    large = materialize(rows.groupBy("scope").agg(size.alias("size")).where(F.col("size") > task_bytes).drop("size"))
+    if large.isEmpty():
+        return _link_in_tasks(_parsed(rows))
+    ordinary, oversized = (_parsed(lookup(rows, large, "scope", how)) for how in ("left_anti", "left_semi"))
+    return _link_in_tasks(ordinary).unionByName(_link_by_joins(oversized, task_messages))
+
+
+def _parsed(rows: DataFrame) -> DataFrame:
+    """Each message's ``digest``, its own ``text``, the passages ``written`` there, and those ``quoted`` by level."""
+    digest = F.unhex(F.md5(F.to_json(F.struct(*_MESSAGE))))
+    return (
+        rows.withColumns({"digest": digest, "text": readable("text")})
+        .withColumns({"quoted": quoted_passages("text"), "text": own_words("text")})
+        .withColumn("written", passages(F.col("text"))["passage"])
+    )
+
+
+def _link_in_tasks(parsed: DataFrame) -> DataFrame:
+    turn = parsed.schema["turn"].dataType.simpleString()
+    types = (turn, "boolean", "bigint", "bigint", "int", f"array<{turn}>")
+    schema = [parsed.select(*_MESSAGE).schema.toNullable().toDDL(), *map(" ".join, zip(_LINKS, types, strict=True))]
+    return (
+        parsed.drop("scope")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "digest")
+        .withColumn("conversation", F.xxhash64("conv_id"))
+        .mapInArrow(_link_batches, ", ".join(schema))
     )
-    with scratch_space(messages.sparkSession) as scratch:
+
+
+def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link whole conversations, whose messages are in order and are known by their row numbers."""
+    for with_repeats, _ in whole_groups(batches, ["conversation"]):
+        batch = with_repeats.filter(begins_run(with_repeats["digest"].to_numpy(zero_copy_only=False)))
+        quoters, sources = _trace_levels(batch)
+        traced = np.bincount(quoters, minlength=len(batch))
+        is_first, parents = begins_run(batch["conversation"].to_numpy()), np.arange(len(batch)) - 1
+        parents[traced > 0] = sources[begins_run(quoters)]
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in _MESSAGE},
+                "parent_turn": batch["turn"].take(pa.array(parents, mask=is_first)),
+                "linked_by_quote": traced > 0,
+                **tree_places(len(batch), np.flatnonzero(~is_first), parents[~is_first]),
+                "quote_levels": batch["quoted"].value_lengths(),
+                "quoted_turns": pa.ListArray.from_arrays(offsets_of(traced), batch["turn"].take(sources)),
+            }
+        )
+
+
+def _trace_levels(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For every traceable quote level in order, the row that quotes it and the row that wrote most of it."""
+    conversations, levels = batch["conversation"].to_numpy(), batch["quoted"].flatten()
+    quoters = np.repeat(np.arange(len(batch)), batch["quoted"].value_lengths())
+    written, offsets = from_lists(batch["written"])
+    originals = pd.DataFrame({"passage": written, "row": owners_of(offsets), "source": owners_of(offsets)})
+    quotes = pa.RecordBatch.from_struct_array(levels.flatten()).to_pandas()
+    quotes["level"] = np.repeat(np.arange(len(levels)), levels.value_lengths())
+    quotes["row"] = quoters[quotes["level"]]
+    for side in (quotes, originals):
+        side["key"] = side["passage"] ^ conversations[side["row"]]
+
+    traced = pd.merge_asof(quotes, originals, on="row", by="key", allow_exact_matches=False)
+    votes = traced.groupby(["level", "source"], as_index=False)["size"].sum()
+    winners = votes.sort_values(["level", "size", "source"]).drop_duplicates("level", keep="last")
+    return quoters[winners["level"]], winners["source"].to_numpy(np.int64)
+
+
+def _link_by_joins(parsed: DataFrame, task_messages: int) -> DataFrame:
+    """Link conversations of any size. Texts take no part in that; they are shuffled once, at the end."""
+    hashed = parsed.select("digest", "scope", "turn", "written", "quoted")
+    with scratch_space(parsed.sparkSession) as scratch:
         distinct = scratch.materialize(hashed.dropDuplicates(["digest"]))
         counted = running_totals(distinct, ["scope", F.asc_nulls_last("turn"), "digest"], {"message": F.lit(1)})
         numbered = scratch.materialize(counted.drop("message_overall"))
@@ -66,44 +140,8 @@ def link_quotations(messages: DataFrame, task_messages: int = TASK_MESSAGES) ->
         placed = lookup(replies, turns, "parent").join(reading_order(replies, scratch, task_messages), "message")
         threads = materialize(placed.withColumn("linked_by_quote", F.size("quoted_turns") > 0))
 
-    bodies = texts.withColumn("text", own_words("text")).dropDuplicates(["digest"])
-    links = ("parent_turn", "linked_by_quote", "position", "depth", "quote_levels", "quoted_turns")
-    return bodies.join(threads, "digest").select(*_MESSAGE, *links)
-
-
-def own_words(text: Column | str) -> Column:
-    """The text without its quoted lines and the lines that introduce them."""
-    unattributed = F.regexp_replace(text, _ATTRIBUTION, "")
-    return F.btrim(F.regexp_replace(unattributed, rf"{_QUOTED_LINE}\n?", ""), F.lit(" \t\r\n"))
-
-
-def _quoted_passages(text: Column | str) -> Column:
-    """For each quote level from the outermost on, the passages quoted at that level."""
-
-    def parsed(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _MARKERS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _MARKERS, "").alias("text"))
-
-    def by_level(lines: Column) -> Column:
-        def at(level: Column) -> Column:
-            return F.array_join(F.filter(lines, lambda line: line["level"] == level)["text"], "\n")
-
-        return F.transform(F.transform(F.array_sort(F.array_distinct(lines["level"])), at), _passages)
-
-    lines = F.transform(F.regexp_extract_all(text, F.lit(_QUOTED_LINE), 0), parsed)
-    # Wrapped in an array, the lines are parsed once however many levels there are.
-    return F.transform(F.array(lines), by_level)[0]
-
-
-def _passages(text: Column) -> Column:
-    """The hash and length of each line and each sentence, ignoring case, spacing and punctuation.
-
-    Lines match a quote that was cut down, and sentences one that was wrapped anew.
-    """
-    parts = F.array_union(F.split(text, "\n"), F.split(text, _SENTENCE_END))
-    normal = F.transform(parts, lambda part: F.lower(F.regexp_replace(part, r"[^\p{L}\p{N}]++", "")))
-    distinct = F.array_remove(F.array_distinct(normal), "")
-    return F.transform(distinct, lambda part: F.struct(F.xxhash64(part).alias("passage"), F.length(part).alias("size")))
+    bodies = parsed.select("digest", *_MESSAGE).dropDuplicates(["digest"])
+    return bodies.join(threads, "digest").select(*_MESSAGE, *_LINKS)
 
 
 def _quoted_sources(numbered: DataFrame) -> DataFrame:

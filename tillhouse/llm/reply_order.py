@@ -31,6 +31,18 @@ def reading_order(replies: DataFrame, scratch: Scratch, task_messages: int = TAS
     return _in_tasks(lookup(replies, long, "conversation", "left_anti")).unionByName(by_doubling)
 
 
+def tree_places(count: int, children: np.ndarray, parents: np.ndarray) -> dict[str, list[int]]:
+    """The ``position`` and ``depth`` of ``count`` nodes in their trees. Children rise, and follow their parents."""
+    links = list(zip(children.tolist(), parents.tolist(), strict=True))
+    sizes, placed, positions, depths = ([start] * count for start in (1, 1, 0, 0))
+    for child, parent in reversed(links):
+        sizes[parent] += sizes[child]
+    for child, parent in links:
+        positions[child], depths[child] = positions[parent] + placed[parent], depths[parent] + 1
+        placed[parent] += sizes[child]
+    return {"position": positions, "depth": depths}
+
+
 def _in_tasks(replies: DataFrame) -> DataFrame:
     together = replies.select("conversation", "message", "parent").repartition("conversation")
     return together.sortWithinPartitions("message").mapInArrow(_walk, "message bigint, position bigint, depth bigint")
@@ -40,14 +52,7 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, _ in whole_groups(batches, ["conversation"]):
         children = np.flatnonzero(batch["parent"].is_valid())
         parents = np.searchsorted(batch["message"].to_numpy(), batch["parent"].drop_null().to_numpy())
-        links = list(zip(children.tolist(), parents.tolist(), strict=True))
-        sizes, placed, positions, depths = ([start] * len(batch) for start in (1, 1, 0, 0))
-        for child, parent in reversed(links):
-            sizes[parent] += sizes[child]
-        for child, parent in links:
-            positions[child], depths[child] = positions[parent] + placed[parent], depths[parent] + 1
-            placed[parent] += sizes[child]
-        yield pa.record_batch({"message": batch["message"], "position": positions, "depth": depths})
+        yield pa.record_batch({"message": batch["message"], **tree_places(len(batch), children, parents)})
 
 
 def _by_doubling(replies: DataFrame, scratch: Scratch) -> DataFrame:
