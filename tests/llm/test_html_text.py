@@ -41,6 +41,7 @@ PAGES = {
         f'<div class="page has-sidebar"><div class="post tag-cookies">{BODY}</div></div><div>Weather: fine</div>',
         TEXT,
     ),
+    "generated names": (f'<div class="css-1ad3f">{BODY}</div><div class=ad2>{CHATTER}</div><div>Bye</div>', TEXT),
     "names in camel case": (f"<div>{BODY}<p id=sideBar>{CHATTER}<p class=userCommentText>{CHATTER}</div>", TEXT),
     "long comments in a form around everything": (
         f'<form><div>{BODY}</div><div class="comments">{f"<p>{CHATTER}" * 9}</div></form>',

@@ -43,7 +43,8 @@ _MARKUP = re.compile(
 )
 _PAGE_END = _MARKUP.findall("</html>")[0]
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A generated code such as "1ad3f" is one word, so that no part of it passes for "ad". Camel case parts words.
+_NAME_WORD = re.compile("(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z0-9]++|[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
