@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.samples import ODD_TEXTS, documents, prose, table, with_clashing_columns
 from tillhouse.llm import queries
 from tillhouse.llm.arrays import from_lists, mix
-from tillhouse.llm.bm25 import Bm25Index, corpus_statistics
+from tillhouse.llm.bm25 import SLOT_BITS, Bm25Index, corpus_statistics
 from tillhouse.llm.packing import DOCUMENT_WEIGHT, Packing, assemble_sequences, pack_documents
 from tillhouse.llm.tokenizer import BpeTokenizer
 
@@ -51,25 +51,30 @@ def test_another_kind_of_tokenizer_is_refused():
         BpeTokenizer(queries.tokenizer_file().with_name("word_bpe_49k.json"))
 
 
-def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
+@pytest.mark.parametrize(("vocabulary", "longest", "shard"), [(40, 30, 20), (3000, 400, 50)])
+def test_a_shard_scores_all_terms_by_bm25_with_the_statistics_of_the_whole_corpus(spark, vocabulary, longest, shard):
     random = Random(1)
-    corpus = [random.choices(range(40), k=random.randrange(30)) for _ in range(60)]
+    corpus = [random.choices(range(vocabulary), k=random.randrange(longest)) for _ in range(60)]
 
     def terms(column):
         words, offsets = from_lists(column)
         return mix(words), offsets
 
     rows = table(spark, [(words,) for words in corpus], "words array<bigint>")
-    index = Bm25Index(terms(pa.array(corpus[:20])), corpus_statistics(rows, lambda batch: [terms(batch["words"])]), 100)
+    index = Bm25Index(terms(pa.array(corpus[:shard])), corpus_statistics(rows, lambda batch: [terms(batch["words"])]))
     mean_length = np.mean([len(words) for words in corpus])
+    # Terms that are hashed to one slot share its document frequency.
+    slots = (mix(np.arange(vocabulary)) >> (64 - SLOT_BITS)).tolist()
+    frequencies = Counter(slots[term] for words in corpus for term in set(words))
 
     def weight(term, words):
-        holders, count = sum(term in other for other in corpus), words.count(term)
+        holders, count = frequencies[slots[term]], words.count(term)
         rarity = math.log(1 + (60 - holders + 0.5) / (holders + 0.5))
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(words) / mean_length))
 
-    expected = [sum(weight(term, words) for term in set(corpus[0])) for words in corpus[1:20]]
-    assert index.scores(0)[1:] == pytest.approx(expected, rel=2e-3)
+    for seed in range(shard):
+        expected = [sum(weight(term, words) for term in set(corpus[seed]) & set(words)) for words in corpus[:shard]]
+        assert np.delete(index.scores(seed), seed) == pytest.approx(np.delete(expected, seed), rel=2e-3)
 
 
 def test_every_id_of_every_row_lies_in_one_gapless_sequence(spark_at_scale, plain_ids):

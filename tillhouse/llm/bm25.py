@@ -16,6 +16,8 @@ K1, B = 1.2, 0.75
 
 # A posting is a term's hash with its low bits replaced by the document's number.
 _DOCUMENT_BITS = 20
+# A term is common if one document in this many holds it, so a dense row is at most that much longer than its list.
+_COMMON_ONE_IN = 16
 _SUMMED_SLICES = 64
 _COUNTERS = (1 << SLOT_BITS) + _SUMMED_SLICES
 
@@ -52,9 +54,12 @@ def corpus_statistics(docs: DataFrame, terms_of: Callable[[pa.RecordBatch], Iter
 
 
 class Bm25Index:
-    """The postings of one shard. A document is searched for by its ``query_terms`` heaviest terms."""
+    """The postings of one shard. A document is searched for by all its terms.
 
-    def __init__(self, terms: Terms, statistics: CorpusStatistics, query_terms: int):
+    The long postings lists of common terms are also kept as dense rows, which add up far faster than they scatter.
+    """
+
+    def __init__(self, terms: Terms, statistics: CorpusStatistics):
         hashes, offsets = terms
         postings, repeats = _postings(hashes, offsets)
         # A term of a single document can match no other.
@@ -62,23 +67,30 @@ class Bm25Index:
         shared = ~(begins & np.roll(begins, -1))
         postings, repeats, begins = postings[shared], repeats[shared], begins[shared]
 
-        self._size, self._query_terms = len(offsets) - 1, query_terms
+        self._size = len(offsets) - 1
         self._documents = (postings & ((1 << _DOCUMENT_BITS) - 1)).astype(np.min_scalar_type(self._size))
         damping = K1 * (1 - B + B * np.diff(offsets) / statistics.mean_length)
         self._weights = statistics.rarity[_slots(postings)] * repeats * (K1 + 1) / (repeats + damping[self._documents])
-        self._terms = np.cumsum(begins) - 1
-        self._term_offsets = np.append(np.flatnonzero(begins), len(postings))
-        self._by_document = np.argsort(self._documents, kind="stable")
+        self._starts = np.flatnonzero(begins)
+        self._holders = np.diff(self._starts, append=len(postings))
+        numbers = np.cumsum(begins) - 1
+        self._terms_by_document = numbers[np.argsort(self._documents, kind="stable")]
         self._document_offsets = offsets_of(np.bincount(self._documents, minlength=self._size))
 
+        self._is_common = self._holders * _COMMON_ONE_IN >= self._size
+        self._dense_row = np.cumsum(self._is_common) - 1
+        self._dense = np.zeros((self._is_common.sum(), self._size), np.float32)
+        common = self._is_common[numbers]
+        self._dense[self._dense_row[numbers[common]], self._documents[common]] = self._weights[common]
+
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document of the shard for the terms of document ``seed``."""
-        own = self._by_document[self._document_offsets[seed] : self._document_offsets[seed + 1]]
-        if len(own) > self._query_terms:
-            own = own[np.argpartition(self._weights[own], -self._query_terms)[-self._query_terms :]]
-        starts, ends = self._term_offsets[self._terms[own]], self._term_offsets[self._terms[own] + 1]
-        hits = ranges(starts, ends - starts)
-        return np.bincount(self._documents[hits], self._weights[hits], self._size).astype(np.float64, copy=False)
+        query = self._terms_by_document[self._document_offsets[seed] : self._document_offsets[seed + 1]]
+        is_common = self._is_common[query]
+        common, rare = query[is_common], query[~is_common]
+        hits = ranges(self._starts[rare], self._holders[rare])
+        scattered = np.bincount(self._documents[hits], self._weights[hits], self._size)
+        return scattered + self._dense[self._dense_row[common]].sum(axis=0)
 
 
 def _postings(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

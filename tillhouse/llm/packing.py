@@ -37,11 +37,10 @@ class Packing:
     window: int = 1024
     separator: int = 0
     shard_tokens: int = 2_000_000
-    query_terms: int = 48
 
     def __post_init__(self) -> None:
-        if not (0 < self.window <= self.shard_tokens <= 100_000_000 and self.query_terms > 0):
-            raise ValueError("a shard holds from one window to 100 million tokens, and a query one term or more")
+        if not 0 < self.window <= self.shard_tokens <= 100_000_000:
+            raise ValueError("a shard holds from one window to 100 million tokens")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | Path, packing: Packing = Packing()) -> DataFrame:
@@ -106,7 +105,7 @@ def _pack_shard(shard: pa.Table, spelling: Spelling, statistics: CorpusStatistic
     terms = np.concatenate(hashes), offsets_of(np.concatenate([np.diff(offsets) for offsets in word_offsets]))
     sizes = np.diff(from_binary(encoded, spelling.id_type)[1])
     identities = shard["doc_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-    order = _fill_windows(Bm25Index(terms, statistics, packing.query_terms), sizes.tolist(), identities, packing.window)
+    order = _fill_windows(Bm25Index(terms, statistics), sizes.tolist(), identities, packing.window)
 
     bounds = offsets_of(sizes[order])
     cuts = np.union1d(bounds, np.arange(0, bounds[-1], packing.window))
