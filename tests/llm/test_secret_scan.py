@@ -1,5 +1,7 @@
+from base64 import b64encode
 from hashlib import sha256
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +67,26 @@ def test_the_tagger_adds_what_the_patterns_miss_and_spares_look_alikes(spark, ta
     assert secrets_of(spark, tagger, texts) == [[(LEARNED, 4, 44)], [(LEARNED, 10, 18)], [(LEARNED, 9, 17)], []]
 
 
+def test_a_private_key_is_redacted_from_its_first_line_to_its_last(spark, tagger):
+    def key(body):
+        return f"Here it is:\n-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----\nThanks."
+
+    bodies = [b64encode(Random(size).randbytes(size)).decode() for size in range(1190, 1200)]
+    texts = [key("\n".join(map("".join, batched(body, 64)))) for body in bodies]
+    rows = documents(spark, texts).select(redacted("text", tagger)).collect()
+    assert [row[0] for row in rows] == [key("[SECRET]")] * len(texts)
+
+
+def test_a_short_code_is_secret_only_after_a_name_for_credentials(spark, tagger):
+    texts = ["set smtpPwd = K7Q2M9X4TZ now", "the order K7Q2M9X4TZ left", "smtpPwd", "K7Q2M9X4TZ"]
+    assert secrets_of(spark, tagger, texts) == [[(LEARNED, 14, 24)], [], [], []]
+
+
+def test_identifiers_of_technical_writing_are_no_secrets(spark, tagger):
+    texts = ["fixed in commit 3fa9c1e today", "a fault at 0x7ffd3a2c91b0", "see doi:10.1000/s12345-020-2649-2 there"]
+    assert secrets_of(spark, tagger, texts) == [[], [], []]
+
+
 def test_the_tagger_finds_secrets_planted_in_unseen_text(tagger):
     examples = list(planted_examples([prose(n) for n in range(1000, 1100)], 2000, seed=9))
     planted = {(number, *span) for number, example in enumerate(examples) for span in example.secrets}

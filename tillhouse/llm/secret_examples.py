@@ -11,10 +11,11 @@ from random import Random
 from typing import NamedTuple
 
 # In a form, <x:8-12> stands for eight to twelve random characters of alphabet x, and <word> for a corpus word.
-_PLACEHOLDER = re.compile(r"<(\w+)(?::(\d+)(?:-(\d+))?)?>")
+_PLACEHOLDER = re.compile(r"<([Ww]ord|\w+(?=:))(?::(\d+)(?:-(\d+))?)?>")
 _ALPHABETS = {
     "digit": string.digits,
     "lower": string.ascii_lowercase,
+    "capital": string.ascii_uppercase,
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
     "upper": string.ascii_uppercase + string.digits,
@@ -23,6 +24,7 @@ _ALPHABETS = {
     "base64": string.ascii_letters + string.digits + "+/",
     "url64": string.ascii_letters + string.digits + "-_",
     "sign": "!@#$%&*_-",
+    "padding": "=",
 }
 # Formats of credentials that are secret wherever they stand.
 _CREDENTIALS = (
@@ -39,13 +41,20 @@ _CREDENTIALS = (
     "<hex:32-64>",
     "<HEX:32-64>",
     "<base62:24-48>",
-    "<base64:40-64>",
+    "<base64:40-88><padding:0-2>",
+    "<lower:2-6>_<hex:32-40>",
+    "<lower:2-6>_<base62:24-60>",
 )
+# A private key is a block of lines between two that name its kind.
+_KEY_KINDS = ("PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY")
+_KEY_LINE, _LAST_KEY_LINE = "<base64:64>\n", "<base64:2-62><padding:0-2>"
 # Values that only their setting makes secret.
 _PASSWORDS = (
     "<hex:12-24>",
     "<base36:8-20>",
+    "<upper:8-20>",
     "<base62:8-20>",
+    "<base64:16-32><padding:0-2>",
     "<word><digit:1-4><sign:1><word>",
     "<word><sign:1><word><digit:1-4>",
     "<lower:5-9><digit:1-4>",
@@ -53,12 +62,31 @@ _PASSWORDS = (
 )
 _SECRET_NAMES = (
     "password passwd pwd pass passphrase secret token api_key apikey access_key secret_key private_key client_secret"
-    " auth_token db_password credential x-api-key"
+    " auth_token db_password credential x-api-key <word>Password <word>Secret <word>Token <word>_pwd <word>_pass"
 ).split()
 _PLAIN_NAMES = "name user host port path id version title timeout color size url lang key type <word> <word>".split()
-_ASSIGNMENTS = ("{}={}", "{} = {}", "{}: {}", '{} = "{}"', "{}='{}'", '"{}": "{}",', "--{} {}", "export {}={}")
+_ASSIGNMENTS = (
+    "{} {}",
+    "{}={}",
+    "{} = {}",
+    "{}: {}",
+    '{} = "{}"',
+    "{}='{}'",
+    '"{}": "{}",',
+    "'{}' => '{}',",
+    "--{} {}",
+    "export {}={}",
+    "<word>=<word>;{}={};",
+    "https://<word>.example.com/<word>?{}={}",
+    '<word>("{}", "{}")',
+)
 _OTHER_SETTINGS = (
     "Authorization: Bearer {}",
+    "Authorization: Basic {}",
+    "curl -u <word>:{}",
+    "IDENTIFIED BY '{}';",
+    "<password>{}</password>",
+    '<word>.setPassword("{}");',
     "<lower:4-8>://<word>:{}@<word>.example.com/<word>",
     "the password is {}",
     "my passphrase is {}",
@@ -81,10 +109,22 @@ _LOOK_ALIKES = (
     "get<Word><Word><Word>()",
     "<lower:2-6><digit:1-3>",
     "#<hex:6>",
-    "<hex:7-10>",
+    "<Word><digit:1-3><Word>",
+    "<capital:2-5><digit:1-4><Word>",
+    "<lower:2-4><digit:1-2><lower:1-3><digit:0-2>",
+    "0x<hex:4-16>",
+    "<hex:7-12>",
+    "<upper:5-12>",
+    "<word>.<hex:8>.js",
+    "https://<word>.example.net/<base62:6-11>",
+    "https://<word>.example.net/<word>?<lower:1-2>=<base62:6-11>",
     "<hex:8>-<hex:4>-<hex:4>-<hex:4>-<hex:12>",
 )
+# File names, versions and catalogue numbers are a few such parts with signs between them.
+_NAME_PARTS = ("<word>", "<lower:2-6>", "<capital:2-4>", "<digit:1-8>", "<digit:1-4>", "<lower:1-4><digit:1-5>")
 _NO_VALUES = ("null", "None", "true", "$<word>", "********", "required", "<digit:1-4>")
+# How often each kind of insertion is drawn.
+_INSERTIONS = {"bare": 6, "assigned": 8, "other": 4, "key": 1, "look-alike": 10, "setting": 6, "mention": 4}
 _PASSAGE_WORDS = 24
 _DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 
@@ -126,7 +166,12 @@ def _insertion(random: Random) -> tuple[str, str, str]:
         name = random.choice(names)
         return random.choice(_ASSIGNMENTS).format(name.upper() if random.random() < 0.25 else name, "{}").split("{}")
 
-    match random.choices(["bare", "assigned", "other", "look-alike", "setting", "mention"], [3, 4, 1, 4, 3, 2])[0]:
+    def look_alike() -> str:
+        first, *others = random.choices(_NAME_PARTS, k=random.randint(2, 7))
+        compound = first + "".join(random.choice("-_./:") + part for part in others)
+        return compound if random.random() < 0.2 else random.choice(_LOOK_ALIKES)
+
+    match random.choices(list(_INSERTIONS), list(_INSERTIONS.values()))[0]:
         case "bare":
             return "", random.choice(_CREDENTIALS), ""
         case "assigned":
@@ -135,10 +180,13 @@ def _insertion(random: Random) -> tuple[str, str, str]:
         case "other":
             lead, tail = random.choice(_OTHER_SETTINGS).split("{}")
             return lead, random.choice(_PASSWORDS), tail
+        case "key":
+            kind, lines = random.choice(_KEY_KINDS), _KEY_LINE * random.randint(1, 3) + _LAST_KEY_LINE
+            return f"-----BEGIN {kind}-----\n", lines, f"\n-----END {kind}-----"
         case "look-alike":
-            return random.choice(_LOOK_ALIKES), "", ""
+            return look_alike(), "", ""
         case "setting":
-            return random.choice(_LOOK_ALIKES).join(assignment(_PLAIN_NAMES)), "", ""
+            return look_alike().join(assignment(_PLAIN_NAMES)), "", ""
         case _:
             unset = random.choice(_NO_VALUES).join(assignment(_SECRET_NAMES))
             return random.choice([unset, random.choice(_SECRET_NAMES), "the password is <word>"]), "", ""

@@ -47,7 +47,7 @@ class Secret(NamedTuple):
 
 
 def fit_secret_tagger(
-    docs: DataFrame, sample: SampleBound = SampleBound(1000, 2 << 20), examples: int = 6000, seed: int = 0
+    docs: DataFrame, sample: SampleBound = SampleBound(1000, 2 << 20), examples: int = 18_000, seed: int = 0
 ) -> Crf:
     """Train on passages of a bounded sample of ``docs``, with generated secrets and look-alikes planted in them.
 
@@ -78,7 +78,10 @@ def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
 
 
 def redacted(text: Column | str, tagger: Crf, replacement: str = "[SECRET]") -> Column:
-    """The text with each stretch of secrets replaced. Null stays null, and a text without secrets is untouched."""
+    """The text with each stretch of secrets replaced, together with the white space between them.
+
+    Null stays null, and a text without secrets is untouched.
+    """
     return F.coalesce(map_texts(partial(_redact, tagger, replacement), text, "string"), text)
 
 
@@ -86,8 +89,8 @@ def _redact(tagger: Crf, replacement: str, texts: pa.Array) -> pa.Array:
     def without(secrets: list[Secret], text: str) -> str:
         kept, position = [], 0
         for secret in secrets:
-            if secret.start > position or not kept:
-                kept.append(text[position : secret.start])
+            if (between := text[position : secret.start]).strip() or not kept:
+                kept.append(between)
             position = max(position, secret.end)
         return replacement.join([*kept, text[position:]])
 

@@ -4,6 +4,7 @@ A token is a run of letters and digits, or one other visible character, so a key
 A token is judged by its shape, by the words and shapes around it, and by what kind of file it stands in.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import batched
 
@@ -14,14 +15,16 @@ import pyarrow.compute as pc
 from tillhouse.llm.arrays import GOLDEN, mix, owners_of, ranges, reduce_lists
 from tillhouse.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
 from tillhouse.llm.secret_examples import Example
-from tillhouse.llm.text import CONTINUATION_BYTES, LETTERS_AND_DIGITS, WORD_BYTES, Texts, byte_class
+from tillhouse.llm.text import CONTINUATION_BYTES, FIRST_BYTES, LETTERS_AND_DIGITS, WORD_BYTES, Texts, byte_class
 
 FEATURE_BITS = 16
 # Which neighbours of a token count, by their word and by their shape.
 WORD_CONTEXT = (-4, -3, -2, -1, 0, 1)
 SHAPE_CONTEXT = (-2, -1, 0, 1, 2)
-# A text that holds one of these is about credentials.
-_CREDENTIAL_WORDS = "passw|secret|token|credential|auth|key"
+# A text or a name that holds one of these is about credentials.
+_CREDENTIAL_WORD = re.compile(b"pass|pwd|secret|token|credential|auth|key")
+# From this many tokens or chunks on, such a name is too far back to count.
+_FAR_TOKENS, _FAR_CHUNKS = 8, 3
 
 # One bit for each kind of byte: lower case, upper case, digit, beyond ASCII, sign, and letter that is no hex digit.
 _BYTE_KINDS = ("[a-z]", "[A-Z]", "[0-9]", r"[\x80-\xFF]", r"[!-/:-@\[-`{-~]", "[g-zG-Z]")
@@ -29,6 +32,7 @@ _KIND_BITS = bytes(sum(has << bit for bit, has in enumerate(kinds)) for kinds in
 _CASE_OR_DIGIT, _SIGN = 0b110, 0b10000
 # Lengths and counts matter only by these steps.
 _STEP_OF = np.searchsorted([1, 2, 3, 5, 8, 12, 16, 20, 28, 40], np.arange(41), side="right").astype(np.uint64)
+_HEX_NUMBER = int.from_bytes(b"0x", "little")
 _EXAMPLES_PER_STEP = 500
 
 
@@ -66,10 +70,12 @@ class Tokens:
 
         is_sign = (kinds == _SIGN).astype(np.int64)
         is_code = 5 * reduce_lists(np.add, is_sign, self.spans.offsets) > np.diff(self.spans.offsets)
-        on_credentials = pc.match_substring_regex(self._lowered, _CREDENTIAL_WORDS).to_numpy(zero_copy_only=False)
+        lowered = Texts(self._lowered)
+        names = np.searchsorted(ends, [match.end() for match in _CREDENTIAL_WORD.finditer(lowered.raw)])
+        on_credentials = np.bincount(self.owners[names], minlength=len(lowered)) > 0
         files = (2 * is_code + on_credentials).astype(np.uint64)[self.owners]
 
-        words = Texts(self._lowered).hashes(self.spans) + spaced * is_sign.view(np.uint64)
+        words = lowered.hashes(self.spans) + spaced * is_sign.view(np.uint64)
         yield from (self._neighbours(words, distance) for distance in WORD_CONTEXT)
         yield from (self._neighbours(shapes, distance) for distance in SHAPE_CONTEXT)
         yield from (chunks, chunks >> 8, chunks & 0xFF, shapes >> 9, shapes & 0x1F, (chunks >> 8) * 4 + files)
@@ -78,6 +84,22 @@ class Tokens:
         latest_word = np.maximum.accumulate(np.where(is_sign, self.spans.offsets[self.owners], np.arange(len(starts))))
         yield self._neighbours(words[latest_word], -1)[firsts][chunk_numbers]
         yield (self._neighbours(shapes, -1) >> 9) * GOLDEN + (chunks & 0xF) * 2 + spaced
+        yield ((lowered.eight_bytes()[starts] & FIRST_BYTES[2]) == _HEX_NUMBER).astype(np.uint64)
+        # The last line of a key may be short, but it lies between a random line and a rule of dashes.
+        before = self._neighbours(chunks, -1)[firsts] & 0xF
+        after = self._neighbours(chunks, 1)[np.roll(spaced, -1)] >> 8
+        yield (before * GOLDEN + after)[chunk_numbers]
+        # A short random code is a password after a name such as "dbPassword", and harmless elsewhere.
+        yield self._distance_from(names, np.arange(len(starts)), _FAR_TOKENS) * GOLDEN + (shapes >> 9)
+        yield self._distance_from(names, chunk_numbers, _FAR_CHUNKS) * GOLDEN + (chunks & 0xFF)
+
+    def _distance_from(self, marked: np.ndarray, places: np.ndarray, far: int) -> np.ndarray:
+        """How many ``places`` each token lies past the latest marked token of its text, and at most ``far``."""
+        latest = np.full(len(places), -1)
+        latest[marked] = marked
+        np.maximum.accumulate(latest, out=latest)
+        distances = np.where(latest >= self.spans.offsets[self.owners], places - places[latest], far)
+        return np.minimum(distances, far).view(np.uint64)
 
     def _neighbours(self, values: np.ndarray, distance: int) -> np.ndarray:
         """The value of the token at this distance, or 1 beyond the ends of the text."""
@@ -88,7 +110,7 @@ class Tokens:
         return shifted
 
 
-def train_tagger(examples: Sequence[Example], epochs: int = 10, rate: float = 0.3, penalty: float = 0.02) -> Crf:
+def train_tagger(examples: Sequence[Example], epochs: int = 4, rate: float = 0.15, penalty: float = 0.02) -> Crf:
     """Fit the tagger to texts whose secrets are marked."""
     worded = (example for example in examples if example.text.strip())
     batches = [_tagged(batch) for batch in batched(worded, _EXAMPLES_PER_STEP)]
