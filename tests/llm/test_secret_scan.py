@@ -109,6 +109,19 @@ def test_the_query_digests_the_fixed_spans(spark, tmp_path):
     texts = [f"secret={HEX} {VENDOR_KEY}", None, *map(prose, range(100))]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     first, second = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").take(2)
-    digest = sha256(b"assign:7:39,hex:7:39").hexdigest()
-    assert tuple(first) == (0, 1, 0, 1, digest, "assign:7:39,hex:7:39,learned:40:80", 1)
+    digest = sha256(b"assign:0:39,hex:7:39").hexdigest()
+    assert tuple(first) == (0, 1, 0, 1, digest, "assign:0:39,hex:7:39,learned:40:80", 1)
     assert tuple(second) == (1, 0, 0, 0, sha256().hexdigest(), "", 0)
+
+
+def test_the_query_reports_an_assignment_from_its_name_but_judges_it_by_its_value(spark, tmp_path):
+    cases = {
+        f'😀 Token = "{HEX}"': (1, 0, 1, "assign:2:43,hex:11:43"),
+        f"{ACCESS} my_api_key:{ACCESS}": (1, 2, 0, "access:0:20,assign:24:52,access:32:52"),
+        "\ufeff\x00\r\npasswd=12345678": (1, 0, 0, "assign:4:19"),
+        "password=1234567": (0, 0, 0, ""),
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = [(*counts, sha256(spans.encode()).hexdigest()) for *counts, spans in cases.values()]
+    assert [(row.n_assign, row.n_access, row.n_hex, row.base_sha256) for row in rows] == expected

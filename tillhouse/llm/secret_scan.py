@@ -63,16 +63,18 @@ def fit_secret_tagger(
     return train_tagger(marked)
 
 
-def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: Crf, whole_matches: bool = False) -> DataFrame:
     """Add or replace ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
     They are ordered by start, then as in ``KINDS``. Each pattern takes its leftmost matches that do not overlap,
     and of an assignment only the value is secret. The tagger adds its spans of six characters or more that no
     pattern's span contains. Null and empty texts have an empty list. Every row is scanned on its own.
+
+    With ``whole_matches``, an assignment's span begins at its name, which shows in a report what the secret is for.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(_secrets(tagger, texts), _SECRETS)
+        return pa.array(_secrets(tagger, texts, whole_matches), _SECRETS)
 
     return docs.withColumn("secrets", map_texts(scan, "text", "array<struct<kind: string, start: int, end: int>>"))
 
@@ -98,8 +100,8 @@ def _redact(tagger: Crf, replacement: str, texts: pa.Array) -> pa.Array:
     return pa.array([without(secrets, text.as_py()) if secrets else None for secrets, text in found], pa.string())
 
 
-def _secrets(tagger: Crf, texts: pa.Array) -> list[list[Secret]]:
-    found = _pattern_secrets(texts)
+def _secrets(tagger: Crf, texts: pa.Array, whole_matches: bool = False) -> list[list[Secret]]:
+    found = _pattern_secrets(texts, whole_matches)
     for number, start, end in tagged_spans(tagger, texts):
         if end - start >= MIN_LEARNED_LENGTH:
             found[number].append(Secret(LEARNED, start, end))
@@ -115,12 +117,13 @@ def _in_order(secrets: list[Secret]) -> list[Secret]:
     return ordered
 
 
-def _pattern_secrets(texts: pa.Array) -> list[list[Secret]]:
+def _pattern_secrets(texts: pa.Array, whole_matches: bool = False) -> list[list[Secret]]:
+    group = 0 if whole_matches else 1
     found = [[] for _ in range(len(texts))]
     for kind, lead, prefix, characters, min_length in PATTERNS:
         # Few texts hold a match of full length, and a vectorised search rules out the others quickly.
         suspect = pc.match_substring_regex(texts, f"{lead}{prefix}{characters}{{{min_length - len(prefix)}}}")
         for number in pc.indices_nonzero(suspect).to_pylist():
             matches = re.finditer(f"{lead}({prefix}{characters}+)", texts[number].as_py(), re.ASCII)
-            found[number] += [Secret(kind, *match.span(1)) for match in matches if len(match[1]) >= min_length]
+            found[number] += [Secret(kind, *match.span(group)) for match in matches if len(match[1]) >= min_length]
     return found
