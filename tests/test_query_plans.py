@@ -1,16 +1,19 @@
 """The plans have the shape that large tables need."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import plan_of
+from tests.builders import frame, line, plan_of
 from tillhouse.analytics import queries as analytics
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.entities import CARTS, USERS
+from tillhouse.models import recommendations
 from tillhouse.plans import reports
 from tillhouse.plans.queries import extraction, transformation
+from tillhouse.session import BYTES_PER_TASK, ROWS_PER_TASK, bounded_tasks
 from tillhouse.sources.dataset import Dataset
 from tillhouse.warehouse.database import trial_warehouse
 
@@ -69,3 +72,26 @@ def test_a_ranking_step_never_shuffles_the_memberships_to_meet_the_scores(reques
     scores = dataset.products.select("product_id", F.col("price").alias("value"))
     with Baskets(dataset.lines, block_size=100_000).neighbour_sums(like=scores) as inflows:
         assert sum("cart_id" in columns for columns in shuffled_columns(inflows(scores))) == shuffles
+
+
+def test_suggestions_broadcast_nothing_that_grows_with_the_history(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "materialize", stored := Mock(wraps=recommendations.materialize))
+    result = recommendations.suggest_products(frame(spark, CARTS.table, [line(n, n % 7, n % 11) for n in range(30)]))
+    plans = "".join(map(plan_of, [result, *(call.args[0] for call in stored.call_args_list)]))
+    broadcast = re.findall(r"\) BroadcastExchange\nInput .*", plans)
+    assert broadcast and not re.search("user_id|product_id", "".join(broadcast))
+
+
+def test_bounded_tasks_only_get_smaller_and_the_settings_return_after_an_error(spark):
+    session = spark.newSession()
+    before = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g",
+    }
+    for name, value in before.items():
+        session.conf.set(name, value)
+    with pytest.raises(InterruptedError), bounded_tasks(session, 50 * ROWS_PER_TASK):
+        assert [session.conf.get(name) for name in before] == ["50", "1m", str(BYTES_PER_TASK)]
+        raise InterruptedError
+    assert {name: session.conf.get(name) for name in before} == before

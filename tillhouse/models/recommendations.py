@@ -12,9 +12,9 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import HotKeys
 from tillhouse.operators.ordering import running_totals
-from tillhouse.session import literal_rows, shuffle_partitions
+from tillhouse.session import bounded_tasks, literal_rows, shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 TASTE_GROUPS = 32
@@ -27,22 +27,25 @@ PLACES_PER_ROW = 1000
 
 def suggest_products(history: DataFrame, per_user: int = 10) -> DataFrame:
     """user_id, position, product_id and score, which is about the share of the user's group that bought the product."""
-    purchases = materialize(history.select("user_id", "product_id").distinct())
-    catalogue = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    catalogue_size = catalogue.count()
-    if not catalogue_size:
-        return literal_rows(history.sparkSession, [], "user_id bigint, position int, product_id bigint, score double")
+    spark = history.sparkSession
+    with bounded_tasks(spark, history.count()):
+        purchases = materialize(history.select("user_id", "product_id").distinct())
+        catalogue = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
+        catalogue_size = catalogue.count()
+        if not catalogue_size:
+            return literal_rows(spark, [], "user_id bigint, position int, product_id bigint, score double")
+        customers = materialize(_taste_groups(purchases))
 
-    customers = materialize(_taste_groups(purchases))
-    rankings = materialize(_rankings(purchases, customers, catalogue, catalogue_size))
-    depth = F.least(F.col("bought") + per_user, F.lit(catalogue_size))
-    candidates = lookup(_places(customers.withColumn("depth", depth)), rankings, ["taste", "place"], "inner")
-    position = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
-    return (
-        candidates.join(purchases, ["user_id", "product_id"], "left_anti")
-        .select("user_id", position.alias("position"), "product_id", "score")
-        .where(F.col("position") <= per_user)
-    )
+    with bounded_tasks(spark, purchases.count() + per_user * customers.count() + TASTE_GROUPS * catalogue_size):
+        rankings = materialize(_rankings(purchases, customers, catalogue, catalogue_size))
+        places = _places(customers.withColumn("depth", F.least(F.col("bought") + per_user, F.lit(catalogue_size))))
+        candidates = HotKeys(places, "taste", "place").shuffled_join(places, rankings, "inner")
+        position = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
+        return materialize(
+            candidates.join(purchases.hint("merge"), ["user_id", "product_id"], "left_anti")
+            .select("user_id", position.alias("position"), "product_id", "score")
+            .where(F.col("position") <= per_user)
+        )
 
 
 def _taste_groups(purchases: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def _rankings(purchases: DataFrame, customers: DataFrame, catalogue: DataFrame,
     """
     members = dict(customers.groupBy("taste").count().collect())
     group_size = F.lit([members.get(taste, 0) + 1 for taste in range(TASTE_GROUPS)])[F.col("taste")]
-    in_group = lookup(purchases, customers, "user_id").select("taste", "product_id", "user_id")
+    in_group = HotKeys(purchases, "user_id").shuffled_join(purchases, customers.drop("bought"), "left")
     overall = catalogue.withColumn("taste", F.explode(F.lit(list(range(TASTE_GROUPS)))))
     score = (F.count("user_id") + F.max("buyers") / sum(members.values())) / group_size
     both = in_group.unionByName(overall, allowMissingColumns=True)

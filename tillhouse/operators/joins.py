@@ -43,10 +43,16 @@ class HotKeys:
         ``how`` is inner, left, left_semi or left_anti. While either side is small, Spark's own plan is best.
         Beyond that, a hot key's rows are dealt out over several salts and its partner is copied to each.
         """
-        if self._is_small or fits_broadcast(other) or self._salts is None:
+        if self._is_small or fits_broadcast(other):
             return rows.join(other, self._keys, how)
-        # The input partition tells even exact copies apart, and it is the same when a task is retried.
-        return self._salted_join(rows.withColumn(_SALT, F.spark_partition_id() % self._salts), other, self._salts, how)
+        return self._balanced_join(rows, other, how)
+
+    def shuffled_join(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        """:meth:`join` that sends neither side through the driver, however small Spark takes it to be.
+
+        Spark's estimate is far too low for rows that compress well, and it does not rise with an explode.
+        """
+        return self._balanced_join(rows, other.hint("merge"), how)
 
     @contextmanager
     def repeated_join(self, rows: DataFrame, how: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
@@ -55,6 +61,12 @@ class HotKeys:
         with cached_by(rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts)), *self._keys, _SALT) as dealt:
             yield lambda other: self._salted_join(dealt, other, salts, how)
 
+    def _balanced_join(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        if self._salts is None:
+            return rows.join(other, self._keys, how)
+        # The input partition tells even exact copies apart, and it is the same when a task is retried.
+        return self._salted_join(rows.withColumn(_SALT, F.spark_partition_id() % self._salts), other, self._salts, how)
+
     def _salted_join(self, dealt: DataFrame, other: DataFrame, salts: Column, how: str) -> DataFrame:
         copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copied, [*self._keys, _SALT], how).drop(_SALT)

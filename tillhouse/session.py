@@ -1,9 +1,10 @@
 """Starting a Spark session, and small helpers for working with one."""
 
+import math
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 
 import pyarrow as pa
@@ -23,6 +24,10 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# What one task takes on in :func:`bounded_tasks`. Compressed rows grow twentyfold in a sort or a hash table.
+ROWS_PER_TASK = 1_000_000
+BYTES_PER_TASK = 16 << 20
+_TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -49,6 +54,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Cut the jobs that run inside the ``with`` block for so many ``rows``: more data gives more tasks, not larger.
+
+    This holds for every scan and shuffle there, but not for a result that is still lazy when the block ends.
+    Settings that already ask for smaller tasks stay, and all are as before afterwards.
+    """
+    with ExitStack() as settings:
+        if rows > ROWS_PER_TASK:
+            settings.enter_context(_SETTINGS_LOCK)
+            partitions = max(shuffle_partitions(spark), math.ceil(rows / ROWS_PER_TASK))
+            settings.enter_context(session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)))
+            for name in _TASK_SIZE_SETTINGS:
+                size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+                if size > BYTES_PER_TASK:
+                    settings.enter_context(session_setting(spark, name, str(BYTES_PER_TASK)))
+        yield
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few control rows, such as log entries. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
