@@ -1,6 +1,7 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -50,6 +51,25 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def most_tasks(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[Callable[[], object]], int]:
+    """Runs some work with ten rows for a full task, and tells how many tasks its widest stage had."""
+    monkeypatch.setattr("tillhouse.session.ROWS_PER_TASK", 10)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def measure(work: Callable[[], object]) -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+        try:
+            work()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+        return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def shop_data() -> str:
     """A dataset folder with about 1,500 users and 45,000 cart lines."""

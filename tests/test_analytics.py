@@ -150,3 +150,12 @@ def test_estimates_of_an_empty_table(spark):
     nothing = frame(spark, CARTS.table, [])
     assert values(sketches.heavy_keys(nothing)) == []
     assert values(sketches.cart_value_quantiles(nothing)) == [("all", 0, None, None, None)]
+
+
+def test_more_lines_are_enriched_by_more_tasks(spark_at_scale, most_tasks, tmp_path):
+    lines = frame(spark_at_scale, CARTS.table, [line(n, n, n) for n in range(300)]).coalesce(2)
+    users = frame(spark_at_scale, USERS.table, [user(1)])
+    products = frame(spark_at_scale, PRODUCTS.table, [product(10)])
+    assert most_tasks(lambda: transactions.publish_enriched_lines(lines, users, products, str(tmp_path))) >= 30
+    rows_per_file = values(spark_at_scale.read.parquet(str(tmp_path)).groupBy("_metadata.file_path").count(), "count")
+    assert sum(rows_per_file) == 300 and max(rows_per_file) <= 25

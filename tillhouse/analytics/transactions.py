@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import line_revenue
 from tillhouse.functions.times import month_of, timestamp
 from tillhouse.operators.joins import HotKeys
+from tillhouse.session import bounded_tasks
 from tillhouse.storage.files import SharedPath
 
 
@@ -41,7 +42,9 @@ def publish_enriched_lines(
         start = timestamp(datetime(month.year, month.month, 1))
         loaded = F.col("load_timestamp")
         lines = lines.where((loaded >= start) & (loaded < start + F.make_ym_interval(months=F.lit(1))))
-    enriched = enrich_lines(lines, users, products)
-    writer = enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("load_month").parquet(str(folder))
+    # A task sorts its lines for each join, and once more by month to write them.
+    with bounded_tasks(lines.sparkSession, lines.count() + users.count() + products.count()):
+        enriched = enrich_lines(lines, users, products)
+        writer = enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("load_month").parquet(str(folder))
     return lines.sparkSession.read.schema(enriched.schema).parquet(str(folder)).select(*enriched.columns)
