@@ -185,3 +185,10 @@ def test_planted_oddities_stand_out_from_staged_carts(spark, shop_data):
 )
 def test_models_run_with_nothing_to_learn_from(spark, tmp_path, query, expected):
     assert values(query(spark, write_dataset(tmp_path, {"staging_carts": [line(1)]}))) == expected
+
+
+def test_more_carts_are_learned_and_scored_by_more_tasks(spark_at_scale, most_tasks):
+    lines = frame(spark_at_scale, CARTS.table, [line(n // 2, 1, n) for n in range(300)]).coalesce(2)
+    fitted = []
+    assert most_tasks(lambda: fitted.append(CartNorms.fit(lines))) >= 30
+    assert most_tasks(lambda: fitted[0].score(lines).collect()) >= 30

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_revenue, money_sum
 from tillhouse.operators.joins import lookup
+from tillhouse.session import bounded_tasks
 from tillhouse.storage.scratch import materialize
 
 UNUSUAL_BITS = 10
@@ -32,9 +33,10 @@ class CartNorms:
 
     @classmethod
     def fit(cls, lines: DataFrame) -> Self:
-        usual_prices = materialize(lines.groupBy("product_id").agg(F.avg(_magnitude("price")).alias("usual_price")))
-        levels = _describe_carts(lines, usual_prices).select(F.posexplode("levels").alias("trait", "level"))
-        histogram = levels.groupBy("trait", "level").count().collect()
+        with bounded_tasks(lines.sparkSession, lines.count()):
+            usual_prices = materialize(lines.groupBy("product_id").agg(F.avg(_magnitude("price")).alias("usual_price")))
+            levels = _describe_carts(lines, usual_prices).select(F.posexplode("levels").alias("trait", "level"))
+            histogram = levels.groupBy("trait", "level").count().collect()
         ladders = {
             name: _ladder({level: carts for trait, level, carts in histogram if trait == index})
             for index, name in enumerate(_traits())
@@ -47,7 +49,9 @@ class CartNorms:
             F.struct(_rungs_passed(F.col("levels")[index], ladder).alias("bits"), F.lit(name).alias("trait"))
             for index, (name, ladder) in enumerate(self.ladders.items())
         ]
-        carts = _describe_carts(lines, self.usual_prices).withColumn("surprises", F.array(*surprises))
+        with bounded_tasks(lines.sparkSession, lines.count() + self.usual_prices.count()):
+            described = materialize(_describe_carts(lines, self.usual_prices))
+        carts = described.withColumn("surprises", F.array(*surprises))
         strongest = F.array_max("surprises")
         return carts.select(
             "cart_id",
