@@ -159,3 +159,10 @@ def test_more_lines_are_enriched_by_more_tasks(spark_at_scale, most_tasks, tmp_p
     assert most_tasks(lambda: transactions.publish_enriched_lines(lines, users, products, str(tmp_path))) >= 30
     rows_per_file = values(spark_at_scale.read.parquet(str(tmp_path)).groupBy("_metadata.file_path").count(), "count")
     assert sum(rows_per_file) == 300 and max(rows_per_file) <= 25
+
+
+def test_pairs_are_counted_by_as_many_tasks_as_the_pairs_need(spark, most_tasks):
+    lines = frame(spark, CARTS.table, [line(cart, 1, cart + n) for cart in range(4) for n in range(15)])
+    pairs = []
+    assert most_tasks(lambda: pairs.extend(affinity.pair_affinity(Baskets(lines)).collect())) >= 42
+    assert sorted(pair[:2] for pair in pairs) == sorted(set(combinations(range(2, 16), 2)) - {(2, 15)})

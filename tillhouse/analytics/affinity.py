@@ -17,11 +17,13 @@ def pair_affinity(baskets: Baskets, min_carts: int = 3) -> DataFrame:
     """The pairs in at least ``min_carts`` baskets, with the confidence in both directions and the lift."""
     products = baskets.products_in_at_least(min_carts)
     together = F.col("pair_carts")
-    counts = _candidate_pairs(baskets, products.select("product_id"), min_carts)
-    pairs = materialize(counts.withColumnRenamed("carts", "pair_carts").where(together >= min_carts))
     lift = together.cast("double") * baskets.count() / (F.col("carts_a").cast("double") * F.col("carts_b"))
-    for side in "ab":
-        pairs = lookup(pairs, products.toDF(f"product_{side}", f"carts_{side}"), f"product_{side}")
+    with baskets.sized_for_pairs():
+        counts = _candidate_pairs(baskets, products.select("product_id"), min_carts)
+        pairs = materialize(counts.withColumnRenamed("carts", "pair_carts").where(together >= min_carts))
+        for side in "ab":
+            pairs = lookup(pairs, products.toDF(f"product_{side}", f"carts_{side}"), f"product_{side}")
+        pairs = materialize(pairs)
     return pairs.select(
         "product_a",
         "product_b",
@@ -91,6 +93,11 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
     Products that are in the same wide baskets form a group and meet the same others there. So in wide baskets,
     however many there are, only pairs of groups are listed.
     """
+    with baskets.sized_for_pairs():
+        return materialize(_count_neighbours(baskets))
+
+
+def _count_neighbours(baskets: Baskets) -> DataFrame:
     narrow, wide = baskets.members_by_width
     pairs = baskets.pair_counts(narrow)
     if wide is None:

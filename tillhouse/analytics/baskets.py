@@ -6,13 +6,14 @@ what they do list is spread over tasks.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import HotKeys, cached_by, fits_broadcast
+from tillhouse.session import bounded_tasks, shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 # A basket with more products than this is wide. Pairs are counted between blocks of about this size.
@@ -25,28 +26,40 @@ class Baskets:
     """The distinct (cart_id, product_id) of some lines, stored once for the several passes that analyses make."""
 
     def __init__(self, lines: DataFrame, block_size: int = BLOCK_SIZE):
-        self.members = materialize(lines.select("cart_id", "product_id").distinct())
+        with bounded_tasks(lines.sparkSession, lines.count()):
+            self.members = materialize(lines.select("cart_id", "product_id").distinct())
         self.by_cart = HotKeys(self.members, "cart_id")
         self.by_product = HotKeys(self.members, "product_id")
         self._block_size = block_size
 
     def count(self) -> int:
         """The number of baskets."""
-        return self.members.select("cart_id").distinct().count()
+        return self._totals["baskets"]
+
+    def sized_for_members(self) -> AbstractContextManager[None]:
+        """:func:`bounded_tasks` for jobs that go through the members."""
+        return bounded_tasks(self.members.sparkSession, self.members.count())
+
+    def sized_for_pairs(self) -> AbstractContextManager[None]:
+        """:func:`bounded_tasks` for jobs that list pairs, which far outnumber the members."""
+        return bounded_tasks(self.members.sparkSession, self._totals["pairs"])
 
     def products_in_at_least(self, carts: int) -> DataFrame:
         """The products that many baskets hold, with their number of ``carts``. Only they can be in a frequent set."""
         counts = self.members.groupBy("product_id").agg(F.count("*").alias("carts"))
-        return materialize(counts.where(F.col("carts") >= carts))
+        with self.sized_for_members():
+            return materialize(counts.where(F.col("carts") >= carts))
 
     def pair_counts(self, members: DataFrame) -> DataFrame:
         """The pairs product_a < product_b among some members, and how many ``carts`` hold both.
 
-        Pairs are counted in the task that finds them, so only their counts are shuffled.
+        Pairs are counted in the task that finds them, so only their counts are shuffled. The baskets are dealt
+        to a fixed number of tasks, because Spark would pack them by their bytes and not by their pairs.
         """
         one, other = F.col("one"), F.col("other")
         return (
             self._meetings(members)
+            .repartition(shuffle_partitions(members.sparkSession), "ones", "others")
             .withColumn("one", F.explode("ones"))
             .withColumn("other", F.explode("others"))
             .where(F.col("two_blocks") | (one < other))
@@ -113,10 +126,20 @@ class Baskets:
             .agg(F.count("*").alias("carts"))
         )
 
+    @cached_property
+    def _sizes(self) -> DataFrame:
+        with self.sized_for_members():
+            return materialize(self.members.groupBy("cart_id").agg(F.count("*").alias("size")))
+
+    @cached_property
+    def _totals(self) -> Row:
+        """The number of ``baskets``, and about that of the ``pairs`` within their blocks."""
+        pairs = F.ceil(F.col("size") * F.least("size", F.lit(self._block_size)) / 2)
+        return self._sizes.agg(F.count("*").alias("baskets"), F.zeroifnull(F.sum(pairs)).alias("pairs")).first()
+
     @cached_property
     def wide_carts(self) -> DataFrame:
-        sizes = self.members.groupBy("cart_id").agg(F.count("*").alias("size"))
-        return materialize(sizes.where(F.col("size") > self._block_size))
+        return materialize(self._sizes.where(F.col("size") > self._block_size))
 
     @cached_property
     def members_by_width(self) -> tuple[DataFrame, DataFrame | None]:
