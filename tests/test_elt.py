@@ -113,6 +113,24 @@ def test_an_old_version_that_arrives_late_overwrites_no_newer_one(warehouse, sta
     assert values(reopened(warehouse).target(USERS).read(), "user_id", "city") == [(1, "New"), (2, "Old")]
 
 
+def test_a_backlog_of_edits_takes_one_merge_and_ends_as_if_merged_run_by_run(warehouse, start, monkeypatch):
+    def version(product_id, price, hour):
+        return api_product(product_id, price, updated_at=f"2025-03-01T0{hour}:00:00Z")
+
+    pages = [
+        page("products", 0, [version(each, 100, 0) for each in (1, 2, 3)]),
+        page("products", 1, [version(1, 110, 1), version(2, 20, 5), version(3, 130, 1)]),
+        page("products", 2, [version(1, 10, 5), version(2, 120, 1), version(3, 140, 2)]),
+        page("products", 3, [version(1, 150, 3), version(3, 160, 3)]),
+    ]
+    monkeypatch.setattr(lookback, "stage_and_merge", merge := Mock(wraps=lookback.stage_and_merge))
+    start(warehouse, pages, until=2, with_changes=True)
+    assert values(warehouse.target(PRODUCTS).read(), "product_id", "price") == [(1, 110), (2, 100), (3, 140)]
+    start(warehouse, pages, until=3, with_changes=True)
+    assert values(warehouse.target(PRODUCTS).read(), "product_id", "price") == [(1, 110), (2, 100), (3, 160)]
+    assert merge.call_count == 2
+
+
 def test_a_stop_before_the_edits_are_merged_loses_none(warehouse, start, monkeypatch):
     start(warehouse, EDITED_RUNS, until=0)
     with monkeypatch.context() as patch, pytest.raises(JobStopped):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, line, plan_of
+from tillhouse.analytics import affinity
 from tillhouse.analytics import queries as analytics
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.entities import CARTS, USERS
@@ -15,6 +16,7 @@ from tillhouse.plans import reports
 from tillhouse.plans.queries import extraction, transformation
 from tillhouse.session import BYTES_PER_TASK, ROWS_PER_TASK, bounded_tasks
 from tillhouse.sources.dataset import Dataset
+from tillhouse.storage import scratch
 from tillhouse.warehouse.database import trial_warehouse
 
 
@@ -74,6 +76,17 @@ def test_a_ranking_step_never_shuffles_the_memberships_to_meet_the_scores(reques
         assert sum("cart_id" in columns for columns in shuffled_columns(inflows(scores))) == shuffles
 
 
+def test_scores_that_fit_one_broadcast_but_not_one_per_step_stay_off_the_driver(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "25k")
+    baskets = Baskets(frame(session, CARTS.table, [line(n // 2, 1, n) for n in range(3000)]))
+    monkeypatch.setattr(scratch, "materialize", stored := Mock(wraps=scratch.materialize))
+    ranks = affinity.copurchase_rank(baskets, iterations=3).collect()
+    assert [rank.score for rank in ranks] == pytest.approx([1 / 3000] * 3000)
+    plans = "".join(plan_of(call.args[0]) for call in stored.call_args_list)
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_suggestions_broadcast_nothing_that_grows_with_the_history(spark, monkeypatch):
     monkeypatch.setattr(recommendations, "materialize", stored := Mock(wraps=recommendations.materialize))
     result = recommendations.suggest_products(frame(spark, CARTS.table, [line(n, n % 7, n % 11) for n in range(30)]))

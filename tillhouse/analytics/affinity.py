@@ -74,17 +74,19 @@ def frequent_sets(baskets: Baskets, max_size: int = 4, min_carts: int = 5, one_i
 
 def copurchase_rank(baskets: Baskets, iterations: int = 10) -> DataFrame:
     """Weighted PageRank over the products bought with another, where a link weighs the carts that hold both."""
-    with scratch_space(baskets.members.sparkSession) as scratch:
+    with scratch_space(baskets.members.sparkSession) as scratch, baskets.sized_for_members():
         ones = scratch.materialize(baskets.members.select("product_id").distinct().withColumn("value", F.lit(1)))
-        with baskets.neighbour_sums(like=ones) as inflows:
+        with baskets.neighbour_sums(like=ones, times=iterations + 1) as inflows:
             weights = scratch.materialize(inflows(ones).withColumnRenamed("inflow", "weight"))
             even_share = 1 / max(weights.count(), 1)
             ranked = weights.withColumn("score", F.lit(even_share))
             score = ((1 - DAMPING) * even_share + DAMPING * F.col("inflow")).alias("score")
             for _ in range(iterations):
                 flows = inflows(ranked.withColumn("value", F.col("score") / F.col("weight")))
-                ranked = scratch.materialize(flows.join(weights, "product_id").select(*weights.columns, score))
-        return materialize(neighbour_counts(baskets).join(ranked.select("product_id", "score"), "product_id"))
+                weighted = flows.join(weights.hint("merge"), "product_id")
+                ranked = scratch.materialize(weighted.select(*weights.columns, score))
+        scores = ranked.select("product_id", "score").hint("merge")
+        return materialize(neighbour_counts(baskets).join(scores, "product_id"))
 
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:

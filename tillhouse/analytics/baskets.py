@@ -68,33 +68,36 @@ class Baskets:
         )
 
     @contextmanager
-    def neighbour_sums(self, like: DataFrame) -> Iterator[OfValues]:
+    def neighbour_sums(self, like: DataFrame, times: int = 1) -> Iterator[OfValues]:
         """A function from products' ``value`` to their ``inflow``: the others' values, once per shared basket.
 
         It multiplies the co-purchase matrix by a vector in time linear in the lines, without building it. Baskets
         of one product are left out, and the rest are laid out once for many tables of the size of ``like``.
+        Every broadcast passes through the driver, so they are broadcast only if all ``times`` of them fit as one.
         """
+        broadcast = fits_broadcast(like, times)
         narrow, wide = self.members_by_width
         basket = Window.partitionBy("cart_id")
         in_company = narrow.withColumn("size", F.count("*").over(basket)).where("size > 1").drop("size")
         wide_join = nullcontext() if wide is None else self.by_product.repeated_join(wide, "left")
-        with self._with_values(in_company, like) as of_narrow, wide_join as of_wide:
+        with self._with_values(in_company, broadcast) as of_narrow, wide_join as of_wide:
 
             def inflows(values: DataFrame) -> DataFrame:
-                values = values.select("product_id", "value")
+                values = (values if broadcast else values.hint("merge")).select("product_id", "value")
                 summed = of_narrow(values).withColumn("total", F.sum("value").over(basket))
                 if of_wide:
                     # A window would put a wide basket into one task, so its sum is taken apart and joined back.
                     totals = of_wide(values).groupBy("cart_id").agg(F.sum("value").alias("total"))
-                    summed = summed.unionByName(self.by_cart.join(of_wide(values), totals, "left"))
+                    join = self.by_cart.join if fits_broadcast(self.wide_carts, times) else self.by_cart.shuffled_join
+                    summed = summed.unionByName(join(of_wide(values), totals, "left"))
                 return summed.groupBy("product_id").agg(F.sum(F.col("total") - F.col("value")).alias("inflow"))
 
             yield inflows
 
     @contextmanager
-    def _with_values(self, narrow: DataFrame, like: DataFrame) -> Iterator[OfValues]:
+    def _with_values(self, narrow: DataFrame, broadcast: bool) -> Iterator[OfValues]:
         """Members stay with their basket if the values can be broadcast to them, and else with their product."""
-        if fits_broadcast(like):
+        if broadcast:
             with cached_by(narrow, "cart_id") as members:
                 yield lambda values: self.by_product.join(members, values, "left")
         else:

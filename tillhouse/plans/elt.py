@@ -1,7 +1,7 @@
 """The whole job, from API pages to reports, as one Spark application that a scheduler starts every six hours.
 
 The job keeps no state of its own. Each target notes, in the same step that changes its rows, the last run
-that is *settled*: loaded, empty, or refused for its content. It also notes whether that run's edits are still
+that is *settled*: loaded, empty, or refused for its content. It also notes which runs' edits are still
 to be merged. The landing zone shows what has landed. So after a stop at any point, starting the job again loads
 what is unfinished and nothing else.
 """
@@ -14,7 +14,7 @@ from datetime import datetime
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, Entity
@@ -35,6 +35,8 @@ from tillhouse.warehouse.table import Notes
 
 logger = logging.getLogger(__name__)
 
+# Merging edits may rewrite a whole target, so the runs of a backlog share a merge, up to a week of them.
+RUNS_PER_MERGE = 28
 _SETTLED_RUN = "settled_run"
 _OWED_CHANGES = "owed_changes"
 
@@ -150,13 +152,21 @@ class _EntityJob:
             self._log([self._settled_at_start])
 
         runs = self._pending_runs(received, until)
-        owed = self._owed_changes
-        going = owed is None or self._attempt(self._load_changes, owed.snapshot)
+        going = self._merge_owed_changes()
         for place, run in enumerate(runs):
             # Until the first success, whether the next snapshot is a baseline depends on how this one fares.
             self._land(runs[place:] if self._last_success or not going else [run])
             if going and run.snapshot:
                 going = self._attempt(self._settle, run.snapshot)
+                if not going or len(self._owed_changes) >= RUNS_PER_MERGE:
+                    going = self._merge_owed_changes() and going
+        if going:
+            self._merge_owed_changes()
+
+    def _merge_owed_changes(self) -> bool:
+        """Whether no edits are owed any more. A failure is logged for the latest run that owes some."""
+        owed = self._owed_changes
+        return not owed or self._attempt(lambda _: self._load_changes(owed), owed[-1].snapshot)
 
     def _attempt(self, step: Callable[[Snapshot], None], snapshot: Snapshot) -> bool:
         """Whether the step worked. If not, the data is not at fault, so the next start tries again.
@@ -171,15 +181,19 @@ class _EntityJob:
             return False
         return True
 
-    def _load_changes(self, snapshot: Snapshot) -> None:
-        records = landed_records(parse_snapshot(self._landing.read_pages([snapshot]), self._entity), self._entity)
-        lookback.load_newer_changes(self._warehouse, self._entity, records, self._owed_changes.last_success)
+    def _load_changes(self, owed: Sequence[_OwedChanges]) -> None:
+        runs = [lookback.LandedRun(self._records_of(each.snapshot), each.last_success) for each in owed]
+        lookback.load_newer_changes(self._warehouse, self._entity, runs)
         self._target.publish(notes={_OWED_CHANGES: None})
 
+    def _records_of(self, snapshot: Snapshot) -> DataFrame:
+        return landed_records(parse_snapshot(self._landing.read_pages([snapshot]), self._entity), self._entity)
+
     @property
-    def _owed_changes(self) -> _OwedChanges | None:
-        note = self._target.notes.get(_OWED_CHANGES)
-        return note and _OwedChanges.from_note(self._entity, note)
+    def _owed_changes(self) -> list[_OwedChanges]:
+        """Oldest first. A table that an earlier version wrote may hold a single note in place of the list."""
+        notes = self._target.notes.get(_OWED_CHANGES) or []
+        return [_OwedChanges.from_note(self._entity, note) for note in (notes if isinstance(notes, list) else [notes])]
 
     @property
     def _settled_through(self) -> datetime:
@@ -225,15 +239,15 @@ class _EntityJob:
                 self._after_staging(snapshot)
         # Every id lies above the watermark, so no stored row can match. The merge then only has to take over
         # the batch's parts, and costs the same for a table of any size.
-        owes_changes = self._with_changes and status is Status.SUCCESS
-        owed = {_OWED_CHANGES: _OwedChanges(snapshot, self._last_success).as_note()} if owes_changes else {}
-        self._target.publish(batch.parts, notes={**_settling(outcome), **owed})
+        notes = dict(_settling(outcome))
+        if self._with_changes and status is Status.SUCCESS:
+            owed = [*self._owed_changes, _OwedChanges(snapshot, self._last_success)]
+            notes[_OWED_CHANGES] = [each.as_note() for each in owed]
+        self._target.publish(batch.parts, notes=notes)
 
         if batch.parts:
             self._watermark = batch.max_id
         self._log([outcome])
-        if owes_changes:
-            self._load_changes(snapshot)
 
     def _log(self, outcomes: Sequence[Outcome]) -> None:
         self._warehouse.run_log.append(outcomes)

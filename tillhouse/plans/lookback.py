@@ -1,19 +1,31 @@
 """Loading by update time, for the edits and late records that the id watermark never sees."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.operators.cleaning import to_rows, updated_since
+from tillhouse.operators.cleaning import rows_per_record, to_rows, updated_since
 from tillhouse.operators.completeness import incomplete_records, is_complete
-from tillhouse.operators.versions import current_records, newest_first
+from tillhouse.operators.versions import current_records, newest_first, pick_winners
 from tillhouse.plans.load import stage_and_merge
 from tillhouse.storage.scratch import job_scratch
 from tillhouse.warehouse.database import Warehouse
 from tillhouse.warehouse.ledger import LEDGER_COLUMNS, Ledger
 
+_RUN = "run_no"
+
+
+class LandedRun(NamedTuple):
+    """One run's records, and the success before it, from which it looks back."""
+
+    records: DataFrame
+    last_success: datetime | None
+
 
 def cutoff(entity: Entity, last_success: datetime | None) -> datetime | None:
     """Records changed after this time are looked at again. Before the first load there is no cutoff."""
@@ -33,24 +45,38 @@ def load_changes(warehouse: Warehouse, entity: Entity, records: DataFrame, last_
     nothing. Incomplete carts do not compete; the quarantine table holds those of the latest pass.
     """
     warehouse.target(entity).create_if_absent(entity.table_schema)
-    newest = current_records(_recent_records(warehouse, entity, records, last_success))
-    stage_and_merge(warehouse, entity, to_rows(newest, entity))
+    recent = _recent_records(entity, records, last_success)
+    _quarantine(warehouse, entity, recent)
+    stage_and_merge(warehouse, entity, to_rows(current_records(_loadable(entity, recent)), entity))
+
 
+def load_newer_changes(warehouse: Warehouse, entity: Entity, runs: Sequence[LandedRun]) -> None:
+    """:func:`load_changes` with a memory: a version never overwrites a newer one of an earlier run or call.
 
-def load_newer_changes(warehouse: Warehouse, entity: Entity, records: DataFrame, last_success: datetime | None) -> None:
-    """:func:`load_changes` with a memory: a version never overwrites a newer one that an earlier call merged."""
+    The target ends as if the runs, oldest first, were merged one by one, but it is rewritten only once.
+    """
     with job_scratch(warehouse.spark) as scratch:
         ledger = Ledger(warehouse, f"changed_{entity.name}", scratch)
-        recent = _recent_records(warehouse, entity, scratch.materialize(records), last_success)
-        winners = ledger.winners(recent, newest_first())
+        numbered = (_recent_records(entity, *run).withColumn(_RUN, F.lit(number)) for number, run in enumerate(runs, 1))
+        recent = scratch.materialize(reduce(DataFrame.unionByName, numbered))
+        _quarantine(warehouse, entity, recent.where(F.col(_RUN) == len(runs)).drop(_RUN))
+        winners = ledger.successive_winners(_loadable(entity, recent), newest_first(), _RUN)
         if not winners.isEmpty():
-            stage_and_merge(warehouse, entity, to_rows(winners, entity))
-            ledger.record(winners.select(*LEDGER_COLUMNS))
+            # A winner without rows, such as a product that has become cheap, leaves those of the one before it.
+            lasting = pick_winners(winners.where(rows_per_record(entity) > 0), ["id"], F.col(_RUN))
+            stage_and_merge(warehouse, entity, to_rows(lasting, entity))
+            entries = pick_winners(winners.select(*LEDGER_COLUMNS), ["id"], F.col("precedence"))
+            ledger.record(scratch.materialize(entries))
+
+
+def _recent_records(entity: Entity, records: DataFrame, since: datetime | None) -> DataFrame:
+    return updated_since(records, cutoff(entity, since)).where(F.col("id").isNotNull())
+
+
+def _quarantine(warehouse: Warehouse, entity: Entity, records: DataFrame) -> None:
+    if entity.must_be_complete:
+        warehouse.table(quarantine_table(entity)).replace(incomplete_records(records, entity))
 
 
-def _recent_records(warehouse: Warehouse, entity: Entity, records: DataFrame, since: datetime | None) -> DataFrame:
-    recent = updated_since(records, cutoff(entity, since)).where(F.col("id").isNotNull())
-    if not entity.must_be_complete:
-        return recent
-    warehouse.table(quarantine_table(entity)).replace(incomplete_records(recent, entity))
-    return recent.where(is_complete(entity))
+def _loadable(entity: Entity, records: DataFrame) -> DataFrame:
+    return records.where(is_complete(entity)) if entity.must_be_complete else records

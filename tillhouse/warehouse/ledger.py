@@ -7,7 +7,7 @@ A job first applies a batch's winners and records them last. After a stop in bet
 finds the same winners; after a complete batch it finds none.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import replace_groups
@@ -32,13 +32,13 @@ class Ledger:
 
     def winners(self, records: DataFrame, precedence: Column) -> DataFrame:
         """The best record of each id, with its ``precedence``, if it beats the version that counts so far."""
-        ranked = records.where(F.col("id").isNotNull()).withColumn("precedence", precedence)
-        best = self._scratch.materialize(pick_winners(ranked, ["id"], F.col("precedence")))
-        if not self._table.parts:
-            return best
-        held = self.entries_of(best).groupBy("id").agg(F.max("precedence").alias("held"))
-        wins = F.col("held").isNull() | (F.col("precedence") > F.col("held"))
-        return self._scratch.materialize(best.join(held, "id", "left").where(wins).drop("held"))
+        return self._above_entries(_best(records, precedence))
+
+    def successive_winners(self, records: DataFrame, precedence: Column, batch: str) -> DataFrame:
+        """The :meth:`winners` of many batches at once, as if each were recorded before the next higher ``batch``."""
+        earlier = Window.partitionBy("id").orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+        best = _best(records, precedence, batch).withColumn("held", F.max("precedence").over(earlier))
+        return self._above_entries(_above_held(best))
 
     def entries_of(self, records: DataFrame) -> DataFrame:
         """The current entries of the records' ids. Before anything is recorded, no rows in the records' layout."""
@@ -48,3 +48,19 @@ class Ledger:
         """Make these the only entries of their ids."""
         self._table.create_if_absent(entries.schema)
         self._table.merge(entries.select("id"), lambda stored: replace_groups(stored, entries, "id"))
+
+    def _above_entries(self, candidates: DataFrame) -> DataFrame:
+        best = self._scratch.materialize(candidates)
+        if not self._table.parts:
+            return best
+        held = self.entries_of(best).groupBy("id").agg(F.max("precedence").alias("held"))
+        return self._scratch.materialize(_above_held(best.join(held, "id", "left")))
+
+
+def _best(records: DataFrame, precedence: Column, *within: str) -> DataFrame:
+    ranked = records.where(F.col("id").isNotNull()).withColumn("precedence", precedence)
+    return pick_winners(ranked, ["id", *within], F.col("precedence"))
+
+
+def _above_held(records: DataFrame) -> DataFrame:
+    return records.where(F.col("held").isNull() | (F.col("precedence") > F.col("held"))).drop("held")
