@@ -87,6 +87,14 @@ def test_scores_that_fit_one_broadcast_but_not_one_per_step_stay_off_the_driver(
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
 
 
+def test_ranking_steps_that_shuffle_all_members_release_their_files(spark_at_scale):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    baskets = Baskets(frame(spark_at_scale, CARTS.table, [line(n // 2, 1, n) for n in range(6)]))
+    with baskets.neighbour_sums(like=baskets.members):
+        assert spark_at_scale.conf.get(setting) == "true"
+    assert spark_at_scale.conf.get(setting) == "false"
+
+
 def test_suggestions_broadcast_nothing_that_grows_with_the_history(spark, monkeypatch):
     monkeypatch.setattr(recommendations, "materialize", stored := Mock(wraps=recommendations.materialize))
     result = recommendations.suggest_products(frame(spark, CARTS.table, [line(n, n % 7, n % 11) for n in range(30)]))

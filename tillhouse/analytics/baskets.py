@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import HotKeys, cached_by, fits_broadcast
-from tillhouse.session import bounded_tasks, shuffle_partitions
+from tillhouse.session import bounded_tasks, session_setting, shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 # A basket with more products than this is wide. Pairs are counted between blocks of about this size.
 BLOCK_SIZE = 512
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 type OfValues = Callable[[DataFrame], DataFrame]
 
@@ -101,7 +102,9 @@ class Baskets:
             with cached_by(narrow, "cart_id") as members:
                 yield lambda values: self.by_product.join(members, values, "left")
         else:
-            with self.by_product.repeated_join(narrow, "left") as join:
+            # Every use shuffles all members by basket, and those files would pile up until a garbage collection.
+            releasing = session_setting(narrow.sparkSession, _RELEASE_SHUFFLES, "true")
+            with self.by_product.repeated_join(narrow, "left") as join, releasing:
                 yield join
 
     def _meetings(self, members: DataFrame) -> DataFrame:
