@@ -12,6 +12,7 @@ from tillhouse.entities import CARTS, ENTITIES, PRODUCTS, USERS
 from tillhouse.plans import extract, lookback, reports, transform
 from tillhouse.plans.elt import EltOptions, run_elt
 from tillhouse.plans.queries.end_to_end import JobStopped, elt_with_recent_changes
+from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.rest import Endpoint, RecordedSource, RestSource
 from tillhouse.storage import scratch
 from tillhouse.storage.files import SharedPath
@@ -131,6 +132,34 @@ def test_a_backlog_of_edits_takes_one_merge_and_ends_as_if_merged_run_by_run(war
     assert merge.call_count == 2
 
 
+def test_new_rows_and_edits_share_one_reading_of_each_snapshot(warehouse, landing, start, monkeypatch):
+    monkeypatch.setattr(LandingZone, "read_pages", read_pages := Mock(wraps=landing.read_pages))
+    start(warehouse, EDITED_RUNS, with_changes=True)
+    assert values(warehouse.target(USERS).read(), "user_id", "city") == [(1, "New"), (2, "Old")]
+    assert read_pages.call_count == len(EDITED_RUNS)
+
+
+def test_appended_records_are_merged_again_only_if_edited_or_repeated(warehouse, start):
+    def version(user_id, city, day="03-01"):
+        return api_user(user_id, city, updated_at=f"2025-{day}T00:00:00Z")
+
+    start(warehouse, [page("users", 0, [api_user(1)])])
+    new = [version(2, "Once"), version(3, "Twice"), version(3, "Stale", "01-01"), version(4, "First")]
+    start(warehouse, [page("users", 1, new), page("users", 2, [version(4, "Edited")])], with_changes=True)
+    cities = values(warehouse.target(USERS).read(), "user_id", "city")
+    assert cities == [(1, "Oakton"), (2, "Once"), (3, "Twice"), (3, "Twice"), (4, "Edited")]
+    assert values(warehouse.staging(USERS).read(), "user_id") == [3, 4]
+
+    start(warehouse, [page("users", 3, [version(2, "Older", "02-27")])], with_changes=True)
+    assert values(warehouse.target(USERS).read(), "user_id", "city") == cities
+
+
+def test_an_unreadable_update_time_refuses_no_snapshot(warehouse, start):
+    # The update time with a repeated key is made up for this test.
+    start(warehouse, [page("users", 1, '{"users": [{"id": 1, "updated_at": {"a": 1, "a": 2}}]}')], with_changes=True)
+    assert values(warehouse.target(USERS).read(), "user_id") == [1]
+
+
 def test_a_stop_before_the_edits_are_merged_loses_none(warehouse, start, monkeypatch):
     start(warehouse, EDITED_RUNS, until=0)
     with monkeypatch.context() as patch, pytest.raises(JobStopped):

@@ -1,3 +1,6 @@
+import re
+from unittest.mock import Mock
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -70,6 +73,43 @@ def test_a_merge_leaves_key_ranges_for_the_next_one(spark_at_scale, tmp_path, mo
     assert values(carts.read().groupBy("quantity").count()) == [(1, 380), (2, 20)]
 
 
+@pytest.mark.parametrize(("entity", "row", "shuffles"), [(CARTS, line, 3), (USERS, user, 4)], ids=["carts", "users"])
+def test_a_large_merge_shuffles_each_input_once(spark_at_scale, tmp_path, monkeypatch, entity, row, shuffles):
+    table = Warehouse(spark_at_scale, str(tmp_path)).target(entity)
+    table.replace(frame(spark_at_scale, entity.table, [row(key) for key in (None, 7, *range(-200, 200))]))
+    monkeypatch.setattr(table_module, "RANGE_UNIT_BYTES", table.size() / 3**3)
+    monkeypatch.setattr(table, "prepare", prepare := Mock(wraps=table.prepare))
+    batch = [row(key, load_timestamp=run(1)) for key in (None, -200, 7, 199, 900, 900)]
+    merge_into(table, entity, frame(spark_at_scale, entity.table, batch))
+
+    is_new = F.hour("load_timestamp") == run(1).hour
+    sevens = [7] if entity is CARTS else [7, 7]
+    assert values(table.read().where(is_new), entity.key) == [None, -200, *sevens, 199, 900, 900]
+    assert values(table.read().where(~is_new), entity.key) == [None, *range(-199, 7), *range(8, 199)]
+    plan = plan_of(prepare.call_args.args[0])
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    assert (len(re.findall(r"\(\d+\) Exchange", plan)), len(table.parts)) == (shuffles, 3)
+
+
+def test_key_ranges_that_span_several_tasks_do_not_overlap(spark, warehouse, monkeypatch):
+    carts = warehouse.target(CARTS)
+    carts.replace(frame(spark, CARTS.table, [line(cart_id) for cart_id in range(300)]))
+    monkeypatch.setattr(table_module, "RANGE_UNIT_BYTES", carts.size() / 3**3)
+    monkeypatch.setattr("tillhouse.operators.key_ranges.ROWS_PER_TASK", 50)
+    merge_into(carts, CARTS, frame(spark, CARTS.table, [line(cart_id) for cart_id in range(0, 300, 2)]))
+    first, second, third = sorted(values(carts.read_parts([part]), "cart_id") for part in carts.parts)
+    assert first + second + third == list(range(300))
+
+
+def test_a_merge_spreads_a_crowded_key_over_several_parts(spark, warehouse, monkeypatch):
+    carts = warehouse.target(CARTS)
+    carts.replace(frame(spark, CARTS.table, [line(1)] * 400 + [line(2)]).repartition(8))
+    monkeypatch.setattr(table_module, "RANGE_UNIT_BYTES", carts.size() / 4**3)
+    merge_into(carts, CARTS, frame(spark, CARTS.table, [line(2, quantity=5)]))
+    assert values(carts.read().groupBy("cart_id", "quantity").count()) == [(1, 1, 400), (2, 5, 1)]
+    assert max(carts.read_parts([part]).count() for part in carts.parts) < 400
+
+
 def test_one_late_id_does_not_widen_the_search_to_the_whole_table(spark, carts, monkeypatch):
     monkeypatch.setattr(table_module, "BYTES_PER_TASK", 1)
     found = carts.rows_with(frame(spark, CARTS.table, [line(each) for each in (2, 3, 900, 901, 999)]).select("cart_id"))

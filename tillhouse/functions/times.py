@@ -38,8 +38,7 @@ def from_micros(count: int) -> datetime:
 
 def without_zone(instant: Column) -> Column:
     """A timestamp with a zone as the UTC time without one."""
-    seconds = F.unix_micros(instant).cast("decimal(19,0)") / MICROS_PER_SECOND
-    return timestamp(EPOCH) + F.make_dt_interval(secs=seconds)
+    return timestamp(EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
 
 
 def parse_utc(text: Column) -> Column:

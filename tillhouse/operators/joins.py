@@ -121,6 +121,17 @@ def without_keys_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return lookup(rows, _key_list(other.select(key), rows), key, "left_anti")
 
 
+def counts_of_keys_in(rows: DataFrame, other: DataFrame, key: str, *within: str) -> DataFrame:
+    """The ``count`` of :func:`with_keys_in` by key and further columns.
+
+    Unless the keys can be broadcast, each task counts first. Only counts are shuffled, so no key is hot.
+    """
+    keys = _key_list(other.select(key), rows)
+    if fits_broadcast(keys):
+        return rows.join(keys, key, "left_semi").groupBy(key, *within).count()
+    return rows.groupBy(key, *within).count().join(keys, key, "left_semi")
+
+
 def _key_list(keys: DataFrame, rows: DataFrame) -> DataFrame:
     """The keys by which to filter ``rows``. Repeats only do harm in a shuffle, so a short list keeps them."""
     if fits_broadcast(keys):

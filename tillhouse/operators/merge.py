@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import AmbiguousMerge
 from tillhouse.operators.joins import lookup, with_keys_in, without_keys_in
+from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.storage.scratch import materialize
 
 
-def key_counts(target: DataFrame, source: DataFrame, key: str, *of_target: Column) -> DataFrame:
-    """Each source key with its ``source_rows``, its ``target_rows`` (null if it is new) and further aggregates."""
-    stored = target.groupBy(key).agg(F.count("*").alias("target_rows"), *of_target)
+def key_counts(
+    target: DataFrame, source: DataFrame, key: str, *of_target: Column, weight: str | None = None
+) -> DataFrame:
+    """Each source key with its ``source_rows``, its ``target_rows`` (null if it is new) and further aggregates.
+
+    If a row of ``target`` stands for several, ``weight`` names the column that says how many.
+    """
+    stored = target.groupBy(key).agg((F.sum(weight) if weight else F.count("*")).alias("target_rows"), *of_target)
     return source.groupBy(key).agg(F.count("*").alias("source_rows")).join(stored, key, "left")
 
 
@@ -24,11 +30,14 @@ def refuse_if_ambiguous(key: str, example: object) -> None:
         raise AmbiguousMerge(f"the batch has several rows for a stored {key}, such as {example}")
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str, checked: DataFrame | None = None) -> DataFrame:
+def upsert(
+    target: DataFrame, source: DataFrame, key: str, checked: DataFrame | None = None, ranges: KeyRanges | None = None
+) -> DataFrame:
     """Overwrite every target row whose key is in the source, nulls included, and add the other source rows.
 
     Nothing is deleted: copies in the target stay as many, and so do copies among the added rows. If the
-    :func:`key_counts` are given as ``checked``, the target is read just once, for one join.
+    :func:`key_counts` are given as ``checked``, the target is read just once, for one join. With ``ranges``
+    the joins run within them, and no task of the result holds more than one.
 
     Raises:
         AmbiguousMerge: a key of the target occurs more than once in the source.
@@ -37,19 +46,32 @@ def upsert(target: DataFrame, source: DataFrame, key: str, checked: DataFrame |
         checked = materialize(key_counts(with_keys_in(target, source, key), source, key))
         refuse_if_ambiguous(key, checked.agg(ambiguous_key(key)).first()[0])
     values = [name for name in target.columns if name != key]
-    changes = source.dropDuplicates([key]).select(key, F.struct(*values).alias("_change"))
+    change = F.struct(*values).alias("_change")
+    stored_keys = checked.where(F.col("target_rows") > 0).select(key)
+    if ranges:
+        # A key that repeats in the source is new, so it meets no target row.
+        matched = ranges.lookup(target, source.select(key, change))
+        added = ranges.without_keys_in(source, stored_keys)
+    else:
+        matched = lookup(target, source.dropDuplicates([key]).select(key, change), key)
+        added = lookup(source, stored_keys, key, "left_anti")
     row = F.coalesce("_change", F.struct(*values))
-    overwritten = lookup(target, changes, key).select(key, *(row[name].alias(name) for name in values))
-    added = lookup(source, checked.where(F.col("target_rows") > 0).select(key), key, "left_anti")
+    overwritten = matched.select(key, *(row[name].alias(name) for name in values))
     return overwritten.unionByName(added).select(*target.columns)
 
 
-def replace_groups(target: DataFrame, source: DataFrame, key: str, replaced: DataFrame | None = None) -> DataFrame:
+def replace_groups(
+    target: DataFrame, source: DataFrame, key: str, replaced: DataFrame | None = None, ranges: KeyRanges | None = None
+) -> DataFrame:
     """Swap all target rows of each source key for that key's source rows. Doing it twice changes nothing.
 
     Pass the keys in ``replaced`` when some of them have no source rows and are to end up with none.
+    With ``ranges`` the join runs within them, and no task of the result holds more than one.
     """
-    return without_keys_in(target, source if replaced is None else replaced, key).unionByName(source)
+    keys = source if replaced is None else replaced
+    if ranges:
+        return ranges.without_keys_in(target, keys).unionByName(ranges.deal(source))
+    return without_keys_in(target, keys, key).unionByName(source)
 
 
 def add_totals(totals: DataFrame, changes: DataFrame, keys: list[str], count: str) -> DataFrame:

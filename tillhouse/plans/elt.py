@@ -24,11 +24,11 @@ from tillhouse.plans import extract, lookback, reports
 from tillhouse.plans.incremental_reports import refresh_after_appends
 from tillhouse.plans.transform import Transformer
 from tillhouse.session import side_by_side
-from tillhouse.sources.envelopes import landed_records, parse_snapshot
+from tillhouse.sources.envelopes import AUDIT_COLUMNS, auditable_records, parse_snapshot
 from tillhouse.sources.landing import LandingZone, Snapshot
 from tillhouse.sources.rest import Source
 from tillhouse.storage.files import SharedPath
-from tillhouse.storage.scratch import job_scratch
+from tillhouse.storage.scratch import job_scratch, materialize
 from tillhouse.warehouse.database import Warehouse
 from tillhouse.warehouse.run_log import Outcome, Status, last_success_times
 from tillhouse.warehouse.table import Notes
@@ -141,6 +141,8 @@ class _EntityJob:
         self._settled_at_start = _settled_outcome(entity, self._target.notes)
         self._success_at_start = last_success
         self._watermark: int | None = None
+        self._parsed: dict[Snapshot, DataFrame] = {}
+        self._appended_above: dict[Snapshot, int] = {}
 
     def is_unsettled(self) -> Column:
         """Whether a response belongs to a run of this entity that is still to be done."""
@@ -182,12 +184,20 @@ class _EntityJob:
         return True
 
     def _load_changes(self, owed: Sequence[_OwedChanges]) -> None:
-        runs = [lookback.LandedRun(self._records_of(each.snapshot), each.last_success) for each in owed]
-        lookback.load_newer_changes(self._warehouse, self._entity, runs)
+        lookback.load_newer_changes(self._warehouse, self._entity, [self._landed_run(each) for each in owed])
         self._target.publish(notes={_OWED_CHANGES: None})
+        self._parsed.clear()
+
+    def _landed_run(self, owed: _OwedChanges) -> lookback.LandedRun:
+        records = self._records_of(owed.snapshot).drop(*AUDIT_COLUMNS)
+        return lookback.LandedRun(records, owed.last_success, self._appended_above.pop(owed.snapshot, None))
 
     def _records_of(self, snapshot: Snapshot) -> DataFrame:
-        return landed_records(parse_snapshot(self._landing.read_pages([snapshot]), self._entity), self._entity)
+        """A snapshot's records, written down so that its new rows and its edits share one parse of the JSON."""
+        if snapshot not in self._parsed:
+            pages = parse_snapshot(self._landing.read_pages([snapshot]), self._entity)
+            self._parsed[snapshot] = materialize(auditable_records(pages, self._entity))
+        return self._parsed[snapshot]
 
     @property
     def _owed_changes(self) -> list[_OwedChanges]:
@@ -227,7 +237,8 @@ class _EntityJob:
         """Load a snapshot's new rows, or find that it has none or must be refused."""
         if self._watermark is None:
             self._watermark = self._warehouse.watermark(self._entity)
-        batch = self._transformer.transform(snapshot, self._watermark)
+        parsed = self._records_of(snapshot) if self._with_changes else None
+        batch = self._transformer.transform(snapshot, self._watermark, parsed)
         status = Status.FAILED if batch.error else Status.SUCCESS
         outcome = Outcome(self._entity, snapshot.run_time, status, batch.rows_out or 0, batch.error)
 
@@ -243,6 +254,7 @@ class _EntityJob:
         if self._with_changes and status is Status.SUCCESS:
             owed = [*self._owed_changes, _OwedChanges(snapshot, self._last_success)]
             notes[_OWED_CHANGES] = [each.as_note() for each in owed]
+            self._appended_above[snapshot] = batch.watermark
         self._target.publish(batch.parts, notes=notes)
 
         if batch.parts:

@@ -111,19 +111,18 @@ def merge_into(target: Table, entity: Entity, staged: DataFrame) -> RowsAffected
     """
     key, replaces = entity.key, bool(entity.line_list)
     with job_scratch(target.spark) as scratch:
-        located = target.locate(staged.select(key))
-        counts = scratch.materialize(key_counts(located, staged, key, F.collect_set(PART).alias("parts")))
+        keys, parts = staged.select(key), F.collect_set(PART).alias("parts")
+        counts = scratch.materialize(key_counts(target.locate(keys, counted=True), staged, key, parts, weight="count"))
         touched, conflict, matched, inserted = counts.agg(
             F.array_distinct(F.flatten(F.collect_set("parts"))),
             ambiguous_key(key),
             F.zeroifnull(F.sum("target_rows")),
             F.zeroifnull(F.sum(F.when(F.col("target_rows").isNull() | F.lit(replaces), F.col("source_rows")))),
         ).first()
-        if replaces:
-            target.merge_parts(touched, key, lambda stored: replace_groups(stored, staged, key, counts))
-        else:
+        if not replaces:
             refuse_if_ambiguous(key, conflict)
-            target.merge_parts(touched, key, lambda stored: upsert(stored, staged, key, counts))
+        combine = replace_groups if replaces else upsert
+        target.merge_in_ranges(touched, keys, lambda stored, ranges: combine(stored, staged, key, counts, ranges))
     affected = RowsAffected(inserted, deleted=matched) if replaces else RowsAffected(inserted, updated=matched)
     logger.info("merged into %s: %d rows inserted, %d updated, %d deleted", target.name, *affected)
     return affected

@@ -9,22 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.operators.cleaning import rows_per_record, to_rows, updated_since
+from tillhouse.operators.cleaning import is_new, rows_per_record, to_rows, updated_since
 from tillhouse.operators.completeness import incomplete_records, is_complete
-from tillhouse.operators.versions import current_records, newest_first, pick_winners
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.versions import current_records, newest_first
 from tillhouse.plans.load import stage_and_merge
-from tillhouse.storage.scratch import job_scratch
+from tillhouse.storage.scratch import job_scratch, materialize
 from tillhouse.warehouse.database import Warehouse
 from tillhouse.warehouse.ledger import LEDGER_COLUMNS, Ledger
 
 _RUN = "run_no"
+_APPENDED = "is_appended"
 
 
 class LandedRun(NamedTuple):
-    """One run's records, and the success before it, from which it looks back."""
+    """One run's records, and the success before it, from which it looks back.
+
+    ``appended_above`` is the watermark above which the run's rows were appended, if nothing has changed them since.
+    """
 
     records: DataFrame
     last_success: datetime | None
+    appended_above: int | None = None
 
 
 def cutoff(entity: Entity, last_success: datetime | None) -> datetime | None:
@@ -57,16 +63,28 @@ def load_newer_changes(warehouse: Warehouse, entity: Entity, runs: Sequence[Land
     """
     with job_scratch(warehouse.spark) as scratch:
         ledger = Ledger(warehouse, f"changed_{entity.name}", scratch)
-        numbered = (_recent_records(entity, *run).withColumn(_RUN, F.lit(number)) for number, run in enumerate(runs, 1))
-        recent = scratch.materialize(reduce(DataFrame.unionByName, numbered))
-        _quarantine(warehouse, entity, recent.where(F.col(_RUN) == len(runs)).drop(_RUN))
-        winners = ledger.successive_winners(_loadable(entity, recent), newest_first(), _RUN)
+        runs = [_labelled(entity, run, number) for number, run in enumerate(runs, 1)]
+        recent = reduce(DataFrame.unionByName, (_recent_records(entity, run.records, run.last_success) for run in runs))
+        _quarantine(warehouse, entity, recent.where(F.col(_RUN) == len(runs)).drop(_RUN, _APPENDED))
+        # A winner without rows, such as a product that has become cheap, leaves those of the one before it.
+        marks = {"is_newest": F.lit(True), "is_lasting": rows_per_record(entity) > 0}
+        winners = ledger.successive_winners(_loadable(entity, recent), newest_first(), _RUN, **marks)
         if not winners.isEmpty():
-            # A winner without rows, such as a product that has become cheap, leaves those of the one before it.
-            lasting = pick_winners(winners.where(rows_per_record(entity) > 0), ["id"], F.col(_RUN))
-            stage_and_merge(warehouse, entity, to_rows(lasting, entity))
-            entries = pick_winners(winners.select(*LEDGER_COLUMNS), ["id"], F.col("precedence"))
-            ledger.record(scratch.materialize(entries))
+            stage_and_merge(warehouse, entity, to_rows(_not_yet_stored(winners.where("is_lasting"), runs), entity))
+            ledger.record(winners.where("is_newest").select(*LEDGER_COLUMNS))
+
+
+def _labelled(entity: Entity, run: LandedRun, number: int) -> LandedRun:
+    is_above = F.lit(False) if run.appended_above is None else is_new(run.appended_above)
+    labels = {_RUN: F.lit(number), _APPENDED: is_above & (rows_per_record(entity) > 0)}
+    return run._replace(records=run.records.withColumns(labels))
+
+
+def _not_yet_stored(winners: DataFrame, runs: Sequence[LandedRun]) -> DataFrame:
+    """A winner that was appended as the only record of its id would merely replace its rows with themselves."""
+    appended = reduce(DataFrame.unionByName, (run.records.where(_APPENDED).select("id") for run in runs))
+    repeated = materialize(appended.groupBy("id").count().where(F.col("count") > 1))
+    return lookup(winners, repeated, "id").where(~F.col(_APPENDED) | F.col("count").isNotNull())
 
 
 def _recent_records(entity: Entity, records: DataFrame, since: datetime | None) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.functions.times import timestamp, utc_now
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import sort_evenly
 from tillhouse.warehouse.database import Warehouse
-from tillhouse.warehouse.table import in_key_ranges
+from tillhouse.warehouse.table import in_fewest_parts, in_key_ranges
 
 
 class Revenue(StrEnum):
@@ -126,7 +126,8 @@ def refresh_category_summary(
 
 def refresh_cart_details(warehouse: Warehouse) -> None:
     """Replace the report of all cart lines."""
-    CART_DETAILS.replace(warehouse, detail_rows(warehouse.target(CARTS).read()))
+    carts = warehouse.target(CARTS)
+    CART_DETAILS.replace(warehouse, in_fewest_parts(detail_rows(carts.read()), carts.size()))
 
 
 def refresh_all(warehouse: Warehouse, revenue: Revenue = Revenue.CART, refreshed_at: datetime | None = None) -> None:

@@ -14,7 +14,7 @@ from tillhouse.operators.cleaning import is_new, rows_per_record, to_rows
 from tillhouse.operators.completeness import is_complete
 from tillhouse.plans.extract import Extraction
 from tillhouse.session import literal_rows, side_by_side
-from tillhouse.sources.envelopes import page_parser
+from tillhouse.sources.envelopes import page_parser, unnest_records
 from tillhouse.sources.landing import LandingZone, Snapshot
 from tillhouse.warehouse.database import Warehouse
 from tillhouse.warehouse.table import Parts
@@ -23,6 +23,7 @@ SUMMARY_COLUMNS = (
     "data_type string, run_timestamp timestamp_ntz, watermark bigint, status string, rows_out bigint, max_id bigint,"
     " error_message string"
 )
+_MISFITS = "page(s) do not fit the envelope schema"
 
 
 class Verdict(StrEnum):
@@ -62,17 +63,19 @@ class Transformer:
         self._parse = page_parser(entity)
         self._is_complete = is_complete(entity)
 
-    def transform(self, snapshot: Snapshot, watermark: int) -> CleanBatch:
-        """Write the snapshot's new rows and validate it in the same pass, so that its JSON is parsed once."""
-        pages = self._parse(self._landing.read_pages([snapshot]))
-        records = pages.select("run_timestamp", "fits", F.posexplode_outer("records").alias("index", "record"))
+    def transform(self, snapshot: Snapshot, watermark: int, parsed: DataFrame | None = None) -> CleanBatch:
+        """Write the snapshot's new rows and validate it in the same pass, so that its JSON is parsed once.
+
+        A caller that already has the snapshot's ``auditable_records`` passes them as ``parsed``.
+        """
+        records = self._read(snapshot) if parsed is None else parsed
         new = is_new(watermark)
         rows_out = F.when(new, rows_per_record(self._entity)).otherwise(0)
         faults = self._faults(new, rows_out)
 
         # The audit sits ahead of the filters, which would hide faulty records.
         audit = Observation()
-        audited = records.select("run_timestamp", "fits", "index", "record.*").observe(
+        audited = records.observe(
             audit,
             F.sum(rows_out).alias("rows_out"),
             F.max(F.when(rows_out > 0, F.col("id"))).alias("max_id"),
@@ -81,16 +84,23 @@ class Transformer:
         parts = self._target.prepare(to_rows(audited.where(new), self._entity))
 
         found = audit.get
+        if parsed is not None and found[_MISFITS]:
+            # The update times alone may be at fault, and they are no reason to refuse a snapshot.
+            return self.transform(snapshot, watermark)
         run = (self._entity, snapshot.run_time, watermark)
         if complaints := [f"{found[fault]} {fault}" for fault in faults if found[fault]]:
             return CleanBatch(*run, Verdict.FAILED, error=f"{snapshot.path}: {'; '.join(complaints)}")
         return CleanBatch(*run, Verdict.TRANSFORMED, found["rows_out"], found["max_id"], parts)
 
+    def _read(self, snapshot: Snapshot) -> DataFrame:
+        pages = self._parse(self._landing.read_pages([snapshot]))
+        return unnest_records(pages, "run_timestamp", "fits", every_page=True)
+
     def _faults(self, new: Column, rows_out: Column) -> dict[str, Column]:
         """What can be wrong with a snapshot, and whether it is with a record or with a page that has none."""
-        faults = {"page(s) do not fit the envelope schema": ~F.col("fits")}
+        faults = {_MISFITS: ~F.col("fits")}
         if self._entity.must_be_complete:
-            is_record = F.col("index").isNotNull()
+            is_record = F.col("position").isNotNull()
             faults["record(s) lack a required field"] = is_record & (F.col("id").isNull() | (new & ~self._is_complete))
         for column in self._required:
             faults[f"new record(s) have no {column}"] = (rows_out > 0) & F.col(self._entity.mapping[column]).isNull()

@@ -14,6 +14,7 @@ from tillhouse.schemas import landed, lower_cased, optional
 FIRST_ERROR_STATUS = 400
 NOT_JSON = "the body is not one whole JSON object"
 NOT_FITTING = "the body does not fit the envelope schema"
+AUDIT_COLUMNS = ("fits", "position")
 
 
 def answer_problem() -> Column:
@@ -60,9 +61,13 @@ def page_parser(entity: Entity, *untyped_fields: str) -> Callable[[DataFrame], D
     return lambda pages: pages.withColumn("_envelope", parsed).withColumns(results).drop("_envelope")
 
 
-def unnest_records(parsed: DataFrame, *page_columns: str) -> DataFrame:
-    """One row per record of the parsed pages: the page's columns, ``position`` from 1, and the record's fields."""
-    records = parsed.select(*page_columns, F.posexplode("records").alias("_index", "_record"))
+def unnest_records(parsed: DataFrame, *page_columns: str, every_page: bool = False) -> DataFrame:
+    """One row per record of the parsed pages: the page's columns, ``position`` from 1, and the record's fields.
+
+    With ``every_page``, a page without records gives one row without a position.
+    """
+    explode = F.posexplode_outer if every_page else F.posexplode
+    records = parsed.select(*page_columns, explode("records").alias("_index", "_record"))
     return records.select(*page_columns, (F.col("_index") + 1).alias("position"), "_record.*")
 
 
@@ -80,14 +85,12 @@ def landed_records(parsed: DataFrame, entity: Entity) -> DataFrame:
 
     Here ``record_no`` is an array that sorts by run, then by page, and then by position in the page.
     """
-    run_second = epoch_seconds(F.col("run_timestamp")).cast("bigint")
-    records = unnest_records(parsed, "run_timestamp", "page").withColumns(
-        {
-            "record_no": F.array(run_second, "page", "position"),
-            "updated_at": parse_utc(F.col("updated_at").cast("string")),
-        }
-    )
-    return records.select(*landed(entity.record_schema).names)
+    return _stamped_records(parsed, every_page=False).select(*landed(entity.record_schema).names)
+
+
+def auditable_records(parsed: DataFrame, entity: Entity) -> DataFrame:
+    """:func:`landed_records` with the ``AUDIT_COLUMNS``, and with a row without an id for each page that has none."""
+    return _stamped_records(parsed, "fits", every_page=True).select(*landed(entity.record_schema).names, *AUDIT_COLUMNS)
 
 
 def to_envelope(entity: Entity, *extra_fields: str) -> Column:
@@ -97,5 +100,16 @@ def to_envelope(entity: Entity, *extra_fields: str) -> Column:
     return F.to_json(envelope, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"})
 
 
+def _stamped_records(parsed: DataFrame, *page_columns: str, every_page: bool) -> DataFrame:
+    pages = parsed.withColumn("run_second", epoch_seconds(F.col("run_timestamp")).cast("bigint"))
+    records = unnest_records(pages, "run_timestamp", "run_second", "page", *page_columns, every_page=every_page)
+    return records.withColumns(
+        {
+            "record_no": F.array("run_second", "page", "position"),
+            "updated_at": parse_utc(F.col("updated_at").cast("string")),
+        }
+    )
+
+
 def _by_entity(value: Callable[[Entity], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("data_type") == entity.name, value(entity)) for entity in ENTITIES))

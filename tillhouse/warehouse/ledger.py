@@ -32,13 +32,19 @@ class Ledger:
 
     def winners(self, records: DataFrame, precedence: Column) -> DataFrame:
         """The best record of each id, with its ``precedence``, if it beats the version that counts so far."""
-        return self._above_entries(_best(records, precedence))
+        return self._above_entries(pick_winners(_ranked(records, precedence), ["id"], F.col("precedence")))
 
-    def successive_winners(self, records: DataFrame, precedence: Column, batch: str) -> DataFrame:
-        """The :meth:`winners` of many batches at once, as if each were recorded before the next higher ``batch``."""
-        earlier = Window.partitionBy("id").orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
-        best = _best(records, precedence, batch).withColumn("held", F.max("precedence").over(earlier))
-        return self._above_entries(_above_held(best))
+    def successive_winners(self, records: DataFrame, precedence: Column, batch: str, **marks: Column) -> DataFrame:
+        """The :meth:`winners` of many batches at once, as if each were recorded before the next higher ``batch``.
+
+        Each of the ``marks`` adds a column that is true for an id's last winner that meets the condition.
+        """
+        versions = Window.partitionBy("id")
+        earlier = versions.orderBy(batch, F.desc("precedence")).rowsBetween(Window.unboundedPreceding, -1)
+        rising = _above_held(_ranked(records, precedence).withColumn("held", F.max("precedence").over(earlier)))
+        # An entry can only beat an id's first few winners, so the last ones may be marked before it is looked up.
+        last = {name: F.col(batch) == F.max(F.when(mark, F.col(batch))).over(versions) for name, mark in marks.items()}
+        return self._above_entries(rising.withColumns(last))
 
     def entries_of(self, records: DataFrame) -> DataFrame:
         """The current entries of the records' ids. Before anything is recorded, no rows in the records' layout."""
@@ -57,9 +63,8 @@ class Ledger:
         return self._scratch.materialize(_above_held(best.join(held, "id", "left")))
 
 
-def _best(records: DataFrame, precedence: Column, *within: str) -> DataFrame:
-    ranked = records.where(F.col("id").isNotNull()).withColumn("precedence", precedence)
-    return pick_winners(ranked, ["id", *within], F.col("precedence"))
+def _ranked(records: DataFrame, precedence: Column) -> DataFrame:
+    return records.where(F.col("id").isNotNull()).withColumn("precedence", precedence)
 
 
 def _above_held(records: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from tillhouse.operators.joins import with_keys_in
+from tillhouse.operators.joins import counts_of_keys_in, with_keys_in
+from tillhouse.operators.key_ranges import KeyRanges
 from tillhouse.storage.files import SharedPath
 from tillhouse.warehouse.catalog import ADOPTED, PART, CatalogEntry, Parts
 
@@ -35,9 +36,12 @@ BYTES_PER_TASK = 128 << 20
 RANGE_UNIT_BYTES = 16 << 10
 # A batch's keys are looked for within at most this many intervals.
 KEY_INTERVALS = 16
+# A column with more distinct values than fit here, such as an id, is written plain: larger, but much faster.
+DICTIONARY_BYTES = 64 << 10
 
 type Notes = Mapping[str, Any]
 type Combine = Callable[[DataFrame], DataFrame]
+type CombineInRanges = Callable[[DataFrame, KeyRanges | None], DataFrame]
 
 
 class Table:
@@ -82,11 +86,12 @@ class Table:
         """The current rows that hold any of ``keys``, a single column named like one of the table's."""
         return self.locate(keys).select(*self.schema.names)
 
-    def locate(self, keys: DataFrame) -> DataFrame:
-        """:meth:`rows_with`, and the name of each row's part."""
+    def locate(self, keys: DataFrame, counted: bool = False) -> DataFrame:
+        """:meth:`rows_with`, and the name of each row's part. If ``counted``, only their ``count`` by key and part."""
         self._require_parts(self.parts)
-        rows = self._catalog.rows_of(self.parts)
-        return with_keys_in(rows.where(_near(keys, closely=self.size() > BYTES_PER_TASK)), keys, *keys.columns)
+        (key,) = keys.columns
+        rows = self._catalog.rows_of(self.parts).where(_near(keys, closely=self.size() > BYTES_PER_TASK))
+        return counts_of_keys_in(rows, keys, key, PART) if counted else with_keys_in(rows, keys, key)
 
     def size(self, parts: Collection[str] | None = None) -> int:
         """The bytes that some or all of the current parts take on storage."""
@@ -135,6 +140,19 @@ class Table:
         merged = in_key_ranges(combine(self.read_parts(parts)), key, self.size(parts), self.size())
         self.publish(self.prepare(merged), retired=parts, notes=notes)
 
+    def merge_in_ranges(self, parts: Collection[str], keys: DataFrame, combine: CombineInRanges) -> None:
+        """:meth:`merge_parts` that shuffles the stored rows once, for a batch with these whole-number ``keys``.
+
+        ``combine`` joins within the key ranges that are then written. It gets none if the parts are too small to
+        be divided, or if a key is so crowded that its rows must be spread over several tasks.
+        """
+        (key,), stored = keys.columns, self.read_parts(parts)
+        count = _range_count(self.size(parts), self.size())
+        if count > 1 and (ranges := KeyRanges.even(stored.select(key).union(keys), count)):
+            self.publish(self.prepare(ranges.numbered(combine(stored, ranges), PART)), retired=parts)
+        else:
+            self.merge_parts(parts, key, lambda rows: combine(rows, None))
+
     def compact(self, key: str) -> None:
         """Rewrite the table in key ranges. Small parts are joined, and later merges touch fewer of them."""
         self.merge_parts(self.parts, key, lambda rows: rows)
@@ -182,7 +200,7 @@ class Table:
         folder = self._folder / write
         if PART not in rows.columns:
             rows = rows.withColumn(PART, F.floor(F.spark_partition_id() / TASKS_PER_PART))
-        rows.write.parquet(str(folder), partitionBy=PART)
+        rows.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(str(folder), partitionBy=PART)
         return {f"{write}-{name.removeprefix(f'{PART}=')}": f"{folder}/{name}" for name in folder.child_names()}
 
     def _require_parts(self, parts: Collection[str]) -> None:
@@ -211,8 +229,7 @@ def in_key_ranges(rows: DataFrame, key: str, size: int, table_size: int | None =
 
     ``table_size`` is that of the whole table, if the rows are only some of it. A single range needs no shuffle.
     """
-    table_size = table_size or max(size, 1)
-    ranges = round(math.cbrt(table_size / RANGE_UNIT_BYTES) * size / table_size)
+    ranges = _range_count(size, table_size)
     if ranges <= 1:
         return rows
     tasks_per_range = math.ceil(size / ranges / BYTES_PER_TASK)
@@ -221,6 +238,16 @@ def in_key_ranges(rows: DataFrame, key: str, size: int, table_size: int | None =
     return dealt.withColumn(PART, F.floor(F.spark_partition_id() / tasks_per_range))
 
 
+def in_fewest_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Keep about ``size`` bytes of rows in one part if they fit. No task then has to sort its rows by part."""
+    return rows.withColumn(PART, F.lit(0)) if size <= TASKS_PER_PART * BYTES_PER_TASK else rows
+
+
+def _range_count(size: int, table_size: int | None) -> int:
+    table_size = table_size or max(size, 1)
+    return round(math.cbrt(table_size / RANGE_UNIT_BYTES) * size / table_size)
+
+
 def _near(keys: DataFrame, closely: bool) -> Column:
     """Whether a key lies in an interval around ``keys``, which lets a scan skip files by their Parquet statistics.
 
